@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +63,10 @@ def _standardize(features: DataFrame, scaling: dict) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    vectors = points.selectExpr(f"{_POINT} AS features")
-    distinct = vectors.distinct().take(k + 1)
+    vectors = points.select(array_to_vector(F.expr(_POINT)).alias("features"))
+    distinct = points.select(*COORDINATES).distinct().take(k + 1)
     if len(distinct) <= k:
-        return sorted(row.features for row in distinct)
+        return sorted(map(list, distinct))
     # Seeding is random and can leave a cluster empty, so each further attempt draws more candidates.
     for attempt in range(k):
         trainer = KMeans(k=k, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)

@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.models import anomalies, garch, huber, min_variance, principal_components, regression, risk_profiles
+from tickerloom.models import (
+    anomalies,
+    garch,
+    huber,
+    min_variance,
+    principal_components,
+    regression,
+    risk_profiles,
+    sectors,
+)
 from tickerloom.models.regression import HISTORY_FEATURES
 from tickerloom.operators import watchlists
 from tickerloom.operators.panel import BENCHMARK
@@ -53,6 +62,20 @@ def risk_clusters(
     return profiles.members
 
 
+def sector_prediction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Suggest a sector for every listing, learned from the names, caps and returns of those that have one.
+
+    The model is stored, and so is its holdout accuracy beside that of always guessing the commonest sector.
+    """
+    market = Market(spark, source, target)
+    examples = checkpoint(sectors.features(sectors.with_split(market.companies()), market.monthly_returns()))
+    target = target or scratch_folder(spark)
+    model = store(sectors.fit(examples), target, "sector_model")
+    predictions = store(sectors.predict(examples, model), target, "sector_predictions")
+    store(sectors.holdout_accuracy(predictions, model), target, "sector_model_accuracy")
+    return predictions
+
+
 def next_month_return_model(
     spark: SparkSession, source: str, target: str | None = None, test_from: date = date(2017, 1, 1)
 ) -> DataFrame:

@@ -131,7 +131,7 @@ class Table:
 
     def _publish(self, base: dict, kind: str, parts: list[str], properties: dict) -> None:
         update = {kind: base[kind] + parts, "last_write": parts, "properties": base["properties"] | properties}
-        self._folder.publish(base | update | {"schema": self.spec.schema})
+        self._folder.publish(base | update | {"schema": self.spec.schema, "upsert_by": self.spec.upsert_by})
 
     def _write(self, rows: DataFrame, extra: Schema | None = None) -> list[str]:
         part = self._folder.new_part()
@@ -160,5 +160,13 @@ def store(rows: DataFrame, database: str, name: str, **properties) -> DataFrame:
     return table.read()
 
 
+def open_table(spark: SparkSession, database: str, name: str) -> Table:
+    """A stored table, with the columns that it was last published with."""
+    folder = PublishedFolder(spark, database, name)
+    if "schema" not in folder.manifest:
+        raise FileNotFoundError(f"{database} has no table {name}.")
+    return Table(TableSpec(name, folder.manifest["schema"], folder.manifest["upsert_by"]), folder)
+
+
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in schema.items()))
