@@ -1,7 +1,10 @@
 """Comparing Spark's results with DuckDB's and with each other."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame
 from tests.markets import MONTH_ENDS, arrow_table
 from tickerloom import schemas
 from tickerloom.plans.market_sql import PANEL
+from tickerloom.sources.folders import PublishedFolder
 
 
 def duck(source: str, sql: str) -> pa.Table:
@@ -62,6 +66,32 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(name: str, version: int | None = None, or_just_after: bool = False) -> Iterator[None]:
+    """Stop the running job once it has written the files of a table, or just after it has published them."""
+    publish = PublishedFolder.publish
+
+    def interrupted(folder: PublishedFolder, manifest: dict) -> None:
+        is_chosen = folder.name == name and version in (None, folder.version + 1)
+        if or_just_after or not is_chosen:
+            publish(folder, manifest)
+        if is_chosen:
+            raise Stopped
+
+    with mock.patch.object(PublishedFolder, "publish", interrupted):
+        yield
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and b is not None:
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 from tickerloom.jobs import JOBS
 from tickerloom.plans import (
     audits_sql,
@@ -32,4 +34,12 @@ STATEMENTS = {name: sql for module in SQL_MODULES for name in JOBS if (sql := ge
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_gives_its_stated_result(spark, market, name):
-    assert_matches_sql(JOBS[name](spark, market), market, STATEMENTS[name])
+    result = JOBS[name](spark, market)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, market, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("b", 1.0)], [("a", 1.0)] * 2, []])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([("a", 1.0)], other)

@@ -26,11 +26,11 @@ def is_decimal(text: str) -> str:
 
 
 def to_number(text: str, sql_type: str = "double") -> str:
-    """The decimal number in the text, if it is finite in `sql_type`.
+    """The decimal number in the text; infinite if it overflows `sql_type`.
 
     A plain cast would also take padding, `NaN`, hexadecimal and suffixes such as `1f`.
     """
-    return finite(f"if({is_decimal(text)}, try_cast({text} AS {sql_type}), NULL)")
+    return f"if({is_decimal(text)}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def to_date(text: str) -> str:

@@ -5,10 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickerloom.plans import audits, companies, comparisons, database, imports, modelling, performance, quotes, returns
+from tickerloom.plans import (
+    audits,
+    companies,
+    comparisons,
+    database,
+    explore,
+    imports,
+    modelling,
+    performance,
+    quotes,
+    returns,
+)
 from tickerloom.streaming import ingest, live_quotes, live_returns
 
-_BATCH_MODULES = (imports, database, audits, companies, quotes, returns, performance, comparisons, modelling)
+_BATCH_MODULES = (imports, database, audits, companies, quotes, returns, performance, comparisons, modelling, explore)
 _STREAM_MODULES = (ingest, live_quotes, live_returns)
 
 

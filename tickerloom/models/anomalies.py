@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
+from tickerloom.operators.calendar import Periods
 from tickerloom.operators.quotes import BY_TICKER_AND_DATE
 
 # The standard deviation of a normal distribution per unit of its median absolute value.
@@ -30,7 +31,7 @@ def market_levels(indices: DataFrame, benchmark: str) -> DataFrame:
     return levels.groupBy("trade_date").agg(*named(market="ln(max(adj_close))"))
 
 
-def score(quotes: DataFrame, market: DataFrame, calendar: DataFrame, threshold: float = 8.0) -> DataFrame:
+def score(quotes: DataFrame, market: DataFrame, closed_days: Periods, threshold: float = 8.0) -> DataFrame:
     """One row per keyed quote with its `score`, in usual moves, and a `verdict`.
 
     The verdict is 'unusable' (no positive close), 'bad_price', 'jump', 'unconfirmed' (an unusual
@@ -38,15 +39,14 @@ def score(quotes: DataFrame, market: DataFrame, calendar: DataFrame, threshold:
     return, net of the market, since the ticker's last good price, so the quote that corrects a bad
     price is not blamed for it.
     """
-    closed = calendar.where("trading = 0").selectExpr("trade_date", "true AS is_closed")
     points = (
-        quotes.join(F.broadcast(market), "trade_date", "left")
-        .join(closed, "trade_date", "left")
+        closed_days.number(quotes, "left")
+        .join(F.broadcast(market), "trade_date", "left")
         .selectExpr(
             "ticker",
             "trade_date",
             "adj_close",
-            "is_closed",
+            "period IS NOT NULL AS is_closed",
             "if(adj_close > 0, struct(ln(adj_close) AS level, market, trade_date AS day), NULL) AS point",
             "greatest(0D, ln(adj_close) - ln(greatest(adj_high, adj_low)), ln(least(adj_high, adj_low)) - ln(adj_close))"
             " AS beyond_bar",

@@ -7,22 +7,21 @@ the highest and a shrinking local grid climbs it.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.arrays import record_batch
+from tickerloom.operators.arrays import Columns, map_chunks
 from tickerloom.operators.panel_views import vectors
 from tickerloom.operators.skew import spread
-from tickerloom.schemas import ddl, typed
+from tickerloom.schemas import typed
 
 MAX_PERSISTENCE = 0.999
 
 _GRID_STEP = 0.02
 _FINEST_STEP = 1e-5
 _MAX_REFINEMENTS = 60
+_SERIES_PER_CHUNK = 100
 _LOCAL_GRID = np.arange(-2, 3)
 
 _ESTIMATES = typed("double", "long_run_variance", "shock_weight", "memory_weight", "log_likelihood", "next_day_stdev")
@@ -31,15 +30,13 @@ _FIT = {"symbol": "string", "n": "bigint"} | _ESTIMATES
 
 def forecasts(panel: DataFrame, min_periods: int = 250) -> DataFrame:
     """The fitted weights and next period's volatility of each series that is long enough and not constant."""
-    observed = vectors(panel).selectExpr("symbol", "array_compact(returns) AS returns")
-    usable = observed.where(f"size(returns) >= {min_periods} AND array_min(returns) < array_max(returns)")
-    return spread(usable.selectExpr("*", "size(returns) AS n"), "symbol").mapInArrow(_fit_batches, ddl(_FIT))
+    series = vectors(panel).where(f"n >= {min_periods} AND varies").select("symbol", "n", "returns")
+    return map_chunks(spread(series, "symbol"), _fit_chunk, _FIT, _SERIES_PER_CHUNK)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fits = np.array([_fit(returns.values.to_numpy()) for returns in batch["returns"]])
-        yield record_batch({"symbol": batch["symbol"], "n": batch["n"], **dict(zip(_ESTIMATES, fits.T))}, _FIT)
+def _fit_chunk(series: Columns) -> Columns:
+    fits = np.array([_fit(returns[~np.isnan(returns)]) for returns in series["returns"]])
+    return series | dict(zip(_ESTIMATES, fits.T))
 
 
 def _fit(returns: np.ndarray) -> tuple[float, ...]:

@@ -1,21 +1,19 @@
 """Alpha and beta under Huber's loss, which counts large residuals linearly instead of squared."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
 from tickerloom.functions.statistics import varies
-from tickerloom.operators.arrays import matrix, record_batch
+from tickerloom.operators.arrays import Columns, map_chunks
 from tickerloom.operators.performance import with_pairs
-from tickerloom.schemas import ddl, typed
+from tickerloom.schemas import typed
 
 # Huber's constant for 95% efficiency, over the median absolute value of a standard normal.
 _CUTOFF_PER_MEDIAN_RESIDUAL = 1.345 / 0.6745
 _NEGLIGIBLE_CUTOFF = 1e-12
 _MAX_STEPS = 1000
+_SERIES_PER_CHUNK = 1000
 
 _FIT = {"symbol": "string", "n": "bigint"} | typed("double", "cutoff", "alpha", "beta", "loss")
 
@@ -31,20 +29,16 @@ def robust_lines(paired: DataFrame, min_periods: int = 24) -> DataFrame:
         .agg(*named(n="count(a)", can_fit=varies("b"), pairs="sort_array(collect_list(struct(trade_date, a, b)))"))
     )
     usable = series.where(f"n >= {min_periods} AND can_fit").select("symbol", "n", "pairs.a", "pairs.b")
-    return usable.mapInArrow(_fit_batches, ddl(_FIT))
+    return map_chunks(usable, _fit_chunk, _FIT, _SERIES_PER_CHUNK)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b = matrix(batch["a"]), matrix(batch["b"])
-        present = ~np.isnan(a)
-        with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
-            fits = _fit(np.nan_to_num(a), np.nan_to_num(b), present)
-        yield record_batch({"symbol": batch["symbol"], "n": batch["n"], **fits}, _FIT)
+def _fit_chunk(series: Columns) -> Columns:
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        return series | _fit(np.nan_to_num(series["a"]), np.nan_to_num(series["b"]), ~np.isnan(series["a"]))
 
 
-def _fit(a: np.ndarray, b: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
-    """Fit all rows of a batch together, going on only with those whose loss still falls."""
+def _fit(a: np.ndarray, b: np.ndarray, present: np.ndarray) -> Columns:
+    """Fit all series of a chunk together, going on only with those whose loss still falls."""
     line = _solve(b, present, a)
     residuals = _residuals(a, b, present, line)
     cutoff = _CUTOFF_PER_MEDIAN_RESIDUAL * np.nanmedian(np.where(present, abs(residuals), np.nan), axis=1, keepdims=True)

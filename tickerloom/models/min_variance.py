@@ -7,14 +7,13 @@ would improve the solution, and this repeats until there are none. The result is
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
-from tickerloom.operators.arrays import array_column, matrix, record_batch
+from tickerloom.operators.arrays import Columns, map_groups
 from tickerloom.operators.ordering import top_k
-from tickerloom.operators.skew import join_skewed, spread
-from tickerloom.schemas import ddl, typed
+from tickerloom.operators.skew import join_skewed
+from tickerloom.schemas import typed
 from tickerloom.workspace import checkpoint
 
 BATCH_SIZE = 500
@@ -62,13 +61,12 @@ def _portfolios(held: DataFrame) -> DataFrame:
 
 
 def _solve(candidates: DataFrame) -> DataFrame:
-    lists = spread(candidates.select("watchlist_id", "symbol", "returns"), "watchlist_id").groupBy("watchlist_id")
-    return checkpoint(lists.applyInArrow(_solve_list, ddl(_SOLUTION)))
+    lists = candidates.select("watchlist_id", "symbol", "returns")
+    return checkpoint(map_groups(lists, ["watchlist_id"], _solve_list, _SOLUTION))
 
 
-def _solve_list(candidates: pa.Table) -> pa.Table:
-    candidates = candidates.sort_by("symbol")
-    returns = matrix(candidates["returns"])
+def _solve_list(candidates: Columns) -> Columns:
+    returns = candidates["returns"]
     n_candidates, n_periods = returns.shape
     scale = np.sqrt(n_periods - 1)
     points = (returns - returns.mean(axis=1, keepdims=True)) / scale
@@ -76,13 +74,12 @@ def _solve_list(candidates: pa.Table) -> pa.Table:
     portfolio = mix @ points
     stdev = np.linalg.norm(portfolio)
     gradient = portfolio / (scale * max(stdev, _TOLERANCE))
-    solution = {name: candidates[name] for name in candidates.column_names} | {
+    return candidates | {
         "weight": mix,
         "portfolio_stdev": np.full(n_candidates, stdev),
         "n_candidates": np.full(n_candidates, n_candidates),
-        "gradient": array_column(np.tile(gradient, (n_candidates, 1))),
+        "gradient": np.tile(gradient, (n_candidates, 1)),
     }
-    return pa.table(record_batch(solution, _SOLUTION))
 
 
 def _nearest_to_origin(points: np.ndarray) -> np.ndarray:

@@ -4,24 +4,23 @@ The matrix has a row per symbol and can be of any height. Tasks reduce it to its
 size depends only on the number of periods, and only that is decomposed outside Spark.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
-from tickerloom.operators.arrays import array_column, matrix, record_batch, unit_rows
-from tickerloom.operators.panel_views import vectors
-from tickerloom.schemas import ddl, typed
+from tickerloom.operators.arrays import Columns, map_chunks, unit_rows
+from tickerloom.operators.panel_views import usable_vectors
+from tickerloom.schemas import typed
 from tickerloom.sources.inputs import literal_rows
 from tickerloom.workspace import checkpoint
 
 # A Gram matrix of this order takes 72 MB.
 MAX_PERIODS = 3000
 
+_SERIES_PER_CHUNK = 10_000
 _NEGLIGIBLE_SHARE = 1e-12
 _TIE_TOLERANCE = 1e-12
 
@@ -39,7 +38,7 @@ class Components(NamedTuple):
 
 def extract(panel: DataFrame, n_components: int) -> Components:
     """The leading right singular vectors of the complete, non-constant series, each signed by its largest entry."""
-    series = checkpoint(vectors(panel).where("is_usable"))
+    series = checkpoint(usable_vectors(panel, "dates"))
     n_symbols, dates = series.selectExpr("count(*)", "coalesce(first(dates), array())").first()
     if len(dates) > MAX_PERIODS:
         raise ValueError(f"Principal components take at most {MAX_PERIODS} periods.")
@@ -53,24 +52,26 @@ def extract(panel: DataFrame, n_components: int) -> Components:
         for number, (direction, share) in enumerate(zip(basis, shares), start=1)
         for trade_date, score in zip(dates, direction)
     ]
-    projected = series.select("symbol", "returns").mapInArrow(partial(_project, basis=np.array(basis)), ddl(_LOADINGS))
+    projected = map_chunks(series.drop("dates"), partial(_project, basis=np.array(basis)), _LOADINGS, _SERIES_PER_CHUNK)
     loadings = projected.selectExpr("symbol", "posexplode(loadings) AS (index, loading)")
     return Components(
         literal_rows(panel.sparkSession, scores, _SCORES), loadings.selectExpr("symbol", "index + 1 AS component", "loading")
     )
 
 
-def _standardized(batch: pa.RecordBatch) -> np.ndarray:
-    returns = matrix(batch["returns"])
+def _standardized(returns: np.ndarray) -> np.ndarray:
     return unit_rows(returns) * np.sqrt(returns.shape[1] - 1)
 
 
-def _gram(series: DataFrame, n_periods: int) -> np.ndarray:
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((rows.T @ rows for rows in map(_standardized, batches)), np.zeros((n_periods, n_periods)))
-        yield record_batch({"cell": np.arange(total.size), "value": total.ravel()}, _GRAM)
+def _partial_gram(series: Columns) -> Columns:
+    rows = _standardized(series["returns"])
+    gram = rows.T @ rows
+    return {"cell": np.arange(gram.size), "value": gram.ravel()}
+
 
-    cells = series.mapInArrow(partial_gram, ddl(_GRAM)).groupBy("cell").agg(*named(value="sum(value)")).toArrow()
+def _gram(series: DataFrame, n_periods: int) -> np.ndarray:
+    partials = map_chunks(series, _partial_gram, _GRAM, _SERIES_PER_CHUNK)
+    cells = partials.groupBy("cell").agg(*named(value="sum(value)")).toArrow()
     gram = np.zeros(n_periods * n_periods)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     return gram.reshape(n_periods, n_periods)
@@ -81,6 +82,5 @@ def _signed(direction: np.ndarray) -> np.ndarray:
     return direction * np.sign(direction[largest])
 
 
-def _project(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield record_batch({"symbol": batch["symbol"], "loadings": array_column(_standardized(batch) @ basis.T)}, _LOADINGS)
+def _project(series: Columns, basis: np.ndarray) -> Columns:
+    return series | {"loadings": _standardized(series["returns"]) @ basis.T}

@@ -1,17 +1,27 @@
-"""Conversions between Arrow and NumPy for the operators that do linear algebra inside tasks."""
+"""Running NumPy code on the rows of a task, for the operators that need linear algebra.
 
-from collections.abc import Mapping
+Such code takes and returns `Columns`: a NumPy array per column, with NaN for null. A column of
+equally long arrays is a matrix with one row per DataFrame row.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 import tickerloom
-from tickerloom.schemas import Schema
+from tickerloom.operators.skew import spread
+from tickerloom.schemas import Schema, ddl
 
 # Task functions travel with the job, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(tickerloom)
 
+Columns = dict[str, np.ndarray]
+
+_ROWS_PER_OUTPUT_BATCH = 10_000
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -22,31 +32,92 @@ _ARROW_TYPES = {
 }
 
 
-def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as one matrix row each, with NaN for null."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def map_chunks(rows: DataFrame, apply: Callable[[Columns], Columns], schema: Schema, chunk_size: int) -> DataFrame:
+    """Apply a function to each task's rows, at most `chunk_size` at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gathered in _gather(map(_from_arrow, batches), chunk_size):
+            for start in range(0, n_rows(gathered), chunk_size):
+                yield _to_arrow(apply(take(gathered, slice(start, start + chunk_size))), schema)
+
+    return rows.mapInArrow(run, ddl(schema))
+
+
+def map_groups(rows: DataFrame, key: Sequence[str], apply: Callable[[Columns], Columns], schema: Schema) -> DataFrame:
+    """Apply a function to each group, sorted by symbol. Callers must have bounded the size of the groups.
+
+    Unlike `applyInArrow`, which exchanges every group with the JVM separately, this moves many
+    groups per batch; for groups of a dozen rows that is several times faster.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = map(apply, _groups(map(_from_arrow, batches)))
+        return (_to_arrow(gathered, schema) for gathered in _gather(results, _ROWS_PER_OUTPUT_BATCH))
+
+    opens_group = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY symbol) = 1 AS opens_group"
+    return spread(rows, *key).selectExpr("*", opens_group).mapInArrow(run, ddl(schema))
+
 
+def n_rows(columns: Columns) -> int:
+    """The common length of the columns."""
+    return len(next(iter(columns.values())))
 
-def array_column(rows: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(offsets, rows.ravel())
 
+def take(columns: Columns, which: slice | np.ndarray) -> Columns:
+    """The rows chosen by a slice, a mask or positions."""
+    return {name: values[which] for name, values in columns.items()}
 
-def unit_rows(rows: np.ndarray) -> np.ndarray:
+
+def concatenate(parts: Sequence[Columns]) -> Columns:
+    """The rows of all parts, one after another."""
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows centred and scaled to length 1, so that the dot product of two is their correlation."""
-    centred = rows - rows.mean(axis=1, keepdims=True)
+    centred = matrix - matrix.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def record_batch(columns: Mapping[str, object], schema: Schema) -> pa.RecordBatch:
-    """Columns of NumPy or Arrow values in the Arrow types that Spark expects for `schema`."""
-    return pa.record_batch({name: _typed(columns[name], _ARROW_TYPES[sql_type]) for name, sql_type in schema.items()})
+def _gather(parts: Iterable[Columns], at_least: int) -> Iterator[Columns]:
+    pending, size = [], 0
+    for part in filter(n_rows, parts):
+        pending.append(part)
+        size += n_rows(part)
+        if size >= at_least:
+            yield concatenate(pending)
+            pending, size = [], 0
+    if pending:
+        yield concatenate(pending)
+
+
+def _groups(batches: Iterable[Columns]) -> Iterator[Columns]:
+    pieces = []
+    for batch in filter(n_rows, batches):
+        opens_group = batch.pop("opens_group")
+        for start, end in pairwise(sorted({0, *np.flatnonzero(opens_group), len(opens_group)})):
+            if opens_group[start] and pieces:
+                yield concatenate(pieces)
+                pieces = []
+            pieces.append(take(batch, slice(start, end)))
+    if pieces:
+        yield concatenate(pieces)
+
+
+def _from_arrow(batch: pa.RecordBatch) -> Columns:
+    def convert(column: pa.Array) -> np.ndarray:
+        if pa.types.is_list(column.type):
+            return convert(column.flatten()).reshape(len(column), -1)
+        return column.to_numpy(zero_copy_only=False)
+
+    return {name: convert(batch[name]) for name in batch.schema.names}
+
 
+def _to_arrow(columns: Columns, schema: Schema) -> pa.RecordBatch:
+    def convert(values: np.ndarray, arrow_type: pa.DataType) -> pa.Array:
+        if pa.types.is_list(arrow_type):
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+            return pa.ListArray.from_arrays(offsets, convert(values.ravel(), arrow_type.value_type))
+        return pa.array(values, arrow_type, from_pandas=True)
 
-def _typed(values, arrow_type: pa.DataType) -> pa.Array:
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type, from_pandas=True)
+    return pa.record_batch({name: convert(columns[name], _ARROW_TYPES[sql_type]) for name, sql_type in schema.items()})

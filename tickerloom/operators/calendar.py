@@ -35,6 +35,11 @@ class Periods:
         """All days on which the market is open."""
         return cls._of(calendar.where("trading = 1"))
 
+    @classmethod
+    def closed_days(cls, calendar: DataFrame) -> Self:
+        """All days on which the market is known to be closed."""
+        return cls._of(calendar.where("trading = 0"))
+
     @classmethod
     def _of(cls, days: DataFrame) -> Self:
         rows = days.select("trade_date").take(MAX_PERIODS + 1)

@@ -6,23 +6,18 @@ Components in MapReduce and Beyond" (2014), which shorten long chains geometrica
 links.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
-from tickerloom.operators.arrays import record_batch
+from tickerloom.operators.arrays import Columns, map_chunks
 from tickerloom.operators.skew import join_skewed
-from tickerloom.schemas import ddl, typed
+from tickerloom.schemas import typed
 from tickerloom.workspace import checkpoint
 
 LINKS_PER_CHUNK = 500_000
 
-# A link always points from the greater name to the smaller.
-_LINK = typed("string", "child", "parent")
+LINK = typed("string", "child", "parent")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -34,19 +29,21 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_chunk
     return labelled.selectExpr(*rows.columns, f"coalesce(component, {node}) AS component")
 
 
-def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the nodes 0..n_nodes-1 of a graph that fits one task, the least node of each one's component."""
-    label = np.arange(n_nodes)
+def star_links(names: np.ndarray, left: np.ndarray, right: np.ndarray) -> Columns:
+    """For links between positions of `names` that fit one task, one link from each name to its component's first."""
+    label = np.arange(len(names))
     while len(left):
         np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(further := label[label], label):
             label = further
         apart = label[left] != label[right]
         left, right = label[left[apart]], label[right[apart]]
-    return label
+    linked = label != np.arange(len(names))
+    return {"child": names[linked], "parent": names[label[linked]]}
 
 
 def _directed(links: DataFrame) -> DataFrame:
+    """Distinct links, each from the greater name to the smaller."""
     ends = links.toDF("a", "b").where("a <> b")
     return ends.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent").distinct()
 
@@ -72,27 +69,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _collapse(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_local_stars, _chunks(batches, links_per_chunk))
-
-    return checkpoint(links.mapInArrow(collapse_chunks, ddl(_LINK)))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    pending = []
-    for batch in batches:
-        held = pa.Table.from_batches([*pending, batch])
-        while len(held) >= size:
-            yield held[:size]
-            held = held[size:]
-        pending = held.to_batches()
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def _local_stars(links: pa.Table) -> pa.RecordBatch:
-    names = pa.chunked_array(links["child"].chunks + links["parent"].chunks).unique().sort()
-    child, parent = (pc.index_in(links[end], names).to_numpy() for end in _LINK)
-    label = least_reachable(len(names), child, parent)
-    moved = np.flatnonzero(label != np.arange(len(names)))
-    return record_batch({"child": names.take(moved), "parent": names.take(label[moved])}, _LINK)
+    return checkpoint(map_chunks(links, _local_stars, LINK, links_per_chunk))
+
+
+def _local_stars(links: Columns) -> Columns:
+    names, ends = np.unique(np.concatenate([links["child"], links["parent"]]), return_inverse=True)
+    return star_links(names, *ends.reshape(2, -1))

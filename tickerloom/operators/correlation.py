@@ -4,21 +4,18 @@ Inputs are complete, non-constant return vectors (symbol, returns).
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
-from tickerloom.operators.arrays import array_column, matrix, record_batch, unit_rows
-from tickerloom.operators.components import least_reachable, with_component
+from tickerloom.operators.arrays import Columns, concatenate, map_chunks, n_rows, unit_rows
+from tickerloom.operators.components import LINK, star_links, with_component
 from tickerloom.operators.cross_section import RANK_DECIMALS
 from tickerloom.operators.ordering import top_k
 from tickerloom.operators.skew import join_skewed
 from tickerloom.operators.tiles import Tile, compare_tiles
-from tickerloom.schemas import ddl, typed
 from tickerloom.workspace import checkpoint
 
 # A tile of two such blocks has a correlation matrix of about 32 MB.
@@ -28,8 +25,7 @@ _SERIES_PER_BUCKET = 256
 _MIN_SIGNATURE_BITS = 4
 
 _PEER = {"symbol": "string", "peer_symbol": "string", "correlation": "double", "score": "bigint"}
-_LINK = typed("string", "symbol_a", "symbol_b")
-_PAIR = _LINK | {"correlation": "double"}
+_PAIR = {"symbol_a": "string", "symbol_b": "string", "correlation": "double"}
 _SIGNED = {"symbol": "string", "returns": "array<double>", "buckets": "array<bigint>"}
 
 
@@ -59,7 +55,7 @@ def comovement_groups(members: DataFrame, threshold: float, block_size: int = BL
 
     A tile passes on one link per symbol, enough to keep its groups connected, however many pairs qualify.
     """
-    links = compare_tiles(members, ["industry"], partial(_spanning_links, threshold=threshold), _LINK, block_size)
+    links = compare_tiles(members, ["industry"], partial(_spanning_links, threshold=threshold), LINK, block_size)
     labelled = with_component(members.select("symbol").distinct(), "symbol", links)
     sizes = labelled.groupBy("component").agg(*named(group_size="count(*)"))
     return join_skewed(labelled, sizes, ["component"]).selectExpr("symbol", "component AS group_symbol", "group_size")
@@ -81,7 +77,7 @@ def correlated_pairs(
     bits = max(_MIN_SIGNATURE_BITS, (vectors.count() // _SERIES_PER_BUCKET).bit_length())
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-collision))
-    signed = vectors.mapInArrow(partial(_sign, bands=bands, bits=bits, seed=seed), ddl(_SIGNED))
+    signed = map_chunks(vectors, partial(_sign, bands=bands, bits=bits, seed=seed), _SIGNED, block_size)
     bucketed = signed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
     pairs = compare_tiles(bucketed, ["band", "bucket"], partial(_new_pairs, threshold=threshold), _PAIR, block_size)
     return pairs.selectExpr(
@@ -90,75 +86,63 @@ def correlated_pairs(
 
 
 def _correlations(tile: Tile) -> np.ndarray:
-    products = unit_rows(matrix(tile.left["returns"])) @ unit_rows(matrix(tile.right["returns"])).T
+    products = unit_rows(tile.left["returns"]) @ unit_rows(tile.right["returns"]).T
     return np.clip(products, -1, 1, out=products)
 
 
-def _symbols(tile: Tile) -> pa.ChunkedArray:
-    """The left block's symbols followed by the right block's."""
-    return pa.chunked_array(tile.left["symbol"].chunks + tile.right["symbol"].chunks)
-
-
-def _best_in_tile(tile: Tile, k: int) -> dict:
+def _best_in_tile(tile: Tile, k: int) -> Columns:
     correlations = _correlations(tile)
-    scores = np.rint(correlations * 10**RANK_DECIMALS)
     if tile.is_diagonal:
-        np.fill_diagonal(scores, -np.inf)
-    left, right = _best_per_row(scores, k)
-    own, peer = left, right + len(tile.left)
-    if not tile.is_diagonal:
-        back_right, back_left = _best_per_row(scores.T, k)
-        own, peer = np.r_[own, back_right + len(tile.left)], np.r_[peer, back_left]
-        left, right = np.r_[left, back_left], np.r_[right, back_right]
-    return {
-        "symbol": _symbols(tile).take(own),
-        "peer_symbol": _symbols(tile).take(peer),
-        "correlation": correlations[left, right],
-        "score": scores[left, right].astype(np.int64),
-    }
+        np.fill_diagonal(correlations, -np.inf)
+        return _best_per_row(correlations, tile.left["symbol"], tile.right["symbol"], k)
+    return concatenate(
+        [
+            _best_per_row(correlations, tile.left["symbol"], tile.right["symbol"], k),
+            _best_per_row(correlations.T.copy(), tile.right["symbol"], tile.left["symbol"], k),
+        ]
+    )
 
 
-def _best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's `k` highest finite whole-number scores, earlier columns winning ties."""
-    n_rows, n_columns = scores.shape
-    k = min(k, n_columns)
-    ranking = np.subtract(np.arange(n_columns) / n_columns, scores, order="C")
-    columns = np.argpartition(ranking, k - 1, axis=1)[:, :k].ravel()
-    rows = np.repeat(np.arange(n_rows), k)
+def _best_per_row(correlations: np.ndarray, symbols: np.ndarray, peers: np.ndarray, k: int) -> Columns:
+    """Each row's `k` highest finite correlations. Among equal scores, the earlier peer wins."""
+    k = min(k, len(peers))
+    scores = np.rint(correlations * 10**RANK_DECIMALS)
+    columns = np.argpartition(np.arange(len(peers)) / len(peers) - scores, k - 1, axis=1)[:, :k].ravel()
+    rows = np.repeat(np.arange(len(symbols)), k)
     finite = np.isfinite(scores[rows, columns])
-    return rows[finite], columns[finite]
+    rows, columns = rows[finite], columns[finite]
+    return {
+        "symbol": symbols[rows],
+        "peer_symbol": peers[columns],
+        "correlation": correlations[rows, columns],
+        "score": scores[rows, columns].astype(np.int64),
+    }
 
 
-def _spanning_links(tile: Tile, threshold: float) -> dict:
+def _spanning_links(tile: Tile, threshold: float) -> Columns:
     left, right = np.nonzero(_correlations(tile) >= threshold)
-    symbols = _symbols(tile)
-    label = least_reachable(len(symbols), left, right if tile.is_diagonal else right + len(tile.left))
-    linked = np.flatnonzero(label != np.arange(len(symbols)))
-    return {"symbol_a": symbols.take(linked), "symbol_b": symbols.take(label[linked])}
+    if tile.is_diagonal:
+        return star_links(tile.left["symbol"], left, right)
+    return star_links(np.concatenate([tile.left["symbol"], tile.right["symbol"]]), left, right + n_rows(tile.left))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], bands: int, bits: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        units = unit_rows(matrix(batch["returns"]))
-        planes = np.random.default_rng(seed).standard_normal((bands, units.shape[1], bits))
-        buckets = np.column_stack([(units @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-        yield record_batch(
-            {"symbol": batch["symbol"], "returns": batch["returns"], "buckets": array_column(buckets)}, _SIGNED
-        )
+def _sign(series: Columns, bands: int, bits: int, seed: int) -> Columns:
+    units = unit_rows(series["returns"])
+    planes = np.random.default_rng(seed).standard_normal((bands, units.shape[1], bits))
+    return series | {"buckets": np.column_stack([(units @ band > 0) @ (1 << np.arange(bits)) for band in planes])}
 
 
-def _new_pairs(tile: Tile, threshold: float) -> dict:
+def _new_pairs(tile: Tile, threshold: float) -> Columns:
     """The tile's close pairs, except those that an earlier band has reported."""
     correlations = _correlations(tile)
     left, right = np.nonzero(correlations >= threshold)
     if tile.is_diagonal:
         left, right = left[left < right], right[left < right]
-    left_buckets, right_buckets = matrix(tile.left["buckets"]), matrix(tile.right["buckets"])
-    for band in range(tile.left["band"][0].as_py()):
-        unseen = left_buckets[left, band] != right_buckets[right, band]
+    for band in range(tile.left["band"][0]):
+        unseen = tile.left["buckets"][left, band] != tile.right["buckets"][right, band]
         left, right = left[unseen], right[unseen]
     return {
-        "symbol_a": tile.left["symbol"].take(left),
-        "symbol_b": tile.right["symbol"].take(right),
+        "symbol_a": tile.left["symbol"][left],
+        "symbol_b": tile.right["symbol"][right],
         "correlation": correlations[left, right],
     }

@@ -5,11 +5,12 @@ says what is wrong, and the row keeps its `line_text` for the quarantine.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.functions import named
 from tickerloom.functions.csv_fields import split_fields, unescape
-from tickerloom.functions.values import is_decimal, is_integer, to_date, to_number
+from tickerloom.functions.values import finite, is_decimal, is_integer, to_date, to_number
 from tickerloom.operators.ordering import drop_last
 
 IS_RECORD = "line_no <> 1 AND line_text <> ''"
@@ -36,7 +37,7 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
     }
     for index, (name, sql_type) in enumerate(schemas.QUOTE_NUMBERS.items(), start=2):
         values[name] = to_number(_field(index), sql_type)
-        faults[name] = f"{name} IS NULL AND {_field(index)} IS NOT NULL"
+        faults[name] = f"{finite(name)} IS NULL AND {_field(index)} IS NOT NULL"
     return _parse(lines.where(IS_RECORD), len(values), values, faults)
 
 
@@ -46,7 +47,7 @@ def parse_price_export_lines(lines: DataFrame, trailing_lines: int = 1) -> DataF
     faults = {
         "symbol": "symbol IS NULL",
         "trade_date": "trade_date IS NULL",
-        "adj_close": f"adj_close IS NULL AND {_field(2)} <> 'NA'",
+        "adj_close": f"{finite('adj_close')} IS NULL AND {_field(2)} <> 'NA'",
     }
     records = drop_last(lines.where(IS_RECORD), ["file_id"], "line_no", trailing_lines)
     return _parse(records, len(values), values, faults)
@@ -90,7 +91,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _field(index: int) -> str:
-    return f"if(get(fields, {index}) = '', NULL, get(fields, {index}))"
+    return f"get(fields, {index})"
 
 
 def _once(formula: str) -> str:
@@ -109,5 +110,6 @@ def _parse(records: DataFrame, width: int, values: dict[str, str], faults: dict[
         WHEN size(fields) <> {width} THEN 'wrong_field_count'
         {bad_values}
     END"""
-    judged = _with_fields(records).select("*", *named(**values)).selectExpr("*", f"{_once(reason)} AS reason")
+    fields = _with_fields(records).withColumn("fields", F.expr("transform(fields, field -> nullif(field, ''))"))
+    judged = fields.select("*", *named(**values)).selectExpr("*", f"{_once(reason)} AS reason")
     return judged.selectExpr("* EXCEPT (fields, line_text)", "if(reason IS NULL, NULL, line_text) AS line_text")

@@ -53,7 +53,7 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, parent_column:
 
 def require_none(violations: DataFrame, what: str) -> None:
     """Raise `IntegrityError`, showing an example, if there are any violations."""
-    example = violations.first()
+    example = violations.orderBy(violations.columns).first()
     if example is not None:
         raise IntegrityError(f"{what}, for example {example.asDict()}")
 

@@ -85,24 +85,23 @@ def with_added_prices(prices: DataFrame, settings: PanelSettings) -> DataFrame:
 
 
 def daily_cells(prices: DataFrame) -> DataFrame:
-    """One `price` per symbol and date: the mean of its `n_rows` prices, or null if any is null."""
-    return prices.groupBy("symbol", "trade_date").agg(
-        *named(n_rows="count(*)", price="if(count(adj_close) = count(*), avg(adj_close), NULL)")
-    )
+    """One cell per symbol and date: `n_rows` prices, `n_priced` of them non-null, that add up to `total`."""
+    return _add_up(_as_cells(prices), "trade_date")
 
 
 def period_cells(prices: DataFrame, periods: Periods) -> DataFrame:
-    """Counts and the sum of prices per symbol and period; other dates share the period `OFF_CALENDAR`."""
-    numbered = periods.number(prices, "left")
-    return numbered.groupBy("symbol", *named(period=f"coalesce(period, {OFF_CALENDAR})")).agg(
-        *named(n_rows="count(*)", n_priced="count(adj_close)", total="sum(adj_close)")
-    )
+    """One cell per symbol and period, from prices or daily cells; other dates share the period `OFF_CALENDAR`."""
+    return _add_up(periods.number(_as_cells(prices), "left").fillna({"period": OFF_CALENDAR}), "period")
 
 
 def add_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
     """The period cells of two disjoint sets of prices taken together."""
-    both = cells.unionByName(more).groupBy("symbol", "period")
-    return both.agg(*named(n_rows="sum(n_rows)", n_priced="sum(n_priced)", total="sum(total)"))
+    return _add_up(cells.unionByName(more), "period")
+
+
+def daily_prices(cells: DataFrame) -> DataFrame:
+    """The `price` of each daily cell: the mean of its `n_rows` prices, or null if any is null."""
+    return cells.selectExpr("symbol", "trade_date", "n_rows", "if(n_priced = n_rows, total / n_rows, NULL) AS price")
 
 
 def completeness(prices: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
@@ -113,16 +112,11 @@ def completeness(prices: DataFrame, periods: Periods, settings: PanelSettings) -
         "*",
         f"{_per_period('n_rows', periods)} AS row_ratio",
         f"{_per_period('n_month_end_rows', periods)} AS calendar_ratio",
-        f"{is_complete('n_rows', periods, settings)} AS passes_rows",
-        f"{is_complete('n_month_end_rows', periods, settings)} AS passes_calendar",
+        f"{_is_complete('n_rows', periods, settings)} AS passes_rows",
+        f"{_is_complete('n_month_end_rows', periods, settings)} AS passes_calendar",
     )
 
 
-def is_complete(n_rows: str, periods: Periods, settings: PanelSettings) -> str:
-    """A formula for whether a symbol with that many price rows passes the completeness screen."""
-    return f"coalesce({_per_period(n_rows, periods)} >= {settings.min_completeness}D, false)"
-
-
 def align(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
     """One price for every period of every complete symbol, with its `origin`.
 
@@ -144,7 +138,7 @@ def align(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFr
         f"sum(counted) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_rows",
         f"if(row_number() OVER ({in_order}) = 1, 0, greatest(observed, 0)) AS since",
         f"lead(observed, 1, {len(periods)}) OVER ({in_order}) AS until",
-    ).where(f"since < until AND {is_complete('n_rows', periods, settings)}")
+    ).where(f"since < until AND {_is_complete('n_rows', periods, settings)}")
     priced = f"observed >= 0 AND period >= observed AND gap_length <= {settings.max_gap}"
     return (
         spans.selectExpr("symbol", "mean", "observed", "until", "explode(sequence(since, until - 1)) AS period")
@@ -210,6 +204,20 @@ def changed_returns(before: DataFrame, after: DataFrame, tolerance: float = 0.0)
     return both.selectExpr("symbol", "trade_date", outcome, "old_ret", "new_ret").where("outcome IS NOT NULL")
 
 
+def _as_cells(rows: DataFrame) -> DataFrame:
+    if "adj_close" not in rows.columns:
+        return rows
+    return rows.selectExpr("symbol", "trade_date", "1 AS n_rows", "int(adj_close IS NOT NULL) AS n_priced", "adj_close AS total")
+
+
+def _add_up(cells: DataFrame, by: str) -> DataFrame:
+    return cells.groupBy("symbol", by).agg(*named(n_rows="sum(n_rows)", n_priced="sum(n_priced)", total="sum(total)"))
+
+
+def _is_complete(n_rows: str, periods: Periods, settings: PanelSettings) -> str:
+    return f"coalesce({_per_period(n_rows, periods)} >= {settings.min_completeness}D, false)"
+
+
 def _per_period(n_rows: str, periods: Periods) -> str:
     return f"try_divide({n_rows}, {max(len(periods) - 1, 0)})"
 

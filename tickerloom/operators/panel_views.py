@@ -39,20 +39,16 @@ def with_benchmark(panel: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 def vectors(panel: DataFrame) -> DataFrame:
     """One row per symbol with its `dates` and `returns` as arrays in date order, nulls kept.
 
-    `is_usable` says that the returns are all non-null and not all equal.
+    `n` counts the non-null returns, and `varies` says whether they differ.
     """
-    series = panel.groupBy("symbol").agg(
-        *named(
-            cells="sort_array(collect_list(struct(trade_date, ret)))",
-            is_usable=f"count(ret) = count(*) AND {varies('ret')}",
-        )
-    )
-    return series.selectExpr("symbol", "cells.trade_date AS dates", "cells.ret AS returns", "is_usable")
+    cells = "sort_array(collect_list(struct(trade_date, ret)))"
+    series = panel.groupBy("symbol").agg(*named(cells=cells, n="count(ret)", varies=varies("ret")))
+    return series.selectExpr("symbol", "cells.trade_date AS dates", "cells.ret AS returns", "n", "varies")
 
 
-def usable_vectors(panel: DataFrame) -> DataFrame:
+def usable_vectors(panel: DataFrame, *also: str) -> DataFrame:
     """The (symbol, returns) of the series that are complete and not constant."""
-    return vectors(panel).where("is_usable").select("symbol", "returns")
+    return vectors(panel).where("varies AND n = size(returns)").select("symbol", "returns", *also)
 
 
 def corner(panel: DataFrame, n_series: int, n_periods: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
+from tickerloom.operators.calendar import Periods
 from tickerloom.operators.quotes import BY_TICKER_AND_DATE
 
 _VALUE_PROBLEMS = {
@@ -14,7 +15,7 @@ _VALUE_PROBLEMS = {
     "outside_range": "greatest(open_price, close_price, low_price) > high_price"
     " OR least(open_price, close_price) < low_price",
     "negative_volume": "least(volume, adj_volume) < 0",
-    "closed_day": "trading = 0",
+    "closed_day": "period IS NOT NULL",
 }
 
 
@@ -38,10 +39,10 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(profile, "index", "left").drop("index").fillna(0, ["n_rows", "n_missing", "n_distinct"])
 
 
-def value_problems(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+def value_problems(quotes: DataFrame, closed_days: Periods) -> DataFrame:
     """One row for each missing, impossible or off-calendar value of each keyed quote."""
     found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _VALUE_PROBLEMS.items())
-    dated = quotes.join(calendar.where("trading = 0"), "trade_date", "left")
+    dated = closed_days.number(quotes, "left")
     flawed = dated.where(" OR ".join(_VALUE_PROBLEMS.values()))
     return flawed.selectExpr("ticker", "trade_date", f"explode(array({found})) AS problem").where("problem IS NOT NULL")
 
@@ -64,3 +65,17 @@ def adjustment_mismatches(quotes: DataFrame, tolerance: float = 0.001) -> DataFr
         "try_divide(double(adj_close), double(previous_adjusted)) AS adjusted_growth",
     )
     return growth.where(f"abs(try_divide(traded_growth, adjusted_growth) - 1) > {tolerance}D")
+
+
+def restatements(deliveries: DataFrame) -> DataFrame:
+    """The bars whose latest adjusted close is not the one first delivered, with the size and delay of the change."""
+    delivery = f"struct(received_at, quote_id, {finite('adj_close')} AS adj_close)"
+    bars = deliveries.groupBy("trade_date", "ticker").agg(*named(original=f"min({delivery})", latest=f"max({delivery})"))
+    return bars.where("original.adj_close IS DISTINCT FROM latest.adj_close").selectExpr(
+        "ticker",
+        "trade_date",
+        "original.adj_close AS first_adj_close",
+        "latest.adj_close AS adj_close",
+        "try_divide(double(latest.adj_close), double(original.adj_close)) - 1 AS revision",
+        "datediff(date(latest.received_at), date(original.received_at)) AS days_to_revise",
+    )

@@ -14,13 +14,15 @@ from tickerloom.functions.values import finite
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.integrity import ColumnRule
 from tickerloom.operators.ordering import latest_per_key
-from tickerloom.operators.skew import prefilter
 from tickerloom.schemas import ADJUSTED_NUMBERS, DELIVERY_ORDER, MAX_KEY_LENGTH, QUOTE_KEY, QUOTE_NUMBERS
 from tickerloom.workspace import checkpoint
 
 TICKER_RULE = ColumnRule("ticker", MAX_KEY_LENGTH)
 BY_TICKER_AND_DATE = "OVER (PARTITION BY ticker ORDER BY trade_date)"
 
+# Deliveries arrive nearly in this order, and files written in it let Parquet skip dates.
+_DATE_THEN_TICKER = ("trade_date", "ticker")
+
 
 def with_finite_numbers(quotes: DataFrame) -> DataFrame:
     """The same columns, with NaN and infinite prices and volumes turned into null."""
@@ -29,7 +31,7 @@ def with_finite_numbers(quotes: DataFrame) -> DataFrame:
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery received last, ties going to the highest id, for each ticker and date."""
-    return with_finite_numbers(latest_per_key(deliveries, QUOTE_KEY, DELIVERY_ORDER))
+    return with_finite_numbers(latest_per_key(deliveries, _DATE_THEN_TICKER, DELIVERY_ORDER))
 
 
 def admissible(deliveries: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def keyed(deliveries: DataFrame) -> DataFrame:
 def keyed_and_rejected(deliveries: DataFrame) -> DataFrame:
     """The rows of `keyed` with a null `reason`, and every distinct rejected delivery with its reason."""
     judged = deliveries.selectExpr("*", f"concat('ticker_', {TICKER_RULE.problem}) AS reason")
-    key = [*QUOTE_KEY, "if(reason IS NULL, NULL, quote_id)"]
+    key = [*_DATE_THEN_TICKER, "if(reason IS NULL, NULL, quote_id)"]
     return with_finite_numbers(latest_per_key(judged, key, DELIVERY_ORDER))
 
 
@@ -68,8 +70,7 @@ def without_sector(companies: DataFrame, exchange: str) -> DataFrame:
 
 def enrich(quotes: DataFrame, companies: DataFrame, *also: str) -> DataFrame:
     """The adjusted bars of the companies from `without_sector`, beside their name and cap."""
-    joined = prefilter(quotes, companies, "ticker").join(companies, "ticker")
-    return joined.select(*QUOTE_KEY, "company_name", "mkt_cap_usd", *ADJUSTED_NUMBERS, *also)
+    return quotes.join(companies, "ticker").select(*QUOTE_KEY, "company_name", "mkt_cap_usd", *ADJUSTED_NUMBERS, *also)
 
 
 def with_date_parts(quotes: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.operators import listings
-from tickerloom.operators.skew import prefilter
-from tickerloom.workspace import checkpoint
 
 MAX_EXCHANGES = 10_000
 
@@ -54,18 +52,18 @@ def absent_tickers(staged: DataFrame, exchanges: DataFrame, deliveries: DataFram
     return absent.withColumn("is_absent", F.when(~F.array_contains(uncertain, F.col("stock_mkt_name")), True))
 
 
-def export_differences(exported: DataFrame, quotes: DataFrame, tolerance: float = 0.0001) -> DataFrame:
-    """The dates, within each exported symbol's range, on which export and keyed quotes disagree."""
+def export_cells(exported: DataFrame) -> DataFrame:
+    """One `export_price` per ticker and date: the mean of its distinct exported prices, null if any is null."""
     prices = exported.selectExpr("symbol AS ticker", "trade_date", "adj_close").distinct()
-    export_cells = checkpoint(
-        prices.groupBy("ticker", "trade_date").agg(
-            *named(export_price="if(count(adj_close) = count(*), avg(adj_close), NULL)", in_export="true")
-        )
-    )
-    ranges = export_cells.groupBy("ticker").agg(*named(first_date="min(trade_date)", last_date="max(trade_date)"))
+    mean = "if(count(adj_close) = count(*), avg(adj_close), NULL)"
+    return prices.groupBy("ticker", "trade_date").agg(*named(export_price=mean))
+
+
+def export_differences(exported: DataFrame, quotes: DataFrame, tolerance: float) -> DataFrame:
+    """The dates, within each exported symbol's range, on which `export_cells` and keyed quotes disagree."""
+    ranges = exported.groupBy("ticker").agg(*named(first_date="min(trade_date)", last_date="max(trade_date)"))
     table_cells = (
-        prefilter(quotes, ranges, "ticker")
-        .join(ranges, "ticker")
+        quotes.join(ranges, "ticker")
         .where("trade_date BETWEEN first_date AND last_date")
         .selectExpr("ticker", "trade_date", "double(adj_close) AS table_price", "true AS in_table")
     )
@@ -75,6 +73,6 @@ def export_differences(exported: DataFrame, quotes: DataFrame, tolerance: float
         WHEN (export_price IS NULL) <> (table_price IS NULL) THEN 'null_mismatch'
         WHEN abs(export_price - table_price) > {tolerance}D * abs(table_price) THEN 'price_differs'
     END AS finding"""
-    both = export_cells.join(table_cells, ["ticker", "trade_date"], "full")
+    both = exported.selectExpr("*", "true AS in_export").join(table_cells, ["ticker", "trade_date"], "full")
     compared = both.selectExpr("ticker AS symbol", "trade_date", finding, "export_price", "table_price")
     return compared.where("finding IS NOT NULL")

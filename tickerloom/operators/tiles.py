@@ -1,47 +1,41 @@
 """Exact comparison of the series within a group, however large the group.
 
 A group is cut into blocks, and each pair of blocks, a tile, is compared by matrix arithmetic in
-its own task. No task holds more than two blocks, and only what a comparison returns becomes rows.
+whichever task it hashes to. No task holds more than two blocks at once, and only what a comparison
+returns becomes rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.arrays import record_batch
-from tickerloom.operators.skew import split_groups, spread
-from tickerloom.schemas import Schema, ddl
+from tickerloom.operators.arrays import Columns, map_groups, n_rows, take
+from tickerloom.operators.skew import split_groups
+from tickerloom.schemas import Schema
 
 
 class Tile(NamedTuple):
     """Two blocks of one group, each sorted by symbol. On the diagonal they are the same block."""
 
-    left: pa.Table
-    right: pa.Table
+    left: Columns
+    right: Columns
     is_diagonal: bool
 
 
 def compare_tiles(
-    series: DataFrame, group: Sequence[str], compare: Callable[[Tile], Mapping], schema: Schema, block_size: int
+    series: DataFrame, group: Sequence[str], compare: Callable[[Tile], Columns], schema: Schema, block_size: int
 ) -> DataFrame:
     """Apply `compare` to tiles that hold each pair of a group's distinct symbols exactly once."""
 
-    def compare_blocks(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("symbol")
+    def compare_blocks(rows: Columns) -> Columns:
         first, second = rows["first_block"][0], rows["second_block"][0]
-        if first == second:
-            tile = Tile(rows, rows, True)
-        else:
-            tile = Tile(rows.filter(pc.equal(rows["block"], first)), rows.filter(pc.equal(rows["block"], second)), False)
-        columns = compare(tile) if len(tile.left) and len(tile.right) else dict.fromkeys(schema, [])
-        return pa.table(record_batch(columns, schema))
-
-    copies = split_groups(series, group, "symbol", block_size).selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
-    tiled = copies.selectExpr(
+        tile = Tile(take(rows, rows["block"] == first), take(rows, rows["block"] == second), first == second)
+        return compare(tile) if n_rows(tile.left) and n_rows(tile.right) else dict.fromkeys(schema, np.empty(0))
+
+    blocks = split_groups(series, group, "symbol", block_size)
+    tiled = blocks.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other").selectExpr(
         *series.columns, "block", "least(block, other) AS first_block", "greatest(block, other) AS second_block"
     )
-    tile_key = [*group, "first_block", "second_block"]
-    return spread(tiled, *tile_key).groupBy(tile_key).applyInArrow(compare_blocks, ddl(schema))
+    return map_groups(tiled, [*group, "first_block", "second_block"], compare_blocks, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.functions import named
 from tickerloom.functions.statistics import compound_rate, slope, stdev
-from tickerloom.operators.arrays import matrix
+from tickerloom.operators.arrays import Columns, n_rows
 from tickerloom.operators.panel_views import vectors
 from tickerloom.operators.performance import growth, with_pairs
 from tickerloom.operators.series import with_wealth
@@ -91,10 +91,10 @@ def correlation_matrices(watchlists: DataFrame, panel: DataFrame, block_size: in
     )
 
 
-def _pairwise_moments(tile: Tile) -> dict:
-    shape = len(tile.left), len(tile.right)
+def _pairwise_moments(tile: Tile) -> Columns:
+    shape = n_rows(tile.left), n_rows(tile.right)
     left, right = np.triu_indices(shape[0], 1) if tile.is_diagonal else np.indices(shape).reshape(2, -1)
-    x, y = matrix(tile.left["returns"])[left], matrix(tile.right["returns"])[right]
+    x, y = tile.left["returns"][left], tile.right["returns"][right]
     shared = ~np.isnan(x + y)
     n = shared.sum(axis=1)
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -103,9 +103,9 @@ def _pairwise_moments(tile: Tile) -> dict:
         covariance = np.where(n > 1, products / (n - 1), np.nan)
         correlation = np.clip(products / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)), -1, 1)
     return {
-        "watchlist_id": tile.left["watchlist_id"].take(left),
-        "symbol_a": tile.left["symbol"].take(left),
-        "symbol_b": tile.right["symbol"].take(right),
+        "watchlist_id": tile.left["watchlist_id"][left],
+        "symbol_a": tile.left["symbol"][left],
+        "symbol_b": tile.right["symbol"][right],
         "n": n,
         "covariance": covariance,
         "correlation": correlation,

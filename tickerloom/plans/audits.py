@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators import csv_import, integrity, listings, quote_checks, quotes, reconciliation
 from tickerloom.plans.market import Market
 from tickerloom.schemas import LISTING_KEY, PANEL_KEY, QUOTE_KEY, QUOTE_NUMBERS
+from tickerloom.workspace import checkpoint
 
 _SOURCE_KEYS = {"eod_quotes": QUOTE_KEY, "eod_indices": PANEL_KEY, "company_staging": LISTING_KEY}
 
@@ -67,7 +68,7 @@ def quote_column_profile(spark: SparkSession, source: str) -> DataFrame:
 def quote_value_audit(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Check the quote table for missing, impossible and off-calendar values."""
     market = Market(spark, source, database)
-    return quote_checks.value_problems(market.quotes(), market.raw("custom_calendar"))
+    return quote_checks.value_problems(market.quotes(), market.closed_days())
 
 
 def adjustment_audit(spark: SparkSession, source: str, database: str | None = None, tolerance: float = 0.001) -> DataFrame:
@@ -75,13 +76,19 @@ def adjustment_audit(spark: SparkSession, source: str, database: str | None = No
     return quote_checks.adjustment_mismatches(Market(spark, source, database).quotes(), tolerance)
 
 
+def quote_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """List the bars whose close was changed after its first delivery, to judge how far fresh prices can be trusted."""
+    return quote_checks.restatements(Market(spark, source).raw("eod_quotes"))
+
+
 def export_reconciliation(
     spark: SparkSession, source: str, database: str | None = None, tolerance: float = 0.0001
 ) -> DataFrame:
     """List where the CSV price exports and the quote table disagree."""
     market = Market(spark, source, database)
     exported = csv_import.accepted(csv_import.parse_price_export_lines(market.raw("price_export_lines")))
-    return reconciliation.export_differences(exported, market.quotes(), tolerance)
+    cells = checkpoint(reconciliation.export_cells(exported))
+    return reconciliation.export_differences(cells, market.quotes(cells.select("ticker").distinct()), tolerance)
 
 
 def _stacked(findings: dict[str, DataFrame], label: str) -> DataFrame:

@@ -90,6 +90,16 @@ ADJUSTMENT_AUDIT = using(
     quotes=QUOTES,
 )
 
+QUOTE_RESTATEMENTS = """
+SELECT ticker, trade_date, prices[1] AS first_adj_close, prices[-1] AS adj_close,
+    adj_close::DOUBLE / nullif(first_adj_close::DOUBLE, 0) - 1 AS revision, days_to_revise
+FROM (
+    SELECT ticker, trade_date, (max(received_at)::DATE - min(received_at)::DATE)::INT AS days_to_revise,
+        list(CASE WHEN isfinite(adj_close) THEN adj_close END ORDER BY received_at, quote_id) AS prices
+    FROM eod_quotes GROUP BY ALL
+) WHERE prices[1] IS DISTINCT FROM prices[-1]
+"""
+
 EXPORT_RECONCILIATION = using(
     """
     SELECT symbol, trade_date,

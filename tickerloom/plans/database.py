@@ -12,7 +12,7 @@ from tickerloom.plans.imports import listing_csv_import, quote_csv_import
 from tickerloom.plans.market import Market
 from tickerloom.schemas import LINE_KEY, LISTING, LISTING_KEY, QUOTE_KEY
 from tickerloom.sources.folders import PublishedFolder
-from tickerloom.sources.inputs import read_source, source_fingerprint
+from tickerloom.sources.inputs import literal_rows, read_source, source_fingerprint
 from tickerloom.sources.tables import TableSpec
 from tickerloom.workspace import scratch_folder
 
@@ -49,6 +49,14 @@ def publish_company_view(spark: SparkSession, database: str) -> DataFrame:
     return view
 
 
+def add_exchanges(spark: SparkSession, target: str, names: tuple[str, ...]) -> DataFrame:
+    """Add exchanges to the stored list, so that `company_list_reload` accepts their listing files."""
+    table = catalog.EXCHANGES.at(spark, target)
+    given = listings.exchange_names(literal_rows(spark, [(name,) for name in names], table.spec.schema))
+    table.append(given.subtract(table.read()))
+    return table.read()
+
+
 def quote_table_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the latest delivery for each ticker and date as the quote table, quarantining over-long tickers."""
     target = target or scratch_folder(spark)

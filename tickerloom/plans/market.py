@@ -8,6 +8,7 @@ from tickerloom import catalog
 from tickerloom.operators import listings, panel, panel_views, quotes
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import PanelSettings
+from tickerloom.operators.skew import prefilter
 from tickerloom.sources.inputs import read_source, source_fingerprint
 from tickerloom.sources.tables import TableSpec
 from tickerloom.workspace import checkpoint
@@ -38,10 +39,17 @@ class Market:
             rows = listings.current(listings.screen(self.raw("company_staging"), self.raw("stock_mkt")))
         return listings.company_view(rows)
 
-    def quotes(self) -> DataFrame:
-        """The quote table: the latest bar for each ticker and date."""
-        rows = self._stored(catalog.QUOTES)
-        return quotes.keyed(self.raw("eod_quotes")) if rows is None else rows
+    def quotes(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The quote table: the latest bar for each ticker and date.
+
+        A caller that needs only some tickers or keys can name them as `wanted`. The other bars are
+        then left out early if that is cheap, so the caller must still join.
+        """
+        stored = self._stored(catalog.QUOTES)
+        rows = self.raw("eod_quotes") if stored is None else stored
+        if wanted is not None:
+            rows = prefilter(rows, wanted, wanted.columns)
+        return quotes.keyed(rows) if stored is None else rows
 
     def quote_keys(self) -> DataFrame:
         """The (ticker, trade_date) of `quotes`, possibly repeated, which saves choosing among deliveries."""
@@ -50,7 +58,8 @@ class Market:
 
     def null_sector_quotes(self) -> DataFrame:
         """The quotes of NASDAQ companies without a sector, beside their name and cap."""
-        return quotes.enrich(self.quotes(), quotes.without_sector(self.companies(), NASDAQ))
+        companies = quotes.without_sector(self.companies(), NASDAQ)
+        return quotes.enrich(self.quotes(companies.select("ticker")), companies)
 
     def month_ends(self) -> Periods:
         """The calendar's last trading day of each month."""
@@ -60,6 +69,10 @@ class Market:
         """The calendar's trading days."""
         return Periods.trading_days(self.raw("custom_calendar"))
 
+    def closed_days(self) -> Periods:
+        """The days on which the calendar says that the market is closed."""
+        return Periods.closed_days(self.raw("custom_calendar"))
+
     def prices(self, settings: PanelSettings = panel.MONTHLY) -> DataFrame:
         """Every distinct delivered price of stocks and indices in the period, and those added by hand."""
         delivered = panel.distinct_prices(self.raw("eod_quotes"), self.raw("eod_indices"), settings)

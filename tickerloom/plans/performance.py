@@ -1,14 +1,16 @@
 """Reports on the return and risk of each symbol in the monthly return panel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators import panel_views, performance, risk, series
+from tickerloom.operators import diagnostics, panel_views, performance, risk, series
 from tickerloom.operators.panel import BENCHMARK
 from tickerloom.operators.performance import MONTHLY_CONVENTIONS, Conventions
 from tickerloom.plans.market import Market
 from tickerloom.sources.tables import store
-from tickerloom.workspace import checkpoint, scratch_folder
+from tickerloom.workspace import checkpoint, in_parallel, scratch_folder
 
 _SIDE_TABLES = {
     "return_stats": performance.STATISTICS,
@@ -32,8 +34,8 @@ def performance_report(
         returns = panel_views.select_symbols(returns, [*symbols, benchmark])
     measures = checkpoint(performance.measures(returns, conventions))
     target = target or scratch_folder(spark)
-    for name, columns in _SIDE_TABLES.items():
-        store(performance.table(measures, columns), target, name, benchmark=benchmark)
+    tables = {name: performance.table(measures, columns) for name, columns in _SIDE_TABLES.items()}
+    in_parallel(spark, [partial(store, rows, target, name, benchmark=benchmark) for name, rows in tables.items()])
     flagged = measures.withColumn("is_benchmark", F.col("symbol") == benchmark)
     return performance.table(flagged, ("is_benchmark", *performance.HEADLINE))
 
@@ -119,3 +121,27 @@ def rolling_performance(
 ) -> DataFrame:
     """Trailing return, volatility, Sharpe ratio and beta for every symbol and month."""
     return series.rolling(Market(spark, source, database).benchmarked_returns(benchmark), months)
+
+
+def capture_ratios(spark: SparkSession, source: str, database: str | None = None, benchmark: str = BENCHMARK) -> DataFrame:
+    """How much of the benchmark's gains and of its losses each symbol took, and how often it did better."""
+    return diagnostics.capture_ratios(Market(spark, source, database).benchmarked_returns(benchmark))
+
+
+def risk_decomposition(
+    spark: SparkSession, source: str, database: str | None = None, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Split each symbol's volatility into the market's part and the part that diversification can remove."""
+    return diagnostics.risk_decomposition(Market(spark, source, database).benchmarked_returns(benchmark))
+
+
+def trailing_returns(
+    spark: SparkSession, source: str, database: str | None = None, months: tuple[int, ...] = (12, 36, 60)
+) -> DataFrame:
+    """Each symbol's annualized return and volatility over the last one, three and five years."""
+    return diagnostics.trailing_returns(Market(spark, source, database).monthly_returns(), months)
+
+
+def return_autocorrelation(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Test each return series for serial dependence, which betrays stale prices and understates volatility."""
+    return diagnostics.autocorrelations(Market(spark, source, database).monthly_returns())

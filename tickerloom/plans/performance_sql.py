@@ -166,3 +166,45 @@ ROLLING_PERFORMANCE = using(
     """,
     months=NUMBERED_MONTHS,
 )
+
+CAPTURE_RATIOS = f"""
+SELECT symbol,
+    count(*) FILTER (b > 0) AS n_up, avg(a) FILTER (b > 0) / avg(b) FILTER (b > 0) AS up_capture,
+    count(*) FILTER (b > 0 AND a > b) / nullif(n_up, 0) AS up_win_rate,
+    count(*) FILTER (b < 0) AS n_down, avg(a) FILTER (b < 0) / avg(b) FILTER (b < 0) AS down_capture,
+    count(*) FILTER (b < 0 AND a > b) / nullif(n_down, 0) AS down_win_rate
+FROM ({PAIRED_RETURNS}) GROUP BY symbol
+"""
+
+RISK_DECOMPOSITION = using(
+    f"""
+    SELECT symbol, count(a) AS n, sqrt(12 * var_samp(a)) AS total_risk,
+        abs(beta) * sqrt(12 * var_samp(b)) AS systematic_risk, sqrt(12 * var_samp(a - beta * b)) AS specific_risk
+    FROM pairs JOIN (SELECT symbol, {slope()} AS beta FROM pairs GROUP BY symbol) USING (symbol) GROUP BY symbol, beta
+    """,
+    pairs=PAIRED_RETURNS,
+)
+
+TRAILING_RETURNS = using(
+    f"""
+    SELECT symbol, n_periods, {annualized("ret")} AS annualized_return, sqrt(12) * stddev_samp(ret) AS annualized_stdev
+    FROM months, (VALUES (12), (36), (60)) spans(n_periods) WHERE i > (SELECT max(i) FROM months) - n_periods
+    GROUP BY symbol, n_periods HAVING count(ret) = n_periods
+    """,
+    months=NUMBERED_MONTHS,
+)
+
+RETURN_AUTOCORRELATION = using(
+    f"""
+    SELECT symbol, n, {", ".join(f"max(rho) FILTER (k = {k}) AS rho_{k}" for k in range(1, 7))},
+        CASE WHEN n > 6 AND count(rho) = 6 THEN n * (n + 2) * sum(rho * rho / (n - k)) END AS ljung_box,
+        exp(-ljung_box / 2) * (1 + ljung_box / 2 + ljung_box * ljung_box / 8) AS p_value
+    FROM series LEFT JOIN lags USING (symbol) GROUP BY symbol, n
+    """,
+    months=NUMBERED_MONTHS,
+    series="SELECT symbol, count(ret) AS n, avg(ret) AS mean, var_pop(ret) AS spread FROM months GROUP BY symbol",
+    lags="""
+    SELECT symbol, x.i - y.i AS k, sum((x.ret - mean) * (y.ret - mean) / nullif(n * spread, 0)) AS rho
+    FROM months x JOIN months y USING (symbol) JOIN series USING (symbol) WHERE k BETWEEN 1 AND 6 GROUP BY symbol, k
+    """,
+)

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import catalog
 from tickerloom.operators import ordering, quotes, sketches
@@ -18,6 +17,11 @@ def null_sector_listing_report(spark: SparkSession, source: str, database: str |
     return quotes.listing_ranges(Market(spark, source, database).null_sector_quotes()).orderBy("first_date", "ticker")
 
 
+def dates_per_ticker(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """The date range and number of dates of every quoted ticker, flagging the first and last listed."""
+    return quotes.listing_ranges(Market(spark, source, database).quote_keys().distinct())
+
+
 def quote_date_parts(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """The quotes of NASDAQ companies without a sector, with year, month and day columns."""
     return quotes.with_date_parts(Market(spark, source, database).null_sector_quotes())
@@ -27,10 +31,8 @@ def quote_head_and_tail(spark: SparkSession, source: str, database: str | None =
     """Preview the quote table: its first and last `n` rows by ticker and date, with their positions."""
     market = Market(spark, source, database)
     key = list(QUOTE_KEY)
-    ends = F.broadcast(checkpoint(ordering.head_and_tail(market.quote_keys().distinct(), key, n)))
-    # Spark runs the semi join at the scan, so only the deliveries of these 2n keys are ranked.
-    bars = market.quotes().join(ends, key, "left_semi")
-    return bars.join(ends, key).select("side", "row_no", *key, "adj_close")
+    ends = checkpoint(ordering.head_and_tail(market.quote_keys().distinct(), key, n))
+    return market.quotes(ends.select(key)).join(ends, key).select("side", "row_no", *key, "adj_close")
 
 
 def yearly_price_summary(spark: SparkSession, source: str, database: str | None = None, year: int = 2017) -> DataFrame:

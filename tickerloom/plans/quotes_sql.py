@@ -3,15 +3,19 @@
 from tickerloom.plans.database_sql import NULL_SECTOR_QUOTES
 from tickerloom.plans.market_sql import MONTH_ENDS, QUOTES, TRADING_DAYS, using
 
-NULL_SECTOR_LISTING_REPORT = f"""
+_LISTING_RANGES = """
 SELECT *, rank() OVER (ORDER BY first_date) = 1 AS listed_first,
     rank() OVER (ORDER BY first_date DESC) = 1 AS listed_last, count(*) OVER () AS n_tickers
 FROM (
     SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date, count(DISTINCT trade_date) AS n_dates
-    FROM ({NULL_SECTOR_QUOTES}) GROUP BY ALL
+    FROM quotes GROUP BY ALL
 )
 """
 
+NULL_SECTOR_LISTING_REPORT = using(_LISTING_RANGES, quotes=NULL_SECTOR_QUOTES)
+
+DATES_PER_TICKER = using(_LISTING_RANGES, quotes=QUOTES)
+
 QUOTE_DATE_PARTS = f"""
 SELECT *, year(trade_date)::INT AS y, month(trade_date)::INT AS m, day(trade_date)::INT AS d FROM ({NULL_SECTOR_QUOTES})
 """

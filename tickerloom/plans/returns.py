@@ -61,7 +61,7 @@ def monthly_returns_refresh(
         cutoff = table.properties["cutoff"]
         arrivals = deliveries.where(_received_since(cutoff)).groupBy(F.col("ticker").alias("symbol"))
         arrivals = checkpoint(arrivals.agg(F.max("received_at").alias("received_at")))
-        after = panel.returns(prefilter(prices, arrivals, "symbol"), month_ends, settings)
+        after = panel.returns(prefilter(prices, arrivals, ["symbol"]), month_ends, settings)
         before, after = (rows.join(arrivals.select("symbol"), "symbol") for rows in (before, after))
     else:
         cutoff, arrivals, after = first_cutoff.isoformat(), deliveries, panel.returns(prices, month_ends, settings)
@@ -92,7 +92,7 @@ def benchmark_series_lookup(spark: SparkSession, source: str, benchmark: str = B
 
 def daily_price_panel(spark: SparkSession, source: str, settings: PanelSettings = MONTHLY) -> DataFrame:
     """One price per symbol and date for stocks and indices, averaging the cells that have several."""
-    return panel.daily_cells(Market(spark, source).prices(settings))
+    return panel.daily_prices(panel.daily_cells(Market(spark, source).prices(settings)))
 
 
 def completeness_screen(spark: SparkSession, source: str, settings: PanelSettings = MONTHLY) -> DataFrame:
@@ -121,20 +121,19 @@ def panel_shape_by_stage(spark: SparkSession, source: str, settings: PanelSettin
     """Count the series, periods, cells and missing values after each stage of the monthly return job."""
     market = Market(spark, source)
     month_ends = market.month_ends()
-    prices = checkpoint(market.prices(settings))
-    daily = panel.daily_cells(prices)
-    counted = daily.selectExpr("*", "sum(n_rows) OVER (PARTITION BY symbol) AS symbol_rows")
-    filled = checkpoint(panel.align(panel.period_cells(prices, month_ends), month_ends, settings))
+    cells = checkpoint(panel.daily_cells(market.prices(settings)))
+    daily = panel.daily_prices(cells)
+    filled = checkpoint(panel.align(panel.period_cells(cells, month_ends), month_ends, settings))
     returns = panel.simple_returns(filled)
     stages = {
         "daily": (daily, "price"),
-        "complete": (counted.where(panel.is_complete("symbol_rows", month_ends, settings)), "price"),
+        "complete": (daily.join(filled.select("symbol").distinct(), "symbol"), "price"),
         "aligned": (filled, "if(origin = 'observed', price, NULL)"),
         "filled": (filled, "price"),
         "returns": (returns, "ret"),
         "screened": (panel.without_extreme_series(returns), "ret"),
     }
-    return panel_views.shapes({stage: cells.selectExpr("*", f"{value} AS value") for stage, (cells, value) in stages.items()})
+    return panel_views.shapes({stage: rows.selectExpr("*", f"{value} AS value") for stage, (rows, value) in stages.items()})
 
 
 def return_panel_corner(

@@ -26,6 +26,10 @@ class HadoopPath:
         """The number of entries in the folder, 0 if it is absent."""
         return len(self._files.listStatus(self._path)) if self.exists() else 0
 
+    def child_names(self) -> list[str]:
+        """The names of the entries in the folder."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
     def fingerprint(self) -> str:
         """The path with its file count, total size and modification time."""
         status = self._files.getFileStatus(self._path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.schemas import Schema, ddl
 from tickerloom.sources.folders import HadoopPath, PublishedFolder
+from tickerloom.sources.inputs import literal_rows
 
 Audit = Callable[[DataFrame], None]
 
@@ -64,9 +65,9 @@ class Table:
             return rows
         unit = list(self.spec.upsert_by)
         changes = self._scan(self._manifest["changes"], self.spec.schema | _CHANGE_MARKS)
-        untouched = rows.join(changes.select(unit), unit, "left_anti")
+        newest = changes.groupBy(unit).agg(F.max("_version").alias("_version"))
+        untouched = rows.join(newest, unit, "left_anti")
         if len(self._manifest["changes"]) > 1:
-            newest = changes.groupBy(unit).agg(F.max("_version").alias("_version"))
             changes = changes.join(newest, [*unit, "_version"], "left_semi")
         columns = list(self.spec.schema)
         return untouched.select(columns).union(changes.where("NOT _deleted").select(columns))
@@ -106,9 +107,9 @@ class Table:
         if not self.spec.upsert_by:
             raise ValueError(f"{self.spec.name} declares no columns to upsert by.")
         if not self.exists:
-            self.append(rows.where(f"NOT ({delete_where})"), **properties)
+            self.append(rows.where(f"({delete_where}) IS NOT TRUE"), **properties)
             return
-        marked = rows.selectExpr("*", f"{self.version + 1} AS _version", f"{delete_where} AS _deleted")
+        marked = rows.selectExpr("*", f"{self.version + 1} AS _version", f"({delete_where}) IS TRUE AS _deleted")
         self._publish(self._manifest, "changes", self._write(marked, _CHANGE_MARKS), properties)
         if len(self._manifest["changes"]) > MAX_PENDING_UPSERTS:
             self.compact()
@@ -150,6 +151,8 @@ class Table:
         return [part] if HadoopPath(self._folder.spark, self._folder.path(part)).exists() else []
 
     def _scan(self, parts: list[str], schema: Schema) -> DataFrame:
+        if not parts:
+            return literal_rows(self._folder.spark, [], schema).limit(0)
         return self._folder.spark.read.schema(ddl(schema)).parquet(*map(self._folder.path, parts))
 
 
@@ -168,5 +171,11 @@ def open_table(spark: SparkSession, database: str, name: str) -> Table:
     return Table(TableSpec(name, folder.manifest["schema"], folder.manifest["upsert_by"]), folder)
 
 
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """The tables that have been stored in a database folder."""
+    names = HadoopPath(spark, database).child_names()
+    return [name for name in names if "schema" in PublishedFolder(spark, database, name).manifest]
+
+
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in schema.items()))

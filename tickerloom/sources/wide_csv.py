@@ -22,7 +22,7 @@ _MISSING = "NA"
 
 def write(panel: DataFrame, folder: str, cells_per_file: int = CELLS_PER_FILE) -> None:
     """Write the panel into a new folder, symbols in code point order and dates ascending."""
-    series = with_position(vectors(panel).drop("is_usable"), [], ["symbol"])
+    series = with_position(vectors(panel).select("symbol", "dates", "returns"), [], ["symbol"])
     width = series.count() + 1
     lines_per_file = max(1, cells_per_file // width)
 

@@ -9,10 +9,11 @@ from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators import quotes
 from tickerloom.operators.panel import MAX_PLAUSIBLE_RETURN
+from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import NASDAQ, Market
 from tickerloom.schemas import DELIVERY_ORDER, QUOTE_KEY
 from tickerloom.sources.tables import Table
-from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
+from tickerloom.streaming.runner import CATCH_UP, Pace, awaits, stored_near
 from tickerloom.workspace import scratch_folder
 
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
@@ -51,7 +52,8 @@ def stream_null_sector_quotes(spark: SparkSession, source: str, target: str | No
 
 def upsert_enriched(deliveries: DataFrame, batch_id: int, companies: DataFrame, target: str) -> None:
     """Merge one batch's bars of the given companies into the stored table."""
-    bars = quotes.enrich(quotes.latest_deliveries(deliveries), companies, *DELIVERY_ORDER)
+    latest = quotes.latest_deliveries(prefilter(deliveries, companies, ["ticker"]))
+    bars = quotes.enrich(latest, companies, *DELIVERY_ORDER)
     _upsert_if_later(catalog.LIVE_NULL_SECTOR_QUOTES.at(deliveries.sparkSession, target), bars, batch_id)
 
 
@@ -87,6 +89,6 @@ def update_alerts(deliveries: DataFrame, batch_id: int, target: str, max_return:
 def _upsert_if_later(table: Table, bars: DataFrame, batch_id: int) -> None:
     """Upsert the keyed bars that were delivered after the stored bar of their key, if there is one."""
     if awaits(table, batch_id):
-        stored = table.read().selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
+        stored = stored_near(table, bars, QUOTE_KEY).selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
         later = bars.join(stored, list(QUOTE_KEY), "left").where(f"stored IS NULL OR {_DELIVERY} > stored")
         table.upsert(later, batch=batch_id)

@@ -16,7 +16,7 @@ from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import MONTHLY, PanelSettings
 from tickerloom.plans.market import Market
 from tickerloom.sources.inputs import literal_rows
-from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
+from tickerloom.streaming.runner import CATCH_UP, Pace, awaits, stored_near
 from tickerloom.workspace import scratch_folder
 
 _BEFORE_FIRST_BATCH = -1
@@ -53,7 +53,7 @@ class LivePanel:
         if awaits(seen, batch_id):
             if not seen.exists:
                 prices = prices.union(panel.as_prices(self.indices, self.settings))
-            known = seen.read().selectExpr("struct(*) AS known")
+            known = stored_near(seen, prices, schemas.PANEL_KEY).selectExpr("struct(*) AS known")
             is_known = F.expr(f"struct({', '.join(schemas.PRICE)}) = known")
             seen.append(prices.distinct().join(known, is_known, "left_anti"), batch=batch_id)
 

@@ -1,10 +1,11 @@
 """Running a stream into stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.operators.skew import prefilter
 from tickerloom.sources.inputs import stream_source
 from tickerloom.sources.tables import Table
 
@@ -46,3 +47,8 @@ def awaits(table: Table, batch_id: int) -> bool:
     a replay completes the tables that it had not reached and leaves the others alone.
     """
     return not table.exists or table.properties["batch"] < batch_id
+
+
+def stored_near(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that the batch could match on `key`. For a small batch, the rest are dropped unshuffled."""
+    return prefilter(table.read(), batch.select(*key).distinct(), key) if table.exists else table.read()

@@ -1,11 +1,13 @@
-"""The shared folder that holds checkpoints and the output of jobs run without a target."""
+"""Where and when intermediate results are kept: the shared folder, checkpoints and caches."""
 
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +48,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent actions at the same time, for jobs that would each leave most cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
