@@ -71,10 +71,8 @@ def monthly_bars(ticker: str, prices, skip=()) -> list[dict]:
 
 
 def calendar() -> list[dict]:
-    flags = [
-        {"trade_date": day, "trading": int(day.weekday() < 5), "eom": int(day in MONTH_ENDS or (day + timedelta(1)).day == 1)}
-        for day in DAYS
-    ]
+    last_days = {*MONTH_ENDS, *(day for day in DAYS if (day + timedelta(1)).day == 1)}
+    flags = [{"trade_date": day, "trading": int(day.weekday() < 5), "eom": int(day in last_days)} for day in DAYS]
     flags[8] |= {"trading": None}
     flags[11] |= {"eom": None}
     return flags
@@ -161,7 +159,8 @@ def _awkward_quotes(random, market_moves) -> list[dict]:
     quotes = [quote for ticker, prices in series.items() for quote in monthly_bars(ticker, prices)]
     quotes += [quote for ticker, skip in gaps.items() for quote in monthly_bars(ticker, walk(), skip)]
     for ticker, skip in {"DAILY": (), "DAILY3": range(50, 53), "DAILY4": range(50, 54)}.items():
-        quotes += [bar(ticker, day, price) for i, (day, price) in enumerate(zip(TRADING_DAYS, daily_walk())) if i not in skip]
+        closes = enumerate(zip(TRADING_DAYS, daily_walk()))
+        quotes += [bar(ticker, day, price) for i, (day, price) in closes if i not in skip]
     quotes += [bar("DAILYFLAT", day, 3.0) for day in TRADING_DAYS]
     quotes += [bar("ROWS71", day, 9.0) for day in MONTH_ENDS[:71]] * 2
     quotes += [bar("ROWS72", day, 9.0 + i, late_days=2300 * (i == 5)) for i, day in enumerate(MONTH_ENDS[:72])]
@@ -186,7 +185,8 @@ def _awkward_quotes(random, market_moves) -> list[dict]:
 
 
 def _awkward_listings() -> list[dict]:
-    caps = ["$1.5B", " $250M ", "$950000", "$1.5b", "1.5M", "$xM", "B", "$-2M", "$1e2M", "$1e999B", "$1,200M", "$ 5M", "$.5B", "$5.M"]
+    caps = ["$1.5B", " $250M ", "$950000", "$1.5b", "1.5M", "$xM", "B"]
+    caps += ["$-2M", "$1e2M", "$1e999B", "$1,200M", "$ 5M", "$.5B", "$5.M"]
     return listing_rows(
         *[(f"S{i}", "NASDAQ", f"Firm {i} Inc.", cap, "Tools", "Saws") for i, cap in enumerate(caps)],
         ("S0", "NASDAQ", "Firm 0 Tech Inc. ", "$2B", "n/a", "Saws"),
@@ -213,10 +213,11 @@ def _awkward_listings() -> list[dict]:
 
 
 def _awkward_watchlists() -> list[dict]:
+    oddities = ("FLAT", "UNPRICED", "ONLY1", "ONLY2", "LATE", "NEGATIVE", "DOUBLING", "SLIP")
     lists = {
         1: [(f"S{i}", "SP500TR") for i in range(14)] + [("S0", "SP500TR"), ("S0", "XBONDTR")],
         2: [("TWIN.A", "FLAT"), ("TWIN.B", "TWIN.A"), ("MIRROR", None), (None, "SP500TR"), ("S0", "NOWHERE")],
-        3: [(name, "SP500TR") for name in ("FLAT", "UNPRICED", "ONLY1", "ONLY2", "LATE", "NEGATIVE", "DOUBLING", "SLIP")],
+        3: [(name, "SP500TR") for name in oddities],
         4: [("NOWHERE", "NOWHERE")],
         5: [("S7", "S7")],
         6: [("Ａ", "SP500TR"), ("\U0001f4c8" * 16, "SP500TR"), ("", "")],
@@ -251,7 +252,8 @@ def _awkward_files() -> dict[str, list[dict]]:
     listings += csv_file(3, "header", "n/a,Only Rejected,,,,,,,", stock_mkt_name="AMEX")
     listings += csv_file(4, "header", "LOST,No Exchange,,,,,,,", stock_mkt_name=None)
 
-    numbers = [".5", "5.", "+1E3", '"7"', '""', "", " 1.5", "NA", "NaN", '"1,204.50"', "1e39", "1e-60", "1f", "0x1p3", "٣", "1\n"]
+    numbers = [".5", "5.", "+1E3", '"7"', '""', ""]
+    numbers += [" 1.5", "NA", "NaN", '"1,204.50"', "1e39", "1e-60", "1f", "0x1p3", "٣", "1\n"]
     days = ["2018-02-30", "2016-02-29", "2018-3-1", "0000-01-01", "2018-03-01 ", '"2018-03-02"', "", "2018-03-01T00"]
     quotes = csv_file(
         1,
@@ -271,13 +273,16 @@ def _awkward_files() -> dict[str, list[dict]]:
         quote_line(day="2016-02-29", first="8", rest=""),
         "FLAT,2011-12-30,5,5,5,5,100,-0.0,1,5,5,5,5.00000001,100",
     )
-    quotes += csv_file(3, 'a,"b""",,d,e', "1,NA,2018-01-01,1234567890123456789,1", "-2,,2018-01-02,1,2018-01-01", "short")
+    quotes += csv_file(
+        3, 'a,"b""",,d,e', "1,NA,2018-01-01,1234567890123456789,1", "-2,,2018-01-02,1,2018-01-01", "short"
+    )
     quotes += csv_file(4, '"broken', "1") + csv_file(5, "lone,header") + csv_file(6, None, quote_line("HEADLESS"))
 
+    prices = ["5", "5.0004", "5.001", "NA", '""', "na", "1e999", "5"]
     exports = csv_file(
         1,
         "symbol,date,adj_close",
-        *(f"FLAT,{day},{text}" for day, text in zip(MONTH_ENDS, ["5", "5.0004", "5.001", "NA", '""', "na", "1e999", "5"])),
+        *(f"FLAT,{day},{text}" for day, text in zip(MONTH_ENDS, prices)),
         f'"FLAT","{MONTH_ENDS[0]}",5',
         f"FLAT,{MONTH_ENDS[7]},7",
         f"UNPRICED,{MONTH_ENDS[1]},NA",

@@ -72,6 +72,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings from their defaults for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -21,10 +21,12 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_options_reach_the_job_and_its_settings(spark, awkward_market, target, tmp_path, capsys):
     added = "FLAT,2011-12-30,15"
-    cli.main(["monthly_returns", "--source", awkward_market, "--target", target, "--max-gap", "0", "--added-prices", added])
+    folders = ["--source", awkward_market, "--target", target]
+    cli.main(["monthly_returns", *folders, "--max-gap", "0", "--added-prices", added])
     assert "|symbol" in capsys.readouterr().out
     settings = PanelSettings(max_gap=0, added_prices=(cli.added_price(added),))
-    assert_same_rows(read_table(spark, target, "monthly_returns"), returns.monthly_returns(spark, awkward_market, None, settings))
+    expected = returns.monthly_returns(spark, awkward_market, settings=settings)
+    assert_same_rows(read_table(spark, target, "monthly_returns"), expected)
 
     options = tmp_path / "options.txt"
     options.write_text("--statement\nSELECT min(ret) AS worst FROM monthly_returns WHERE symbol = 'FLAT'")

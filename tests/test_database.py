@@ -5,8 +5,8 @@ import pytest
 from tests import markets
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, duck, rows_of, stop_before_publishing
 from tickerloom import catalog
-from tickerloom.plans import database, database_sql, imports, market_sql, quotes
-from tickerloom.plans.explore import read_table, run_sql
+from tickerloom.plans import audits, database, database_sql, imports, market_sql, quotes
+from tickerloom.plans.explore import read_table, run_sql, unused_folders
 from tickerloom.schemas import QUOTE
 
 
@@ -22,11 +22,14 @@ def reasons(spark, target: str, table: str) -> dict[str, int]:
         (imports.price_export_import, "price_export_lines", "imported_prices", 2),
     ],
 )
-def test_every_line_is_skipped_accepted_or_quarantined_as_written(spark, awkward_market, target, job, lines, table, dropped):
+def test_every_line_is_skipped_accepted_or_quarantined_as_written(
+    spark, awkward_market, target, job, lines, table, dropped
+):
     job(spark, awkward_market, target)
     accepted = rows_of(job(spark, awkward_market, target).select("file_id", "line_no"))
     quarantined = rows_of(read_table(spark, target, f"{table}_quarantine").select("file_id", "line_no", "line_text"))
-    records = duck(awkward_market, f"SELECT file_id, line_no, line_text FROM {lines} WHERE line_no > 1 AND line_text <> ''")
+    unskipped = f"SELECT file_id, line_no, line_text FROM {lines} WHERE line_no > 1 AND line_text <> ''"
+    records = duck(awkward_market, unskipped)
     others = {record for record in rows_of(records) if record[:2] not in accepted}
     assert set(quarantined) <= others
     assert len(accepted) + len(quarantined) + dropped == len(records)
@@ -43,7 +46,8 @@ def test_quarantined_quote_lines_say_what_is_wrong(spark, tmp_path, target):
     }
     source = markets.write(tmp_path / "source", quote_lines=markets.csv_file(1, "header", *lines))
     assert imports.quote_csv_import(spark, source, target).isEmpty()
-    assert dict(read_table(spark, target, "imported_quotes_quarantine").select("line_text", "reason").collect()) == lines
+    quarantine = read_table(spark, target, "imported_quotes_quarantine")
+    assert dict(quarantine.select("line_text", "reason").collect()) == lines
 
 
 def test_every_staged_listing_is_stored_or_set_aside_with_a_reason(spark, awkward_market, target):
@@ -81,7 +85,8 @@ def test_a_stopped_build_resumes_without_repeating_finished_stages(spark, awkwar
         database.market_database_build(spark, awkward_market, target)
     counts = database.market_database_build(spark, awkward_market, target)
     assert_matches_sql(counts, awkward_market, database_sql.MARKET_DATABASE_BUILD)
-    assert_matches_sql(catalog.NULL_SECTOR_QUOTES.at(spark, target).read(), awkward_market, database_sql.NULL_SECTOR_QUOTES)
+    stored = catalog.NULL_SECTOR_QUOTES.at(spark, target).read()
+    assert_matches_sql(stored, awkward_market, database_sql.NULL_SECTOR_QUOTES)
     assert catalog.QUOTES.at(spark, target).version == 1
 
 
@@ -93,7 +98,8 @@ def test_a_rebuild_redoes_only_what_depends_on_changed_sources(spark, tmp_path,
     assert [table.at(spark, target).version for table in tables] == [1, 1, 1]
 
     markets.deliver(source, "eod_quotes", [markets.bar("FLAT", markets.DAYS[1], 6.0)])
-    assert_matches_sql(database.market_database_build(spark, source, target), source, database_sql.MARKET_DATABASE_BUILD)
+    counts = database.market_database_build(spark, source, target)
+    assert_matches_sql(counts, source, database_sql.MARKET_DATABASE_BUILD)
     assert [table.at(spark, target).version for table in tables] == [1, 2, 2]
 
 
@@ -126,7 +132,8 @@ def test_an_added_exchange_admits_its_listing_files(spark, tmp_path, target):
     assert database.company_list_reload(spark, source, target).isEmpty()
     for _ in range(2):
         assert rows_of(database.add_exchanges(spark, target, ("FRESH", " FRESH"))) == [("FRESH",)]
-    assert rows_of(database.company_list_reload(spark, source, target).select("symbol", "outcome")) == [("NEW", "added")]
+    report = database.company_list_reload(spark, source, target)
+    assert rows_of(report.select("symbol", "outcome")) == [("NEW", "added")]
 
 
 def test_a_stopped_upsert_completes_and_then_changes_nothing(spark, awkward_market, target):
@@ -144,14 +151,38 @@ def test_upserting_file_by_file_equals_upserting_at_once(spark, tmp_path, target
     lines = tables.pop("quote_lines")
     source = markets.write(tmp_path / "source", **tables)
     for file_id in (1, 2):
-        single = markets.write(tmp_path / f"file{file_id}", **tables, quote_lines=[x for x in lines if x["file_id"] == file_id])
+        file = [line for line in lines if line["file_id"] == file_id]
+        single = markets.write(tmp_path / f"file{file_id}", **tables, quote_lines=file)
         database.quote_upsert(spark, single, target)
     markets.deliver(source, "quote_lines", [line for line in lines if line["file_id"] <= 2])
     expected = f"SELECT * EXCLUDE (outcome) FROM ({database_sql.QUOTE_UPSERT})"
     assert_matches_sql(read_table(spark, target, "eod_quotes").select(*QUOTE), source, expected)
 
 
-def test_sql_over_the_stored_database(spark, awkward_market, target):
+def test_sql_over_the_stored_database_agrees_with_the_reports(spark, sample_market, target):
+    database.market_database_build(spark, sample_market, target)
+    universe = audits.ticker_reconciliation(spark, "no source", target)
+    ranges = quotes.null_sector_listing_report(spark, "no source", target)
+    relations = """
+    WITH nasdaq AS (SELECT symbol AS ticker FROM v_company_list WHERE stock_mkt_name = 'NASDAQ'),
+        quoted AS (SELECT ticker FROM eod_quotes GROUP BY ALL),
+        starts AS (SELECT ticker, min(trade_date) AS day FROM eod_quotes_nasdaq_null_sector GROUP BY ALL)
+    """
+    answers = {
+        "FROM nasdaq SELECT * WHERE ticker NOT IN (TABLE quoted)": universe.where("finding = 'nasdaq_without_quotes'"),
+        "SELECT * FROM quoted ANTI JOIN nasdaq USING (ticker)": universe.where("finding = 'quoted_not_on_nasdaq'"),
+        "TABLE quoted UNION SELECT symbol FROM company_list": universe,
+        "SELECT ticker FROM starts WHERE day = (SELECT min(day) FROM starts)": ranges.where("listed_first"),
+        "SELECT ticker FROM starts WHERE day = (SELECT max(day) FROM starts)": ranges.where("listed_last"),
+    }
+    for question, report in answers.items():
+        assert_same_rows(run_sql(spark, target, relations + question), report.select("ticker"))
+
+
+def test_only_folders_that_nothing_needs_are_listed_as_unused(spark, awkward_market, target):
     database.market_database_build(spark, awkward_market, target)
-    unquoted = "SELECT symbol FROM v_company_list WHERE symbol NOT IN (SELECT ticker FROM eod_quotes)"
-    assert rows_of(run_sql(spark, target, unquoted)) == [("DAILY ",)]
+    assert unused_folders(spark, target).isEmpty()
+    replaced = database.quote_table_load(spark, awkward_market, target)
+    database.quote_table_load(spark, awkward_market, target)
+    ((folder,),) = rows_of(unused_folders(spark, target))
+    assert all(folder in file for file in replaced.inputFiles())

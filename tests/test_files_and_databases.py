@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests import markets
-from tests.support import assert_matches_sql, assert_same_rows, panel_of, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, configured, panel_of, plan_of, rows_of
 from tickerloom.plans import imports, imports_sql, returns
 from tickerloom.sources import wide_csv
 from tickerloom.sources.folders import PublishedFolder
@@ -47,7 +47,7 @@ def test_a_new_export_takes_the_place_of_the_old(spark, awkward_market, empty_ma
     returns.monthly_returns_export(spark, awkward_market, target)
     assert returns.monthly_returns_export(spark, empty_market, target).isEmpty()
     exports = PublishedFolder(spark, target, "monthly_returns_csv")
-    assert joined_text(exports.path(exports.manifest["export"])) == '""\n'
+    assert joined_text(exports.path(*exports.manifest["export"])) == '""\n'
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -55,11 +55,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     for age, (name, lines) in enumerate(contents.items()):
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
         os.utime(tmp_path / name, (1000 - age, 1000 - age))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
         lines = read_lines(spark, str(tmp_path), first_file_id=7).drop("file_path")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     files = {7: "early.csv", 8: "late.csv"}
     assert rows_of(lines) == [(id_, i, text) for id_, name in files.items() for i, text in enumerate(contents[name], 1)]
 

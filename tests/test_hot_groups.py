@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, wide_returns
+from tests.support import assert_matches_sql, assert_same_rows, configured, frame, plan_of, rows_of, wide_returns
 from tickerloom.operators import correlation, ordering, watchlists
 from tickerloom.operators.arrays import map_groups
 from tickerloom.operators.components import with_component
 from tickerloom.operators.panel_views import usable_vectors
-from tickerloom.operators.skew import join_skewed, prefilter, split_groups
+from tickerloom.operators.skew import join_skewed, prefilter, split_groups, with_membership
 from tickerloom.plans import comparisons, comparisons_sql, market_sql
 from tickerloom.plans.market import Market
 
@@ -36,6 +36,13 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopside
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+@pytest.mark.parametrize("max_listed", [2, 100])
+def test_membership_by_list_and_by_join(spark, lopsided, max_listed):
+    members = spark.range(8).selectExpr("id % 4 AS key")
+    flagged = with_membership(lopsided, members, "key", "is_member", max_listed)
+    assert_same_rows(flagged, lopsided.selectExpr("*", "(key < 4) IS TRUE"))
+
+
 def test_only_large_groups_are_split(lopsided):
     blocks = split_groups(lopsided.dropna(), ["key"], "id", 100).groupBy("key", "n_blocks", "block").count().collect()
     assert {(row.key == 0, row.n_blocks) for row in blocks} == {(True, 20), (False, 1)}
@@ -44,7 +51,8 @@ def test_only_large_groups_are_split(lopsided):
 
 def test_keys_are_broadcast_only_if_they_measure_small(spark, lopsided):
     wanted = spark.range(1, 4).toDF("key")
-    assert_same_rows(prefilter(lopsided, wanted, ["key"]).select("id"), lopsided.where("key BETWEEN 1 AND 3").select("id"))
+    filtered = prefilter(lopsided, wanted, ["key"])
+    assert_same_rows(filtered.select("id"), lopsided.where("key BETWEEN 1 AND 3").select("id"))
     unfiltered = prefilter(lopsided, wanted, ["key"], max_bytes=100)
     assert unfiltered.count() == 3000 and "Broadcast" not in plan_of(unfiltered)
 
@@ -53,7 +61,7 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, lopsided):
 def test_positions_across_partitions(lopsided, group):
     rows = lopsided.selectExpr("*", "hash(id) % 10 AS value")
     over = f"PARTITION BY {', '.join(group)}" if group else ""
-    expected = rows.selectExpr("*", f"row_number() OVER ({over} ORDER BY value, id) AS i", f"count(*) OVER ({over}) AS n")
+    expected = rows.selectExpr("*", f"row_number() OVER ({over} ORDER BY value, id)", f"count(*) OVER ({over})")
     assert_same_rows(ordering.with_position(rows, group, ["value", "id"]), expected)
 
 
@@ -69,12 +77,14 @@ def test_several_last_rows_can_be_dropped(spark):
 
 def test_groups_stay_whole_across_arrow_batches(spark):
     rows = spark.range(200).selectExpr("int(sqrt(id)) AS key", "format_string('%03d', id) AS symbol")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    try:
-        joined = map_groups(rows, ["key"], lambda group: {"all": np.array(["".join(group["symbol"])], object)}, {"all": "string"})
-        assert rows_of(joined) == [("".join(f"{i:03d}" for i in range(k * k, min(200, (k + 1) ** 2))),) for k in range(15)]
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def join_symbols(group: dict) -> dict:
+        return {"symbols": np.array(["".join(group["symbol"])], object)}
+
+    groups = [range(key * key, min(200, (key + 1) ** 2)) for key in range(15)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        joined = map_groups(rows, ["key"], join_symbols, {"symbols": "string"})
+        assert rows_of(joined) == [("".join(f"{i:03d}" for i in group),) for group in groups]
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
@@ -96,7 +106,8 @@ def test_tiles_give_the_results_of_whole_groups(spark, request, name):
     panel = market.reusable_returns()
     members = correlation.by_industry(usable_vectors(panel), market.companies())
     assert_matches_sql(correlation.nearest_peers(members, 5, block_size=2), source, comparisons_sql.INDUSTRY_PEERS)
-    assert_matches_sql(correlation.comovement_groups(members, 0.9, block_size=2), source, comparisons_sql.COMOVEMENT_GROUPS)
+    groups = correlation.comovement_groups(members, 0.9, block_size=2)
+    assert_matches_sql(groups, source, comparisons_sql.COMOVEMENT_GROUPS)
     matrices = watchlists.correlation_matrices(market.raw("watchlists"), panel, block_size=3)
     assert_matches_sql(matrices, source, comparisons_sql.WATCHLIST_CORRELATIONS)
 
@@ -108,12 +119,14 @@ def test_an_industry_of_copies_is_one_group_with_peers_in_symbol_order(spark):
     peers = correlation.nearest_peers(members, 2, block_size=40).select("symbol", "place", "peer_symbol")
     expected = [(name, *peer) for name in names for peer in enumerate([n for n in names[:3] if n != name][:2], 1)]
     assert rows_of(peers) == expected
-    assert rows_of(correlation.comovement_groups(members, 0.9, block_size=40)) == [(name, "C000", 300) for name in names]
+    groups = correlation.comovement_groups(members, 0.9, block_size=40)
+    assert rows_of(groups) == [(name, "C000", 300) for name in names]
 
 
 def true_pairs(names: list[str], series: np.ndarray) -> dict[tuple[str, str], float]:
     correlations = np.corrcoef(series)
-    return {tuple(sorted((names[i], names[j]))): correlations[i, j] for i, j in np.argwhere(np.triu(correlations, 1) >= 0.95)}
+    close = np.argwhere(np.triu(correlations, 1) >= 0.95)
+    return {tuple(sorted((names[i], names[j]))): correlations[i, j] for i, j in close}
 
 
 def assert_nearly_all_found(found, wanted: dict) -> None:

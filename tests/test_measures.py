@@ -87,7 +87,8 @@ def test_critical_values_of_students_t(spark, confidence, table):
 
 def test_p_values_of_correlations(spark):
     at_five_percent = 2.364624 / math.hypot(2.364624, math.sqrt(7))
-    cases = [(-at_five_percent, 9, 0.05), (0.0, 30, 1.0), (0.5, 3, 2 / 3), (1.0, 3, 0.0), (1.0, 2, None), (None, 9, None)]
+    cases = [(-at_five_percent, 9, 0.05), (0.0, 30, 1.0), (0.5, 3, 2 / 3)]
+    cases += [(1.0, 3, 0.0), (1.0, 2, None), (None, 9, None)]
     rows = frame(spark, {"r": "double", "n": "bigint"}, [case[:2] for case in cases])
     assert_same_rows(rows.selectExpr("*", correlation_p_value("r", "n")), cases, tolerance=1e-6)
 

@@ -38,7 +38,7 @@ def test_index_exposures_equal_a_direct_fit(spark, market):
 
 @pytest.mark.parametrize("redundant", ["0.1 * x + 0.7 * y + 3", "0.3D"])
 def test_a_fit_that_is_not_unique_is_null(spark, redundant):
-    rows = spark.range(50).selectExpr("sin(id) AS x", "cos(id) AS y", "double(id) AS t").selectExpr("*", f"{redundant} AS z")
+    rows = spark.range(50).selectExpr("sin(id) AS x", "cos(id) AS y", "double(id) AS t", f"{redundant} AS z")
     fit = regression.least_squares(rows, [], "t", ["x", "z", "y"]).select("n", "intercept", "x", "y", "z", "r_squared")
     assert rows_of(fit) == [(50, *[None] * 5)]
 
@@ -85,7 +85,8 @@ def test_robust_lines_minimize_hubers_loss(spark, market):
 def test_robust_lines_of_wild_and_exact_series(spark):
     generator = np.random.default_rng(2)
     b = generator.standard_cauchy(40) / 50
-    series = {f"W{i}": 2 * b + generator.standard_cauchy(40) ** 3 / 100 for i in range(200)} | {"M": b, "EXACT": 3 * b + 1}
+    series = {f"W{i}": 2 * b + generator.standard_cauchy(40) ** 3 / 100 for i in range(200)}
+    series |= {"M": b, "EXACT": 3 * b + 1}
     rows = {row.symbol: row for row in huber.robust_lines(with_benchmark(panel_of(spark, **series), "M")).collect()}
     assert rows["EXACT"][2:] == pytest.approx((0, 1, 3, 0))
     for symbol, a in series.items():
@@ -105,7 +106,9 @@ def assert_least_variance(portfolio: pd.DataFrame, returns: np.ndarray) -> None:
 def test_minimum_variance_weights_of_a_market(spark, market):
     wide = wide_returns(market, market_sql.COMPLETE_PANEL)
     result = modelling.min_variance_weights(spark, market)
-    members = f"SELECT DISTINCT watchlist_id, symbol FROM watchlists SEMI JOIN ({market_sql.COMPLETE_PANEL}) USING (symbol)"
+    members = f"""
+    SELECT DISTINCT watchlist_id, symbol FROM watchlists SEMI JOIN ({market_sql.COMPLETE_PANEL}) USING (symbol)
+    """
     assert_same_rows(result.select("watchlist_id", "symbol"), duck(market, members))
     for _, portfolio in result.toPandas().groupby("watchlist_id"):
         assert_least_variance(portfolio, wide[portfolio.symbol].to_numpy().T)
@@ -114,8 +117,13 @@ def test_minimum_variance_weights_of_a_market(spark, market):
 def test_lists_longer_than_a_batch_reach_the_same_optimum(spark):
     generator = np.random.default_rng(4)
     noise = generator.normal(0, 0.05, (400, 24))
-    lists = {1: noise + generator.normal(0, 0.06, 24), 2: noise, 3: noise[:5] * [[1], [1e4], [1], [1e-3], [1]], 4: noise[[0] * 60]}
-    rows = [(number, f"{i:03d}", series.tolist()) for number, members in lists.items() for i, series in enumerate(members)]
+    lists = {
+        1: noise + generator.normal(0, 0.06, 24),
+        2: noise,
+        3: noise[:5] * [[1], [1e4], [1], [1e-3], [1]],
+        4: noise[[0] * 60],
+    }
+    rows = [(number, f"{i:03d}", series.tolist()) for number in lists for i, series in enumerate(lists[number])]
     members = frame(spark, {"watchlist_id": "bigint", "symbol": "string", "returns": "array<double>"}, rows)
     result = min_variance.weights(members, batch_size=50).toPandas().sort_values("symbol")
     for number, returns in lists.items():
@@ -133,7 +141,7 @@ def test_principal_components_equal_a_direct_decomposition(spark, market, target
         for day, score in zip(wide.index, direction)
     ]
     assert_same_rows(modelling.return_principal_components(spark, market, target), scores)
-    loadings = [(symbol, i + 1, value) for i, direction in enumerate(basis) for symbol, value in zip(wide, z @ direction)]
+    loadings = [(symbol, i + 1, row @ direction) for i, direction in enumerate(basis) for symbol, row in zip(wide, z)]
     assert_same_rows(read_table(spark, target, "component_loadings"), loadings)
 
 
@@ -148,7 +156,8 @@ def test_risk_clusters_are_tight_and_settled(spark, market, target):
     SELECT symbol, (COLUMNS('_|beta') - avg(COLUMNS('_|beta')) OVER ()) / stddev_pop(COLUMNS('_|beta')) OVER ()
     FROM (SELECT symbol, annualized_return, annualized_stdev, beta FROM ({performance_sql.PERFORMANCE_REPORT}))
     WHERE beta IS NOT NULL AND symbol IN (
-        SELECT symbol FROM ({market_sql.PANEL}) GROUP BY symbol HAVING count(ret) >= 24 AND min(ret) > -1 AND max(ret) <= 1)
+        SELECT symbol FROM ({market_sql.PANEL}) GROUP BY symbol
+        HAVING count(ret) >= 24 AND min(ret) > -1 AND max(ret) <= 1)
     """
     result = modelling.risk_clusters(spark, market, target)
     assert_same_rows(result.select("symbol", *risk_profiles.COORDINATES), duck(market, features))
@@ -183,7 +192,8 @@ def garch_by_recursion(errors: np.ndarray, shock, memory) -> tuple:
 
 
 def test_volatility_fits_follow_the_recursion_and_beat_the_grid(spark, market):
-    series = {symbol: returns.dropna().to_numpy() for symbol, returns in wide_returns(market, returns_sql.DAILY_RETURNS).items()}
+    wide = wide_returns(market, returns_sql.DAILY_RETURNS)
+    series = {symbol: returns.dropna().to_numpy() for symbol, returns in wide.items()}
     rows = modelling.volatility_forecast(spark, market).collect()
     assert sorted(row.symbol for row in rows) == sorted(s for s, r in series.items() if len(r) >= 250 and np.ptp(r))
     grid = np.array([(a, b) for a in range(50) for b in range(50 - a)]).T * 0.02

@@ -84,11 +84,13 @@ def test_a_stopped_refresh_keeps_its_cutoff_and_completes_later(spark, tmp_path,
         returns.monthly_returns_refresh(spark, source, target)
     assert catalog.MONTHLY_RETURNS.at(spark, target).properties["cutoff"] == "2017-12-01T00:00:00"
 
-    assert_matches_sql(returns.monthly_returns_refresh(spark, source, target), source, returns_sql.MONTHLY_RETURNS_REFRESH)
+    changes = returns.monthly_returns_refresh(spark, source, target)
+    assert_matches_sql(changes, source, returns_sql.MONTHLY_RETURNS_REFRESH)
     assert returns.monthly_returns_refresh(spark, source, target).isEmpty()
 
     markets.deliver(source, "eod_quotes", [markets.bar("FLAT", MONTH_ENDS[72], 7.0, late_days=400)])
-    assert_same_rows(returns.monthly_returns_refresh(spark, source, target), [("FLAT", MONTH_ENDS[72], "updated", 0.0, 0.2)])
+    changes = returns.monthly_returns_refresh(spark, source, target)
+    assert_same_rows(changes, [("FLAT", MONTH_ENDS[72], "updated", 0.0, 0.2)])
     assert_matches_sql(read_table(spark, target, "monthly_returns"), source, market_sql.PANEL)
 
 

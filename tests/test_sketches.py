@@ -11,9 +11,20 @@ from tickerloom.plans import quotes, returns, returns_sql
 
 EXACT_TICKERS = """
 SELECT period_label, count(*), count(DISTINCT ticker)
-FROM (SELECT ticker, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS period_label FROM eod_quotes)
+FROM eod_quotes, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) labels(period_label)
 GROUP BY ALL
 """
+EXACT_WINTER_TICKERS = """
+SELECT count(*), count(DISTINCT ticker) FROM eod_quotes WHERE trade_date BETWEEN '2012-11-01' AND '2013-02-28'
+"""
+POOLED_RETURNS = f"""
+SELECT date_trunc('month', trade_date)::DATE, list(ret)
+FROM ({returns_sql.DAILY_RETURNS}) WHERE ret IS NOT NULL GROUP BY ALL
+"""
+EXACT_YEAR_COUNTS = """
+SELECT year(trade_date) AS y, ticker, count(*), (sum(count(*)) OVER (PARTITION BY y))::BIGINT
+FROM eod_quotes GROUP BY y, ticker
+"""
 
 
 def test_active_tickers_of_a_market(spark, market, target):
@@ -22,9 +33,8 @@ def test_active_tickers_of_a_market(spark, market, target):
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert [row[2] for row in estimates] == pytest.approx([row[2] for row in exact], rel=0.05, abs=2)
 
-    span = "SELECT count(*), count(DISTINCT ticker) FROM eod_quotes WHERE trade_date BETWEEN '2012-11-01' AND '2013-02-28'"
     stored = quotes.active_tickers_between(spark, target, date(2012, 11, 15), date(2013, 2, 1))
-    assert rows_of(stored)[0] == pytest.approx(rows_of(duck(market, span))[0], rel=0.05)
+    assert rows_of(stored)[0] == pytest.approx(rows_of(duck(market, EXACT_WINTER_TICKERS))[0], rel=0.05)
 
 
 @pytest.mark.parametrize("n_tickers", [2_000, 200_000])
@@ -39,8 +49,7 @@ def test_ticker_estimates_ignore_repeats_and_order(spark, n_tickers):
 
 
 def test_return_quantiles_are_real_returns_of_nearly_the_right_rank(spark, market):
-    pooled = f"SELECT date_trunc('month', trade_date)::DATE, list(ret) FROM ({returns_sql.DAILY_RETURNS}) WHERE ret IS NOT NULL GROUP BY 1"
-    months = {month: np.array(values) for month, values in rows_of(duck(market, pooled))}
+    months = {month: np.array(values) for month, values in rows_of(duck(market, POOLED_RETURNS))}
     rows = rows_of(returns.approx_return_quantiles(spark, market))
     assert [row[:2] for row in rows] == [(month, pct) for month in months for pct in (1, 5, 25, 50, 75, 95, 99)]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
@@ -62,8 +71,7 @@ def assert_within_bounds(reported, exact: list[tuple]) -> None:
 
 
 def test_frequent_tickers_of_a_market(spark, market):
-    exact = "SELECT year(trade_date) AS y, ticker, count(*), (sum(count(*)) OVER (PARTITION BY y))::BIGINT FROM eod_quotes GROUP BY 1, 2"
-    assert_within_bounds(quotes.approx_frequent_tickers(spark, market), rows_of(duck(market, exact)))
+    assert_within_bounds(quotes.approx_frequent_tickers(spark, market), rows_of(duck(market, EXACT_YEAR_COUNTS)))
 
 
 def test_frequent_tickers_among_more_tickers_than_the_sketch_holds(spark):

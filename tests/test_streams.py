@@ -17,7 +17,7 @@ from tickerloom.streaming.runner import Pace
 # Each stream with its source, and the table that it writes last in a batch.
 STREAMS = {
     "stream_quote_file_ingest": ("quote_lines", "live_file_ledger"),
-    "stream_arrival_monitor": ("eod_quotes", "live_deliveries"),
+    "stream_arrival_monitor": ("eod_quotes", "live_arrivals"),
     "stream_latest_quotes": ("eod_quotes", "live_quote_board"),
     "stream_null_sector_quotes": ("eod_quotes", "live_null_sector_quotes"),
     "stream_extreme_return_alerts": ("eod_quotes", "live_alerts"),
@@ -41,10 +41,10 @@ def test_a_stream_survives_disorder_stops_and_replays(spark, tmp_path, target, m
     assert_matches_sql(run(), source, getattr(results_sql, name.upper()))
 
     markets.deliver(source, feed, rows[2::4])
-    with stop_before_publishing(last_table), pytest.raises(StreamingQueryException, match="Stopped"):
-        run()
-    with stop_before_publishing(last_table, or_just_after=True), pytest.raises(StreamingQueryException, match="Stopped"):
-        run()
+    for just_after in (False, True):
+        stop = stop_before_publishing(last_table, or_just_after=just_after)
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
 
     markets.deliver(source, feed, [])
     markets.deliver(source, feed, rows[3::4])
@@ -78,7 +78,8 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path, target):
         markets.deliver(source, "eod_quotes", list(bars))
         return rows_of(live_quotes.stream_extreme_return_alerts(spark, source, target))
 
-    assert alerts_after(markets.bar("A", monday, 1.0), markets.bar("A", wednesday, 8.0)) == [("A", wednesday, monday, 7.0)]
+    assert alerts_after(markets.bar("A", monday, 1.0)) == []
+    assert alerts_after(markets.bar("A", wednesday, 8.0)) == [("A", wednesday, monday, 7.0)]
     assert alerts_after(markets.bar("A", tuesday, 2.0, late_days=9)) == [("A", wednesday, tuesday, 3.0)]
     assert alerts_after(markets.bar("A", wednesday, 4.0, late_days=9)) == []
     assert alerts_after(markets.bar("A", wednesday, 80.0, late_days=1)) == []

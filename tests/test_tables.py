@@ -9,7 +9,7 @@ from tickerloom.operators.integrity import IntegrityError, require_key
 from tickerloom.sources import tables
 from tickerloom.sources.tables import TableSpec, open_table, table_names
 
-PRICES = TableSpec("prices", {"ticker": "string", "price": "double"}, upsert_by=("ticker",))
+PRICES = TableSpec("prices", {"ticker": "string", "price": "double"}, key=("ticker",))
 
 
 @pytest.fixture

@@ -1,21 +1,22 @@
 """The tables that jobs store in a database folder and that other jobs read or update."""
 
 from tickerloom import schemas
-from tickerloom.schemas import LINE, LINE_KEY, LISTING, PANEL_KEY, QUOTE, QUOTE_KEY, REASON, typed
+from tickerloom.schemas import LINE, LINE_KEY, LISTING, LISTING_KEY, PANEL_KEY, QUOTE, QUOTE_KEY, REASON, typed
 from tickerloom.sources.tables import TableSpec
 
 _EXCHANGE = {"stock_mkt_name": "string"}
 _ENRICHED_QUOTE = QUOTE_KEY | {"company_name": "string", "mkt_cap_usd": "double"} | schemas.ADJUSTED_NUMBERS
 
 EXCHANGES = TableSpec("stock_mkt", _EXCHANGE)
-COMPANY_LIST = TableSpec("company_list", LISTING, upsert_by=tuple(_EXCHANGE))
+COMPANY_LIST = TableSpec("company_list", LISTING, key=tuple(LISTING_KEY))
 COMPANY_VIEW = "v_company_list"
 COMPANY_QUARANTINE = TableSpec("company_list_quarantine", {"staging_id": "bigint"} | LISTING | REASON)
 RELOAD_QUARANTINE = TableSpec("company_reload_quarantine", LINE_KEY | LISTING | REASON)
 
-QUOTES = TableSpec("eod_quotes", QUOTE | {"quote_id": "bigint"}, upsert_by=tuple(QUOTE_KEY))
+QUOTES = TableSpec("eod_quotes", QUOTE | {"quote_id": "bigint"}, key=tuple(QUOTE_KEY))
 QUOTE_QUARANTINE = TableSpec("eod_quotes_quarantine", QUOTES.schema | REASON)
 NULL_SECTOR_QUOTES = TableSpec("eod_quotes_nasdaq_null_sector", _ENRICHED_QUOTE)
+RESTORE_POINTS = "restore_points"
 
 IMPORTED_LISTINGS = TableSpec("imported_listings", LINE_KEY | _EXCHANGE | schemas.LISTING_FILE_FIELDS)
 LISTING_LINE_QUARANTINE = TableSpec("imported_listings_quarantine", LINE | _EXCHANGE | REASON)
@@ -24,7 +25,7 @@ QUOTE_LINE_QUARANTINE = TableSpec("imported_quotes_quarantine", LINE | REASON)
 IMPORTED_PRICES = TableSpec("imported_prices", LINE_KEY | schemas.PRICE)
 PRICE_LINE_QUARANTINE = TableSpec("imported_prices_quarantine", LINE | REASON)
 
-MONTHLY_RETURNS = TableSpec("monthly_returns", schemas.RETURN, upsert_by=tuple(PANEL_KEY))
+MONTHLY_RETURNS = TableSpec("monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY))
 TICKER_SKETCHES = TableSpec("monthly_ticker_sketches", {"month_start": "date", "n_rows": "bigint", "tickers": "binary"})
 
 # Tables kept current by streams. Each has its own name, as a table takes one writer at a time.
@@ -34,21 +35,23 @@ LIVE_FILE_LEDGER = TableSpec(
     "live_file_ledger",
     typed("bigint", "file_id", "n_lines", "n_skipped", "n_accepted", "n_quarantined")
     | typed("date", "first_date", "last_date"),
-    upsert_by=("file_id",),
+    key=("file_id",),
 )
 LIVE_BOARD = TableSpec(
     "live_quote_board",
     {"ticker": "string", **typed("date", "first_date", "last_date"), "quote_id": "bigint", "adj_close": "float"},
-    upsert_by=("ticker",),
+    key=("ticker",),
 )
 LIVE_NULL_SECTOR_QUOTES = TableSpec(
-    "live_null_sector_quotes", _ENRICHED_QUOTE | schemas.DELIVERY_ORDER, upsert_by=tuple(QUOTE_KEY)
+    "live_null_sector_quotes", _ENRICHED_QUOTE | schemas.DELIVERY_ORDER, key=tuple(QUOTE_KEY)
 )
 LIVE_CLOSES = TableSpec(
-    "live_closes", QUOTE_KEY | {"adj_close": "float"} | schemas.DELIVERY_ORDER, upsert_by=tuple(QUOTE_KEY)
+    "live_closes", QUOTE_KEY | {"adj_close": "float"} | schemas.DELIVERY_ORDER, key=tuple(QUOTE_KEY)
+)
+LIVE_ALERTS = TableSpec("live_alerts", QUOTE_KEY | {"previous_date": "date", "ret": "double"}, key=tuple(QUOTE_KEY))
+LIVE_DELIVERIES = TableSpec(
+    "live_deliveries", {"received_date": "date", "quote_id": "bigint", "delay": "int", "is_unpriced": "boolean"}
 )
-LIVE_ALERTS = TableSpec("live_alerts", QUOTE_KEY | {"previous_date": "date", "ret": "double"}, upsert_by=tuple(QUOTE_KEY))
-LIVE_DELIVERIES = TableSpec("live_deliveries", {"received_date": "date", "quote_id": "bigint"})
 LIVE_ARRIVALS = TableSpec(
     "live_arrivals",
     {
@@ -57,12 +60,12 @@ LIVE_ARRIVALS = TableSpec(
         "max_delay_days": "int",
         "n_unpriced": "bigint",
     },
-    upsert_by=("received_date",),
+    key=("received_date",),
 )
 LIVE_PRICES = TableSpec("live_prices", schemas.PRICE)
 LIVE_PRICE_CELLS = TableSpec(
     "live_price_cells",
     {"symbol": "string", "period": "int", **typed("bigint", "n_rows", "n_priced"), "total": "double"},
-    upsert_by=("symbol", "period"),
+    key=("symbol", "period"),
 )
-LIVE_MONTHLY_RETURNS = TableSpec("live_monthly_returns", schemas.RETURN, upsert_by=tuple(PANEL_KEY))
+LIVE_MONTHLY_RETURNS = TableSpec("live_monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY))

@@ -6,6 +6,7 @@ cos(angle) (Abramowitz and Stegun, formulas 26.7.3 and 26.7.4).
 
 from statistics import NormalDist
 
+_PERFECT_CORRELATION = 1 - 1e-15
 _MAX_NEWTON_STEPS = 30
 _NEWTON_TOLERANCE = 1e-12
 
@@ -17,7 +18,7 @@ def correlation_p_value(correlation: str, n: str) -> str:
     outside = _with_series(angle, dof, f"greatest(0D, 1 - {_central_mass(angle, dof)})")
     return f"""CASE
         WHEN {n} < 3 OR {correlation} IS NULL THEN NULL
-        WHEN abs({correlation}) >= 1 THEN 0D
+        WHEN abs({correlation}) >= {_PERFECT_CORRELATION}D THEN 0D
         ELSE {outside}
     END"""
 

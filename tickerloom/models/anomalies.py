@@ -39,31 +39,8 @@ def score(quotes: DataFrame, market: DataFrame, closed_days: Periods, threshold:
     return, net of the market, since the ticker's last good price, so the quote that corrects a bad
     price is not blamed for it.
     """
-    points = (
-        closed_days.number(quotes, "left")
-        .join(F.broadcast(market), "trade_date", "left")
-        .selectExpr(
-            "ticker",
-            "trade_date",
-            "adj_close",
-            "period IS NOT NULL AS is_closed",
-            "if(adj_close > 0, struct(ln(adj_close) AS level, market, trade_date AS day), NULL) AS point",
-            "greatest(0D, ln(adj_close) - ln(greatest(adj_high, adj_low)), ln(least(adj_high, adj_low)) - ln(adj_close))"
-            " AS beyond_bar",
-        )
-    )
-    neighbours = points.selectExpr(
-        "*", f"last(point, true) {_EARLIER} AS before", f"lead(point) IGNORE NULLS {BY_TICKER_AND_DATE} AS after"
-    )
-    learned = _with_usual_move(neighbours)
-
-    unusual = f"{threshold}D * usual_move"
-    taken_back = f"""least({_daily("before", "point")}, {_daily("point", "after")}) > {unusual}
-        AND 2 * abs({_move("before", "after")}) < least(abs({_move("before", "point")}), abs({_move("point", "after")}))"""
-    suspects = learned.selectExpr("*", f"beyond_bar > {unusual} AS is_off_bar", f"coalesce({taken_back}, false) AS is_spike")
-    # A good price between two bad ones also looks like a spike; only its neighbours are off their bars.
-    is_bad = f"is_off_bar OR (is_spike AND NOT last(if(point IS NULL, NULL, is_off_bar), true) {_EARLIER}) AS is_bad"
-    judged = suspects.selectExpr("*", is_bad).selectExpr("*", f"last(if(is_bad, NULL, point), true) {_EARLIER} AS good")
+    dated = closed_days.number(quotes, "left").join(F.broadcast(market), "trade_date", "left")
+    judged = _with_bad_prices(_with_usual_move(_points(dated)), threshold)
     scored = judged.selectExpr(
         "*",
         f"{_move('good', 'point')} AS excess_move",
@@ -79,6 +56,39 @@ def score(quotes: DataFrame, market: DataFrame, closed_days: Periods, threshold:
     return scored.selectExpr("ticker", "trade_date", "adj_close", "excess_move", "usual_move", "score", verdict)
 
 
+def _points(dated: DataFrame) -> DataFrame:
+    """Each usable close as a `point`, beside the ones `before` and `after` it and its distance `beyond_bar`."""
+    above = "ln(adj_close) - ln(greatest(adj_high, adj_low))"
+    below = "ln(least(adj_high, adj_low)) - ln(adj_close)"
+    points = dated.selectExpr(
+        "ticker",
+        "trade_date",
+        "adj_close",
+        "period IS NOT NULL AS is_closed",
+        "if(adj_close > 0, struct(ln(adj_close) AS level, market, trade_date AS day), NULL) AS point",
+        f"greatest(0D, {above}, {below}) AS beyond_bar",
+    )
+    return points.selectExpr(
+        "*", f"last(point, true) {_EARLIER} AS before", f"lead(point) IGNORE NULLS {BY_TICKER_AND_DATE} AS after"
+    )
+
+
+def _with_bad_prices(points: DataFrame, threshold: float) -> DataFrame:
+    """Add `is_bad`, and the last earlier point that is `good`."""
+    unusual = f"{threshold}D * usual_move"
+    there, back, net = _move("before", "point"), _move("point", "after"), _move("before", "after")
+    both_unusual = f"least({_daily('before', 'point')}, {_daily('point', 'after')}) > {unusual}"
+    suspects = points.selectExpr(
+        "*",
+        f"beyond_bar > {unusual} AS is_off_bar",
+        f"({both_unusual} AND 2 * abs({net}) < least(abs({there}), abs({back}))) IS TRUE AS is_spike",
+    )
+    # A good price between two bad ones also looks like a spike, but it follows one that is off its bar.
+    follows_off_bar = f"last(if(point IS NULL, NULL, is_off_bar), true) {_EARLIER}"
+    judged = suspects.selectExpr("*", f"is_off_bar OR (is_spike AND NOT {follows_off_bar}) AS is_bad")
+    return judged.selectExpr("*", f"last(if(is_bad, NULL, point), true) {_EARLIER} AS good")
+
+
 def _move(start: str, end: str) -> str:
     return f"({end}.level - {start}.level - coalesce({end}.market - {start}.market, 0D))"
 

@@ -41,7 +41,8 @@ def _fit(a: np.ndarray, b: np.ndarray, present: np.ndarray) -> Columns:
     """Fit all series of a chunk together, going on only with those whose loss still falls."""
     line = _solve(b, present, a)
     residuals = _residuals(a, b, present, line)
-    cutoff = _CUTOFF_PER_MEDIAN_RESIDUAL * np.nanmedian(np.where(present, abs(residuals), np.nan), axis=1, keepdims=True)
+    median_residual = np.nanmedian(np.where(present, abs(residuals), np.nan), axis=1, keepdims=True)
+    cutoff = _CUTOFF_PER_MEDIAN_RESIDUAL * median_residual
     cutoff[cutoff < _NEGLIGIBLE_CUTOFF] = 0
     loss = _loss(residuals, cutoff)
     active = np.flatnonzero(cutoff)
@@ -55,7 +56,9 @@ def _fit(a: np.ndarray, b: np.ndarray, present: np.ndarray) -> Columns:
     return {"cutoff": cutoff[:, 0], "alpha": line[:, 0], "beta": line[:, 1], "loss": loss}
 
 
-def _descend(a, b, present, cutoff, line) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    a: np.ndarray, b: np.ndarray, present: np.ndarray, cutoff: np.ndarray, line: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The better of a reweighting step, which always descends, and a Newton step, which ends exactly."""
     residuals = _residuals(a, b, present, line)
     pull = np.clip(residuals, -cutoff, cutoff)

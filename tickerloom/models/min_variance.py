@@ -9,7 +9,6 @@ would improve the solution, and this repeats until there are none. The result is
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tickerloom.functions import named
 from tickerloom.operators.arrays import Columns, map_groups
 from tickerloom.operators.ordering import top_k
 from tickerloom.operators.skew import join_skewed
@@ -49,7 +48,8 @@ def _improve(members: DataFrame, held: DataFrame, batch_size: int) -> DataFrame:
         scored = join_skewed(members, open_lists, ["watchlist_id"]).selectExpr("*", marginal_risk)
         helpful = scored.where(f"marginal_risk < portfolio_stdev - {_TOLERANCE} * (1 + portfolio_stdev)")
         outsiders = helpful.join(held, ["watchlist_id", "symbol"], "left_anti")
-        entrants = checkpoint(top_k(outsiders, ["watchlist_id"], "marginal_risk, symbol", batch_size).select(members.columns))
+        most_helpful = top_k(outsiders, ["watchlist_id"], "marginal_risk, symbol", batch_size)
+        entrants = checkpoint(most_helpful.select(members.columns))
         if entrants.isEmpty():
             return held
         held = _solve(entrants.union(held.select(members.columns))).where("weight > 0")
@@ -57,7 +57,7 @@ def _improve(members: DataFrame, held: DataFrame, batch_size: int) -> DataFrame:
 
 
 def _portfolios(held: DataFrame) -> DataFrame:
-    return held.groupBy("watchlist_id").agg(*named(portfolio_stdev="first(portfolio_stdev)", gradient="first(gradient)"))
+    return held.select("watchlist_id", "portfolio_stdev", "gradient").dropDuplicates(["watchlist_id"])
 
 
 def _solve(candidates: DataFrame) -> DataFrame:

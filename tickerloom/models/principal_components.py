@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from tickerloom.functions import named
 from tickerloom.operators.arrays import Columns, map_chunks, unit_rows
 from tickerloom.operators.panel_views import usable_vectors
-from tickerloom.schemas import typed
 from tickerloom.sources.inputs import literal_rows
 from tickerloom.workspace import checkpoint
 
@@ -26,7 +25,13 @@ _TIE_TOLERANCE = 1e-12
 
 _GRAM = {"cell": "bigint", "value": "double"}
 _LOADINGS = {"symbol": "string", "loadings": "array<double>"}
-_SCORES = {"component": "int", "trade_date": "date", **typed("double", "score", "explained_share"), "n_symbols": "bigint"}
+_SCORES = {
+    "component": "int",
+    "trade_date": "date",
+    "score": "double",
+    "explained_share": "double",
+    "n_symbols": "bigint",
+}
 
 
 class Components(NamedTuple):
@@ -52,11 +57,13 @@ def extract(panel: DataFrame, n_components: int) -> Components:
         for number, (direction, share) in enumerate(zip(basis, shares), start=1)
         for trade_date, score in zip(dates, direction)
     ]
-    projected = map_chunks(series.drop("dates"), partial(_project, basis=np.array(basis)), _LOADINGS, _SERIES_PER_CHUNK)
-    loadings = projected.selectExpr("symbol", "posexplode(loadings) AS (index, loading)")
-    return Components(
-        literal_rows(panel.sparkSession, scores, _SCORES), loadings.selectExpr("symbol", "index + 1 AS component", "loading")
-    )
+    return Components(literal_rows(panel.sparkSession, scores, _SCORES), _loadings(series.drop("dates"), basis))
+
+
+def _loadings(series: DataFrame, basis: list[np.ndarray]) -> DataFrame:
+    projected = map_chunks(series, partial(_project, basis=np.array(basis)), _LOADINGS, _SERIES_PER_CHUNK)
+    numbered = projected.selectExpr("symbol", "posexplode(loadings) AS (index, loading)")
+    return numbered.selectExpr("symbol", "index + 1 AS component", "loading")
 
 
 def _standardized(returns: np.ndarray) -> np.ndarray:

@@ -31,19 +31,23 @@ def least_squares(rows: DataFrame, group: Sequence[str], target: str, features:
     def upper_triangle(start: int):
         return combinations_with_replacement(range(start, last + 1), 2)
 
-    moments = {f"mean{i}": f"avg(v{i})" for i in range(last + 1)} | {
-        f"c0_{i}_{j}": f"if({varies(f'v{i}')} AND {varies(f'v{j}')}, covar_pop(v{i}, v{j}), 0D)"
-        for i, j in upper_triangle(0)
-    }
+    def covariance(i: int, j: int) -> str:
+        """Exactly 0 where that matters: for a constant feature's variance, and with a constant target."""
+        plain = f"covar_pop(v{i}, v{j})"
+        return f"if({varies(f'v{j}')}, {plain}, 0D)" if j in (i, last) else plain
+
+    moments = {f"mean{i}": f"avg(v{i})" for i in range(last + 1)}
+    moments |= {f"c0_{i}_{j}": covariance(i, j) for i, j in upper_triangle(0)}
     fit = values.groupBy(*group).agg(*named(n="count(v0)", **moments))
 
     # c{k}_{i}_{j} is the covariance of variables i and j once the first k features are accounted for.
     for k in range(last):
         pivot = f"if(c{k}_{k}_{k} > {_REDUNDANT_SHARE} * c0_{k}_{k}, c{k}_{k}_{k}, NULL)"
-        remaining = [
-            f"c{k}_{i}_{j} - c{k}_{k}_{i} * c{k}_{k}_{j} / {pivot} AS c{k + 1}_{i}_{j}" for i, j in upper_triangle(k + 1)
-        ]
-        fit = fit.selectExpr("*", *remaining)
+        remaining = {
+            f"c{k + 1}_{i}_{j}": f"c{k}_{i}_{j} - c{k}_{k}_{i} * c{k}_{k}_{j} / {pivot}"
+            for i, j in upper_triangle(k + 1)
+        }
+        fit = fit.select("*", *named(**remaining))
     residual = f"c{last}_{last}_{last}"
     for k in reversed(range(last)):
         later = "".join(f" - c{k}_{k}_{j} * {features[j]}" for j in range(k + 1, last))

@@ -1,5 +1,6 @@
 """Risk profiles: k-means clusters of symbols by standardized return, volatility and beta."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -67,19 +68,19 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     distinct = points.select(*COORDINATES).distinct().take(k + 1)
     if len(distinct) <= k:
         return sorted(map(list, distinct))
+    trainer = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
     # Seeding is random and can leave a cluster empty, so each further attempt draws more candidates.
     for attempt in range(k):
-        trainer = KMeans(k=k, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
-        model = trainer.fit(vectors)
+        model = trainer.setParams(seed=seed + attempt, initSteps=2 + 2 * attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise ArithmeticError(f"Found no {k} non-empty clusters.")
 
 
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    known = points.withColumn("centres", F.lit(centres).cast("array<array<double>>"))
-    distances = known.selectExpr(*points.columns, f"transform(centres, centre -> {_squared_distance('centre')}) AS distances")
-    return distances.selectExpr(*points.columns, "int(array_position(distances, array_min(distances))) - 1 AS cluster_id")
+    known = points.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+    nearest = f"array_min(transform(centres, (centre, i) -> struct({_squared_distance('centre')}, i AS id))).id"
+    return known.selectExpr(*points.columns, f"{nearest} AS cluster_id")
 
 
 def _squared_distance(centre: str) -> str:

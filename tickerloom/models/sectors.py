@@ -38,14 +38,11 @@ def with_split(companies: DataFrame) -> DataFrame:
 
 def features(listings: DataFrame, panel: DataFrame) -> DataFrame:
     """The listings of `with_split`, each with an array of (feature, value); only returns have a value."""
-    over = "OVER (PARTITION BY symbol)"
-    limited = panel.where("ret IS NOT NULL").selectExpr("*", f"greatest(-{_RETURN_LIMIT}, least({_RETURN_LIMIT}, ret)) AS r")
-    scores = limited.selectExpr("*", f"try_divide(r - avg(r) {over}, {stdev('r', over)}) AS value").where("value IS NOT NULL")
-    moves = scores.groupBy("symbol").agg(*named(moves="collect_list(struct(concat('return:', trade_date) AS feature, value))"))
-    words = r"transform(array_distinct(regexp_extract_all(lower(coalesce(company_name, '')), r'\p{L}+', 0)), w -> 'word:' || w)"
+    name_words = r"regexp_extract_all(lower(coalesce(company_name, '')), r'\p{L}+', 0)"
+    words = f"transform(array_distinct({name_words}), word -> 'word:' || word)"
     size = "'cap:' || coalesce(string(floor(log10(mkt_cap_usd))), 'none')"
     counted = f"transform(array('any', {size}) || {words}, feature -> struct(feature, double(NULL) AS value))"
-    return listings.join(moves, "symbol", "left").selectExpr(
+    return listings.join(_standardized_moves(panel), "symbol", "left").selectExpr(
         *LISTING_KEY, "data_split", "sector", f"{counted} || coalesce(moves, array()) AS features"
     )
 
@@ -78,7 +75,9 @@ def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     odds = terms.groupBy(*listing, "candidate").agg(
         *named(log_odds=f"round(sum(intercept + slope * coalesce(value, 0D)), {RANK_DECIMALS})")
     )
-    ranked = odds.groupBy(listing).agg(*named(best="max(struct(log_odds, candidate))", all_odds="collect_list(log_odds)"))
+    ranked = odds.groupBy(listing).agg(
+        *named(best="max(struct(log_odds, candidate))", all_odds="collect_list(log_odds)")
+    )
     return ranked.selectExpr(
         *listing,
         "best.candidate AS predicted_sector",
@@ -98,3 +97,16 @@ def holdout_accuracy(predictions: DataFrame, model: DataFrame) -> DataFrame:
             "avg(int(commonest = sector)) AS baseline_accuracy",
         )
     )
+
+
+def _standardized_moves(panel: DataFrame) -> DataFrame:
+    """Each symbol's returns as features, limited in size and scaled to mean 0 and deviation 1."""
+    over = "OVER (PARTITION BY symbol)"
+    return (
+        panel.where("ret IS NOT NULL")
+        .selectExpr("*", f"greatest(-{_RETURN_LIMIT}, least({_RETURN_LIMIT}, ret)) AS limited")
+        .selectExpr("*", f"try_divide(limited - avg(limited) {over}, {stdev('limited', over)}) AS value")
+        .where("value IS NOT NULL")
+        .groupBy("symbol")
+        .agg(*named(moves="collect_list(struct(concat('return:', trade_date) AS feature, value))"))
+    )

@@ -13,7 +13,7 @@ RANK_DECIMALS = 9
 
 def sector_returns(panel: DataFrame, companies: DataFrame) -> DataFrame:
     """The equal-weighted and cap-weighted mean return per exchange, sector and date."""
-    weights = companies.selectExpr("symbol", "stock_mkt_name", "sector", "if(mkt_cap_usd > 0, mkt_cap_usd, NULL) AS cap")
+    weights = companies.selectExpr("*", "if(mkt_cap_usd > 0, mkt_cap_usd, NULL) AS cap")
     return (
         panel.where("ret IS NOT NULL")
         .join(weights, "symbol")
@@ -38,7 +38,7 @@ def momentum_deciles(panel: DataFrame, lookback: int = 12) -> DataFrame:
         {"past_growth": F.product(F.expr("1 + ret")).over(before), "n_past": F.count("ret").over(before)}
     )
     entrants = history.where(f"n_past = {lookback} AND ret IS NOT NULL").selectExpr(
-        "trade_date", "symbol", "ret", "past_growth - 1 AS past_return", f"round(past_growth - 1, {RANK_DECIMALS}) AS score"
+        *panel.columns, "past_growth - 1 AS past_return", f"round(past_growth - 1, {RANK_DECIMALS}) AS score"
     )
     return (
         with_position(entrants, ["trade_date"], ["score", "symbol"])

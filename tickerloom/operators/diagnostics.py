@@ -57,7 +57,8 @@ def autocorrelations(panel: DataFrame) -> DataFrame:
     """
     lags = range(1, AUTOCORRELATION_LAGS + 1)
     centred = panel.selectExpr("*", "ret - avg(ret) OVER (PARTITION BY symbol) AS d")
-    lagged = centred.selectExpr("*", *(f"lag(d, {k}) OVER (PARTITION BY symbol ORDER BY trade_date) AS d{k}" for k in lags))
+    in_order = "OVER (PARTITION BY symbol ORDER BY trade_date)"
+    lagged = centred.selectExpr("*", *(f"lag(d, {k}) {in_order} AS d{k}" for k in lags))
     rhos = {f"rho_{k}": f"if({varies('ret')}, try_divide(sum(d * d{k}), sum(d * d)), NULL)" for k in lags}
     weighted = " + ".join(f"rho_{k} * rho_{k} / (n - {k})" for k in lags)
     series = " + ".join(f"pow(ljung_box / 2, {j}) / {math.factorial(j)}" for j in range(AUTOCORRELATION_LAGS // 2))

@@ -10,7 +10,7 @@ from tickerloom.functions.values import market_cap_usd
 from tickerloom.operators.components import with_component
 from tickerloom.operators.integrity import ColumnRule
 from tickerloom.operators.ordering import latest_per_key, with_position
-from tickerloom.operators.skew import join_skewed
+from tickerloom.operators.skew import join_skewed, with_membership
 from tickerloom.schemas import LISTING, LISTING_DETAILS, LISTING_KEY, MAX_KEY_LENGTH, MAX_TEXT_LENGTH
 from tickerloom.workspace import checkpoint
 
@@ -25,8 +25,8 @@ STAGING_RULES = (
 
 
 def exchange_names(exchanges: DataFrame) -> DataFrame:
-    """The distinct exchange names, without surrounding spaces."""
-    return exchanges.selectExpr("trim(stock_mkt_name) AS stock_mkt_name").distinct()
+    """The exchange names without surrounding spaces, which can make two of them equal."""
+    return exchanges.selectExpr("trim(stock_mkt_name) AS stock_mkt_name")
 
 
 def clean(staged: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def clean(staged: DataFrame) -> DataFrame:
 
 def screen(staged: DataFrame, exchanges: DataFrame) -> DataFrame:
     """The cleaned rows, each with the `reason` that keeps it out of the company list, or null."""
-    known = exchange_names(exchanges).selectExpr("*", "true AS is_known")
     reasons = ", ".join(f"concat('{rule.column}_', {rule.problem})" for rule in STAGING_RULES)
-    judged = clean(staged).join(known, "stock_mkt_name", "left")
+    judged = with_membership(clean(staged), exchange_names(exchanges), "stock_mkt_name", "is_known")
     return judged.selectExpr(
         "* EXCEPT (is_known, market_cap)",
         "market_cap AS market_cap_text",
@@ -64,23 +63,26 @@ def with_superseded(screened: DataFrame, order: Sequence[str] = STAGING_ORDER) -
     return screened.join(winners, list(order), "left").withColumn("reason", reason).drop("is_current")
 
 
-def company_view(listings: DataFrame) -> DataFrame:
+def company_view(listings: DataFrame, *also: str) -> DataFrame:
     """The company list's columns and `mkt_cap_usd`, the market cap as a number."""
-    return listings.selectExpr(*LISTING, f"{market_cap_usd('market_cap_text')} AS mkt_cap_usd")
+    return listings.selectExpr(*LISTING, f"{market_cap_usd('market_cap_text')} AS mkt_cap_usd", *also)
 
 
-def compare(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every listing of either company list with its latest values and the `outcome` between them."""
+def reload(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Every listing's latest values and `outcome` when each exchange in `fresh` replaces its stored listings."""
 
     def packed(listings: DataFrame, name: str) -> DataFrame:
         return listings.selectExpr(*LISTING_KEY, f"struct({', '.join(LISTING_DETAILS)}) AS {name}")
 
-    both = packed(before, "old").join(packed(after, "new"), list(LISTING_KEY), "full")
+    both = packed(stored, "old").join(packed(fresh, "new"), list(LISTING_KEY), "full")
+    flagged = with_membership(both, fresh.select("stock_mkt_name").distinct(), "stock_mkt_name", "is_reloaded")
     outcome = """CASE
-        WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old = new THEN 'unchanged' ELSE 'changed'
+        WHEN old = new OR NOT is_reloaded THEN 'unchanged'
+        WHEN old IS NULL THEN 'added'
+        WHEN new IS NULL THEN 'removed'
+        ELSE 'changed'
     END AS outcome"""
-    latest = both.selectExpr(*LISTING_KEY, "inline(array(coalesce(new, old)))", outcome)
-    return latest.selectExpr(*LISTING, f"{market_cap_usd('market_cap_text')} AS mkt_cap_usd", "outcome")
+    return company_view(flagged.selectExpr(*LISTING_KEY, "inline(array(coalesce(new, old)))", outcome), "outcome")
 
 
 def search_names(companies: DataFrame, patterns: Mapping[str, str]) -> DataFrame:

@@ -207,7 +207,7 @@ def changed_returns(before: DataFrame, after: DataFrame, tolerance: float = 0.0)
 def _as_cells(rows: DataFrame) -> DataFrame:
     if "adj_close" not in rows.columns:
         return rows
-    return rows.selectExpr("symbol", "trade_date", "1 AS n_rows", "int(adj_close IS NOT NULL) AS n_priced", "adj_close AS total")
+    return rows.selectExpr("*", "1 AS n_rows", "int(adj_close IS NOT NULL) AS n_priced", "adj_close AS total")
 
 
 def _add_up(cells: DataFrame, by: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Other shapes of a return panel (symbol, trade_date, ret): beside a benchmark, wide, as vectors."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions import named
 from tickerloom.functions.statistics import varies
 from tickerloom.operators.panel import BENCHMARK
+from tickerloom.operators.stacking import stacked
+from tickerloom.sources.inputs import literal_rows
 
 
 def select_symbols(panel: DataFrame, symbols: Sequence[str]) -> DataFrame:
@@ -55,19 +56,18 @@ def corner(panel: DataFrame, n_series: int, n_periods: int) -> DataFrame:
     """The first periods of the first series, numbered from 1 as `series_no` and `period_no`."""
     numbered = panel.selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS period_no")
     first = numbered.where(f"period_no <= {n_periods}").orderBy("symbol", "period_no").limit(n_series * n_periods)
-    ranked = first.selectExpr("symbol", "trade_date", "dense_rank() OVER (ORDER BY symbol) AS series_no", "period_no", "ret")
-    return ranked.where(f"series_no <= {n_series}")
+    ranked = first.selectExpr("*", "dense_rank() OVER (ORDER BY symbol) AS series_no")
+    return ranked.where(f"series_no <= {n_series}").select("symbol", "trade_date", "series_no", "period_no", "ret")
 
 
 def shapes(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The numbers of symbols, dates, cells and missing values of each named (symbol, trade_date, value) panel."""
-    tagged = [cells.select(F.lit(stage).alias("stage"), "symbol", "trade_date", "value") for stage, cells in stages.items()]
-    cells = reduce(DataFrame.union, tagged)
+    cells = stacked(stages, "stage")
     counts = named(
         n_symbols="count(DISTINCT symbol)",
         n_dates="count(DISTINCT trade_date)",
         n_cells="count(*)",
         n_missing="count_if(value IS NULL)",
     )
-    names = cells.sparkSession.range(1).select(F.explode(F.lit(list(stages))).alias("stage"))
+    names = literal_rows(cells.sparkSession, zip(stages), {"stage": "string"})
     return names.join(cells.groupBy("stage").agg(*counts), "stage", "left").fillna(0)

@@ -8,6 +8,7 @@ from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.quotes import BY_TICKER_AND_DATE
+from tickerloom.sources.inputs import literal_rows
 
 _VALUE_PROBLEMS = {
     "missing_close": "adj_close IS NULL",
@@ -35,7 +36,7 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             maximum="max(value)",
         )
     )
-    names = rows.sparkSession.sql("SELECT posexplode(split(?, ',')) AS (index, column_name)", [",".join(columns)])
+    names = literal_rows(rows.sparkSession, enumerate(columns), {"index": "int", "column_name": "string"})
     return names.join(profile, "index", "left").drop("index").fillna(0, ["n_rows", "n_missing", "n_distinct"])
 
 
@@ -70,7 +71,8 @@ def adjustment_mismatches(quotes: DataFrame, tolerance: float = 0.001) -> DataFr
 def restatements(deliveries: DataFrame) -> DataFrame:
     """The bars whose latest adjusted close is not the one first delivered, with the size and delay of the change."""
     delivery = f"struct(received_at, quote_id, {finite('adj_close')} AS adj_close)"
-    bars = deliveries.groupBy("trade_date", "ticker").agg(*named(original=f"min({delivery})", latest=f"max({delivery})"))
+    ends = named(original=f"min({delivery})", latest=f"max({delivery})")
+    bars = deliveries.groupBy("trade_date", "ticker").agg(*ends)
     return bars.where("original.adj_close IS DISTINCT FROM latest.adj_close").selectExpr(
         "ticker",
         "trade_date",

@@ -26,7 +26,8 @@ _DATE_THEN_TICKER = ("trade_date", "ticker")
 
 def with_finite_numbers(quotes: DataFrame) -> DataFrame:
     """The same columns, with NaN and infinite prices and volumes turned into null."""
-    return quotes.selectExpr(*(f"{finite(name)} AS {name}" if name in QUOTE_NUMBERS else name for name in quotes.columns))
+    columns = [f"{finite(name)} AS {name}" if name in QUOTE_NUMBERS else name for name in quotes.columns]
+    return quotes.selectExpr(columns)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.operators import listings
-
-MAX_EXCHANGES = 10_000
+from tickerloom.operators.skew import few_values
 
 
 def ticker_universe(companies: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -40,9 +39,9 @@ def absent_tickers(staged: DataFrame, exchanges: DataFrame, deliveries: DataFram
     `is_absent` is null rather than true on an exchange that has a listing without a symbol, since
     that listing could be the ticker's.
     """
-    names = [row.stock_mkt_name for row in listings.exchange_names(exchanges).take(MAX_EXCHANGES + 1)]
-    if len(names) > MAX_EXCHANGES:
-        raise ValueError(f"Expected at most {MAX_EXCHANGES} exchanges.")
+    names = few_values(listings.exchange_names(exchanges), "stock_mkt_name")
+    if names is None:
+        raise ValueError("There are too many exchanges to list nearly every ticker under each.")
     listed = listings.clean(staged).where(F.col("stock_mkt_name").isin(names))
     uncertain = listed.where("symbol IS NULL").selectExpr("collect_set(stock_mkt_name)").scalar()
     homes = listed.groupBy(*named(ticker="symbol")).agg(*named(homes="collect_set(stock_mkt_name)"))

@@ -17,7 +17,8 @@ def boxplot(panel: DataFrame, reach: float = 1.5) -> DataFrame:
         return f"(get(sorted, int(floor({position})) - 1) + get(sorted, int(ceil({position})) - 1)) / 2"
 
     depth = "((n + 3) DIV 2) / 2"
-    hinged = series.select("*", *named(lower_hinge=at(depth), median=at("(n + 1) / 2"), upper_hinge=at(f"n + 1 - {depth}")))
+    hinges = named(lower_hinge=at(depth), median=at("(n + 1) / 2"), upper_hinge=at(f"n + 1 - {depth}"))
+    hinged = series.select("*", *hinges)
     margin = f"{reach}D * (upper_hinge - lower_hinge)"
     inside = f"filter(sorted, r -> r >= lower_hinge - {margin} AND r <= upper_hinge + {margin}) AS inside"
     return hinged.selectExpr("*", inside).selectExpr(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
+MAX_LISTED_VALUES = 10_000
 MAX_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_HASHED_KEY = 48
@@ -32,6 +33,26 @@ def join_skewed(
     return salted.drop("_slices").join(copied.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
 
+def few_values(rows: DataFrame, column: str, at_most: int = MAX_LISTED_VALUES) -> list | None:
+    """The distinct values of a non-null column as a list, or None if there are more than `at_most` rows."""
+    values = [row[0] for row in rows.select(column).take(at_most + 1)]
+    return sorted(set(values)) if len(values) <= at_most else None
+
+
+def with_membership(
+    rows: DataFrame, members: DataFrame, column: str, flag: str, max_listed: int = MAX_LISTED_VALUES
+) -> DataFrame:
+    """Add `flag`: whether a row's `column`, which may have hot values, occurs in `members`.
+
+    A few members become a list in the plan; more are joined with salt.
+    """
+    values = few_values(members, column, max_listed)
+    if values is not None:
+        return rows.withColumn(flag, F.col(column).isin(values).eqNullSafe(True))
+    marked = members.select(column).distinct().withColumn(flag, F.lit(True))
+    return join_skewed(rows, marked, [column], "left").fillna({flag: False}).select(*rows.columns, flag)
+
+
 def split_groups(rows: DataFrame, group: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Cut each group into `n_blocks` blocks of about `block_size` members and add each row's `block`."""
     sizes = rows.groupBy(*group).agg(*named(n_blocks=f"int(ceil(count(*) / {block_size}))"))
@@ -42,7 +63,9 @@ def split_groups(rows: DataFrame, group: Sequence[str], member: str, block_size:
     return sized.selectExpr("*", f"int(pmod(xxhash64({member}), n_blocks)) AS block")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Drop the rows whose `key` is not in `wanted` without a shuffle, if `wanted` measures small enough to broadcast.
 
     Otherwise all rows are returned. This only saves work: callers still join `wanted` afterwards,

@@ -1,8 +1,9 @@
 """Batch jobs. Each is a function of a session and the `source` folder that returns its result.
 
 Jobs that store tables take a `target` folder, and use a new one under `spark.checkpoint.dir` if
-none is given. Reports take a `database` folder: they read the company list, the quote table and
-the return panel from it if they are stored there, and otherwise derive them from `source`.
+none is given. Reports take a `database` folder: they read the company list, the quote tables and
+the return panel from it if they are stored there, and otherwise derive them from `source`. Jobs
+with a `target` look for these in the target.
 
 The `*_sql` modules state the same results in DuckDB's SQL, for the tests to compare with.
 """

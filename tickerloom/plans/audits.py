@@ -1,11 +1,9 @@
 """Jobs that find broken keys, bad values and disagreements between sources."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.operators import csv_import, integrity, listings, quote_checks, quotes, reconciliation
+from tickerloom.operators.stacking import stacked
 from tickerloom.plans.market import Market
 from tickerloom.schemas import LISTING_KEY, PANEL_KEY, QUOTE_KEY, QUOTE_NUMBERS
 from tickerloom.workspace import checkpoint
@@ -22,7 +20,7 @@ def primary_key_audit(spark: SparkSession, source: str) -> DataFrame:
         )
         for table, (first, second) in _SOURCE_KEYS.items()
     }
-    return _stacked(findings, "table_name")
+    return stacked(findings, "table_name")
 
 
 def column_rule_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -33,7 +31,7 @@ def column_rule_audit(spark: SparkSession, source: str) -> DataFrame:
         "company_staging": integrity.rule_violations(cleaned, "staging_id", listings.STAGING_RULES),
         "eod_quotes": integrity.rule_violations(market.raw("eod_quotes"), "quote_id", [quotes.TICKER_RULE]),
     }
-    return _stacked(findings, "table_name")
+    return stacked(findings, "table_name")
 
 
 def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -45,7 +43,7 @@ def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
         "company_staging": integrity.orphans(listings.clean(staged), "stock_mkt_name", exchanges, "stock_mkt_name"),
         "eod_quotes": integrity.orphans(market.raw("eod_quotes"), "ticker", staged, "symbol"),
     }
-    return _stacked(findings, "child_table")
+    return stacked(findings, "child_table")
 
 
 def ticker_reconciliation(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -57,7 +55,8 @@ def ticker_reconciliation(spark: SparkSession, source: str, database: str | None
 def unmatched_symbols_null_aware(spark: SparkSession, source: str) -> DataFrame:
     """Tell which quoted tickers each exchange does not list; a listing without a symbol makes that unknown."""
     market = Market(spark, source)
-    return reconciliation.absent_tickers(market.raw("company_staging"), market.raw("stock_mkt"), market.raw("eod_quotes"))
+    staged, exchanges = market.raw("company_staging"), market.raw("stock_mkt")
+    return reconciliation.absent_tickers(staged, exchanges, market.raw("eod_quotes"))
 
 
 def quote_column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +70,9 @@ def quote_value_audit(spark: SparkSession, source: str, database: str | None = N
     return quote_checks.value_problems(market.quotes(), market.closed_days())
 
 
-def adjustment_audit(spark: SparkSession, source: str, database: str | None = None, tolerance: float = 0.001) -> DataFrame:
+def adjustment_audit(
+    spark: SparkSession, source: str, database: str | None = None, tolerance: float = 0.001
+) -> DataFrame:
     """Find the days on which the adjusted close disagrees with the traded close, dividends and splits."""
     return quote_checks.adjustment_mismatches(Market(spark, source, database).quotes(), tolerance)
 
@@ -89,7 +90,3 @@ def export_reconciliation(
     exported = csv_import.accepted(csv_import.parse_price_export_lines(market.raw("price_export_lines")))
     cells = checkpoint(reconciliation.export_cells(exported))
     return reconciliation.export_differences(cells, market.quotes(cells.select("ticker").distinct()), tolerance)
-
-
-def _stacked(findings: dict[str, DataFrame], label: str) -> DataFrame:
-    return reduce(DataFrame.union, (rows.select(F.lit(table).alias(label), "*") for table, rows in findings.items()))

@@ -110,7 +110,8 @@ EXPORT_RECONCILIATION = using(
     FROM exported e FULL JOIN tabled t USING (symbol, trade_date) WHERE finding IS NOT NULL
     """,
     exported=f"""
-    SELECT symbol, trade_date, CASE WHEN bool_and(adj_close IS NOT NULL) THEN avg(DISTINCT adj_close) END AS export_price
+    SELECT symbol, trade_date,
+        CASE WHEN bool_and(adj_close IS NOT NULL) THEN avg(DISTINCT adj_close) END AS export_price
     FROM ({PRICE_EXPORT_IMPORT}) GROUP BY ALL
     """,
     tabled=f"""

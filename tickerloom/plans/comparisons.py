@@ -30,7 +30,9 @@ def industry_peers(spark: SparkSession, source: str, database: str | None = None
     return correlation.nearest_peers(_industry_members(Market(spark, source, database)), k)
 
 
-def comovement_groups(spark: SparkSession, source: str, database: str | None = None, threshold: float = 0.9) -> DataFrame:
+def comovement_groups(
+    spark: SparkSession, source: str, database: str | None = None, threshold: float = 0.9
+) -> DataFrame:
     """Group the companies of an industry that high correlations chain together, so each group counts as one bet."""
     return correlation.comovement_groups(_industry_members(Market(spark, source, database)), threshold)
 

@@ -63,7 +63,8 @@ WATCHLIST_REPORT = using(
     SELECT watchlist_id, symbol, benchmark_symbol, outcome, count(a) AS n, product(1 + a) - 1 AS cumulative_return,
         {annualized("a")} AS annualized_return, {annualized("b")} AS benchmark_annualized_return,
         sqrt(12) * stddev_samp(a) AS annualized_stdev, avg(a) - {slope()} * avg(b) AS alpha, {slope()} AS beta
-    FROM choices LEFT JOIN shared USING (symbol, benchmark_symbol) GROUP BY watchlist_id, symbol, benchmark_symbol, outcome
+    FROM choices LEFT JOIN shared USING (symbol, benchmark_symbol)
+    GROUP BY watchlist_id, symbol, benchmark_symbol, outcome
     """,
     panel=PANEL,
     choices="""

@@ -1,20 +1,20 @@
 """Jobs that build the market database and keep its tables up to date."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import catalog
 from tickerloom.operators import integrity, listings, quotes
 from tickerloom.operators.ordering import latest_per_key
+from tickerloom.operators.stacking import stacked
 from tickerloom.plans.imports import listing_csv_import, quote_csv_import
 from tickerloom.plans.market import Market
 from tickerloom.schemas import LINE_KEY, LISTING, LISTING_KEY, QUOTE_KEY
 from tickerloom.sources.folders import PublishedFolder
 from tickerloom.sources.inputs import literal_rows, read_source, source_fingerprint
 from tickerloom.sources.tables import TableSpec
-from tickerloom.workspace import scratch_folder
+from tickerloom.workspace import checkpoint, scratch_folder
 
 _require_quote_key = partial(integrity.require_key, key=QUOTE_KEY)
 
@@ -27,14 +27,15 @@ def company_list_load(spark: SparkSession, source: str, target: str | None = Non
     target = target or scratch_folder(spark)
     exchanges = catalog.EXCHANGES.at(spark, target)
     exchanges.replace(
-        listings.exchange_names(read_source(spark, source, "stock_mkt")),
+        listings.exchange_names(read_source(spark, source, "stock_mkt")).distinct(),
         audit=partial(integrity.require_key, key=["stock_mkt_name"]),
     )
     known = exchanges.read()
 
     def check_keys(stored: DataFrame) -> None:
         integrity.require_key(stored, LISTING_KEY)
-        integrity.require_none(integrity.orphans(stored, "stock_mkt_name", known, "stock_mkt_name"), "An exchange is unknown")
+        unknown = integrity.orphans(stored, "stock_mkt_name", known, "stock_mkt_name")
+        integrity.require_none(unknown, "An exchange is unknown")
 
     judged = listings.with_superseded(listings.screen(read_source(spark, source, "company_staging"), known))
     companies = catalog.COMPANY_LIST.at(spark, target)
@@ -66,13 +67,15 @@ def quote_table_load(spark: SparkSession, source: str, target: str | None = None
     return table.read()
 
 
-def null_sector_quotes(spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
+def null_sector_quotes(
+    spark: SparkSession, source: str, target: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Store the quotes of NASDAQ companies that have no sector, with name and cap, as a new keyed table."""
     target = target or scratch_folder(spark)
     table = catalog.NULL_SECTOR_QUOTES.at(spark, target)
     if table.exists and not overwrite:
         raise FileExistsError(f"{table.spec.name} exists in {target}; ask to overwrite it.")
-    table.replace(Market(spark, source, target).null_sector_quotes(), audit=_require_quote_key)
+    table.replace(Market(spark, source, target).join_null_sector_quotes(), audit=_require_quote_key)
     return table.read()
 
 
@@ -86,7 +89,6 @@ _STAGES = {
     "quotes": (quote_table_load, ("eod_quotes",), (catalog.QUOTES, catalog.QUOTE_QUARANTINE)),
     "null_sector": (partial(null_sector_quotes, overwrite=True), (), (catalog.NULL_SECTOR_QUOTES,)),
 }
-_RESTORE_POINTS = "restore_points"
 
 
 def market_database_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -96,7 +98,7 @@ def market_database_build(spark: SparkSession, source: str, target: str | None =
     of its sources. A later run skips the stages whose sources have not changed.
     """
     target = target or scratch_folder(spark)
-    points = PublishedFolder(spark, target, _RESTORE_POINTS)
+    points = PublishedFolder(spark, target, catalog.RESTORE_POINTS)
     versions = {}
     for stage, (job, sources, specs) in _STAGES.items():
         inputs = source_fingerprint(spark, source, *sources) if sources else dict(versions)
@@ -110,7 +112,7 @@ def market_database_build(spark: SparkSession, source: str, target: str | None =
 
 def market_database_restore(spark: SparkSession, target: str, stage: str) -> DataFrame:
     """Put back the tables as the build left them after a stage: companies, quotes or null_sector."""
-    points = PublishedFolder(spark, target, _RESTORE_POINTS).manifest
+    points = PublishedFolder(spark, target, catalog.RESTORE_POINTS).manifest
     if stage not in points:
         raise ValueError(f"{target} has no restore point {stage!r}; it has {list(points)}.")
     for name, (_, _, specs) in _STAGES.items():
@@ -130,13 +132,14 @@ def company_list_reload(spark: SparkSession, source: str, target: str | None = N
     if not catalog.COMPANY_LIST.at(spark, target).exists:
         company_list_load(spark, source, target)
     screened = listings.screen(listing_csv_import(spark, source, target), catalog.EXCHANGES.at(spark, target).read())
-    set_aside = listings.with_superseded(screened, list(LINE_KEY)).where("reason IS NOT NULL")
-    catalog.RELOAD_QUARANTINE.at(spark, target).replace(set_aside)
+    judged = checkpoint(listings.with_superseded(screened, list(LINE_KEY)))
+    catalog.RELOAD_QUARANTINE.at(spark, target).replace(judged.where("reason IS NOT NULL"))
 
     table = catalog.COMPANY_LIST.at(spark, target)
-    before = table.read()
-    table.upsert(listings.current(screened, list(LINE_KEY)))
-    return listings.compare(before, publish_company_view(spark, target))
+    report = checkpoint(listings.reload(table.read(), judged.where("reason IS NULL")))
+    table.upsert(report.where("outcome <> 'unchanged'"), delete_where="outcome = 'removed'")
+    publish_company_view(spark, target)
+    return report
 
 
 def quote_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -169,14 +172,13 @@ def listing_append_by_position(spark: SparkSession, source: str, target: str | N
         table = TableSpec(f"listings_by_{matched_by}", {"staging_id": "bigint"} | LISTING).at(spark, target)
         table.truncate()
         table.append(rows, by_position=matched_by == "position")
-        return table.read().select(F.lit(matched_by).alias("matched_by"), "*")
+        return table.read()
 
-    return load("position").union(load("name"))
+    return stacked({matched_by: load(matched_by) for matched_by in ("position", "name")}, "matched_by")
 
 
 def _row_counts(spark: SparkSession, database: str) -> DataFrame:
     specs = (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.QUOTES, catalog.NULL_SECTOR_QUOTES)
     relations = {spec.name: spec.at(spark, database).read() for spec in specs}
     relations[catalog.COMPANY_VIEW] = publish_company_view(spark, database)
-    counts = [rows.select(F.lit(name).alias("table_name"), F.expr("count(*) AS n_rows")) for name, rows in relations.items()]
-    return reduce(DataFrame.union, counts)
+    return stacked({name: rows.selectExpr("count(*) AS n_rows") for name, rows in relations.items()}, "table_name")

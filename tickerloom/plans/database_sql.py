@@ -24,7 +24,9 @@ UNION ALL SELECT 'eod_quotes_nasdaq_null_sector', count(*) FROM ({NULL_SECTOR_QU
 
 _NEW_LISTINGS = using(
     COMPANIES,
-    company_staging=f"SELECT row_number() OVER (ORDER BY file_id, line_no) AS staging_id, * FROM ({LISTING_CSV_IMPORT})",
+    company_staging=f"""
+    SELECT row_number() OVER (ORDER BY file_id, line_no) AS staging_id, * FROM ({LISTING_CSV_IMPORT})
+    """,
 )
 
 COMPANY_LIST_RELOAD = using(

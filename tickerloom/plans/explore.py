@@ -6,6 +6,8 @@ from tickerloom import catalog
 from tickerloom.operators import panel_views
 from tickerloom.plans.database import publish_company_view
 from tickerloom.plans.market import Market
+from tickerloom.sources.folders import HadoopPath, PublishedFolder, parts_named_by
+from tickerloom.sources.inputs import literal_rows
 from tickerloom.sources.tables import open_table, table_names
 
 
@@ -24,7 +26,23 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def chosen_returns(spark: SparkSession, source: str, symbols: tuple[str, ...], database: str | None = None) -> DataFrame:
+def unused_folders(spark: SparkSession, database: str) -> DataFrame:
+    """List the data folders that no current table, export or restore point needs, for a retention job to remove.
+
+    A folder that a running job is still writing is listed too, so run this while the database is idle.
+    """
+    folders = {name: PublishedFolder(spark, database, name) for name in HadoopPath(spark, database).child_names()}
+    manifests = [folder.manifest for folder in folders.values()]
+    for point in PublishedFolder(spark, database, catalog.RESTORE_POINTS).manifest.values():
+        manifests += [folders[name].manifest_at(version) for name, version in point["versions"].items()]
+    in_use = {part for manifest in manifests for part in parts_named_by(manifest)}
+    unused = [(folder.path(part),) for folder in folders.values() for part in folder.parts() if part not in in_use]
+    return literal_rows(spark, unused, {"folder": "string"})
+
+
+def chosen_returns(
+    spark: SparkSession, source: str, symbols: tuple[str, ...], database: str | None = None
+) -> DataFrame:
     """The monthly returns of a few chosen symbols side by side, one row per month."""
     returns = Market(spark, source, database).monthly_returns()
     return panel_views.wide(returns, {symbol: symbol for symbol in symbols}).orderBy("trade_date")

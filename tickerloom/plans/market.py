@@ -58,6 +58,11 @@ class Market:
 
     def null_sector_quotes(self) -> DataFrame:
         """The quotes of NASDAQ companies without a sector, beside their name and cap."""
+        rows = self._stored(catalog.NULL_SECTOR_QUOTES)
+        return self.join_null_sector_quotes() if rows is None else rows
+
+    def join_null_sector_quotes(self) -> DataFrame:
+        """The same rows, joined afresh from the company list and the quote table."""
         companies = quotes.without_sector(self.companies(), NASDAQ)
         return quotes.enrich(self.quotes(companies.select("ticker")), companies)
 

@@ -123,7 +123,9 @@ def rolling_performance(
     return series.rolling(Market(spark, source, database).benchmarked_returns(benchmark), months)
 
 
-def capture_ratios(spark: SparkSession, source: str, database: str | None = None, benchmark: str = BENCHMARK) -> DataFrame:
+def capture_ratios(
+    spark: SparkSession, source: str, database: str | None = None, benchmark: str = BENCHMARK
+) -> DataFrame:
     """How much of the benchmark's gains and of its losses each symbol took, and how often it did better."""
     return diagnostics.capture_ratios(Market(spark, source, database).benchmarked_returns(benchmark))
 

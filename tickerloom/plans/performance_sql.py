@@ -56,7 +56,8 @@ FROM ({_MOMENTS})
 
 ANNUALIZED_RETURNS = f"""
 SELECT symbol, count(ret) AS n, product(1 + ret) - 1 AS cumulative_return, {annualized("ret")} AS annualized_return,
-    sqrt(12) * stddev_samp(ret) AS annualized_stdev, annualized_return / nullif(annualized_stdev, 0) AS annualized_sharpe
+    sqrt(12) * stddev_samp(ret) AS annualized_stdev,
+    annualized_return / nullif(annualized_stdev, 0) AS annualized_sharpe
 FROM ({PANEL}) GROUP BY symbol
 """
 
@@ -88,7 +89,9 @@ SELECT symbol, symbol = 'SP500TR' AS is_benchmark, m.n AS observations, nas, q[3
 FROM ({_MOMENTS}) m JOIN ({ANNUALIZED_RETURNS}) USING (symbol) JOIN ({CAPM}) USING (symbol)
 """
 
-BENCHMARK_ALIGNED_RETURNS = f"SELECT *, ret - benchmark_ret AS active_ret FROM ({BENCHMARKED_PANEL}) WHERE symbol <> 'SP500TR'"
+BENCHMARK_ALIGNED_RETURNS = f"""
+SELECT *, ret - benchmark_ret AS active_ret FROM ({BENCHMARKED_PANEL}) WHERE symbol <> 'SP500TR'
+"""
 
 _WEALTH = f"SELECT *, product(1 + ret) OVER (PARTITION BY symbol ORDER BY trade_date) AS wealth FROM ({PANEL})"
 
@@ -100,14 +103,16 @@ FROM ({_WEALTH})
 
 DRAWDOWN_SERIES = f"""
 SELECT symbol, trade_date, wealth,
-    CASE WHEN wealth IS NOT NULL THEN max(greatest(wealth, 1)) OVER (PARTITION BY symbol ORDER BY trade_date) END AS peak,
+    CASE WHEN wealth IS NOT NULL
+        THEN max(greatest(wealth, 1)) OVER (PARTITION BY symbol ORDER BY trade_date) END AS peak,
     wealth / peak - 1 AS drawdown
 FROM ({_WEALTH})
 """
 
 DRAWDOWN_EPISODES = f"""
 WITH months AS (
-    SELECT *, min(trade_date) FILTER (drawdown >= -1e-9) OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS recovery_date
+    SELECT *, min(trade_date) FILTER (drawdown >= -1e-9)
+        OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS recovery_date
     FROM ({DRAWDOWN_SERIES})
 ), under_water AS (
     SELECT *, min(drawdown) OVER (PARTITION BY symbol, recovery_date) AS depth FROM months WHERE drawdown < -1e-9
@@ -119,7 +124,8 @@ FROM under_water GROUP BY ALL
 
 BOXPLOT_SUMMARY = using(
     """
-    SELECT symbol, n, min(ret) FILTER (NOT is_outlier) AS lower_whisker, lower_hinge, median(ret) AS median, upper_hinge,
+    SELECT symbol, n, min(ret) FILTER (NOT is_outlier) AS lower_whisker, lower_hinge,
+        median(ret) AS median, upper_hinge,
         max(ret) FILTER (NOT is_outlier) AS upper_whisker, avg(ret) AS mean, count(*) FILTER (is_outlier) AS outliers
     FROM (
         SELECT *, 1.5 * (upper_hinge - lower_hinge) AS reach,
@@ -128,7 +134,8 @@ BOXPLOT_SUMMARY = using(
     ) GROUP BY ALL
     """,
     ranked=f"""
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ret NULLS LAST) AS i, count(ret) OVER (PARTITION BY symbol) AS n
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ret NULLS LAST) AS i,
+        count(ret) OVER (PARTITION BY symbol) AS n
     FROM ({PANEL})
     """,
     hinged="""
@@ -153,12 +160,15 @@ SELECT symbol, year(trade_date)::INT AS calendar_year, count(ret) AS n_months, p
 FROM ({BENCHMARKED_PANEL}) GROUP BY symbol, calendar_year
 """
 
-NUMBERED_MONTHS = f"SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS i FROM ({BENCHMARKED_PANEL})"
+NUMBERED_MONTHS = f"""
+SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS i FROM ({BENCHMARKED_PANEL})
+"""
 
 ROLLING_PERFORMANCE = using(
     f"""
     SELECT symbol, trade_date, product(1 + a) - 1 AS rolling_return, sqrt(12) * stddev_samp(a) AS rolling_stdev,
-        rolling_return / nullif(rolling_stdev, 0) AS rolling_sharpe, CASE WHEN count(b) = 12 THEN {slope()} END AS rolling_beta
+        rolling_return / nullif(rolling_stdev, 0) AS rolling_sharpe,
+        CASE WHEN count(b) = 12 THEN {slope()} END AS rolling_beta
     FROM (
         SELECT e.symbol, e.trade_date, m.ret AS a, m.benchmark_ret AS b
         FROM months e JOIN months m ON m.symbol = e.symbol AND m.i BETWEEN e.i - 11 AND e.i

@@ -25,7 +25,9 @@ QUOTE_HEAD_AND_TAIL = using(
     SELECT 'head' AS side, * FROM numbered WHERE row_no <= 6
     UNION ALL SELECT 'tail', * FROM numbered WHERE row_no > (SELECT count(*) - 6 FROM numbered)
     """,
-    numbered=f"SELECT row_number() OVER (ORDER BY ticker, trade_date) AS row_no, ticker, trade_date, adj_close FROM ({QUOTES})",
+    numbered=f"""
+    SELECT row_number() OVER (ORDER BY ticker, trade_date) AS row_no, ticker, trade_date, adj_close FROM ({QUOTES})
+    """,
 )
 
 YEARLY_PRICE_SUMMARY = f"""

@@ -69,7 +69,8 @@ def monthly_returns_refresh(
     changes = checkpoint(panel.changed_returns(before, after))
     if newest := arrivals.selectExpr("max(received_at)").first()[0]:
         cutoff = (newest + timedelta(microseconds=1)).isoformat()
-    table.upsert(changes.selectExpr("*", "new_ret AS ret"), delete_where="outcome = 'removed'", cutoff=cutoff, basis=basis)
+    updates = changes.withColumnRenamed("new_ret", "ret")
+    table.upsert(updates, delete_where="outcome = 'removed'", cutoff=cutoff, basis=basis)
     return changes.where(f"(abs(new_ret - old_ret) <= {_NEGLIGIBLE_CHANGE}) IS NOT TRUE")
 
 
@@ -78,7 +79,7 @@ def monthly_returns_export(spark: SparkSession, source: str, target: str | None
     exports = PublishedFolder(spark, target or scratch_folder(spark), "monthly_returns_csv")
     part = exports.new_part()
     wide_csv.write(Market(spark, source, target).monthly_returns(), exports.path(part))
-    exports.publish({"export": part})
+    exports.publish({"export": [part]})
     return wide_csv.read(spark, exports.path(part))
 
 
@@ -113,7 +114,8 @@ def extreme_return_screen(
 ) -> DataFrame:
     """Give each series' largest monthly return, and store the panel without those that exceed `max_return`."""
     returns = Market(spark, source, target).reusable_returns()
-    store(panel.without_extreme_series(returns, max_return), target or scratch_folder(spark), "screened_monthly_returns")
+    screened = panel.without_extreme_series(returns, max_return)
+    store(screened, target or scratch_folder(spark), "screened_monthly_returns")
     return panel.largest_returns(returns, max_return)
 
 
@@ -125,15 +127,19 @@ def panel_shape_by_stage(spark: SparkSession, source: str, settings: PanelSettin
     daily = panel.daily_prices(cells)
     filled = checkpoint(panel.align(panel.period_cells(cells, month_ends), month_ends, settings))
     returns = panel.simple_returns(filled)
+
+    def values(rows: DataFrame, formula: str) -> DataFrame:
+        return rows.selectExpr("symbol", "trade_date", f"{formula} AS value")
+
     stages = {
-        "daily": (daily, "price"),
-        "complete": (daily.join(filled.select("symbol").distinct(), "symbol"), "price"),
-        "aligned": (filled, "if(origin = 'observed', price, NULL)"),
-        "filled": (filled, "price"),
-        "returns": (returns, "ret"),
-        "screened": (panel.without_extreme_series(returns), "ret"),
+        "daily": values(daily, "price"),
+        "complete": values(daily.join(filled.select("symbol").distinct(), "symbol"), "price"),
+        "aligned": values(filled, "if(origin = 'observed', price, NULL)"),
+        "filled": values(filled, "price"),
+        "returns": values(returns, "ret"),
+        "screened": values(panel.without_extreme_series(returns), "ret"),
     }
-    return panel_views.shapes({stage: rows.selectExpr("*", f"{value} AS value") for stage, (rows, value) in stages.items()})
+    return panel_views.shapes(stages)
 
 
 def return_panel_corner(

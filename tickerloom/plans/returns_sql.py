@@ -13,7 +13,8 @@ MONTH_END_PRICE_PANEL = MONTH_END_PRICES
 
 MONTHLY_RETURNS_REFRESH = using(
     """
-    SELECT symbol, trade_date, if(o.symbol IS NULL, 'inserted', 'updated') AS outcome, o.ret AS old_ret, n.ret AS new_ret
+    SELECT symbol, trade_date, if(o.symbol IS NULL, 'inserted', 'updated') AS outcome,
+        o.ret AS old_ret, n.ret AS new_ret
     FROM refreshed n LEFT JOIN earlier o USING (symbol, trade_date)
     WHERE o.symbol IS NULL OR (o.ret IS NULL) <> (n.ret IS NULL) OR abs(o.ret - n.ret) > 1e-12
     """,
@@ -45,12 +46,15 @@ COMPLETENESS_SCREEN = f"""
 SELECT symbol, n_rows, n_month_end_rows, n_rows / p AS row_ratio, n_month_end_rows / p AS calendar_ratio,
     (row_ratio >= 0.99) IS TRUE AS passes_rows, (calendar_ratio >= 0.99) IS TRUE AS passes_calendar
 FROM (
-    SELECT symbol, sum(n_rows)::BIGINT AS n_rows, sum(if(trade_date IN ({MONTH_ENDS}), n_rows, 0))::BIGINT AS n_month_end_rows
+    SELECT symbol, sum(n_rows)::BIGINT AS n_rows,
+        sum(if(trade_date IN ({MONTH_ENDS}), n_rows, 0))::BIGINT AS n_month_end_rows
     FROM ({DAILY_CELLS}) GROUP BY symbol
 ), (SELECT CASE WHEN count(*) > 1 THEN count(*) - 1 END AS p FROM ({MONTH_ENDS}))
 """
 
-EXTREME_RETURN_SCREEN = f"SELECT symbol, max(ret) AS max_ret, (max(ret) > 1) IS NOT TRUE AS kept FROM ({PANEL}) GROUP BY ALL"
+EXTREME_RETURN_SCREEN = f"""
+SELECT symbol, max(ret) AS max_ret, (max(ret) > 1) IS NOT TRUE AS kept FROM ({PANEL}) GROUP BY ALL
+"""
 
 _STAGES = {
     "daily": ("daily", "price"),

@@ -7,6 +7,13 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, so a stage that needs one is faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Write, audit, publish: output that changes in one step and is never overwritten.
 
-A job writes into a new subfolder and then publishes a small JSON manifest that names the current
+A job writes into a new subfolder and then publishes a small JSON manifest that lists the current
 subfolders. A stop before that leaves the previous content in force, and earlier manifests serve
 as restore points. Nothing is deleted here; retention is left to whoever owns the storage.
 """
@@ -74,6 +74,10 @@ class PublishedFolder:
         """The name, relative to the root, of a subfolder that nothing has written to."""
         return f"{self.name}/data-{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
+    def parts(self) -> list[str]:
+        """All subfolders that have been written to, whether published or not."""
+        return [f"{self.name}/{child}" for child in self._file("").child_names() if child.startswith("data-")]
+
     def path(self, part: str) -> str:
         """The full path of a subfolder."""
         return f"{self.root}/{part}"
@@ -95,3 +99,9 @@ class PublishedFolder:
 
     def _file(self, relative: str) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.root}/{self.name}/{relative}")
+
+
+def parts_named_by(manifest: dict) -> set[str]:
+    """The subfolders, as `new_part` named them, that the manifest's lists point to or into."""
+    listed = (part for parts in manifest.values() if isinstance(parts, list) for part in parts)
+    return {"/".join(part.split("/")[:2]) for part in listed}

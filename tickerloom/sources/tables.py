@@ -6,7 +6,7 @@ piled up, the table is rewritten in one piece.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,11 @@ _EMPTY = {"rows": [], "changes": [], "last_write": [], "properties": {}}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns. An upsert replaces the stored rows that agree on `upsert_by`."""
+    """A table's name and columns, and the unique, non-null `key` that upserts match on."""
 
     name: str
     schema: Schema
-    upsert_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
     def at(self, spark: SparkSession, database: str) -> "Table":
         """This table in the folder `database`, whether or not it has been stored yet."""
@@ -63,12 +63,12 @@ class Table:
         rows = self._scan(self._manifest["rows"], self.spec.schema)
         if not self._manifest["changes"]:
             return rows
-        unit = list(self.spec.upsert_by)
+        key = list(self.spec.key)
         changes = self._scan(self._manifest["changes"], self.spec.schema | _CHANGE_MARKS)
-        newest = changes.groupBy(unit).agg(F.max("_version").alias("_version"))
-        untouched = rows.join(newest, unit, "left_anti")
+        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
+        untouched = rows.join(newest, key, "left_anti")
         if len(self._manifest["changes"]) > 1:
-            changes = changes.join(newest, [*unit, "_version"], "left_semi")
+            changes = changes.join(newest, [*key, "_version"], "left_semi")
         columns = list(self.spec.schema)
         return untouched.select(columns).union(changes.where("NOT _deleted").select(columns))
 
@@ -100,12 +100,12 @@ class Table:
         self._publish(self._manifest, "rows", self._write(rows), properties)
 
     def upsert(self, rows: DataFrame, *, delete_where: str = "false", **properties) -> None:
-        """Put `rows` in the place of all stored rows with the same `upsert_by` values, which are never null.
+        """Insert `rows`, each in the place of the stored row with its key if there is one.
 
         Rows that meet `delete_where` only remove their stored counterparts.
         """
-        if not self.spec.upsert_by:
-            raise ValueError(f"{self.spec.name} declares no columns to upsert by.")
+        if not self.spec.key:
+            raise ValueError(f"{self.spec.name} declares no key to upsert by.")
         if not self.exists:
             self.append(rows.where(f"({delete_where}) IS NOT TRUE"), **properties)
             return
@@ -132,7 +132,7 @@ class Table:
 
     def _publish(self, base: dict, kind: str, parts: list[str], properties: dict) -> None:
         update = {kind: base[kind] + parts, "last_write": parts, "properties": base["properties"] | properties}
-        self._folder.publish(base | update | {"schema": self.spec.schema, "upsert_by": self.spec.upsert_by})
+        self._folder.publish(base | update | {"table": asdict(self.spec)})
 
     def _write(self, rows: DataFrame, extra: Schema | None = None) -> list[str]:
         part = self._folder.new_part()
@@ -166,15 +166,15 @@ def store(rows: DataFrame, database: str, name: str, **properties) -> DataFrame:
 def open_table(spark: SparkSession, database: str, name: str) -> Table:
     """A stored table, with the columns that it was last published with."""
     folder = PublishedFolder(spark, database, name)
-    if "schema" not in folder.manifest:
+    if "table" not in folder.manifest:
         raise FileNotFoundError(f"{database} has no table {name}.")
-    return Table(TableSpec(name, folder.manifest["schema"], folder.manifest["upsert_by"]), folder)
+    return Table(TableSpec(**folder.manifest["table"]), folder)
 
 
 def table_names(spark: SparkSession, database: str) -> list[str]:
     """The tables that have been stored in a database folder."""
     names = HadoopPath(spark, database).child_names()
-    return [name for name in names if "schema" in PublishedFolder(spark, database, name).manifest]
+    return [name for name in names if "table" in PublishedFolder(spark, database, name).manifest]
 
 
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:

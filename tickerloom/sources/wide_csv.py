@@ -18,6 +18,7 @@ from tickerloom.sources.inputs import literal_rows
 CELLS_PER_FILE = 250_000
 
 _MISSING = "NA"
+_CELL = {"line_no": "int", "column_no": "bigint", "text": "string"}
 
 
 def write(panel: DataFrame, folder: str, cells_per_file: int = CELLS_PER_FILE) -> None:
@@ -57,7 +58,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
     body = cells(records.where("line_no > 1"))
     symbols = cells(records.where("line = 1 AND line_no = 1")).selectExpr("column_no", f"{unescape('text')} AS symbol")
-    one_per_line = records.where("column = 1 AND line_no > 1").selectExpr("line_no", "date(substr(record, 2, 10)) AS trade_date")
+    line_starts = records.where("column = 1 AND line_no > 1")
+    one_per_line = line_starts.selectExpr("line_no", "date(substr(record, 2, 10)) AS trade_date")
     return (
         body.where("column_no > 1")
         .join(symbols, "column_no")
@@ -71,7 +73,7 @@ def _cells(series: DataFrame) -> DataFrame:
     values = f"array_prepend(CAST(returns AS array<string>), {quote('symbol')})"
     returns = series.selectExpr("position + 1 AS column_no", f"posexplode({values}) AS (nth, text)")
     dates = series.where("position = 1").selectExpr("posexplode(dates) AS (nth, day)")
-    corner = literal_rows(series.sparkSession, [(1, 1, '""')], {"line_no": "int", "column_no": "bigint", "text": "string"})
+    corner = literal_rows(series.sparkSession, [(1, 1, '""')], _CELL)
     return corner.union(dates.selectExpr("nth + 2", "1", quote("string(day)"))).union(
         returns.selectExpr("nth + 1", "column_no", f"coalesce(text, '{_MISSING}')")
     )

@@ -9,11 +9,14 @@ from tickerloom import catalog
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators import csv_import
+from tickerloom.sources.tables import Table
 from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
 from tickerloom.workspace import cached, scratch_folder
 
 
-def stream_quote_file_ingest(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_quote_file_ingest(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Ingest the lines of quote files as they arrive, exactly once, and return the ledger of each file's lines."""
     target = target or scratch_folder(spark)
     pace.run(pace.read(spark, source, "quote_lines"), partial(ingest_lines, target=target), target, "quote_file_ingest")
@@ -32,30 +35,22 @@ def ingest_lines(lines: DataFrame, batch_id: int, target: str) -> None:
                 table.append(rows, batch=batch_id)
 
         if awaits(ledger := catalog.LIVE_FILE_LEDGER.at(spark, target), batch_id):
-            accepted_date = "if(reason IS NULL, trade_date, NULL)"
+            # Every line counts as skipped, and each record takes one of them back.
+            arrived = lines.groupBy("file_id").agg(*named(n_lines="count(*)", n_skipped="count(*)"))
             records = parsed.selectExpr(
                 "file_id",
-                "bigint(reason IS NULL) AS n_accepted",
-                "bigint(reason IS NOT NULL) AS n_quarantined",
-                f"{accepted_date} AS first_date",
-                f"{accepted_date} AS last_date",
+                "-1 AS n_skipped",
+                "int(reason IS NULL) AS n_accepted",
+                "int(reason IS NOT NULL) AS n_quarantined",
+                "if(reason IS NULL, trade_date, NULL) AS first_date",
+                "if(reason IS NULL, trade_date, NULL) AS last_date",
             )
-            arrived = lines.groupBy("file_id").agg(*named(n_lines="count(*)"))
-            entries = ledger.read().join(arrived, "file_id", "left_semi")
-            entries = entries.unionByName(arrived, allowMissingColumns=True).unionByName(records, allowMissingColumns=True)
-            totals = entries.groupBy("file_id").agg(
-                *named(
-                    n_lines="sum(n_lines)",
-                    n_accepted="coalesce(sum(n_accepted), 0)",
-                    n_quarantined="coalesce(sum(n_quarantined), 0)",
-                    first_date="min(first_date)",
-                    last_date="max(last_date)",
-                )
-            )
-            ledger.upsert(totals.selectExpr("*", "n_lines - n_accepted - n_quarantined AS n_skipped"), batch=batch_id)
+            ledger.upsert(_accumulate(ledger, arrived, records, first_date="min", last_date="max"), batch=batch_id)
 
 
-def stream_arrival_monitor(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_arrival_monitor(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Count deliveries, re-sent rows, late bars and missing prices for each day of arrival."""
     target = target or scratch_folder(spark)
     arrivals = pace.read(spark, source, "eod_quotes").selectExpr(
@@ -69,28 +64,42 @@ def stream_arrival_monitor(spark: SparkSession, source: str, target: str | None
 
 
 def count_arrivals(arrivals: DataFrame, batch_id: int, target: str) -> None:
-    """Add one batch to the daily figures, and then remember its deliveries so that repeats are recognised.
+    """Record the deliveries that one batch is the first to bring, and then add the batch to the daily figures.
 
     A repeat has the arrival time of its original, so only the batch's own span of days is looked up.
     """
-    figures = catalog.LIVE_ARRIVALS.at(arrivals.sparkSession, target)
     seen = catalog.LIVE_DELIVERIES.at(arrivals.sparkSession, target)
-    if not awaits(seen, batch_id):
-        return
-    with cached(arrivals.groupBy(arrivals.columns).agg(*named(n_rows="count(*)"))) as deliveries:
-        in_span = F.col("received_date").between(*deliveries.selectExpr("min(received_date)", "max(received_date)").first())
-        earlier = seen.read().where(in_span).selectExpr("*", "true AS is_repeat")
-        marked = deliveries.join(earlier, ["received_date", "quote_id"], "left").selectExpr("*", "is_repeat IS NULL AS is_new")
-        if awaits(figures, batch_id):
-            added = marked.selectExpr(
-                "received_date",
-                "bigint(is_new) AS n_deliveries",
-                "n_rows - bigint(is_new) AS n_resent",
-                "bigint(is_new AND delay > 1) AS n_late",
-                "delay AS max_delay_days",
-                "bigint(is_new AND is_unpriced) AS n_unpriced",
-            )
-            sums = {name: f"sum({name})" for name in ("n_deliveries", "n_resent", "n_late", "n_unpriced")}
-            days = added.unionByName(figures.read().where(in_span)).groupBy("received_date")
-            figures.upsert(days.agg(*named(**sums, max_delay_days="max(max_delay_days)")), batch=batch_id)
-        seen.append(marked.where("is_new"), batch=batch_id)
+    if awaits(seen, batch_id):
+        earlier = seen.read()
+        if seen.exists:
+            span = arrivals.selectExpr("min(received_date)", "max(received_date)").first()
+            earlier = earlier.where(F.col("received_date").between(*span))
+        seen.append(arrivals.distinct().join(earlier, "quote_id", "left_anti"), batch=batch_id)
+
+    figures = catalog.LIVE_ARRIVALS.at(arrivals.sparkSession, target)
+    if awaits(figures, batch_id):
+        # Every row counts as re-sent, and each new delivery takes one of them back.
+        rows = arrivals.groupBy("received_date").agg(*named(n_resent="count(*)"))
+        deliveries = seen.read_last_write().selectExpr(
+            "received_date",
+            "1 AS n_deliveries",
+            "-1 AS n_resent",
+            "int(delay > 1) AS n_late",
+            "delay AS max_delay_days",
+            "int(is_unpriced) AS n_unpriced",
+        )
+        figures.upsert(_accumulate(figures, rows, deliveries, max_delay_days="max"), batch=batch_id)
+
+
+def _accumulate(table: Table, touched: DataFrame, more: DataFrame, **aggregates: str) -> DataFrame:
+    """The table's rows for the keys in `touched`, merged with the figures in `touched` and `more`.
+
+    A column is summed unless `aggregates` names another function for it.
+    """
+    key = list(table.spec.key)
+    entries = table.read().join(touched, key, "left_semi")
+    for additions in (touched, more):
+        entries = entries.unionByName(additions, allowMissingColumns=True)
+    formulas = {name: f"coalesce(sum({name}), 0)" for name in table.spec.schema if name not in key}
+    formulas |= {name: f"{function}({name})" for name, function in aggregates.items()}
+    return entries.groupBy(key).agg(*named(**formulas))

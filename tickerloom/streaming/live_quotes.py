@@ -8,6 +8,7 @@ from tickerloom import catalog
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators import quotes
+from tickerloom.operators.ordering import latest_per_key
 from tickerloom.operators.panel import MAX_PLAUSIBLE_RETURN
 from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import NASDAQ, Market
@@ -19,7 +20,9 @@ from tickerloom.workspace import scratch_folder
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
 
 
-def stream_latest_quotes(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a board of each ticker's date range and current bar as bars, corrections and late rows arrive.
 
     One row per ticker is all that must be remembered, so this is a streaming aggregation.
@@ -41,7 +44,9 @@ def stream_latest_quotes(spark: SparkSession, source: str, target: str | None =
     return catalog.LIVE_BOARD.at(spark, target).read()
 
 
-def stream_null_sector_quotes(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_null_sector_quotes(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the quotes of NASDAQ companies without a sector current, enriched from the company list."""
     target = target or scratch_folder(spark)
     companies = quotes.without_sector(Market(spark, source, target).companies(), NASDAQ)
@@ -72,15 +77,20 @@ def stream_extreme_return_alerts(
 
 
 def update_alerts(deliveries: DataFrame, batch_id: int, target: str, max_return: float) -> None:
-    """Merge one batch into the current closes, then raise, change and withdraw the alerts of their tickers."""
+    """Merge one batch into the current closes, then raise, change and withdraw alerts.
+
+    A ticker is looked at again only from its earliest changed date, and the one close before that.
+    """
     closes = catalog.LIVE_CLOSES.at(deliveries.sparkSession, target)
     alerts = catalog.LIVE_ALERTS.at(deliveries.sparkSession, target)
     _upsert_if_later(closes, quotes.latest_deliveries(deliveries), batch_id)
     if not awaits(alerts, batch_id):
         return
-    touched = closes.read_last_write().select("ticker").distinct()
-    due = quotes.extreme_returns(closes.read().join(touched, "ticker", "left_semi"), max_return)
-    standing = alerts.read().join(touched, "ticker", "left_semi")
+    touched = closes.read_last_write().groupBy("ticker").agg(*named(since="min(trade_date)"))
+    history = closes.read().where("adj_close > 0").join(touched, "ticker")
+    last_untouched = latest_per_key(history.where("trade_date < since"), ["ticker"], ["trade_date"])
+    due = quotes.extreme_returns(history.where("trade_date >= since").union(last_untouched), max_return)
+    standing = alerts.read().join(touched, "ticker").where("trade_date >= since")
     standing = standing.selectExpr(*QUOTE_KEY, "struct(previous_date, ret) AS standing")
     changes = due.join(standing, list(QUOTE_KEY), "full").where("standing IS DISTINCT FROM struct(previous_date, ret)")
     alerts.upsert(changes, delete_where="ret IS NULL", batch=batch_id)

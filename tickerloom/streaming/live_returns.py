@@ -16,14 +16,20 @@ from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import MONTHLY, PanelSettings
 from tickerloom.plans.market import Market
 from tickerloom.sources.inputs import literal_rows
+from tickerloom.sources.tables import Table
 from tickerloom.streaming.runner import CATCH_UP, Pace, awaits, stored_near
 from tickerloom.workspace import scratch_folder
 
 _BEFORE_FIRST_BATCH = -1
+_WHOLE_ROW = f"struct({', '.join(schemas.PRICE)})"
 
 
 def stream_monthly_returns(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP, settings: PanelSettings = MONTHLY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    settings: PanelSettings = MONTHLY,
 ) -> DataFrame:
     """Maintain the monthly return panel as quotes, late rows and restatements arrive."""
     target = target or scratch_folder(spark)
@@ -51,21 +57,27 @@ class LivePanel:
             for spec in (catalog.LIVE_PRICES, catalog.LIVE_PRICE_CELLS, catalog.LIVE_MONTHLY_RETURNS)
         )
         if awaits(seen, batch_id):
-            if not seen.exists:
-                prices = prices.union(panel.as_prices(self.indices, self.settings))
-            known = stored_near(seen, prices, schemas.PANEL_KEY).selectExpr("struct(*) AS known")
-            is_known = F.expr(f"struct({', '.join(schemas.PRICE)}) = known")
-            seen.append(prices.distinct().join(known, is_known, "left_anti"), batch=batch_id)
-
+            seen.append(self._unseen_prices(prices, seen), batch=batch_id)
         if awaits(cells, batch_id):
-            unseen = seen.read_last_write()
-            if not cells.exists:
-                unseen = panel.with_added_prices(unseen, self.settings)
-            more = panel.period_cells(unseen, self.periods)
-            cells.upsert(panel.add_cells(cells.read().join(more, ["symbol", "period"], "left_semi"), more), batch=batch_id)
-
+            cells.upsert(self._grown_cells(seen.read_last_write(), cells), batch=batch_id)
         if awaits(returns, batch_id):
-            touched = cells.read_last_write().select("symbol").distinct()
-            after = panel.returns_from_cells(cells.read().join(touched, "symbol", "left_semi"), self.periods, self.settings)
-            changes = panel.changed_returns(returns.read().join(touched, "symbol", "left_semi"), after)
-            returns.upsert(changes.selectExpr("*", "new_ret AS ret"), delete_where="outcome = 'removed'", batch=batch_id)
+            returns.upsert(self._changed_returns(cells, returns), delete_where="outcome = 'removed'", batch=batch_id)
+
+    def _unseen_prices(self, prices: DataFrame, seen: Table) -> DataFrame:
+        if not seen.exists:
+            prices = prices.union(panel.as_prices(self.indices, self.settings))
+        # Structs compare null prices as equal.
+        known = stored_near(seen, prices, schemas.PANEL_KEY).selectExpr(f"{_WHOLE_ROW} AS known")
+        return prices.distinct().join(known, F.expr(f"{_WHOLE_ROW} = known"), "left_anti")
+
+    def _grown_cells(self, unseen: DataFrame, cells: Table) -> DataFrame:
+        if not cells.exists:
+            unseen = panel.with_added_prices(unseen, self.settings)
+        more = panel.period_cells(unseen, self.periods)
+        return panel.add_cells(cells.read().join(more, list(cells.spec.key), "left_semi"), more)
+
+    def _changed_returns(self, cells: Table, returns: Table) -> DataFrame:
+        touched = cells.read_last_write().select("symbol").distinct()
+        their_cells, before = (table.read().join(touched, "symbol", "left_semi") for table in (cells, returns))
+        after = panel.returns_from_cells(their_cells, self.periods, self.settings)
+        return panel.changed_returns(before, after).withColumnRenamed("new_ret", "ret")

@@ -12,7 +12,8 @@ FROM quote_lines LEFT JOIN ({QUOTE_CSV_IMPORT}) USING (file_id, line_no) GROUP B
 """
 
 STREAM_ARRIVAL_MONITOR = """
-SELECT received_at::DATE AS received_date, count(DISTINCT quote_id) AS n_deliveries, count(*) - n_deliveries AS n_resent,
+SELECT received_at::DATE AS received_date, count(DISTINCT quote_id) AS n_deliveries,
+    count(*) - n_deliveries AS n_resent,
     count(DISTINCT quote_id) FILTER (received_at::DATE - trade_date > 1) AS n_late,
     max(received_at::DATE - trade_date)::INT AS max_delay_days,
     count(DISTINCT quote_id) FILTER (isfinite(adj_close) IS NOT TRUE) AS n_unpriced

@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_local(spark):
+        if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or _temporary_folder().name)
     return context.getCheckpointDir()
@@ -55,11 +55,6 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) ->
             running.result()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 @functools.cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tickerloom-", ignore_cleanup_errors=True)
