@@ -255,6 +255,7 @@ def _awkward_files() -> dict[str, list[dict]]:
     numbers = [".5", "5.", "+1E3", '"7"', '""', ""]
     numbers += [" 1.5", "NA", "NaN", '"1,204.50"', "1e39", "1e-60", "1f", "0x1p3", "٣", "1\n"]
     days = ["2018-02-30", "2016-02-29", "2018-3-1", "0000-01-01", "2018-03-01 ", '"2018-03-02"', "", "2018-03-01T00"]
+    days += ["0001-01-01", "1582-10-10", "9999-12-31"]
     quotes = csv_file(
         1,
         QUOTE_HEADER,

@@ -56,7 +56,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
         os.utime(tmp_path / name, (1000 - age, 1000 - age))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        lines = read_lines(spark, str(tmp_path), first_file_id=7).drop("file_path")
+        lines = read_lines(spark, str(tmp_path), first_file_id=7).select("file_id", "line_no", "line_text")
     files = {7: "early.csv", 8: "late.csv"}
     assert rows_of(lines) == [(id_, i, text) for id_, name in files.items() for i, text in enumerate(contents[name], 1)]
 
@@ -66,7 +66,8 @@ def test_staged_files_reach_the_import(spark, tmp_path):
     for exchange, symbol in (("NASDAQ", "AAA"), ("NYSE", "BBB")):
         file = tmp_path / f"{exchange}.csv"
         file.write_text(f'header\n"{symbol}","A, B",,,,,,,\n')
-        imports.stage_csv_files(spark, source, str(file), "listing_lines", exchange)
+        assert imports.stage_csv_files(spark, source, str(file), "listing_lines", exchange).count() == 1
+    assert imports.stage_csv_files(spark, source, str(file), "listing_lines", exchange).isEmpty()
     imported = imports.listing_csv_import(spark, source).select("file_id", "stock_mkt_name", "symbol", "company_name")
     assert rows_of(imported) == [(1, "NASDAQ", "AAA", "A, B"), (2, "NYSE", "BBB", "A, B")]
     with pytest.raises(ValueError, match="exchange"):

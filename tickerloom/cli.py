@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -25,9 +26,12 @@ _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, AddedP
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its result or show its first rows."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tickerloom").setLevel(logging.INFO)
     job = JOBS[options["job"]]
     arguments = _arguments(job, options)
-    result = job(build_session(options["master"]), **arguments)
+    settings = dict(setting.split("=", 1) for setting in options["conf"])
+    result = job(build_session(options["master"], settings), **arguments)
     if options["output"]:
         result.write.parquet(options["output"])
     else:
@@ -44,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job, required=True)
         running = command.add_argument_group("running")
         running.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+        running.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         running.add_argument("--output", help="write the whole result as Parquet to this new folder")
         running.add_argument("--show", type=int, default=20, help="otherwise show this many rows")
     return parser

@@ -15,6 +15,8 @@ _HLL_LOG_REGISTERS = 15
 _QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch with m slots overcounts by at most this many rows in every m.
 _FREQUENT_ITEMS_ERROR = 3.5
+# Those sketches are large, so a year's are merged in this many lanes first rather than by one task.
+_FAN_IN = 256
 
 # Merging a sketch with itself makes the estimate depend on the set of tickers only, not on their order.
 _TICKER_COUNT = "hll_sketch_estimate(hll_union(hll_union_agg(tickers), hll_union_agg(tickers)))"
@@ -63,9 +65,12 @@ def frequent_tickers(quotes: DataFrame, min_share: float, max_error: float) -> D
         raise ValueError("max_error must lie between 0 and min_share")
     slots = math.ceil(_FREQUENT_ITEMS_ERROR / max_error)
     most = min(slots, math.ceil(1 / (min_share - max_error)))
-    years = quotes.groupBy(*named(calendar_year="year(trade_date)")).agg(
-        *named(year_rows="count(*)", leaders=f"approx_top_k(ticker, {most}, {slots})")
+    dated = quotes.selectExpr("*", "year(trade_date) AS calendar_year", f"spark_partition_id() % {_FAN_IN} AS lane")
+    lanes = dated.groupBy("calendar_year", "lane").agg(
+        *named(n_rows="count(*)", sketch=f"approx_top_k_accumulate(ticker, {slots})")
     )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {most})"
+    years = lanes.groupBy("calendar_year").agg(*named(year_rows="sum(n_rows)", leaders=leaders))
     counts = years.selectExpr("calendar_year", "year_rows", "inline(leaders) AS (ticker, approx_rows)")
     frequent = counts.where(f"approx_rows / year_rows >= {min_share}D")
     return frequent.select("calendar_year", "ticker", "year_rows", "approx_rows")

@@ -75,7 +75,7 @@ def null_sector_quotes(
     table = catalog.NULL_SECTOR_QUOTES.at(spark, target)
     if table.exists and not overwrite:
         raise FileExistsError(f"{table.spec.name} exists in {target}; ask to overwrite it.")
-    table.replace(Market(spark, source, target).join_null_sector_quotes(), audit=_require_quote_key)
+    table.replace(Market(spark, source, target).build_null_sector_quotes(), audit=_require_quote_key)
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """The relations that most jobs start from."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tickerloom.sources.inputs import read_source, source_fingerprint
 from tickerloom.sources.tables import TableSpec
 from tickerloom.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 NASDAQ = "NASDAQ"
 
 
@@ -59,9 +62,9 @@ class Market:
     def null_sector_quotes(self) -> DataFrame:
         """The quotes of NASDAQ companies without a sector, beside their name and cap."""
         rows = self._stored(catalog.NULL_SECTOR_QUOTES)
-        return self.join_null_sector_quotes() if rows is None else rows
+        return self.build_null_sector_quotes() if rows is None else rows
 
-    def join_null_sector_quotes(self) -> DataFrame:
+    def build_null_sector_quotes(self) -> DataFrame:
         """The same rows, joined afresh from the company list and the quote table."""
         companies = quotes.without_sector(self.companies(), NASDAQ)
         return quotes.enrich(self.quotes(companies.select("ticker")), companies)
@@ -86,12 +89,16 @@ class Market:
     def monthly_returns(self) -> DataFrame:
         """The monthly return panel."""
         rows = self._stored(catalog.MONTHLY_RETURNS)
-        return panel.returns(self.prices(), self.month_ends(), panel.MONTHLY) if rows is None else rows
+        return self.build_monthly_returns() if rows is None else rows
+
+    def build_monthly_returns(self, settings: PanelSettings = panel.MONTHLY) -> DataFrame:
+        """The monthly return panel, computed afresh from the sources."""
+        return panel.returns(self.prices(settings), self.month_ends(), settings)
 
     def reusable_returns(self) -> DataFrame:
         """The monthly return panel for a plan that reads it twice, so that the quotes are scanned once."""
         rows = self._stored(catalog.MONTHLY_RETURNS)
-        return checkpoint(self.monthly_returns()) if rows is None else rows
+        return checkpoint(self.build_monthly_returns()) if rows is None else rows
 
     def benchmarked_returns(self, benchmark: str) -> DataFrame:
         """The monthly return panel with the benchmark's return beside each row."""
@@ -102,5 +109,10 @@ class Market:
         return panel.returns(self.prices(settings), self.trading_days(), settings)
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
-        table = spec.at(self.spark, self.database) if self.database else None
-        return table.read() if table and table.exists else None
+        if self.database is None:
+            return None
+        table = spec.at(self.spark, self.database)
+        if not table.exists:
+            log.info("%s has no %s, so it is derived from %s", self.database, spec.name, self.source)
+            return None
+        return table.read()

@@ -23,9 +23,8 @@ def monthly_returns(
     spark: SparkSession, source: str, target: str | None = None, settings: PanelSettings = MONTHLY
 ) -> DataFrame:
     """Turn daily stock and index prices into the stored panel of screened, gap-filled monthly returns."""
-    market = Market(spark, source)
     table = catalog.MONTHLY_RETURNS.at(spark, target or scratch_folder(spark))
-    table.replace(panel.returns(market.prices(settings), market.month_ends(), settings))
+    table.replace(Market(spark, source).build_monthly_returns(settings))
     return table.read()
 
 

@@ -6,10 +6,13 @@ as restore points. Nothing is deleted here; retention is left to whoever owns th
 """
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class HadoopPath:
     """The few file operations that Spark's Python API lacks, on any file system Spark can reach."""
@@ -93,6 +96,7 @@ class PublishedFolder:
         draft.rename(self._manifest_file(self.version + 1))
         self.version += 1
         self.manifest = manifest
+        log.info("Published version %d of %s in %s", self.version, self.name, self.root)
 
     def _manifest_file(self, version: int) -> HadoopPath:
         return self._file(f"versions/{version:08d}.json")

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from tickerloom.operators.ordering import number_runs, with_position
 from tickerloom.operators.skew import join_skewed
 
+DELIVERY = {"delivered_at": "timestamp", "file_path": "string"}
 
-def read_lines(spark: SparkSession, files: str, first_file_id: int = 1) -> DataFrame:
-    """The (file_id, line_no, line_text, file_path) of a file, folder or pattern.
 
-    Files are numbered by modification time and then path, so a later delivery has a higher id.
-    Large files are read in parallel splits and still get their true line numbers.
+def read_lines(spark: SparkSession, files: str, first_file_id: int = 1, known: DataFrame | None = None) -> DataFrame:
+    """The (file_id, line_no, line_text) and `DELIVERY` columns of a file, folder or pattern.
+
+    Files are numbered by modification time and then path, so a later delivery has a higher id;
+    deliveries that are already `known` are left out. Large files are read in parallel splits and
+    still get their true line numbers.
     """
+    delivery = list(DELIVERY)
     text = spark.read.text(files).selectExpr(
         "value AS line_text",
-        "_metadata.file_path",
         "_metadata.file_modification_time AS delivered_at",
+        "_metadata.file_path",
         "_metadata.file_block_start",
     )
-    lines = number_runs(text, ["file_path"], F.col("file_block_start"))
-    deliveries = with_position(lines.select("delivered_at", "file_path").distinct(), [], ["delivered_at", "file_path"])
-    ids = deliveries.selectExpr("file_path", f"position + {first_file_id - 1} AS file_id")
-    identified = join_skewed(lines.selectExpr("file_path", "position AS line_no", "line_text"), ids, ["file_path"])
-    return identified.select("file_id", "line_no", "line_text", "file_path")
+    lines = number_runs(text, delivery, F.col("file_block_start")).withColumnRenamed("position", "line_no")
+    new = lines.select(delivery).distinct()
+    if known is not None:
+        new = new.subtract(known.select(delivery).distinct())
+    ids = with_position(new, [], delivery).selectExpr(*delivery, f"position + {first_file_id - 1} AS file_id")
+    return join_skewed(lines, ids, delivery).select("file_id", "line_no", "line_text", *delivery)
