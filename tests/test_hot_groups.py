@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, configured, frame, plan_of, rows_of, wide_returns
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    frame,
+    panel_of,
+    plan_of,
+    rows_of,
+    wide_returns,
+)
 from tickerloom.operators import correlation, ordering, watchlists
 from tickerloom.operators.arrays import map_groups
 from tickerloom.operators.components import with_component
@@ -150,3 +159,16 @@ def test_correlated_pairs_of_a_market(spark, market):
     wide = wide_returns(market, market_sql.COMPLETE_PANEL)
     wanted = true_pairs(list(wide), wide.to_numpy().T) if len(wide) else {}
     assert_nearly_all_found(comparisons.approx_correlated_pairs(spark, market), wanted)
+
+
+def test_pairs_that_barely_vary_where_they_overlap_stay_exact(spark):
+    series = {
+        "A": [None, 0.01, 0.03, 0.02],
+        "FLAT": [0.7, 0.1, 0.1, 0.1],
+        "SPIKE": [1e9, 0.02, 0.06, 0.04],
+        "GONE": [1.0, None, None, None],
+    }
+    panel = panel_of(spark, **series)
+    chosen = frame(spark, {"watchlist_id": "bigint", "symbol": "string"}, [(1, symbol) for symbol in series])
+    pairs = watchlists.correlation_matrices(chosen, panel).where("symbol_a = 'A'").drop("watchlist_id", "symbol_a")
+    assert_same_rows(pairs, [("FLAT", 3, 0.0, None), ("SPIKE", 3, 0.0002, 1.0), ("GONE", 0, None, None)], 1e-14)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tickerloom.operators.panel import PanelSettings
 from tickerloom.plans import quotes, returns
 from tickerloom.plans.market import Market
 
@@ -39,6 +40,11 @@ def test_filters_reach_the_scan(spark, sample_market):
     assert "StringStartsWith(ticker,SP500TR)" in plan_of(returns.benchmark_series_lookup(spark, sample_market))
 
 
+def test_only_month_ends_are_read_if_only_they_count(spark, sample_market):
+    panel = Market(spark, sample_market).build_monthly_returns(PanelSettings(completeness_basis="calendar"))
+    assert plan_of(panel).count("In(trade_date, [2011-12-30,2012-01-31,") == 2
+
+
 def test_the_listing_report_is_delivered_in_order(spark, sample_market):
     dates = [row.first_date for row in quotes.null_sector_listing_report(spark, sample_market).collect()]
     assert dates == sorted(dates)

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tests import markets
 from tests.support import assert_matches_sql, rows_of, stop_before_publishing
 from tickerloom.jobs import JOBS
+from tickerloom.operators.panel import PanelSettings
 from tickerloom.plans import imports_sql
 from tickerloom.plans.explore import read_table
 from tickerloom.sources import tables
-from tickerloom.streaming import live_quotes, results_sql
+from tickerloom.streaming import live_quotes, live_returns, results_sql
 from tickerloom.streaming.runner import Pace
 
 # Each stream with its source, and the table that it writes last in a batch.
@@ -83,3 +84,11 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path, target):
     assert alerts_after(markets.bar("A", tuesday, 2.0, late_days=9)) == [("A", wednesday, tuesday, 3.0)]
     assert alerts_after(markets.bar("A", wednesday, 4.0, late_days=9)) == []
     assert alerts_after(markets.bar("A", wednesday, 80.0, late_days=1)) == []
+
+
+def test_a_live_panel_refuses_to_go_on_with_other_settings(spark, tmp_path, target):
+    source = markets.write(tmp_path / "source", custom_calendar=markets.calendar())
+    live_returns.stream_monthly_returns(spark, source, target)
+    markets.deliver(source, "eod_quotes", [markets.bar("A", markets.DAYS[0], 1.0)])
+    with pytest.raises(StreamingQueryException, match="other settings"):
+        live_returns.stream_monthly_returns(spark, source, target, settings=PanelSettings(max_gap=1))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tickerloom.operators.integrity import IntegrityError, require_key
+from tickerloom.plans.explore import compact_table
 from tickerloom.sources import tables
 from tickerloom.sources.tables import TableSpec, open_table, table_names
 
@@ -54,13 +55,22 @@ def test_an_upsert_writes_only_its_own_rows(table, prices):
     assert rows_of(table.read_last_write()) == [("B", 9.0)]
 
 
-def test_piled_up_upserts_are_compacted(table, prices, monkeypatch):
+@pytest.mark.parametrize(("share", "n_folders"), [(0.1, 1), (5, 2)])
+def test_piled_up_upserts_are_merged_and_rewrite_the_table_only_if_large(table, prices, monkeypatch, share, n_folders):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
-    table.upsert(prices(("B", 3.0)))
-    table.upsert(prices(("B", 4.0)))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert rows_of(table.read()) == [("A", 1.0), ("B", 4.0)]
-    assert rows_of(table.read_last_write()) == [("B", 4.0)]
+    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", share)
+    table.upsert(prices(("A", -1.0), ("C", 3.0)), delete_where="price < 0")
+    table.upsert(prices(("C", 4.0)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == n_folders
+    assert rows_of(table.read()) == [("B", 2.0), ("C", 4.0)]
+    assert rows_of(table.read_last_write()) == [("C", 4.0)]
+
+
+def test_appended_pieces_can_be_compacted(spark, target, table, prices):
+    table.append(prices(("C", 3.0)))
+    compacted = compact_table(spark, target, "prices")
+    assert len({Path(file).parent for file in compacted.inputFiles()}) == 1
+    assert rows_of(compacted) == rows_of(table.read())
 
 
 def test_a_row_appended_after_its_key_was_deleted_is_visible(table, prices):

@@ -1,5 +1,7 @@
 """Strict conversions of text to numbers and dates. Whatever does not convert gives null."""
 
+import string
+
 # Whole-text patterns for ASCII numbers and ISO dates.
 _INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -15,6 +17,11 @@ def finite(number: str) -> str:
     return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A to Z in lower case. `lower` first spends seconds per JVM on building Unicode tables."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def is_integer(text: str) -> str:
     """Whether the text is a signed integer short enough to always fit 64 bits."""
     return f"({text} RLIKE r'{_INTEGER}')"

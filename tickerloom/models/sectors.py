@@ -1,9 +1,10 @@
 """Suggesting a listing's sector by naive Bayes over its name, its size and its returns.
 
 The model is a table of (feature, sector, intercept, slope), and a sector's log-odds for a listing
-is the sum of intercept + slope * value over the listing's features. Words and the cap's order of
-magnitude are counted; each month's standardized return is taken as normal around its sector's
-mean. Fitting is one aggregation and predicting one join, and the vocabulary can be of any size.
+is the sum of intercept + slope * value over the listing's features. Every listing has the feature
+'any', which carries the prior. Words and the cap's order of magnitude are counted; each month's
+standardized return is taken as normal around its sector's mean. Fitting is one aggregation and
+predicting one join, and the vocabulary can be of any size.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.functions.statistics import stdev
+from tickerloom.functions.values import ascii_lower
 from tickerloom.operators.cross_section import RANK_DECIMALS
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import LISTING_KEY
@@ -24,12 +26,13 @@ _SMOOTHING = 3
 _MIN_LISTINGS_PER_FEATURE = 2
 _RETURN_LIMIT = 0.5
 _HOLDOUT_ONE_IN = 5
+_WORD = r"\p{L}+"
 
 
 def with_split(companies: DataFrame) -> DataFrame:
     """Add `data_split`: 'unlabelled', or 'train' or 'holdout' by symbol, so that a symbol is never in both."""
     split = f"""CASE
-        WHEN lower(coalesce(sector, '')) IN ('', 'n/a') THEN 'unlabelled'
+        WHEN sector IS NULL OR {ascii_lower('sector')} IN ('', 'n/a') THEN 'unlabelled'
         WHEN crc32(symbol) % {_HOLDOUT_ONE_IN} = 0 THEN 'holdout'
         ELSE 'train'
     END AS data_split"""
@@ -38,7 +41,7 @@ def with_split(companies: DataFrame) -> DataFrame:
 
 def features(listings: DataFrame, panel: DataFrame) -> DataFrame:
     """The listings of `with_split`, each with an array of (feature, value); only returns have a value."""
-    name_words = r"regexp_extract_all(lower(coalesce(company_name, '')), r'\p{L}+', 0)"
+    name_words = f"regexp_extract_all(coalesce({ascii_lower('company_name')}, ''), r'{_WORD}', 0)"
     words = f"transform(array_distinct({name_words}), word -> 'word:' || word)"
     size = "'cap:' || coalesce(string(floor(log10(mkt_cap_usd))), 'none')"
     counted = f"transform(array('any', {size}) || {words}, feature -> struct(feature, double(NULL) AS value))"
@@ -51,7 +54,7 @@ def fit(examples: DataFrame) -> DataFrame:
     """The model learned from the training rows of `features`."""
     train = examples.where("data_split = 'train'")
     commonest = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").limit(MAX_SECTORS)
-    priors = commonest.selectExpr("sector", "count / sum(count) OVER () AS prior")
+    priors = commonest.withColumn("prior", F.col("count") / train.selectExpr("count(*)").scalar())
     seen = train.selectExpr("sector", "inline(features)").groupBy("feature", "sector")
     tallies = seen.agg(*named(n="count(*)", total="sum(value)")).join(F.broadcast(priors), "sector")
     over = "OVER (PARTITION BY feature)"

@@ -52,6 +52,11 @@ class Periods:
         """A formula for the date of a period number."""
         return f"get({self._array}, {period})"
 
+    def contain(self, day: str) -> str:
+        """A formula for whether a date is one of these, in a form that Spark pushes into a scan."""
+        listed = ", ".join(f"DATE '{value}'" for value in self.dates)
+        return f"{day} IN ({listed})" if listed else "false"
+
     def number(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the `period` of each row's exact `trade_date`; a left join keeps the other dates."""
         return rows.join(F.broadcast(self._table(rows.sparkSession)), "trade_date", how)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
+from tickerloom.operators.stacking import stacked
 from tickerloom.workspace import checkpoint
 
 
@@ -56,15 +57,14 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: Column) -> DataFrame
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first and the last `n` rows by `order`, nulls last, with their `side` and overall `row_no`."""
-
-    def end(side: str, direction: str, sort_key) -> DataFrame:
-        by = ", ".join(f"{column} {direction}" for column in order)
-        chosen = rows.orderBy(*map(sort_key, order)).limit(n)
-        return chosen.selectExpr(f"'{side}' AS side", f"bigint(row_number() OVER (ORDER BY {by})) AS row_no", "*")
-
-    total = rows.selectExpr("count(*)").scalar()
-    tail = end("tail", "DESC NULLS FIRST", F.desc_nulls_first).withColumn("row_no", total + 1 - F.col("row_no"))
-    return end("head", "ASC NULLS LAST", F.asc_nulls_last).union(tail)
+    ascending = [F.asc_nulls_last(column) for column in order]
+    descending = [F.desc_nulls_first(column) for column in order]
+    ends = stacked({"head": rows.orderBy(ascending).limit(n), "tail": rows.orderBy(descending).limit(n)}, "side")
+    side = Window.partitionBy("side")
+    from_start = F.row_number().over(side.orderBy(ascending))
+    from_end = rows.selectExpr("count(*) + 1").scalar() - F.row_number().over(side.orderBy(descending))
+    row_no = F.when(F.col("side") == "head", from_start).otherwise(from_end)
+    return ends.select("side", row_no.alias("row_no"), *rows.columns)
 
 
 def drop_last(rows: DataFrame, group: Sequence[str], order: str, n: int = 1) -> DataFrame:

@@ -176,6 +176,8 @@ def returns_from_cells(cells: DataFrame, periods: Periods, settings: PanelSettin
 
 def returns(prices: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
     """The return panel (symbol, trade_date, ret): every complete symbol in every period but the first."""
+    if settings.completeness_basis == "calendar" and settings.min_completeness > 0:
+        prices = prices.where(periods.contain("trade_date"))
     return returns_from_cells(period_cells(prices, periods), periods, settings)
 
 
@@ -191,14 +193,14 @@ def without_extreme_series(panel: DataFrame, max_return: float = MAX_PLAUSIBLE_R
     return largest.where(_is_plausible("max_ret", max_return)).drop("max_ret")
 
 
-def changed_returns(before: DataFrame, after: DataFrame, tolerance: float = 0.0) -> DataFrame:
+def changed_returns(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells that differ between two panels, with their `outcome`, `old_ret` and `new_ret`."""
     old = before.selectExpr("symbol", "trade_date", "ret AS old_ret", "true AS was_there")
     new = after.selectExpr("symbol", "trade_date", "ret AS new_ret", "true AS is_there")
-    outcome = f"""CASE
+    outcome = """CASE
         WHEN was_there IS NULL THEN 'inserted'
         WHEN is_there IS NULL THEN 'removed'
-        WHEN (old_ret IS NULL) <> (new_ret IS NULL) OR abs(new_ret - old_ret) > {tolerance}D THEN 'updated'
+        WHEN old_ret IS DISTINCT FROM new_ret THEN 'updated'
     END AS outcome"""
     both = old.join(new, ["symbol", "trade_date"], "full")
     return both.selectExpr("symbol", "trade_date", outcome, "old_ret", "new_ret").where("outcome IS NOT NULL")

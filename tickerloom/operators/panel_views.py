@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.functions.statistics import varies
+from tickerloom.operators.ordering import top_k
 from tickerloom.operators.panel import BENCHMARK
 from tickerloom.operators.stacking import stacked
 from tickerloom.sources.inputs import literal_rows
@@ -55,9 +56,8 @@ def usable_vectors(panel: DataFrame, *also: str) -> DataFrame:
 def corner(panel: DataFrame, n_series: int, n_periods: int) -> DataFrame:
     """The first periods of the first series, numbered from 1 as `series_no` and `period_no`."""
     numbered = panel.selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS period_no")
-    first = numbered.where(f"period_no <= {n_periods}").orderBy("symbol", "period_no").limit(n_series * n_periods)
-    ranked = first.selectExpr("*", "dense_rank() OVER (ORDER BY symbol) AS series_no")
-    return ranked.where(f"series_no <= {n_series}").select("symbol", "trade_date", "series_no", "period_no", "ret")
+    first = top_k(numbered.where(f"period_no <= {n_periods}"), ["period_no"], "symbol", n_series)
+    return first.selectExpr("symbol", "trade_date", "place AS series_no", "period_no", "ret")
 
 
 def shapes(stages: Mapping[str, DataFrame]) -> DataFrame:

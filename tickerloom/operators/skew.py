@@ -18,7 +18,7 @@ _BYTES_PER_HASHED_KEY = 48
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Inner or left join of distinct `rows`, whose keys may be hot, to a `lookup` with few rows per key.
+    """Inner or left join of mostly distinct `rows`, whose keys may be hot, to a `lookup` with few rows per key.
 
     The rows of each hot key are salted into slices, and only that key's lookup rows are copied.
     The broadcast list of hot keys has at most `MAX_HOT_KEYS` entries; a key that misses the list

@@ -18,9 +18,10 @@ from tickerloom.operators.tiles import Tile, compare_tiles
 from tickerloom.schemas import typed
 from tickerloom.workspace import checkpoint
 
-# Every pair of a tile gets its own copy of two series, so these blocks are small.
-BLOCK_SIZE = 128
+# Every pair of a tile becomes a row, so these blocks are small.
+BLOCK_SIZE = 256
 
+_CANCELLED = 1e-4
 _COMOVEMENT = {
     "watchlist_id": "bigint",
     **typed("string", "symbol_a", "symbol_b"),
@@ -94,29 +95,44 @@ def correlation_matrices(watchlists: DataFrame, panel: DataFrame, block_size: in
 def _pairwise_moments(tile: Tile) -> Columns:
     shape = n_rows(tile.left), n_rows(tile.right)
     left, right = np.triu_indices(shape[0], 1) if tile.is_diagonal else np.indices(shape).reshape(2, -1)
-    x, y = tile.left["returns"][left], tile.right["returns"][right]
-    shared = ~np.isnan(x + y)
-    n = shared.sum(axis=1)
     with np.errstate(invalid="ignore", divide="ignore"):
-        x, y = _deviations(x, shared), _deviations(y, shared)
-        products = np.vecdot(x, y)
-        covariance = np.where(n > 1, products / (n - 1), np.nan)
-        correlation = np.clip(products / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)), -1, 1)
+        n, xx, yy, xy = _centred_products(tile.left["returns"], tile.right["returns"])[:, left, right]
+        covariance = np.where(n > 1, xy / (n - 1), np.nan)
+        correlation = np.where(n > 1, np.clip(xy / np.sqrt(xx * yy), -1, 1), np.nan)
     return {
         "watchlist_id": tile.left["watchlist_id"][left],
         "symbol_a": tile.left["symbol"][left],
         "symbol_b": tile.right["symbol"][right],
-        "n": n,
+        "n": n.astype(np.int64),
         "covariance": covariance,
         "correlation": correlation,
     }
 
 
-def _deviations(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Deviations from each row's mean over its shared periods, 0 elsewhere.
+def _centred_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and right row, over the periods that they share: n and the centred sums xx, yy and xy.
 
-    Subtracting one of the values first makes a constant row exactly zero.
+    Matrix products give all pairs at once. The few pairs for which centring cancels most digits,
+    such as those that are constant where they overlap, are then computed directly.
     """
-    anchor = np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1)
-    shifted = np.where(shared, values - anchor, 0)
-    return (shifted - shifted.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True)) * shared
+    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
+    x, y = np.nan_to_num(_from_first(left)), np.nan_to_num(_from_first(right))
+    n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    raw_xx, raw_yy = x**2 @ has_y.T, has_x @ y.T**2
+    xx, yy, xy = raw_xx - sum_x**2 / n, raw_yy - sum_y**2 / n, x @ y.T - sum_x * sum_y / n
+
+    i, j = np.nonzero((n > 1) & ((xx < _CANCELLED * raw_xx) | (yy < _CANCELLED * raw_yy)))
+    if len(i):
+        x, y = _deviations(left[i], has_y[j]), _deviations(right[j], has_x[i])
+        xx[i, j], yy[i, j], xy[i, j] = np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)
+    return np.stack([n, xx, yy, xy])
+
+
+def _from_first(rows: np.ndarray) -> np.ndarray:
+    """Each row less its first value, which makes a constant row exactly zero."""
+    return rows - np.take_along_axis(rows, np.isnan(rows).argmin(axis=1, keepdims=True), axis=1)
+
+
+def _deviations(rows: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    shifted = _from_first(np.where(keep, rows, np.nan))
+    return np.nan_to_num(shifted - np.nanmean(shifted, axis=1, keepdims=True))

@@ -1,6 +1,8 @@
 """Jobs that build the market database and keep its tables up to date."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,34 +81,41 @@ def null_sector_quotes(
     return table.read()
 
 
-# Each stage of the build: its job, the source tables that it depends on, and the tables that it stores.
+class _Stage(NamedTuple):
+    """A stage of the build. One without `sources` reads the tables of the stages before it."""
+
+    job: Callable[[SparkSession, str, str], DataFrame]
+    tables: tuple[TableSpec, ...]
+    sources: tuple[str, ...] = ()
+
+
 _STAGES = {
-    "companies": (
+    "companies": _Stage(
         company_list_load,
-        ("stock_mkt", "company_staging"),
         (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.COMPANY_QUARANTINE),
+        sources=("stock_mkt", "company_staging"),
     ),
-    "quotes": (quote_table_load, ("eod_quotes",), (catalog.QUOTES, catalog.QUOTE_QUARANTINE)),
-    "null_sector": (partial(null_sector_quotes, overwrite=True), (), (catalog.NULL_SECTOR_QUOTES,)),
+    "quotes": _Stage(quote_table_load, (catalog.QUOTES, catalog.QUOTE_QUARANTINE), sources=("eod_quotes",)),
+    "null_sector": _Stage(partial(null_sector_quotes, overwrite=True), (catalog.NULL_SECTOR_QUOTES,)),
 }
 
 
 def market_database_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build and check the whole market database, resuming after a stop, and count the rows of its relations.
 
-    Each finished stage leaves a restore point: the versions of all tables so far, and a fingerprint
-    of its sources. A later run skips the stages whose sources have not changed.
+    Each finished stage leaves a restore point: the versions of its tables, and a fingerprint of its
+    inputs. A later run skips the stages whose inputs have not changed.
     """
     target = target or scratch_folder(spark)
     points = PublishedFolder(spark, target, catalog.RESTORE_POINTS)
     versions = {}
-    for stage, (job, sources, specs) in _STAGES.items():
-        inputs = source_fingerprint(spark, source, *sources) if sources else dict(versions)
-        if points.manifest.get(stage, {}).get("inputs") != inputs:
-            job(spark, source, target)
-            stored = {spec.name: spec.at(spark, target).version for spec in specs}
-            points.publish(points.manifest | {stage: {"inputs": inputs, "versions": stored}})
-        versions |= points.manifest[stage]["versions"]
+    for name, stage in _STAGES.items():
+        inputs = source_fingerprint(spark, source, *stage.sources) if stage.sources else dict(versions)
+        if points.manifest.get(name, {}).get("inputs") != inputs:
+            stage.job(spark, source, target)
+            stored = {spec.name: spec.at(spark, target).version for spec in stage.tables}
+            points.publish(points.manifest | {name: {"inputs": inputs, "versions": stored}})
+        versions |= points.manifest[name]["versions"]
     return _row_counts(spark, target)
 
 
@@ -115,8 +124,8 @@ def market_database_restore(spark: SparkSession, target: str, stage: str) -> Dat
     points = PublishedFolder(spark, target, catalog.RESTORE_POINTS).manifest
     if stage not in points:
         raise ValueError(f"{target} has no restore point {stage!r}; it has {list(points)}.")
-    for name, (_, _, specs) in _STAGES.items():
-        for spec in specs:
+    for name in _STAGES:
+        for spec in _STAGES[name].tables:
             spec.at(spark, target).restore(points[name]["versions"][spec.name])
         if name == stage:
             break

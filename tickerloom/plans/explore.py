@@ -1,4 +1,4 @@
-"""Looking around in a stored database."""
+"""Looking around in a stored database, and looking after it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,13 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def compact_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Rewrite a table that has grown by many appends or upserts in one piece, so that it reads faster."""
+    stored = open_table(spark, database, table)
+    stored.compact()
+    return stored.read()
+
+
 def unused_folders(spark: SparkSession, database: str) -> DataFrame:
     """List the data folders that no current table, export or restore point needs, for a retention job to remove.
 

@@ -47,29 +47,30 @@ def monthly_returns_refresh(
     new cutoff is published together with the changed returns, so a stop leaves both as they were.
     """
     market = Market(spark, source)
-    deliveries, indices, month_ends = market.raw("eod_quotes"), market.raw("eod_indices"), market.month_ends()
+    deliveries, month_ends = market.raw("eod_quotes"), market.month_ends()
+
+    def returns_of(quotes: DataFrame) -> DataFrame:
+        prices = panel.distinct_prices(quotes, market.raw("eod_indices"), settings)
+        return panel.returns(panel.with_added_prices(prices, settings), month_ends, settings)
+
     basis = f"{settings}; {market.fingerprint('eod_indices', 'custom_calendar')}"
+    cutoff = first_cutoff.isoformat()
     table = catalog.MONTHLY_RETURNS.at(spark, target or scratch_folder(spark))
     if not table.exists:
-        known = deliveries.where(~_received_since(first_cutoff.isoformat()))
-        prices = panel.with_added_prices(panel.distinct_prices(known, indices, settings), settings)
-        table.replace(panel.returns(prices, month_ends, settings), cutoff=first_cutoff.isoformat(), basis=basis)
+        table.replace(returns_of(deliveries.where(~_received_since(cutoff))), cutoff=cutoff, basis=basis)
 
-    before, prices = table.read(), market.prices(settings)
     if table.properties.get("basis") == basis:
         cutoff = table.properties["cutoff"]
-        arrivals = deliveries.where(_received_since(cutoff)).groupBy(F.col("ticker").alias("symbol"))
-        arrivals = checkpoint(arrivals.agg(F.max("received_at").alias("received_at")))
-        after = panel.returns(prefilter(prices, arrivals, ["symbol"]), month_ends, settings)
-        before, after = (rows.join(arrivals.select("symbol"), "symbol") for rows in (before, after))
+        arrivals = _last_arrivals(deliveries.where(_received_since(cutoff)))
+        touched = arrivals.selectExpr("ticker AS symbol")
+        before = table.read().join(touched, "symbol")
+        after = returns_of(prefilter(deliveries, arrivals, ["ticker"])).join(touched, "symbol")
     else:
-        cutoff, arrivals, after = first_cutoff.isoformat(), deliveries, panel.returns(prices, month_ends, settings)
+        arrivals, before, after = deliveries, table.read(), returns_of(deliveries)
 
     changes = checkpoint(panel.changed_returns(before, after))
-    if newest := arrivals.selectExpr("max(received_at)").first()[0]:
-        cutoff = (newest + timedelta(microseconds=1)).isoformat()
     updates = changes.withColumnRenamed("new_ret", "ret")
-    table.upsert(updates, delete_where="outcome = 'removed'", cutoff=cutoff, basis=basis)
+    table.upsert(updates, delete_where="outcome = 'removed'", cutoff=_just_after(arrivals) or cutoff, basis=basis)
     return changes.where(f"(abs(new_ret - old_ret) <= {_NEGLIGIBLE_CHANGE}) IS NOT TRUE")
 
 
@@ -155,3 +156,13 @@ def approx_return_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def _received_since(cutoff: str) -> Column:
     return F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+
+
+def _last_arrivals(deliveries: DataFrame) -> DataFrame:
+    return checkpoint(deliveries.groupBy("ticker").agg(F.max("received_at").alias("received_at")))
+
+
+def _just_after(arrivals: DataFrame) -> str | None:
+    """The earliest cutoff that all these arrivals lie before; None if there are none."""
+    newest = arrivals.selectExpr("max(received_at)").first()[0]
+    return (newest + timedelta(microseconds=1)).isoformat() if newest else None

@@ -1,16 +1,16 @@
 """Stored Parquet tables with a declared schema, whose every change is published in one step.
 
 Parquet files cannot be updated, and rewriting a large table for a few corrections is wasteful. An
-upsert therefore stores only the changed rows, which readers lay over the rest; once enough have
-piled up, the table is rewritten in one piece.
+upsert therefore stores only the changed rows, which readers lay over the rest; only when they
+amount to a tenth of the table is it rewritten.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickerloom.operators.ordering import latest_per_key
 from tickerloom.schemas import Schema, ddl
 from tickerloom.sources.folders import HadoopPath, PublishedFolder
 from tickerloom.sources.inputs import literal_rows
@@ -18,6 +18,7 @@ from tickerloom.sources.inputs import literal_rows
 Audit = Callable[[DataFrame], None]
 
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.1
 
 _CHANGE_MARKS: Schema = {"_version": "int", "_deleted": "boolean"}
 _EMPTY = {"rows": [], "changes": [], "last_write": [], "properties": {}}
@@ -63,13 +64,8 @@ class Table:
         rows = self._scan(self._manifest["rows"], self.spec.schema)
         if not self._manifest["changes"]:
             return rows
-        key = list(self.spec.key)
-        changes = self._scan(self._manifest["changes"], self.spec.schema | _CHANGE_MARKS)
-        newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
-        untouched = rows.join(newest, key, "left_anti")
-        if len(self._manifest["changes"]) > 1:
-            changes = changes.join(newest, [*key, "_version"], "left_semi")
-        columns = list(self.spec.schema)
+        changes, columns = self._pending_changes(), list(self.spec.schema)
+        untouched = rows.join(changes, list(self.spec.key), "left_anti")
         return untouched.select(columns).union(changes.where("NOT _deleted").select(columns))
 
     def read_last_write(self) -> DataFrame:
@@ -112,7 +108,7 @@ class Table:
         marked = rows.selectExpr("*", f"{self.version + 1} AS _version", f"({delete_where}) IS TRUE AS _deleted")
         self._publish(self._manifest, "changes", self._write(marked, _CHANGE_MARKS), properties)
         if len(self._manifest["changes"]) > MAX_PENDING_UPSERTS:
-            self.compact()
+            self._merge_pending_changes()
 
     def truncate(self) -> None:
         """Empty the table, or create it empty."""
@@ -130,6 +126,17 @@ class Table:
     def _manifest(self) -> dict:
         return self._folder.manifest or _EMPTY
 
+    def _pending_changes(self) -> DataFrame:
+        changes = self._scan(self._manifest["changes"], self.spec.schema | _CHANGE_MARKS)
+        return latest_per_key(changes, self.spec.key, ["_version"]) if len(self._manifest["changes"]) > 1 else changes
+
+    def _merge_pending_changes(self) -> None:
+        changes = self._pending_changes()
+        if changes.count() > MAX_PENDING_SHARE * self._scan(self._manifest["rows"], self.spec.schema).count():
+            self.compact()
+        else:
+            self._folder.publish(self._manifest | {"changes": self._write(changes, _CHANGE_MARKS)})
+
     def _publish(self, base: dict, kind: str, parts: list[str], properties: dict) -> None:
         update = {kind: base[kind] + parts, "last_write": parts, "properties": base["properties"] | properties}
         self._folder.publish(base | update | {"table": asdict(self.spec)})

@@ -14,8 +14,8 @@ from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import NASDAQ, Market
 from tickerloom.schemas import DELIVERY_ORDER, QUOTE_KEY
 from tickerloom.sources.tables import Table
-from tickerloom.streaming.runner import CATCH_UP, Pace, awaits, stored_near
-from tickerloom.workspace import scratch_folder
+from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
+from tickerloom.workspace import cached, scratch_folder
 
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
 
@@ -98,7 +98,10 @@ def update_alerts(deliveries: DataFrame, batch_id: int, target: str, max_return:
 
 def _upsert_if_later(table: Table, bars: DataFrame, batch_id: int) -> None:
     """Upsert the keyed bars that were delivered after the stored bar of their key, if there is one."""
-    if awaits(table, batch_id):
-        stored = stored_near(table, bars, QUOTE_KEY).selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
-        later = bars.join(stored, list(QUOTE_KEY), "left").where(f"stored IS NULL OR {_DELIVERY} > stored")
-        table.upsert(later, batch=batch_id)
+    if not table.exists:
+        table.upsert(bars, batch=batch_id)
+    elif awaits(table, batch_id):
+        with cached(bars):
+            stored = prefilter(table.read(), bars, QUOTE_KEY).selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
+            later = bars.join(stored, list(QUOTE_KEY), "left").where(f"stored IS NULL OR {_DELIVERY} > stored")
+            table.upsert(later, batch=batch_id)

@@ -14,10 +14,11 @@ from tickerloom import catalog, schemas
 from tickerloom.operators import panel
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import MONTHLY, PanelSettings
+from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import Market
 from tickerloom.sources.inputs import literal_rows
 from tickerloom.sources.tables import Table
-from tickerloom.streaming.runner import CATCH_UP, Pace, awaits, stored_near
+from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
 from tickerloom.workspace import scratch_folder
 
 _BEFORE_FIRST_BATCH = -1
@@ -56,8 +57,11 @@ class LivePanel:
             spec.at(prices.sparkSession, self.target)
             for spec in (catalog.LIVE_PRICES, catalog.LIVE_PRICE_CELLS, catalog.LIVE_MONTHLY_RETURNS)
         )
+        basis = f"{self.settings}; {' '.join(map(str, self.periods.dates))}"
+        if seen.exists and seen.properties["basis"] != basis:
+            raise ValueError(f"The live panel in {self.target} was started with other settings or month ends.")
         if awaits(seen, batch_id):
-            seen.append(self._unseen_prices(prices, seen), batch=batch_id)
+            seen.append(self._unseen_prices(prices, seen), batch=batch_id, basis=basis)
         if awaits(cells, batch_id):
             cells.upsert(self._grown_cells(seen.read_last_write(), cells), batch=batch_id)
         if awaits(returns, batch_id):
@@ -65,9 +69,10 @@ class LivePanel:
 
     def _unseen_prices(self, prices: DataFrame, seen: Table) -> DataFrame:
         if not seen.exists:
-            prices = prices.union(panel.as_prices(self.indices, self.settings))
+            return prices.union(panel.as_prices(self.indices, self.settings)).distinct()
+        same_days = prefilter(seen.read(), prices.select(*schemas.PANEL_KEY).distinct(), schemas.PANEL_KEY)
         # Structs compare null prices as equal.
-        known = stored_near(seen, prices, schemas.PANEL_KEY).selectExpr(f"{_WHOLE_ROW} AS known")
+        known = same_days.selectExpr(f"{_WHOLE_ROW} AS known")
         return prices.distinct().join(known, F.expr(f"{_WHOLE_ROW} = known"), "left_anti")
 
     def _grown_cells(self, unseen: DataFrame, cells: Table) -> DataFrame:
