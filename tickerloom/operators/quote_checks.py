@@ -26,7 +26,8 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     NaN and infinities are missing, and all missing values together count as one distinct value.
     """
     values = ", ".join(finite(f"double({column})") for column in columns)
-    counts = rows.selectExpr(f"posexplode(array({values})) AS (index, value)").groupBy("index", "value").count()
+    # An aggregation that spills sorts by its first key, which is fast only if that key seldom ties.
+    counts = rows.selectExpr(f"posexplode(array({values})) AS (index, value)").groupBy("value", "index").count()
     profile = counts.groupBy("index").agg(
         *named(
             n_rows="sum(count)",
