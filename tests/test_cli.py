@@ -1,5 +1,6 @@
 """The command line and the choice of the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +20,11 @@ def test_every_command_explains_itself(command, capsys):
     assert stop.value.code == 0 and "usage: tickerloom" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_reach_the_job_and_its_settings(spark, awkward_market, target, tmp_path, capsys):
     added = "FLAT,2011-12-30,15"
     folders = ["--source", awkward_market, "--target", target]

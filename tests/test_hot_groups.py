@@ -17,7 +17,7 @@ from tests.support import (
     rows_of,
     wide_returns,
 )
-from tickerloom.operators import correlation, ordering, watchlists
+from tickerloom.operators import correlation, ordering, skew, watchlists
 from tickerloom.operators.arrays import map_groups
 from tickerloom.operators.components import with_component
 from tickerloom.operators.panel_views import usable_vectors
@@ -58,11 +58,12 @@ def test_only_large_groups_are_split(lopsided):
     assert max(row["count"] for row in blocks) < 150
 
 
-def test_keys_are_broadcast_only_if_they_measure_small(spark, lopsided):
+def test_keys_are_broadcast_only_if_they_measure_small(spark, lopsided, monkeypatch):
     wanted = spark.range(1, 4).toDF("key")
     filtered = prefilter(lopsided, wanted, ["key"])
     assert_same_rows(filtered.select("id"), lopsided.where("key BETWEEN 1 AND 3").select("id"))
-    unfiltered = prefilter(lopsided, wanted, ["key"], max_bytes=100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    unfiltered = prefilter(lopsided, wanted, ["key"])
     assert unfiltered.count() == 3000 and "Broadcast" not in plan_of(unfiltered)
 
 

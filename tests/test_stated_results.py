@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 from tickerloom.jobs import JOBS
+from tickerloom.operators import skew
 from tickerloom.plans import (
     audits_sql,
     companies_sql,
@@ -30,6 +31,14 @@ SQL_MODULES = (
     returns_sql,
 )
 STATEMENTS = {name: sql for module in SQL_MODULES for name in JOBS if (sql := getattr(module, name.upper(), None))}
+SIZE_CHECKED = (
+    "null_sector_quotes",
+    "quote_upsert",
+    "quote_head_and_tail",
+    "export_reconciliation",
+    "monthly_returns_refresh",
+    "stream_null_sector_quotes",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -39,6 +48,13 @@ def test_job_gives_its_stated_result(spark, market, name):
     assert_matches_sql(result, market, STATEMENTS[name])
 
 
+@pytest.mark.usefixtures("unmerged")
+@pytest.mark.parametrize("name", SIZE_CHECKED)
+def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_market, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, awkward_market), awkward_market, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("b", 1.0)], [("a", 1.0)] * 2, []])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

@@ -27,6 +27,7 @@ _SOLUTION = _RESULT | {"n_candidates": "int"} | typed("array<double>", "returns"
 
 def weights(members: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The `weight` of each (watchlist_id, symbol, returns) and its list's `portfolio_stdev`."""
+    members = checkpoint(members)
     first = _solve(top_k(members, ["watchlist_id"], "symbol", batch_size))
     short_lists = first.where(f"n_candidates < {batch_size}").select(*_RESULT)
     unfinished = first.where(f"n_candidates = {batch_size} AND weight > 0")

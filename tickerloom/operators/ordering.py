@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
+from tickerloom.operators.skew import fits_broadcast
 from tickerloom.operators.stacking import stacked
 from tickerloom.workspace import checkpoint
 
@@ -70,4 +71,5 @@ def head_and_tail(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 def drop_last(rows: DataFrame, group: Sequence[str], order: str, n: int = 1) -> DataFrame:
     """All but the last `n` rows of each group. `group` and the column `order` form a non-null key."""
     key = [*group, order]
-    return rows.join(top_k(rows.select(key), group, f"{order} DESC", n), key, "left_anti")
+    ends = checkpoint(top_k(rows.select(key), group, f"{order} DESC", n).select(key))
+    return rows.join(F.broadcast(ends) if fits_broadcast(ends) else ends, key, "left_anti")

@@ -14,6 +14,7 @@ from tickerloom.functions.values import finite
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.integrity import ColumnRule
 from tickerloom.operators.ordering import latest_per_key
+from tickerloom.operators.skew import fits_broadcast
 from tickerloom.schemas import ADJUSTED_NUMBERS, DELIVERY_ORDER, MAX_KEY_LENGTH, QUOTE_KEY, QUOTE_NUMBERS
 from tickerloom.workspace import checkpoint
 
@@ -53,8 +54,18 @@ def keyed_and_rejected(deliveries: DataFrame) -> DataFrame:
 
 
 def merge(quotes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Keyed quotes with keyed `changes` laid over them, and each row's `outcome`."""
+    """Keyed quotes with keyed `changes` laid over them, and each row's `outcome`.
 
+    If the changes are few, the quotes that they do not touch pass by without a shuffle.
+    """
+    keys = changes.select(*QUOTE_KEY)
+    if not fits_broadcast(keys):
+        return _overlay(quotes, changes)
+    touched, untouched = (quotes.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+    return _overlay(touched, changes).union(untouched.selectExpr(*QUOTE_KEY, *QUOTE_NUMBERS, "'unchanged'"))
+
+
+def _overlay(quotes: DataFrame, changes: DataFrame) -> DataFrame:
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*QUOTE_KEY, f"struct({', '.join(QUOTE_NUMBERS)}) AS {name}")
 

@@ -63,17 +63,20 @@ def split_groups(rows: DataFrame, group: Sequence[str], member: str, block_size:
     return sized.selectExpr("*", f"int(pmod(xxhash64({member}), n_blocks)) AS block")
 
 
-def prefilter(
-    rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Drop the rows whose `key` is not in `wanted` without a shuffle, if `wanted` measures small enough to broadcast.
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a hash table of these rows, as measured now, stays within `MAX_BROADCAST_BYTES`."""
+    size = keys.selectExpr(f"sum(octet_length(concat_ws('', *)) + {_BYTES_PER_HASHED_KEY})").first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose `key` is not in `wanted` without a shuffle, if `wanted` is small enough to broadcast.
 
     Otherwise all rows are returned. This only saves work: callers still join `wanted` afterwards,
     once they have reduced hot keys to a bounded number of rows.
     """
     keys = wanted.select(*key)
-    size = keys.selectExpr(f"sum(octet_length(concat_ws('', *)) + {_BYTES_PER_HASHED_KEY})").first()[0]
-    return rows.join(F.broadcast(keys), list(key), "left_semi") if (size or 0) <= max_bytes else rows
+    return rows.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else rows
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
