@@ -9,7 +9,7 @@ from tests import markets
 from tests.markets import MONTH_ENDS
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, rows_of, stop_before_publishing
 from tickerloom import catalog
-from tickerloom.operators import panel
+from tickerloom.operators import panel, skew
 from tickerloom.operators.calendar import MAX_PERIODS, Periods
 from tickerloom.operators.panel import MONTHLY, AddedPrice, PanelSettings
 from tickerloom.plans import market_sql, performance, performance_sql, returns, returns_sql
@@ -58,6 +58,22 @@ def test_period_threshold_and_added_prices_are_parameters(spark, tmp_path):
     assert returns.monthly_returns(spark, source, settings=replace(settings, added_prices=())).isEmpty()
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_prescreening_gives_the_same_panel(spark, market, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("tickerloom.plans.market.PRESCREEN_FROM_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    assert_matches_sql(returns.month_end_price_panel(spark, market), market, market_sql.MONTH_END_PRICES)
+
+
+def test_prescreening_is_exact_around_the_threshold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.plans.market.PRESCREEN_FROM_BYTES", 0)
+    days = {f"N{n}": markets.DAYS[:n] for n in range(60, 100)} | {"SP500TR": markets.DAYS[:71]}
+    zeros = [markets.bar(name, day, zero) for name in days for day in days[name] for zero in (0.0, -0.0)]
+    source = markets.write(tmp_path, eod_quotes=zeros, custom_calendar=markets.calendar())
+    kept = returns.monthly_returns(spark, source).select("symbol").distinct()
+    assert rows_of(kept) == [(f"N{n}",) for n in range(72, 100)] + [("SP500TR",)]
+
+
 def test_the_extreme_return_screen_stores_the_panel_that_the_setting_gives(spark, awkward_market, target):
     returns.extreme_return_screen(spark, awkward_market, target)
     assert_matches_sql(read_table(spark, target, "screened_monthly_returns"), awkward_market, market_sql.SCREENED_PANEL)

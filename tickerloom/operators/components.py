@@ -6,6 +6,8 @@ Components in MapReduce and Beyond" (2014), which shorten long chains geometrica
 links.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,7 @@ from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import typed
 from tickerloom.workspace import checkpoint
 
-LINKS_PER_CHUNK = 500_000
+LINKS_PER_CHUNK = 200_000
 
 LINK = typed("string", "child", "parent")
 
@@ -24,7 +26,10 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_chunk
     """Add `component`: the least name that the text column `node` reaches through the two-column `links`."""
     stars = _collapse(_directed(links), links_per_chunk)
     while not _are_stars(stars):
-        stars = _collapse(_small_star(checkpoint(_large_star(stars))), links_per_chunk)
+        raised = checkpoint(_large_star(stars))
+        # The fuller a chunk, the more of a chain it collapses at once.
+        n_chunks = math.ceil(raised.count() / links_per_chunk)
+        stars = _collapse(_small_star(raised).coalesce(n_chunks), links_per_chunk)
     labelled = rows.join(stars.toDF(node, "component"), node, "left")
     return labelled.selectExpr(*rows.columns, f"coalesce(component, {node}) AS component")
 

@@ -74,9 +74,14 @@ def as_prices(rows: DataFrame, settings: PanelSettings) -> DataFrame:
     return named_alike.selectExpr("symbol", "trade_date", f"double({finite('adj_close')}) AS adj_close")
 
 
+def delivered_prices(quotes: DataFrame, indices: DataFrame, settings: PanelSettings) -> DataFrame:
+    """The prices of stocks and indices together, repeats included."""
+    return as_prices(quotes, settings).union(as_prices(indices, settings))
+
+
 def distinct_prices(quotes: DataFrame, indices: DataFrame, settings: PanelSettings) -> DataFrame:
     """The distinct prices of stocks and indices together; different prices of one day stay apart."""
-    return as_prices(quotes, settings).union(as_prices(indices, settings)).distinct()
+    return delivered_prices(quotes, indices, settings).distinct()
 
 
 def with_added_prices(prices: DataFrame, settings: PanelSettings) -> DataFrame:
@@ -112,11 +117,16 @@ def completeness(prices: DataFrame, periods: Periods, settings: PanelSettings) -
         "*",
         f"{_per_period('n_rows', periods)} AS row_ratio",
         f"{_per_period('n_month_end_rows', periods)} AS calendar_ratio",
-        f"{_is_complete('n_rows', periods, settings)} AS passes_rows",
-        f"{_is_complete('n_month_end_rows', periods, settings)} AS passes_calendar",
+        f"{is_complete('n_rows', periods, settings)} AS passes_rows",
+        f"{is_complete('n_month_end_rows', periods, settings)} AS passes_calendar",
     )
 
 
+def is_complete(n_rows: str, periods: Periods, settings: PanelSettings) -> str:
+    """A formula for whether a symbol with that many price rows passes the completeness screen."""
+    return f"coalesce({_per_period(n_rows, periods)} >= {settings.min_completeness}D, false)"
+
+
 def align(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
     """One price for every period of every complete symbol, with its `origin`.
 
@@ -138,7 +148,7 @@ def align(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFr
         f"sum(counted) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_rows",
         f"if(row_number() OVER ({in_order}) = 1, 0, greatest(observed, 0)) AS since",
         f"lead(observed, 1, {len(periods)}) OVER ({in_order}) AS until",
-    ).where(f"since < until AND {_is_complete('n_rows', periods, settings)}")
+    ).where(f"since < until AND {is_complete('n_rows', periods, settings)}")
     priced = f"observed >= 0 AND period >= observed AND gap_length <= {settings.max_gap}"
     return (
         spans.selectExpr("symbol", "mean", "observed", "until", "explode(sequence(since, until - 1)) AS period")
@@ -168,19 +178,12 @@ def simple_returns(aligned: DataFrame) -> DataFrame:
     return steps.where("step > 1").drop("step")
 
 
-def returns_from_cells(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
-    """The return panel (symbol, trade_date, ret) of the symbols in `cells`."""
+def returns(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
+    """The return panel (symbol, trade_date, ret): every complete symbol of `cells` in every period but the first."""
     panel = simple_returns(align(cells, periods, settings))
     return panel if settings.max_return is None else without_extreme_series(panel, settings.max_return)
 
 
-def returns(prices: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
-    """The return panel (symbol, trade_date, ret): every complete symbol in every period but the first."""
-    if settings.completeness_basis == "calendar" and settings.min_completeness > 0:
-        prices = prices.where(periods.contain("trade_date"))
-    return returns_from_cells(period_cells(prices, periods), periods, settings)
-
-
 def largest_returns(panel: DataFrame, max_return: float = MAX_PLAUSIBLE_RETURN) -> DataFrame:
     """Each symbol's `max_ret`, and whether it is `kept`: a series without returns is."""
     largest = panel.groupBy("symbol").agg(*named(max_ret="max(ret)"))
@@ -216,10 +219,6 @@ def _add_up(cells: DataFrame, by: str) -> DataFrame:
     return cells.groupBy("symbol", by).agg(*named(n_rows="sum(n_rows)", n_priced="sum(n_priced)", total="sum(total)"))
 
 
-def _is_complete(n_rows: str, periods: Periods, settings: PanelSettings) -> str:
-    return f"coalesce({_per_period(n_rows, periods)} >= {settings.min_completeness}D, false)"
-
-
 def _per_period(n_rows: str, periods: Periods) -> str:
     return f"try_divide({n_rows}, {max(len(periods) - 1, 0)})"
 

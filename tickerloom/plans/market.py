@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import catalog
-from tickerloom.operators import listings, panel, panel_views, quotes
+from tickerloom.operators import listings, panel, panel_views, prescreen, quotes
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import PanelSettings
 from tickerloom.operators.skew import prefilter
-from tickerloom.sources.inputs import read_source, source_fingerprint
+from tickerloom.sources.inputs import read_source, source_fingerprint, source_size
 from tickerloom.sources.tables import TableSpec
 from tickerloom.workspace import checkpoint
 
@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 NASDAQ = "NASDAQ"
 
+# Below this size of the quotes, shuffling them costs less than the extra scan that would avoid it.
+PRESCREEN_FROM_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Market:
@@ -93,7 +96,20 @@ class Market:
 
     def build_monthly_returns(self, settings: PanelSettings = panel.MONTHLY) -> DataFrame:
         """The monthly return panel, computed afresh from the sources."""
-        return panel.returns(self.prices(settings), self.month_ends(), settings)
+        month_ends = self.month_ends()
+        return panel.returns(self.month_end_cells(month_ends, settings), month_ends, settings)
+
+    def month_end_cells(
+        self, month_ends: Periods, settings: PanelSettings, deliveries: DataFrame | None = None
+    ) -> DataFrame:
+        """The price cells behind the monthly panel, of the indices and of all or the given `deliveries`."""
+        deliveries = self.raw("eod_quotes") if deliveries is None else deliveries
+        delivered = panel.delivered_prices(deliveries, self.raw("eod_indices"), settings)
+        if settings.completeness_basis == "calendar" and settings.min_completeness > 0:
+            delivered = delivered.where(month_ends.contain("trade_date"))
+        elif source_size(self.spark, self.source, "eod_quotes") > PRESCREEN_FROM_BYTES:
+            return prescreen.period_cells(delivered, month_ends, settings)
+        return panel.period_cells(panel.with_added_prices(delivered.distinct(), settings), month_ends)
 
     def reusable_returns(self) -> DataFrame:
         """The monthly return panel for a plan that reads it twice, so that the quotes are scanned once."""
@@ -106,7 +122,8 @@ class Market:
 
     def daily_returns(self, settings: PanelSettings = panel.DAILY) -> DataFrame:
         """The daily return panel."""
-        return panel.returns(self.prices(settings), self.trading_days(), settings)
+        days = self.trading_days()
+        return panel.returns(panel.period_cells(self.prices(settings), days), days, settings)
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         if self.database is None:

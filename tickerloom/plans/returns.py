@@ -50,8 +50,7 @@ def monthly_returns_refresh(
     deliveries, month_ends = market.raw("eod_quotes"), market.month_ends()
 
     def returns_of(quotes: DataFrame) -> DataFrame:
-        prices = panel.distinct_prices(quotes, market.raw("eod_indices"), settings)
-        return panel.returns(panel.with_added_prices(prices, settings), month_ends, settings)
+        return panel.returns(market.month_end_cells(month_ends, settings, quotes), month_ends, settings)
 
     basis = f"{settings}; {market.fingerprint('eod_indices', 'custom_calendar')}"
     cutoff = first_cutoff.isoformat()
@@ -106,7 +105,7 @@ def month_end_price_panel(spark: SparkSession, source: str, settings: PanelSetti
     """The month-end prices behind the returns, each marked as observed, carried forward or missing."""
     market = Market(spark, source)
     month_ends = market.month_ends()
-    return panel.align(panel.period_cells(market.prices(settings), month_ends), month_ends, settings)
+    return panel.align(market.month_end_cells(month_ends, settings), month_ends, settings)
 
 
 def extreme_return_screen(

@@ -33,6 +33,10 @@ class HadoopPath:
         """The names of the entries in the folder."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """The path with its file count, total size and modification time."""
         status = self._files.getFileStatus(self._path)

@@ -27,6 +27,11 @@ def source_fingerprint(spark: SparkSession, source: str, *names: str) -> str:
     return "; ".join(HadoopPath(spark, source_path(source, name)).fingerprint() for name in names)
 
 
+def source_size(spark: SparkSession, source: str, name: str) -> int:
+    """The bytes that a source table takes on disk."""
+    return HadoopPath(spark, source_path(source, name)).size()
+
+
 def source_path(source: str, name: str) -> str:
     """Where a source table lies."""
     return f"{source}/{name}.parquet"

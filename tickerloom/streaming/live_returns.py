@@ -84,5 +84,5 @@ class LivePanel:
     def _changed_returns(self, cells: Table, returns: Table) -> DataFrame:
         touched = cells.read_last_write().select("symbol").distinct()
         their_cells, before = (table.read().join(touched, "symbol", "left_semi") for table in (cells, returns))
-        after = panel.returns_from_cells(their_cells, self.periods, self.settings)
+        after = panel.returns(their_cells, self.periods, self.settings)
         return panel.changed_returns(before, after).withColumnRenamed("new_ret", "ret")
