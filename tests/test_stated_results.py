@@ -55,6 +55,16 @@ def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awk
     assert_matches_sql(JOBS[name](spark, awkward_market), awkward_market, STATEMENTS[name])
 
 
+@pytest.mark.usefixtures("unmerged")
+@pytest.mark.parametrize("name", ["momentum_deciles", "issuer_groups", "watchlist_report", "database_price_extract"])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, awkward_market, name):
+    result = JOBS[name](spark, awkward_market)
+    result.toArrow()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_matches_sql(result, awkward_market, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("other", [[("a", 1.001)], [("a", None)], [("b", 1.0)], [("a", 1.0)] * 2, []])
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
