@@ -173,6 +173,17 @@ def test_risk_clusters_are_tight_and_settled(spark, market, target):
         assert read_table(spark, target, "risk_cluster_scaling").count() == 1
 
 
+def test_clusters_settle_although_an_outlier_squeezes_the_rest(spark):
+    generator = np.random.default_rng(6)
+    calm = {f"C{i}": generator.normal(0, 1e-6, 24) for i in range(1000)}
+    panel = panel_of(spark, M=generator.normal(0.2, 0.2, 24), **calm)
+    members = risk_profiles.cluster(with_benchmark(panel, "M"), 8).members.toPandas()
+    points = members[list(risk_profiles.COORDINATES)]
+    centres = points.groupby(members.cluster_id).mean().to_numpy()
+    nearest = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2).argmin(axis=1)
+    assert len(centres) == 8 and (nearest == members.cluster_id).all()
+
+
 def test_few_distinct_points_each_get_a_cluster(spark):
     moves = np.sin(np.arange(30)) / 20
     panel = panel_of(spark, M=moves, COPY=moves, LEVERED=2 * moves, FLAT=0 * moves)

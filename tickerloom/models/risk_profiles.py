@@ -17,7 +17,7 @@ from tickerloom.workspace import checkpoint
 COORDINATES = {"z_return": "annualized_return", "z_stdev": "annualized_stdev", "z_beta": "beta"}
 
 _MAX_ITERATIONS = 200
-_CENTRE_TOLERANCE = 1e-3
+_NEGLIGIBLE_MOVEMENT = 1e-3
 _POINT = f"array({', '.join(COORDINATES)})"
 
 
@@ -68,7 +68,7 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     distinct = points.select(*COORDINATES).distinct().take(k + 1)
     if len(distinct) <= k:
         return sorted(map(list, distinct))
-    trainer = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
+    trainer = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_NEGLIGIBLE_MOVEMENT * _bulk_width(points))
     # Seeding is random and can leave a cluster empty, so each further attempt draws more candidates.
     for attempt in range(k):
         model = trainer.setParams(seed=seed + attempt, initSteps=2 + 2 * attempt).fit(vectors)
@@ -77,6 +77,12 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     raise ArithmeticError(f"Found no {k} non-empty clusters.")
 
 
+def _bulk_width(points: DataFrame) -> float:
+    """The widest interquartile range. One outlier can make it a tiny part of the standard deviation of 1."""
+    ranges = [f"percentile_approx({name}, 0.75) - percentile_approx({name}, 0.25)" for name in COORDINATES]
+    return max(points.selectExpr(ranges).first())
+
+
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     known = points.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
     nearest = f"array_min(transform(centres, (centre, i) -> struct({_squared_distance('centre')}, i AS id))).id"
