@@ -109,6 +109,24 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_same_rows(labelled, expected)
 
 
+def test_components_of_a_random_graph(spark):
+    generator = random.Random(8)
+    least = {f"{i:03d}": f"{i:03d}" for i in range(500)}
+    links = [generator.sample(sorted(least), 2) for _ in range(330)]
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    nodes = frame(spark, {"node": "string"}, zip(least))
+    labelled = with_component(nodes, "node", frame(spark, {"a": "string", "b": "string"}, links), 60)
+    assert_same_rows(labelled, least.items())
+
+
+def test_a_chain_that_takes_many_passes_still_ends(spark):
+    links = spark.range(300).selectExpr("format_string('%03d', id) AS node", "format_string('%03d', id + 1) AS next")
+    labelled = with_component(links.select("node"), "node", links, links_per_chunk=1)
+    assert rows_of(labelled.groupBy("component").count()) == [("000", 300)]
+
+
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_tiles_give_the_results_of_whole_groups(spark, request, name):
     source = request.getfixturevalue(f"{name}_market")

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +32,7 @@ SQL_MODULES = (
     returns_sql,
 )
 STATEMENTS = {name: sql for module in SQL_MODULES for name in JOBS if (sql := getattr(module, name.upper(), None))}
+DOCUMENTED_RESULTS = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
 SIZE_CHECKED = (
     "null_sector_quotes",
     "quote_upsert",
@@ -44,6 +46,7 @@ SIZE_CHECKED = (
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_gives_its_stated_result(spark, market, name):
     result = JOBS[name](spark, market)
+    assert f"| `{name}` | {', '.join(result.columns)} |" in DOCUMENTED_RESULTS
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, market, STATEMENTS[name])
 

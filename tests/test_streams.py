@@ -1,12 +1,15 @@
 """Streams end with the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import markets
 from tests.support import assert_matches_sql, rows_of, stop_before_publishing
+from tickerloom import catalog
 from tickerloom.jobs import JOBS
 from tickerloom.operators.panel import PanelSettings
 from tickerloom.plans import imports_sql
@@ -92,3 +95,27 @@ def test_a_live_panel_refuses_to_go_on_with_other_settings(spark, tmp_path, targ
     markets.deliver(source, "eod_quotes", [markets.bar("A", markets.DAYS[0], 1.0)])
     with pytest.raises(StreamingQueryException, match="other settings"):
         live_returns.stream_monthly_returns(spark, source, target, settings=PanelSettings(max_gap=1))
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, target):
+    source = markets.write(tmp_path / "source")
+    markets.deliver(tmp_path / "outbox", "eod_quotes", [markets.bar("A", markets.DAYS[0], 1.0)])
+
+    def wait_for_batches(n: int) -> None:
+        deadline = time.monotonic() + 120
+        while catalog.LIVE_BOARD.at(spark, target).version < n:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_quotes.stream_latest_quotes, spark, source, target, Pace(poll_seconds=1))
+        try:
+            wait_for_batches(1)
+            (file,) = (tmp_path / "outbox" / "eod_quotes.parquet").iterdir()
+            file.rename(f"{source}/eod_quotes.parquet/later.parquet")
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result().select("ticker", "adj_close")) == [("A", 1.0)]

@@ -13,7 +13,7 @@ from tickerloom.operators.arrays import Columns, map_groups
 from tickerloom.operators.ordering import top_k
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import typed
-from tickerloom.workspace import checkpoint
+from tickerloom.workspace import checkpoint, written
 
 BATCH_SIZE = 500
 
@@ -50,7 +50,7 @@ def _improve(members: DataFrame, held: DataFrame, batch_size: int) -> DataFrame:
         helpful = scored.where(f"marginal_risk < portfolio_stdev - {_TOLERANCE} * (1 + portfolio_stdev)")
         outsiders = helpful.join(held, ["watchlist_id", "symbol"], "left_anti")
         most_helpful = top_k(outsiders, ["watchlist_id"], "marginal_risk, symbol", batch_size)
-        entrants = checkpoint(most_helpful.select(members.columns))
+        entrants = written(most_helpful.select(members.columns))
         if entrants.isEmpty():
             return held
         held = _solve(entrants.union(held.select(members.columns))).where("weight > 0")

@@ -1,9 +1,9 @@
 """Connected components, for chains of links of any length.
 
-Each task first collapses the links that it holds, a bounded chunk at a time. What still spans
-tasks is merged by alternating the large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014), which shorten long chains geometrically and never add
-links.
+Each task first collapses the links that it holds, a bounded chunk at a time. Nodes left hanging by
+one link are set aside to follow their parent later. The rest go through the large-star and
+small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
+shorten long chains geometrically and never add links, and are then treated in the same way.
 """
 
 import math
@@ -15,7 +15,7 @@ from tickerloom.functions import named
 from tickerloom.operators.arrays import Columns, map_chunks
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import typed
-from tickerloom.workspace import checkpoint
+from tickerloom.workspace import written
 
 LINKS_PER_CHUNK = 200_000
 
@@ -24,13 +24,7 @@ LINK = typed("string", "child", "parent")
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """Add `component`: the least name that the text column `node` reaches through the two-column `links`."""
-    stars = _collapse(_directed(links), links_per_chunk)
-    while not _are_stars(stars):
-        raised = checkpoint(_large_star(stars))
-        # The fuller a chunk, the more of a chain it collapses at once.
-        n_chunks = math.ceil(raised.count() / links_per_chunk)
-        stars = _collapse(_small_star(raised).coalesce(n_chunks), links_per_chunk)
-    labelled = rows.join(stars.toDF(node, "component"), node, "left")
+    labelled = rows.join(_stars(_directed(links), links_per_chunk).toDF(node, "component"), node, "left")
     return labelled.selectExpr(*rows.columns, f"coalesce(component, {node}) AS component")
 
 
@@ -47,6 +41,22 @@ def star_links(names: np.ndarray, left: np.ndarray, right: np.ndarray) -> Column
     return {"child": names[linked], "parent": names[label[linked]]}
 
 
+def _stars(links: DataFrame, links_per_chunk: int) -> DataFrame:
+    """One link from every node but the least of its component to that one."""
+    collapsed = written(map_chunks(links, _local_stars, LINK, links_per_chunk))
+    tangled = _tangled_children(collapsed)
+    if tangled.isEmpty():
+        return collapsed
+    marked = written(join_skewed(collapsed, tangled, ["child"], "left"))
+    core, leaves = (marked.where(condition).select(*LINK) for condition in ("is_tangled", "is_tangled IS NULL"))
+    n_chunks = math.ceil(core.count() / links_per_chunk)
+    if n_chunks > 1:
+        core = _small_star(written(_large_star(core)))
+    stars = _stars(core.coalesce(n_chunks), links_per_chunk)
+    following = join_skewed(leaves, stars.toDF("parent", "root"), ["parent"], "left")
+    return written(stars.union(following.selectExpr("child", "coalesce(root, parent)")))
+
+
 def _directed(links: DataFrame) -> DataFrame:
     """Distinct links, each from the greater name to the smaller."""
     ends = links.toDF("a", "b").where("a <> b")
@@ -67,14 +77,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _directed(joined.selectExpr("if(parent = least_parent, child, parent)", "least_parent"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every child occurs in exactly one link, so that its parent is the component's least node."""
+def _tangled_children(links: DataFrame) -> DataFrame:
+    """The children that occur in several links. If there are none, every parent is its component's least node."""
     ends = links.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    return ends.groupBy("node").agg(*named(is_tangled="any(is_child) AND count(*) > 1")).where("is_tangled").isEmpty()
-
-
-def _collapse(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    return checkpoint(map_chunks(links, _local_stars, LINK, links_per_chunk))
+    nodes = ends.groupBy("node").agg(*named(is_tangled="any(is_child) AND count(*) > 1"))
+    return nodes.where("is_tangled").withColumnRenamed("node", "child")
 
 
 def _local_stars(links: Columns) -> Columns:

@@ -38,6 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """`rows` as read back from Parquet in the shared folder, for the state of a loop.
+
+    A checkpoint would carry on its plan's size estimate. Every join multiplies that number, so
+    after a few passes it has millions of digits and planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several actions and release them afterwards. Lost partitions are recomputed."""
