@@ -7,11 +7,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.skew import join_skewed
+from tickerloom.operators.skew import MAX_BROADCAST_BYTES, join_skewed
 from tickerloom.workspace import scratch_folder
 
-MAX_BROADCAST_BYTES = 24 << 20
-
 _BYTES_PER_HASHED_ROW = 32
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

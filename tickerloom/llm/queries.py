@@ -6,8 +6,9 @@ Long outputs, such as ids and texts, are reported as digests, so that two runs c
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.llm import quality, sentence_pieces, token_shards
+from tickerloom.llm import decontamination, jaccard_join, katz, quality, sentence_pieces, substring_dedup, token_shards
 from tickerloom.sources.inputs import source_path
 from tickerloom.workspace import scratch_folder
 
@@ -52,3 +53,27 @@ def token_shard_checksums(
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its quality signals and whether it and its source pass the rules."""
     return quality.judge_documents(read_table(spark, source, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how many words lie in repeated windows of 35 words, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, source, "documents"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Score all documents with a Katz model, stored in `target`, of six in seven, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return katz.train_and_score(read_table(spark, source, "documents"), held_out, target)
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the least id among those that it reaches through pairs with 75% of their shingles in common."""
+    classes = jaccard_join.near_duplicate_classes(read_table(spark, source, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, whether it quotes items of the table `benchmark`, and which."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
