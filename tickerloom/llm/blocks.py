@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.words import combine, ranges, starts_of, text_slices
+from tickerloom.llm.words import combine, joined_bytes, ranges, starts_of, text_slices
 
 BLOCK_BYTES = 4 << 20
 BLOCK = "block bigint, totals array<bigint>, payload binary"
@@ -165,16 +165,6 @@ def parcel_rows(sender: int, recipients: np.ndarray, columns: Sequence[np.ndarra
     )
 
 
-def joined_bytes(values: pa.Array) -> np.ndarray:
-    """The bytes of non-null strings or binary values, end to end."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    if not len(values) or data is None:
-        return np.empty(0, np.uint8)
-    bounds = np.frombuffer(offsets, np.int64)
-    return np.frombuffer(data, np.uint8)[bounds[values.offset] : bounds[values.offset + len(values)]]
-
-
 def _unpacked(payload: bytes) -> Arrays:
     data = zstandard.decompress(payload)
     at = data.index(b"\n") + 1

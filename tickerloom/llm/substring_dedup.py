@@ -22,7 +22,6 @@ from tickerloom.llm.blocks import (
     count_shards,
     deliver,
     doc_ids,
-    joined_bytes,
     map_blocks,
     parcel_rows,
     text_blocks,
@@ -34,12 +33,14 @@ from tickerloom.llm.words import (
     Words,
     as_lists,
     covered,
+    joined_bytes,
     owners_of,
     ranges,
     runs_of,
     segment_sums,
     split_words,
     starts_of,
+    strings_of,
 )
 
 WINDOW = 35
@@ -82,9 +83,7 @@ class _Block:
     """The keys that a block has counted. They are derived afresh in each stage, which is cheaper than storing them."""
 
     def __init__(self, block: Arrays, window: int, n_shards: int):
-        offsets = np.append(0, np.cumsum(block["word_bytes"])).astype(np.int32)
-        buffers = pa.py_buffer(offsets), pa.py_buffer(block["vocabulary"])
-        self.words = Words(block["codes"], pa.StringArray.from_buffers(len(offsets) - 1, *buffers), block["per_text"])
+        self.words = Words(block["codes"], strings_of(block["vocabulary"], block["word_bytes"]), block["per_text"])
         self._window, self._n_shards = window, n_shards
         self._hashes = SpanHashes(self.words.hashes())
         self._start, self._n_windows, self._anchor = np.cumsum(block["step"]), block["n_windows"], block["anchor"]

@@ -1,60 +1,74 @@
 """Token ids of many texts from a `tokenizers` model, with each distinct word tokenised only once."""
 
-from array import array
-from collections.abc import Iterable
+import os
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
-from tickerloom.llm.words import ranges, segment_sums, split_words, starts_of
+from tickerloom.llm.words import hash_strings, joined_bytes, ranges, segment_sums, split_words, starts_of, strings_of
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_500_000
 
-_WORDS_PER_CALL = 5_000
-_ID_BYTES = 4
-_STOPS = ".,"
-# A tokenizer that gives this text the ids of these parts drops white space and splits off stops.
-_PROBE, _PROBE_PARTS = " One,  two.\n\tthree four ", ["One", ",", "two", ".", "three", "four"]
+_TEXTS_PER_CALL = 500
+# A tokenizer that gives this text the ids of these parts drops white space and splits stops from letters.
+_PROBE, _PROBE_PARTS = " One,  two.\n\tthree four.net ", ["One", ",", "two", ".", "three", "four", ".", "net"]
 
 
 class TokenEncoder:
     """Gives the ids that the library gives with `add_special_tokens=False`.
 
-    If the tokenizer never looks across white space or from a word to the stop after it, the ids of
-    words are cached, which is several times faster. Any other tokenizer is handed whole texts.
+    If the tokenizer never looks across white space or from a letter to a full stop or comma, the ids
+    of words are kept in `cache`, which is several times faster. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cache: dict[str, np.ndarray]):
+        # Spark gives a task one core; the library's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._works_by_word = self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE_PARTS))]
-        self._cache: dict[str, bytes] = {}
+        self._works_by_word = np.array_equal(self._encode([_PROBE])[0], self._encode(_PROBE_PARTS)[0])
+        self._cache = cache
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and the number of ids of each."""
         if not self._works_by_word:
-            return _joined(self._encode_each(texts.to_pylist()))
-        words = split_words(texts)
-        ids, lengths = _joined(self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-        per_word = lengths[words.codes]
-        return ids[ranges(starts_of(lengths)[words.codes], per_word)], segment_sums(per_word, words.per_text)
+            return self._encode(texts.to_pylist())
+        words = split_words(_with_stops_apart(texts))
+        entries = self._cached(words.vocabulary)
+        starts, lengths = (self._cache[name][entries][words.codes] for name in ("start", "length"))
+        return self._cache["ids"][ranges(starts, lengths)], segment_sums(lengths, words.per_text)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _cached(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in the cache, which is sorted by their hashes. Missing ones are added."""
         cache = self._cache
-        if len(cache) > MAX_CACHED_WORDS:
-            cache.clear()
-        stems = [word[:-1] if word[-1] in _STOPS and word[:-1].isalpha() else word for word in words]
-        new = list({stem for stem in (*stems, *_STOPS) if stem not in cache})
-        cache.update(zip(new, self._encode_each(new)))
-        return [cache[stem] if stem is word else cache[stem] + cache[word[-1]] for stem, word in zip(stems, words)]
+        if not cache or len(cache["hash"]) > MAX_CACHED_WORDS:
+            types = {"hash": np.uint64, "start": np.int64, "length": np.int32, "ids": np.uint32}
+            cache.update({name: np.empty(0, dtype) for name, dtype in types.items()})
+        hashes, firsts, codes = np.unique(hash_strings(words), return_index=True, return_inverse=True)
+        places = np.searchsorted(cache["hash"], hashes)
+        is_new = places == np.searchsorted(cache["hash"], hashes, side="right")
+        ids, lengths = self._encode(words.take(firsts[is_new]).to_numpy(zero_copy_only=False).tolist())
+        new = {"hash": hashes[is_new], "start": len(cache["ids"]) + starts_of(lengths), "length": lengths}
+        grown = {name: np.insert(cache[name], places[is_new], values) for name, values in new.items()}
+        cache.update(grown, ids=np.append(cache["ids"], ids))
+        return (places + starts_of(is_new))[codes]
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return [array("I", encoding.ids).tobytes() for encodings in encoded for encoding in encodings]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        calls = batched(texts, _TEXTS_PER_CALL)
+        encoded = (self._tokenizer.encode_batch_fast(list(call), add_special_tokens=False) for call in calls)
+        ids = [encoding.ids for encoding in chain.from_iterable(encoded)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
-def _joined(encoded: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64) // _ID_BYTES
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between each ASCII letter and a full stop or comma after it, which leaves fewer distinct words."""
+    data = joined_bytes(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1] | 0x20
+    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    return strings_of(np.insert(data, stops, ord(" ")), np.diff(ends + np.searchsorted(stops, ends), prepend=0))

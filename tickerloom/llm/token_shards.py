@@ -76,9 +76,11 @@ def write_shards(
     but never within a document.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast between tasks, so each worker fills a word cache just once.
+    word_cache = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[_Documents]:
-        encoder = TokenEncoder(tokenizer_json)
+        encoder = TokenEncoder(tokenizer_json, word_cache.value)
         for batch in text_slices(batches, _TEXT_BYTES_PER_STEP):
             ids, lengths = encoder(batch["text"])
             yield _Documents(batch["doc_id"], lengths + 1, np.insert(ids, np.cumsum(lengths), end_id))

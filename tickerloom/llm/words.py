@@ -44,6 +44,22 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def joined_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of non-null strings or binary values, end to end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    if not len(values) or data is None:
+        return np.empty(0, np.uint8)
+    bounds = np.frombuffer(offsets, np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[values.offset] : bounds[values.offset + len(values)]]
+
+
+def strings_of(data: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
+    """The strings of the given lengths whose bytes lie end to end in `data`."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut items into consecutive runs whose sizes add up to no more than `limit` plus one item."""
     cuts = np.flatnonzero(np.diff(starts_of(sizes) // limit, prepend=-1))
