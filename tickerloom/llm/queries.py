@@ -8,7 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import decontamination, jaccard_join, katz, quality, sentence_pieces, substring_dedup, token_shards
+from tickerloom.llm import (
+    decontamination,
+    jaccard_join,
+    katz,
+    line_dedup,
+    quality,
+    sentence_pieces,
+    substring_dedup,
+    token_shards,
+)
 from tickerloom.sources.inputs import source_path
 from tickerloom.workspace import scratch_folder
 
@@ -77,3 +86,8 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, whether it quotes items of the table `benchmark`, and which."""
     docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
     return decontamination.contamination_report(docs, benchmark)
+
+
+def repeated_line_removal(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its text without the lines that repeat an earlier line of the corpus exactly or nearly."""
+    return line_dedup.remove_repeated_lines(read_table(spark, source, "documents"))
