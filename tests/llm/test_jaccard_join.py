@@ -3,13 +3,16 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ascii_lower, components, documents, edited, odd_docs, prose, sample_docs, words_of
 from tests.support import assert_same_rows
 from tickerloom.llm.frames import scratch_tables
 from tickerloom.llm.jaccard_join import near_duplicate_classes
+from tickerloom.llm.parity_sketch import ParityJoin, shingle_sets
 from tickerloom.llm.union_find import find_roots
+from tickerloom.llm.words import combine
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
 
@@ -49,6 +52,12 @@ def test_tiny_sets_at_another_threshold(spark):
     assert_same_rows(classes.select(*COLUMNS), by_all_pairs(docs, 1, 45))
 
 
+def test_unrelated_sets_share_no_chunk():
+    sets = shingle_sets(combine(np.arange(200_000)), np.full(1_000, 200), 5)
+    hashes = ParityJoin(75).signatures(sets).hashes
+    assert len(np.unique(hashes)) == len(hashes)
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 

@@ -2,8 +2,12 @@
 
 Each member of a set flips one bit of the sketch. Common members cancel when two sketches are
 XOR-ed, so their Hamming distance is at most the size of the sets' symmetric difference. A sketch is
-a row of 64-bit chunks. Sets that differ in `d` members differ in at most `d` chunks, so by the
-pigeonhole principle they agree on one of any `d + 1`.
+a row of chunks. Sets that differ in `d` members differ in at most `d` chunks, so by the pigeonhole
+principle they agree on one of any `d + 1`.
+
+A chunk has only one or two members, so it must be very wide to be rare: it has a bit for every hash.
+It is held in two XOR-linear forms of 64 bits: folded, for distances, and as the XOR of its members'
+hashes, for the join.
 
 The number of chunks follows the size band: band `b` has the sizes above `2 ** (b - 1)` up to
 `2 ** b`. Two sets meet in the band of the larger.
@@ -68,8 +72,8 @@ class ParityJoin:
         lowest = _band(sets.sizes)
         n_bands = np.where(sets.sizes > 0, _band(sets.sizes * 100 // self.percent) - lowest + 1, 0)
         owner, band = owners_of(n_bands), ranges(lowest, n_bands)
-        n_chunks = self._n_chunks(band)
-        chunks = _sketches(sets.take(owner), n_chunks)
+        sketched, n_chunks = sets.take(owner), self._n_chunks(band)
+        chunks = _xor_by_chunk(sketched, sketched.members, n_chunks)
         filled, per_sketch = np.flatnonzero(chunks), segment_sums(chunks != 0, n_chunks)
         place = filled + np.repeat((band << 48) - starts_of(n_chunks), per_sketch)
         return Signatures(combine(place, chunks[filled]), per_sketch, owner, band)
@@ -87,7 +91,7 @@ class ParityJoin:
             in_band = np.flatnonzero(bands == band)
             first, sketched = in_band[0], np.arange(in_band[0], partners_end[in_band[-1]])
             n_chunks = np.full(len(sketched), self._n_chunks(band))
-            sketches = _sketches(sets.take(sketched), n_chunks).reshape(len(sketched), -1)
+            sketches = _folded(sets.take(sketched), n_chunks).reshape(len(sketched), -1)
             for one in in_band:
                 others = np.arange(one + 1, partners_end[one])
                 others = others[(classes[others] != classes[one]) & (is_new[others] | is_new[one])]
@@ -113,9 +117,13 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)
 
 
-def _sketches(sets: Sets, n_chunks: np.ndarray) -> np.ndarray:
-    """The chunks of each set's sketch, one sketch after another."""
+def _folded(sets: Sets, n_chunks: np.ndarray) -> np.ndarray:
+    return _xor_by_chunk(sets, np.uint64(1) << (sets.members & 63), n_chunks)
+
+
+def _xor_by_chunk(sets: Sets, values: np.ndarray, n_chunks: np.ndarray) -> np.ndarray:
+    """The XOR of the members' `values` in each chunk of each set's sketch, one sketch after another."""
     chunk = (sets.members >> 33).view(np.int64) * np.repeat(n_chunks, sets.sizes) >> 31
     chunks = np.zeros(n_chunks.sum(), np.uint64)
-    np.bitwise_xor.at(chunks, np.repeat(starts_of(n_chunks), sets.sizes) + chunk, np.uint64(1) << (sets.members & 63))
+    np.bitwise_xor.at(chunks, np.repeat(starts_of(n_chunks), sets.sizes) + chunk, values)
     return chunks
