@@ -1,11 +1,9 @@
 """The session and the markets that tests run on."""
 
-import os
-
 import pytest
 
 from tests import markets
-from tests.support import configured
+from tests.support import configured, data_folder
 from tickerloom.session import build_session
 
 
@@ -29,13 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """The supplied tables at a small scale."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
     """The supplied tables at a scale that is large enough to judge models and sketches."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

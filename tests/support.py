@@ -2,13 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.markets import MONTH_ENDS, arrow_table
@@ -17,10 +19,17 @@ from tickerloom.plans.market_sql import PANEL
 from tickerloom.sources.folders import PublishedFolder
 
 
-def duck(source: str, sql: str) -> pa.Table:
+def data_folder(scale: str) -> str:
+    """The supplied tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
+def duck(source: str, sql: str, *other_tables: str) -> pa.Table:
     """The result of a DuckDB statement over the source tables in a folder."""
     with duckdb.connect() as connection:
-        for name in schemas.SOURCES:
+        for name in (*schemas.SOURCES, *other_tables):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}/{name}.parquet')")
         return connection.sql(sql).to_arrow_table()
 
@@ -58,9 +67,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, source: str, sql: str, *other_tables: str) -> None:
     """Same column names, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), duck(source, sql)
+    actual, expected = result.toArrow(), duck(source, sql, *other_tables)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} are not {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} are not {expected.schema.types}"
     assert_same_rows(actual, expected)
@@ -72,6 +81,21 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """The number of rows that Spark's tasks read from files during the action."""
+    context, none = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(none, False, False, no_quantiles, none).take(400).toVector()
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last_before = max(by_stage(), default=-1)
+    action()
+    return sum(n_rows for stage, n_rows in by_stage().items() if stage > last_before)
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings from their defaults for a while."""

@@ -40,6 +40,33 @@ def test_planted_errors_are_told_from_planted_jumps(spark, tmp_path):
     assert rows_of(flagged.select("ticker", "trade_date", "verdict")) == sorted(expected)
 
 
+def test_slips_of_whole_bars_are_found_over_several_days_and_at_the_start(spark, tmp_path):
+    slips = {"ONE": [30], "TWO": [30, 31], "THREE": [2, 3, 4], "FIRST": [0], "APART": [30, 32], "HELD": range(30, 60)}
+    bars = [
+        markets.bar(ticker, day, (50 + i % 3 / 10) * (10 if i in days else 1))
+        for ticker, days in slips.items()
+        for i, day in enumerate(TRADING_DAYS[:60])
+    ]
+    source = markets.write(tmp_path, eod_quotes=bars)
+    flagged = modelling.quote_anomaly_scores(spark, source).where("verdict <> 'normal'")
+    bad = [(ticker, TRADING_DAYS[i], "bad_price") for ticker, days in slips.items() if ticker != "HELD" for i in days]
+    assert_same_rows(flagged.select("ticker", "trade_date", "verdict"), [*bad, ("HELD", TRADING_DAYS[30], "jump")])
+
+
+def test_whole_bar_slips_planted_in_the_supplied_quotes_are_found(spark, sample_market, tmp_path):
+    daily = f"FROM ({market_sql.QUOTES}) WHERE adj_close > 0 QUALIFY count(*) OVER (PARTITION BY ticker) > 1000"
+    quotes = duck(sample_market, f"SELECT ticker, trade_date, adj_close {daily} ORDER BY ALL").to_pylist()
+    # Deliberately corrupted: runs of one to three bars, with all their prices a tenth of the truth.
+    slipped = {start + step for start in range(50, len(quotes) - 50, 250) for step in range(start % 3 + 1)}
+    bars = [markets.bar(*quote.values()) for quote in quotes]
+    for i in slipped:
+        bars[i] = markets.bar(quotes[i]["ticker"], quotes[i]["trade_date"], quotes[i]["adj_close"] / 10)
+    bad = modelling.quote_anomaly_scores(spark, markets.write(tmp_path, eod_quotes=bars)).where("verdict = 'bad_price'")
+    found = set(rows_of(bad.select("ticker", "trade_date")))
+    wanted = {(quotes[i]["ticker"], quotes[i]["trade_date"]) for i in slipped}
+    assert len(wanted & found) >= 0.95 * max(len(wanted), len(found), 20)
+
+
 def test_every_quote_is_scored_once(spark, market):
     scores = modelling.quote_anomaly_scores(spark, market)
     expected = f"SELECT ticker, trade_date, (adj_close > 0) IS TRUE FROM ({market_sql.QUOTES})"

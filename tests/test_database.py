@@ -1,13 +1,24 @@
 """What the load jobs store, set aside, and do after a stop."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests import markets
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, duck, rows_of, stop_before_publishing
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    rows_of,
+    rows_read,
+    stop_before_publishing,
+)
 from tickerloom import catalog
 from tickerloom.plans import audits, database, database_sql, imports, market_sql, quotes
 from tickerloom.plans.explore import read_table, run_sql, unused_folders
-from tickerloom.schemas import QUOTE
+from tickerloom.schemas import QUOTE, SOURCES
 
 
 def reasons(spark, target: str, table: str) -> dict[str, int]:
@@ -107,12 +118,101 @@ def test_reports_see_upserts_until_a_restore_point_is_put_back(spark, awkward_ma
     built = rows_of(database.market_database_build(spark, awkward_market, target))
     database.quote_upsert(spark, awkward_market, target)
     assert quotes.dates_per_ticker(spark, awkward_market, target).where("ticker = 'HEADLESS'").count() == 1
-    assert rows_of(database.market_database_restore(spark, target, "null_sector")) == built
+    restored = database.market_database_restore(spark, target, "null_sector")
+    assert rows_of(restored.select("table_name", "n_rows")) == built
     assert_matches_sql(read_table(spark, target, "eod_quotes"), awkward_market, market_sql.QUOTES)
     with pytest.raises(ValueError, match="no restore point"):
         database.market_database_restore(spark, target, "unheard_of")
 
 
+def small_market(folder, sector: str = "n/a", **tables) -> str:
+    """One NASDAQ company with one bar, and a quote file with another."""
+    return markets.write(
+        folder,
+        stock_mkt=[{"stock_mkt_name": "NASDAQ"}],
+        company_staging=markets.listing_rows(("S0", "NASDAQ", "Firm", "$1M", sector, None)),
+        eod_quotes=[markets.bar("S0", markets.DAYS[0], 1.0)],
+        quote_lines=markets.csv_file(5, "header", markets.quote_line()),
+        **tables,
+    )
+
+
+def closes(spark, target: str, table: str = "eod_quotes_nasdaq_null_sector") -> list[float]:
+    return [close for (close,) in rows_of(read_table(spark, target, table).select("adj_close"))]
+
+
+def test_a_rebuild_keeps_merged_bars_and_the_null_sector_table_follows_them(spark, tmp_path, target):
+    source = small_market(tmp_path / "source")
+    database.market_database_build(spark, source, target)
+    database.quote_upsert(spark, source, target)
+    assert quotes.quote_date_parts(spark, source, target).count() == 2
+    database.market_database_build(spark, source, target)
+    assert closes(spark, target) == [1.0, 2.0]
+    markets.deliver(source, "eod_quotes", [markets.bar("S0", markets.DAYS[4], 3.0)])
+    database.market_database_build(spark, source, target)
+    assert closes(spark, target) == closes(spark, target, "eod_quotes") == [1.0, 2.0, 3.0]
+
+
+def test_a_rebuild_notices_a_file_rewritten_at_the_same_size(spark, tmp_path, target):
+    source = small_market(tmp_path / "source")
+    (file,) = Path(source, "company_staging.parquet").iterdir()
+    size = file.stat().st_size
+    database.market_database_build(spark, source, target)
+    with_sector = markets.listing_rows(("S0", "NASDAQ", "Firm", "$1M", "Oil", None))
+    pq.write_table(markets.arrow_table(SOURCES["company_staging"], with_sector), file)
+    assert file.stat().st_size == size
+    database.market_database_build(spark, source, target)
+    assert closes(spark, target) == []
+
+
+def test_a_stopped_update_completes_and_its_listings_outlast_a_rebuild(spark, tmp_path, target):
+    lines = markets.csv_file(1, "header", "S0,Renamed,,$1M,,,,,", stock_mkt_name="NASDAQ")
+    source = small_market(tmp_path / "source", "Oil", listing_lines=lines)
+    with stop_before_publishing("eod_quotes_nasdaq_null_sector", version=2), pytest.raises(Stopped):
+        database.market_database_update(spark, source, target)
+    report = database.market_database_update(spark, source, target).select("company_name", "adj_close", "outcome")
+    assert rows_of(report) == [("Renamed", 1.0, "added"), ("Renamed", 2.0, "added")]
+    markets.deliver(source, "company_staging", [])
+    database.market_database_build(spark, source, target)
+    assert rows_of(spark.table("v_company_list").select("company_name", "sector")) == [("Renamed", None)]
+
+
+def test_an_early_restore_point_drops_later_tables_also_after_a_stop(spark, tmp_path, target):
+    source = small_market(tmp_path / "source")
+    database.market_database_build(spark, source, target)
+    with stop_before_publishing("eod_quotes"), pytest.raises(Stopped):
+        database.market_database_restore(spark, target, "company_list")
+    assert rows_of(database.market_database_restore(spark, target, "company_list")) == [
+        ("company_list", True, 1, 0, 0, 0),
+        ("eod_quotes", False, 0, 1, 0, 0),
+        ("eod_quotes_nasdaq_null_sector", False, 0, 1, 0, 0),
+        ("stock_mkt", True, 1, 0, 0, 0),
+        ("v_company_list", True, 1, 0, 0, 0),
+    ]
+    database.market_database_build(spark, source, target)
+    assert closes(spark, target) == [1.0]
+
+
+def test_a_merge_reads_only_new_files_unless_they_rank_before_merged_ones(spark, tmp_path, target):
+    source = small_market(tmp_path / "source")
+    bulk = [markets.quote_line(rest="4")] * 3_000
+    markets.deliver(source, "quote_lines", markets.csv_file(6, "header", *bulk, "bad"))
+    database.quote_upsert(spark, source, target)
+    markets.deliver(source, "quote_lines", markets.csv_file(7, "header", markets.quote_line(rest="7"), "worse"))
+    assert rows_read(spark, lambda: database.merge_quote_files(spark, source, target)) < 100
+    markets.deliver(source, "quote_lines", markets.csv_file(1, "header", markets.quote_line(rest="9")))
+    database.merge_quote_files(spark, source, target)
+    assert closes(spark, target, "eod_quotes") == [1.0, 7.0]
+    assert reasons(spark, target, "imported_quotes_quarantine") == {"wrong_field_count": 2}
+
+
+def test_a_split_and_a_dividend_readjust_all_earlier_bars(spark, tmp_path):
+    events = [{}, {"split_ratio": 2.0}, {"ex_dividend": 2.0}]
+    bars = [markets.bar("A", day, 8.0, adj_close=-1.0, **event) for day, event in zip(markets.DAYS, events)]
+    rebuilt = database.adjusted_price_rebuild(spark, markets.write(tmp_path, eod_quotes=bars))
+    assert_same_rows(rebuilt.select("adj_close", "adj_volume"), [(3.2, 200.0), (6.4, 100.0), (8.0, 100.0)])
+
+
 def test_a_stopped_reload_completes_and_then_changes_nothing(spark, awkward_market, target):
     database.company_list_load(spark, awkward_market, target)
     with stop_before_publishing("company_list"), pytest.raises(Stopped):

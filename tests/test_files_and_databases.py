@@ -15,7 +15,7 @@ from tickerloom.sources import wide_csv
 from tickerloom.sources.folders import PublishedFolder
 from tickerloom.sources.inputs import read_source
 from tickerloom.sources.jdbc import Connection, embedded_database
-from tickerloom.sources.text_files import read_lines
+from tickerloom.sources.text_files import deliveries, read_lines
 
 
 def joined_text(folder: Path | str) -> str:
@@ -32,6 +32,7 @@ def test_the_wide_export_is_one_csv_table_however_it_is_cut(spark, target, cells
     text = joined_text(target)
     header, *lines = csv.reader(io.StringIO(text, newline=""))
     assert len(list(Path(target).rglob("part-*"))) == n_files
+    assert b"".join(Path(target, piece).read_bytes() for piece in wide_csv.pieces(spark, target)).decode() == text
     assert text.startswith('"","","B","B ","b",') and '\n"2012-01-31",NA,' in text
     assert header == ["", *sorted(series)]
     assert [line[0] for line in lines] == ["2012-01-31", "2012-02-29"]
@@ -50,14 +51,45 @@ def test_a_new_export_takes_the_place_of_the_old(spark, awkward_market, empty_ma
     assert joined_text(exports.path(*exports.manifest["export"])) == '""\n'
 
 
+def test_the_manifest_lists_the_pieces_of_an_export_in_order(spark, awkward_market, target):
+    returns.monthly_returns_export(spark, awkward_market, target, cells_per_file=500)
+    pieces = PublishedFolder(spark, target, "monthly_returns_csv").manifest["pieces"]
+    lines = csv.reader(io.StringIO("".join(Path(target, piece).read_text(encoding="utf-8") for piece in pieces)))
+    assert len(pieces) > 1
+    assert [line[0] for line in lines] == ["", *map(str, markets.MONTH_ENDS[1:])]
+
+
+def test_odd_files_are_numbered_once_and_split_at_every_line_end(spark, tmp_path):
+    source, inbox = str(tmp_path / "source"), tmp_path / "in box"
+    inbox.mkdir()
+    for name, text in {"a+b [1]%.csv": "\ufeff\ufeffx\r\ry\r\nz\f\u2028", "b.csv": "\ufeff", "c.csv": ""}.items():
+        (inbox / name).write_bytes(text.encode())
+        os.utime(inbox / name, (1000, 1000))
+    staged = imports.stage_csv_files(spark, source, str(inbox), "quote_lines")
+    assert rows_of(staged.drop("path")) == [(1, 4), (2, 0), (3, 0)]
+    (inbox / "a.csv").write_text("later\n")
+    assert rows_of(imports.stage_csv_files(spark, source, str(inbox), "quote_lines").drop("path")) == [(4, 1)]
+    lines = [(1, 1, "\ufeffx"), (1, 2, ""), (1, 3, "y"), (1, 4, "z\f\u2028"), (4, 1, "later")]
+    assert rows_of(read_source(spark, source, "quote_lines")) == lines
+
+
+def test_a_file_is_read_with_its_own_names_and_inferred_types(spark, tmp_path):
+    lines = ['n,ex.dividend,date,code,"say ""hi"""', "007,1,2018-01-02,007,NA", 'NA,2.5,,"x""y",', "too,few"]
+    source = markets.write(tmp_path, quote_lines=markets.csv_file(3, *lines) + markets.csv_file(4, "n", "word"))
+    rows = imports.csv_file_rows(spark, source, "quote_lines", 3)
+    assert rows.columns == ["line_no", "n", "ex.dividend", "date", "code", 'say "hi"']
+    assert [sql_type for _, sql_type in rows.dtypes] == ["bigint", "bigint", "double", "date", "string", "string"]
+    assert rows_of(rows) == [(2, 7, 1.0, date(2018, 1, 2), "007", None), (3, None, 2.5, None, 'x"y', None)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     contents = {"late.csv": ["x", "", "é"], "early.csv": [f"line {i}" for i in range(3000)]}
     for age, (name, lines) in enumerate(contents.items()):
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
         os.utime(tmp_path / name, (1000 - age, 1000 - age))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
-        lines = read_lines(spark, str(tmp_path), first_file_id=7).select("file_id", "line_no", "line_text")
-    files = {7: "early.csv", 8: "late.csv"}
+        lines = read_lines(deliveries(spark, str(tmp_path))).select("file_id", "line_no", "line_text")
+    files = {1: "early.csv", 2: "late.csv"}
     assert rows_of(lines) == [(id_, i, text) for id_, name in files.items() for i, text in enumerate(contents[name], 1)]
 
 
@@ -92,5 +124,12 @@ def test_a_given_database_is_read_in_parallel_with_the_period_pushed_down(spark,
 
         one_day = imports.database_price_extract(spark, "unused", connection, date(1999, 1, 4), date(1999, 1, 4))
         assert rows_of(one_day) == [("EARLY", date(1999, 1, 4), 1.0, False)]
+
+        for table in ("eod_quotes", "eod_indices", "custom_calendar"):
+            renamed = connection.read(spark, table, ["*"]).withColumnRenamed("trade_date", "date")
+            connection.create_table(renamed.where("year(date) = 1999"), f"my_{table}")
+        names = imports.DatabaseNames("my_eod_quotes", "my_eod_indices", "my_custom_calendar", date_column="date")
+        day = date(1999, 1, 4)
+        assert_same_rows(imports.database_price_extract(spark, "unused", connection, day, day, names), one_day)
     with pytest.raises(Exception, match="not found"):
         connection.read(spark, "custom_calendar", ["trade_date"])

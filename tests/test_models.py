@@ -10,7 +10,7 @@ import pytest
 
 from tests import markets
 from tests.support import assert_same_rows, duck, frame, panel_of, rows_of, wide_returns
-from tickerloom.models import huber, min_variance, principal_components, regression, risk_profiles
+from tickerloom.models import garch, huber, min_variance, principal_components, regression, risk_profiles
 from tickerloom.operators.panel_views import with_benchmark
 from tickerloom.plans import market_sql, modelling, performance_sql, returns_sql
 from tickerloom.plans.explore import read_table
@@ -239,6 +239,29 @@ def test_sector_suggestions_beat_guessing_on_the_holdout(spark, large_market, ta
     assert_same_rows(read_table(spark, target, "sector_model_accuracy"), [(len(holdout), accuracy, baseline)])
 
 
+def test_any_number_of_sectors_can_be_suggested(spark, tmp_path):
+    words = [first + second for first in "abcdefghij" for second in "abcdefghijklmno"]
+    firms = [(f"{word}{i}", "NYSE", word, None, word, None) for word in words for i in range(9)]
+    listings = markets.listing_rows(*firms)
+    source = markets.write(tmp_path, company_staging=listings, stock_mkt=[{"stock_mkt_name": "NYSE"}])
+    suggested = modelling.sector_prediction(spark, source).select("sector", "predicted_sector").distinct()
+    assert rows_of(suggested) == [(word, word) for word in words]
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "limit"),
+    [
+        (modelling.robust_beta, huber, "_MAX_STEPS"),
+        (modelling.volatility_forecast, garch, "_MAX_REFINEMENTS"),
+        (modelling.risk_clusters, risk_profiles, "_MAX_ITERATIONS"),
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_says_so(spark, sample_market, monkeypatch, job, module, limit):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(Exception, match="did not settle"):
+        job(spark, sample_market).collect()
+
+
 def test_holdout_sectors_and_industries_do_not_reach_the_model(spark, awkward_market, tmp_path):
     content = markets.awkward()
     for listing in content["company_staging"]:

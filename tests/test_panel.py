@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import markets
@@ -14,7 +15,8 @@ from tickerloom.operators.calendar import MAX_PERIODS, Periods
 from tickerloom.operators.panel import MONTHLY, AddedPrice, PanelSettings
 from tickerloom.plans import market_sql, performance, performance_sql, returns, returns_sql
 from tickerloom.plans.explore import chosen_returns, read_table
-from tickerloom.schemas import PRICE
+from tickerloom.plans.market import UnfitTableError
+from tickerloom.schemas import PRICE, SOURCES
 
 
 def aligned(spark, prices: list, **settings):
@@ -83,17 +85,58 @@ def test_the_extreme_return_screen_stores_the_panel_that_the_setting_gives(spark
 
 def test_reports_need_only_the_stored_panel(spark, awkward_market, target):
     returns.monthly_returns(spark, awkward_market, target)
-    report = performance.performance_report(spark, "no source", target)
+    report = performance.performance_report(spark, "no source", target, database=target)
     assert_matches_sql(report, awkward_market, performance_sql.PERFORMANCE_REPORT)
     for table in ("return_stats", "return_distribution", "annualized_returns", "capm"):
         assert_matches_sql(read_table(spark, target, table), awkward_market, getattr(performance_sql, table.upper()))
 
-    chosen = performance.performance_report(spark, "no source", target, benchmark="TWIN.A", symbols=("TWIN.B",))
+    chosen = performance.performance_report(spark, "no source", None, "TWIN.A", ("TWIN.B",), database=target)
     assert_same_rows(chosen.select("symbol", "is_benchmark", "beta"), [("TWIN.A", True, 1.0), ("TWIN.B", False, 1.0)])
     wide = chosen_returns(spark, "no source", ("FLAT", "DOUBLING", "NO.SUCH"), target)
     assert [tuple(row) for row in wide.collect()] == [(day, 0.0, 1.0, None) for day in MONTH_ENDS[1:]]
 
 
+def flat_market(folder, **tables) -> str:
+    bars = markets.monthly_bars("FLAT", [5.0] * 73) + markets.monthly_bars("TRIPLED", [1.0] * 9 + [3.0] * 64)
+    return markets.write(folder, eod_quotes=bars, custom_calendar=markets.calendar(), **tables)
+
+
+def test_a_screened_or_stale_panel_is_never_reported_on_unawares(spark, tmp_path, target, caplog):
+    source = flat_market(tmp_path / "source")
+    returns.monthly_returns(spark, source, target, PanelSettings(max_return=1.0))
+    assert performance.performance_report(spark, source, target).count() == 2
+    with pytest.raises(UnfitTableError, match="lacks series"):
+        performance.performance_report(spark, source, database=target)
+    assert performance.boxplot_summary(spark, source, target).count() == 1
+    assert "max_return=1.0" in caplog.text
+    markets.deliver(source, "eod_quotes", [markets.bar("FLAT", MONTH_ENDS[3], 6.0)])
+    with pytest.raises(UnfitTableError, match="has changed"):
+        performance.boxplot_summary(spark, source, target)
+
+
+def test_a_corrected_month_end_in_a_quote_file_changes_the_reported_returns(spark, tmp_path, target):
+    source = flat_market(tmp_path / "source")
+    returns.loaded_quote_returns(spark, source, target)
+    correction = markets.quote_line("FLAT", str(MONTH_ENDS[3]), rest="10")
+    markets.deliver(source, "quote_lines", markets.csv_file(1, "header", correction))
+    moved = returns.loaded_quote_returns(spark, source, target).where("symbol = 'FLAT' AND ret <> 0")
+    assert rows_of(moved) == [("FLAT", MONTH_ENDS[3], 10.0, 1.0), ("FLAT", MONTH_ENDS[4], 5.0, -0.5)]
+    assert rows_of(performance.drawdown_episodes(spark, source, target).select("symbol", "depth")) == [("FLAT", -0.5)]
+
+
+def test_a_refresh_takes_in_new_files_whatever_their_stamps(spark, tmp_path, target):
+    source = flat_market(tmp_path / "source")
+    markets.deliver(source, "eod_quotes", [markets.bar("TRIPLED", MONTH_ENDS[0], 1.0, late_days=99_999)])
+    returns.monthly_returns_refresh(spark, source, target)
+    markets.deliver(source, "eod_quotes", [markets.bar("FLAT", MONTH_ENDS[72], 10.0, late_days=-900)])
+    assert rows_of(returns.monthly_returns_refresh(spark, source, target)) == [
+        ("FLAT", MONTH_ENDS[72], "updated", 0.0, 0.5)
+    ]
+    pq.write_table(markets.arrow_table(SOURCES["eod_quotes"], []), f"{source}/eod_quotes.parquet/delivery-0002.parquet")
+    assert returns.monthly_returns_refresh(spark, source, target).count() == 1
+    assert_matches_sql(read_table(spark, target, "monthly_returns"), source, market_sql.PANEL)
+
+
 def test_a_stopped_refresh_keeps_its_cutoff_and_completes_later(spark, tmp_path, target):
     source = markets.write(tmp_path / "source", **markets.awkward())
     with stop_before_publishing("monthly_returns", version=2), pytest.raises(Stopped):

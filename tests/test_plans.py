@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 from tickerloom.operators.panel import PanelSettings
-from tickerloom.plans import quotes, returns
+from tickerloom.plans import performance, quotes, returns
 from tickerloom.plans.market import Market
 
 pytestmark = pytest.mark.usefixtures("unmerged")
@@ -40,6 +40,17 @@ def test_filters_reach_the_scan(spark, sample_market):
     assert "StringStartsWith(ticker,SP500TR)" in plan_of(returns.benchmark_series_lookup(spark, sample_market))
 
 
+@pytest.mark.parametrize("job", [performance.drawdown_series, performance.boxplot_summary])
+def test_chosen_symbols_reach_the_scan(spark, awkward_market, job):
+    assert "In(ticker, [FLAT,TWIN.A])" in plan_of(job(spark, awkward_market, symbols=("FLAT", "TWIN.A")))
+
+
+@pytest.mark.parametrize("job", [performance.capm, performance.cumulative_return_series])
+def test_chosen_symbols_keep_their_figures_and_their_benchmark(spark, awkward_market, job):
+    everyone = job(spark, awkward_market).where("symbol IN ('TWIN.A', 'SP500TR')")
+    assert_same_rows(job(spark, awkward_market, symbols=("TWIN.A",)), everyone)
+
+
 def test_only_month_ends_are_read_if_only_they_count(spark, sample_market):
     panel = Market(spark, sample_market).build_monthly_returns(PanelSettings(completeness_basis="calendar"))
     assert plan_of(panel).count("In(trade_date, [2011-12-30,2012-01-31,") == 2

@@ -36,6 +36,8 @@ DOCUMENTED_RESULTS = (Path(__file__).parents[1] / "docs" / "results.md").read_te
 SIZE_CHECKED = (
     "null_sector_quotes",
     "quote_upsert",
+    "csv_inferred_import",
+    "monthly_returns_export",
     "quote_head_and_tail",
     "export_reconciliation",
     "monthly_returns_refresh",

@@ -3,12 +3,13 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import markets
-from tests.support import assert_matches_sql, rows_of, stop_before_publishing
+from tests.support import assert_matches_sql, rows_of, rows_read, stop_before_publishing
 from tickerloom import catalog
 from tickerloom.jobs import JOBS
 from tickerloom.operators.panel import PanelSettings
@@ -31,7 +32,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_disorder_stops_and_replays(spark, tmp_path, target, monkeypatch, name):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
     feed, last_table = STREAMS[name]
     content = markets.awkward()
     rows = content.pop(feed)
@@ -89,6 +90,37 @@ def test_an_alert_is_raised_moved_and_withdrawn(spark, tmp_path, target):
     assert alerts_after(markets.bar("A", wednesday, 80.0, late_days=1)) == []
 
 
+def test_an_alert_reaches_across_months_without_a_usable_close(spark, tmp_path, target):
+    january, march, july = (markets.MONTH_ENDS[month] for month in (1, 3, 7))
+    source = markets.write(tmp_path / "source", eod_quotes=[markets.bar("A", march, 5.0), markets.bar("A", july, 6.0)])
+    assert live_quotes.stream_extreme_return_alerts(spark, source, target).isEmpty()
+    markets.deliver(source, "eod_quotes", [markets.bar("A", january, 2.0), markets.bar("A", march, None, late_days=1)])
+    assert rows_of(live_quotes.stream_extreme_return_alerts(spark, source, target)) == [("A", july, january, 2.0)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_null_sector_quotes", "stream_extreme_return_alerts", "stream_monthly_returns", "monthly_returns_refresh"],
+)
+def test_one_more_row_costs_about_the_same_after_ten_times_the_history(spark, tmp_path, name):
+    def cost(n_tickers: int, n_days: int) -> int:
+        tickers, days = [f"T{i}" for i in range(n_tickers)], markets.TRADING_DAYS[1 : n_days + 1]
+        source = markets.write(
+            tmp_path / f"source{n_days}",
+            eod_quotes=[markets.bar(ticker, day, 1.0) for ticker in tickers for day in days],
+            custom_calendar=markets.calendar(),
+            stock_mkt=[{"stock_mkt_name": "NASDAQ"}],
+            company_staging=markets.listing_rows(*((ticker, "NASDAQ", None, None, None, None) for ticker in tickers)),
+        )
+        run = partial(JOBS[name], spark, source, str(tmp_path / f"target{n_days}"))
+        run()
+        markets.deliver(source, "eod_quotes", [markets.bar("T0", markets.MONTH_ENDS[2], 3.0, late_days=5)])
+        return rows_read(spark, run)
+
+    short, long = cost(120, 80), cost(240, 400)
+    assert 0 < long < 1.5 * short < 120 * 80
+
+
 def test_a_live_panel_refuses_to_go_on_with_other_settings(spark, tmp_path, target):
     source = markets.write(tmp_path / "source", custom_calendar=markets.calendar())
     live_returns.stream_monthly_returns(spark, source, target)

@@ -1,10 +1,12 @@
 """Stored tables change in one step, keep their history, and never lose files."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
+from tickerloom.operators import skew
 from tickerloom.operators.integrity import IntegrityError, require_key
 from tickerloom.plans.explore import compact_table
 from tickerloom.sources import tables
@@ -55,15 +57,24 @@ def test_an_upsert_writes_only_its_own_rows(table, prices):
     assert rows_of(table.read_last_write()) == [("B", 9.0)]
 
 
-@pytest.mark.parametrize(("share", "n_folders"), [(0.1, 1), (5, 2)])
-def test_piled_up_upserts_are_merged_and_rewrite_the_table_only_if_large(table, prices, monkeypatch, share, n_folders):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 1)
-    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", share)
-    table.upsert(prices(("A", -1.0), ("C", 3.0)), delete_where="price < 0")
-    table.upsert(prices(("C", 4.0)))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == n_folders
-    assert rows_of(table.read()) == [("B", 2.0), ("C", 4.0)]
-    assert rows_of(table.read_last_write()) == [("C", 4.0)]
+@pytest.mark.parametrize(("module", "limit"), [(tables, "MAX_PIECES"), (skew, "MAX_BROADCAST_BYTES")])
+def test_piled_up_upserts_rewrite_only_their_own_partitions(spark, target, prices, monkeypatch, module, limit):
+    table = replace(PRICES, partition="ascii(ticker)").at(spark, target)
+    table.replace(prices(("A", 1.0), ("AA", 1.5), ("B", 2.0)))
+    of_a, of_b = (set(table.read_near(prices((ticker, None))).inputFiles()) for ticker in "AB")
+    table.upsert(prices(("A", -1.0), ("AB", 3.0)), delete_where="price < 0")
+    monkeypatch.setattr(module, limit, 2)
+    table.upsert(prices(("AB", 4.0)))
+    assert set(table.read().inputFiles()) & (of_a | of_b) == of_b
+    assert "Join" not in plan_of(table.read())
+    assert rows_of(table.read()) == [("AA", 1.5), ("AB", 4.0), ("B", 2.0)]
+    assert rows_of(table.read_last_write()) == [("AB", 4.0)]
+
+
+def test_the_last_version_is_found_without_a_listing(spark, target):
+    for version in range(12):
+        assert PRICES.at(spark, target).version == version
+        PRICES.at(spark, target).truncate()
 
 
 def test_appended_pieces_can_be_compacted(spark, target, table, prices):

@@ -1,36 +1,66 @@
 """The tables that jobs store in a database folder and that other jobs read or update."""
 
+from collections.abc import Iterable
+from dataclasses import replace
+
 from tickerloom import schemas
-from tickerloom.schemas import LINE, LINE_KEY, LISTING, LISTING_KEY, PANEL_KEY, QUOTE, QUOTE_KEY, REASON, typed
+from tickerloom.schemas import LINE, LINE_KEY, LISTING, LISTING_KEY, PANEL_KEY, QUOTE, QUOTE_KEY, REASON, Schema, typed
 from tickerloom.sources.tables import TableSpec
 
 _EXCHANGE = {"stock_mkt_name": "string"}
 _ENRICHED_QUOTE = QUOTE_KEY | {"company_name": "string", "mkt_cap_usd": "double"} | schemas.ADJUSTED_NUMBERS
 
-EXCHANGES = TableSpec("stock_mkt", _EXCHANGE)
+_SYMBOL_BUCKETS = 16
+_FILES_PER_PARTITION = 1_000
+
+
+def _by_month(name: str, schema: Schema, key: Iterable[str] = (), day: str = "trade_date") -> TableSpec:
+    """A daily history, in which a batch looks up the months that it touches."""
+    return TableSpec(name, schema, tuple(key), f"100 * year({day}) + month({day})", is_clustered=True)
+
+
+def _by_symbol(name: str, schema: Schema, key: Iterable[str]) -> TableSpec:
+    """A few rows per symbol and month, in which a batch looks up the symbols that it touches."""
+    key = tuple(key)
+    return TableSpec(name, schema, key, f"pmod(xxhash64({key[0]}), {_SYMBOL_BUCKETS})", is_clustered=True)
+
+
+def _by_file(name: str, schema: Schema) -> TableSpec:
+    return TableSpec(name, schema, partition=f"file_id div {_FILES_PER_PARTITION}")
+
+
+EXCHANGES = TableSpec("stock_mkt", _EXCHANGE, key=tuple(_EXCHANGE))
 COMPANY_LIST = TableSpec("company_list", LISTING, key=tuple(LISTING_KEY))
 COMPANY_VIEW = "v_company_list"
 COMPANY_QUARANTINE = TableSpec("company_list_quarantine", {"staging_id": "bigint"} | LISTING | REASON)
 RELOAD_QUARANTINE = TableSpec("company_reload_quarantine", LINE_KEY | LISTING | REASON)
+RELOADED_EXCHANGES = TableSpec("reloaded_exchanges", _EXCHANGE)
 
-QUOTES = TableSpec("eod_quotes", QUOTE | {"quote_id": "bigint"}, key=tuple(QUOTE_KEY))
+# A bar that was merged from a quote file has no `quote_id`.
+QUOTES = TableSpec("eod_quotes", QUOTE | {"quote_id": "bigint"}, tuple(QUOTE_KEY), partition="year(trade_date)")
 QUOTE_QUARANTINE = TableSpec("eod_quotes_quarantine", QUOTES.schema | REASON)
-NULL_SECTOR_QUOTES = TableSpec("eod_quotes_nasdaq_null_sector", _ENRICHED_QUOTE)
+NULL_SECTOR_QUOTES = TableSpec("eod_quotes_nasdaq_null_sector", _ENRICHED_QUOTE, key=tuple(QUOTE_KEY))
 RESTORE_POINTS = "restore_points"
 
 IMPORTED_LISTINGS = TableSpec("imported_listings", LINE_KEY | _EXCHANGE | schemas.LISTING_FILE_FIELDS)
 LISTING_LINE_QUARANTINE = TableSpec("imported_listings_quarantine", LINE | _EXCHANGE | REASON)
 IMPORTED_QUOTES = TableSpec("imported_quotes", LINE_KEY | QUOTE)
-QUOTE_LINE_QUARANTINE = TableSpec("imported_quotes_quarantine", LINE | REASON)
+QUOTE_LINE_QUARANTINE = TableSpec("imported_quotes_quarantine", LINE | REASON, key=tuple(LINE_KEY))
 IMPORTED_PRICES = TableSpec("imported_prices", LINE_KEY | schemas.PRICE)
 PRICE_LINE_QUARANTINE = TableSpec("imported_prices_quarantine", LINE | REASON)
 
 MONTHLY_RETURNS = TableSpec("monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY))
+PANEL_PRICES = _by_month("panel_prices", schemas.PRICE)
+PANEL_PRICE_CELLS = _by_symbol(
+    "panel_price_cells",
+    {"symbol": "string", "period": "int", **typed("bigint", "n_rows", "n_priced"), "total": "double"},
+    key=("symbol", "period"),
+)
 TICKER_SKETCHES = TableSpec("monthly_ticker_sketches", {"month_start": "date", "n_rows": "bigint", "tickers": "binary"})
 
 # Tables kept current by streams. Each has its own name, as a table takes one writer at a time.
-LIVE_IMPORTED_QUOTES = TableSpec("live_imported_quotes", IMPORTED_QUOTES.schema)
-LIVE_LINE_QUARANTINE = TableSpec("live_imported_quotes_quarantine", QUOTE_LINE_QUARANTINE.schema)
+LIVE_IMPORTED_QUOTES = _by_file("live_imported_quotes", IMPORTED_QUOTES.schema)
+LIVE_LINE_QUARANTINE = _by_file("live_imported_quotes_quarantine", QUOTE_LINE_QUARANTINE.schema)
 LIVE_FILE_LEDGER = TableSpec(
     "live_file_ledger",
     typed("bigint", "file_id", "n_lines", "n_skipped", "n_accepted", "n_quarantined")
@@ -42,15 +72,18 @@ LIVE_BOARD = TableSpec(
     {"ticker": "string", **typed("date", "first_date", "last_date"), "quote_id": "bigint", "adj_close": "float"},
     key=("ticker",),
 )
-LIVE_NULL_SECTOR_QUOTES = TableSpec(
-    "live_null_sector_quotes", _ENRICHED_QUOTE | schemas.DELIVERY_ORDER, key=tuple(QUOTE_KEY)
+LIVE_NULL_SECTOR_QUOTES = _by_month("live_null_sector_quotes", _ENRICHED_QUOTE | schemas.DELIVERY_ORDER, QUOTE_KEY)
+LIVE_CLOSES = _by_month("live_closes", QUOTE_KEY | {"adj_close": "float"} | schemas.DELIVERY_ORDER, QUOTE_KEY)
+LIVE_MONTH_EDGES = _by_symbol(
+    "live_month_edges",
+    {"ticker": "string", "month": "date", **typed("struct<trade_date:date,adj_close:float>", "opening", "closing")},
+    key=("ticker", "month"),
 )
-LIVE_CLOSES = TableSpec(
-    "live_closes", QUOTE_KEY | {"adj_close": "float"} | schemas.DELIVERY_ORDER, key=tuple(QUOTE_KEY)
-)
-LIVE_ALERTS = TableSpec("live_alerts", QUOTE_KEY | {"previous_date": "date", "ret": "double"}, key=tuple(QUOTE_KEY))
-LIVE_DELIVERIES = TableSpec(
-    "live_deliveries", {"received_date": "date", "quote_id": "bigint", "delay": "int", "is_unpriced": "boolean"}
+LIVE_ALERTS = _by_symbol("live_alerts", QUOTE_KEY | {"previous_date": "date", "ret": "double"}, QUOTE_KEY)
+LIVE_DELIVERIES = _by_month(
+    "live_deliveries",
+    {"received_date": "date", "quote_id": "bigint", "delay": "int", "is_unpriced": "boolean"},
+    day="received_date",
 )
 LIVE_ARRIVALS = TableSpec(
     "live_arrivals",
@@ -62,10 +95,6 @@ LIVE_ARRIVALS = TableSpec(
     },
     key=("received_date",),
 )
-LIVE_PRICES = TableSpec("live_prices", schemas.PRICE)
-LIVE_PRICE_CELLS = TableSpec(
-    "live_price_cells",
-    {"symbol": "string", "period": "int", **typed("bigint", "n_rows", "n_priced"), "total": "double"},
-    key=("symbol", "period"),
-)
-LIVE_MONTHLY_RETURNS = TableSpec("live_monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY))
+LIVE_PRICES = replace(PANEL_PRICES, name="live_prices")
+LIVE_PRICE_CELLS = replace(PANEL_PRICE_CELLS, name="live_price_cells")
+LIVE_MONTHLY_RETURNS = _by_symbol("live_monthly_returns", schemas.RETURN, PANEL_KEY)

@@ -2,8 +2,9 @@
 
 A fixed limit on returns drops a whole series for one slip and also for one true doubling. Here
 each ticker's usual daily move, net of the market, is learned as a median, which the anomalies
-themselves cannot inflate. An unusual move is a bad price if the next quote takes it back or if the
-close lies far outside its own bar; if the new level holds, it is a jump.
+themselves cannot inflate. Unusual moves cut a series into stretches. A short stretch holds bad
+prices if it stands apart from the medians of the quotes on both its sides, while those agree. A close
+that lies far outside its own bar is bad too. If a new level holds, it is a jump.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ _TYPICAL_MOVE = 0.02
 _TYPICAL_MOVE_WEIGHT = 5
 _LEAST_USUAL_MOVE = 0.002
 _TRADING_DAYS_PER_DAY = 5 / 7
+# The most quotes in a row that can be a slip, and enough neighbours for such a slip to be their minority.
+_LONGEST_SLIP = 4
+_NEIGHBOURS = 2 * _LONGEST_SLIP + 1
 
 _EARLIER = "OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -76,16 +80,30 @@ def _points(dated: DataFrame) -> DataFrame:
 def _with_bad_prices(points: DataFrame, threshold: float) -> DataFrame:
     """Add `is_bad`, and the last earlier point that is `good`."""
     unusual = f"{threshold}D * usual_move"
-    there, back, net = _move("before", "point"), _move("point", "after"), _move("before", "after")
-    both_unusual = f"least({_daily('before', 'point')}, {_daily('point', 'after')}) > {unusual}"
-    suspects = points.selectExpr(
+    usable = "PARTITION BY ticker, point IS NULL ORDER BY trade_date"
+    neighbours = points.selectExpr(
         "*",
-        f"beyond_bar > {unusual} AS is_off_bar",
-        f"({both_unusual} AND 2 * abs({net}) < least(abs({there}), abs({back}))) IS TRUE AS is_spike",
+        f"count_if({_daily('before', 'point')} > {unusual}) OVER ({usable}) AS stretch",
+        f"sort_array(collect_list(point) OVER ({usable} ROWS BETWEEN {_NEIGHBOURS} PRECEDING AND 1 PRECEDING)) AS past",
+        f"sort_array(collect_list(point) OVER ({usable} ROWS BETWEEN 1 FOLLOWING AND {_NEIGHBOURS} FOLLOWING)) AS next",
     )
-    # A good price between two bad ones also looks like a spike, but it follows one that is off its bar.
-    follows_off_bar = f"last(if(point IS NULL, NULL, is_off_bar), true) {_EARLIER}"
-    judged = suspects.selectExpr("*", f"is_off_bar OR (is_spike AND NOT {follows_off_bar}) AS is_bad")
+    whole = "OVER (PARTITION BY ticker, point IS NULL, stretch)"
+
+    def side(others: str, step: str) -> str:
+        return f"struct(get({others}, int(size({others}) / 2)) AS median, size({others}) AS n, abs({step}) AS step)"
+
+    stretches = neighbours.selectExpr(
+        *points.columns,
+        f"count(*) {whole} AS n_quotes",
+        f"min_by({side('past', _move('before', 'point'))}, trade_date) {whole} AS entry",
+        f"max_by({side('next', _move('point', 'after'))}, trade_date) {whole} AS exit",
+    )
+    there, back = f"abs({_move('entry.median', 'point')})", f"abs({_move('point', 'exit.median')})"
+    sides_agree = f"2 * abs({_move('entry.median', 'exit.median')}) < least({there}, {back})"
+    # A good price between two slips also makes a short stretch, but it lies close to the medians.
+    is_slip = f"""n_quotes <= {_LONGEST_SLIP} AND 2 * {back} > exit.step
+        AND if(entry.n = 0, exit.n = {_NEIGHBOURS}, 2 * {there} > entry.step AND {sides_agree})"""
+    judged = stretches.selectExpr("*", f"beyond_bar > {unusual} OR ({is_slip}) IS TRUE AS is_bad")
     return judged.selectExpr("*", f"last(if(is_bad, NULL, point), true) {_EARLIER} AS good")
 
 

@@ -20,7 +20,7 @@ MAX_PERSISTENCE = 0.999
 
 _GRID_STEP = 0.02
 _FINEST_STEP = 1e-5
-_MAX_REFINEMENTS = 60
+_MAX_REFINEMENTS = 100_000
 _SERIES_PER_CHUNK = 100
 _LOCAL_GRID = np.arange(-2, 3)
 
@@ -53,6 +53,8 @@ def _fit(returns: np.ndarray) -> tuple[float, ...]:
             deviance, shock, memory = nearby
         elif (step := step / 4) < _FINEST_STEP:
             break
+    else:
+        raise ArithmeticError(f"The GARCH weights did not settle in {_MAX_REFINEMENTS} refinements.")
 
     log_likelihood = -0.5 * (len(returns) * math.log(2 * math.pi * variance) + deviance)
     next_variance = variance * (1 + shock * _discounted_surprises(squares, np.array([memory]))[0, -1])

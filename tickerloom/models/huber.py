@@ -12,7 +12,7 @@ from tickerloom.schemas import typed
 # Huber's constant for 95% efficiency, over the median absolute value of a standard normal.
 _CUTOFF_PER_MEDIAN_RESIDUAL = 1.345 / 0.6745
 _NEGLIGIBLE_CUTOFF = 1e-12
-_MAX_STEPS = 1000
+_MAX_STEPS = 100_000
 _SERIES_PER_CHUNK = 1000
 
 _FIT = {"symbol": "string", "n": "bigint"} | typed("double", "cutoff", "alpha", "beta", "loss")
@@ -53,6 +53,8 @@ def _fit(a: np.ndarray, b: np.ndarray, present: np.ndarray) -> Columns:
         improved = next_loss < loss[active]
         active = active[improved]
         line[active], loss[active] = next_line[improved], next_loss[improved]
+    if len(active):
+        raise ArithmeticError(f"{len(active)} robust lines did not settle in {_MAX_STEPS} steps.")
     return {"cutoff": cutoff[:, 0], "alpha": line[:, 0], "beta": line[:, 1], "loss": loss}
 
 

@@ -41,12 +41,12 @@ class Components(NamedTuple):
     loadings: DataFrame
 
 
-def extract(panel: DataFrame, n_components: int) -> Components:
+def extract(panel: DataFrame, n_components: int, max_periods: int = MAX_PERIODS) -> Components:
     """The leading right singular vectors of the complete, non-constant series, each signed by its largest entry."""
     series = checkpoint(usable_vectors(panel, "dates"))
     n_symbols, dates = series.selectExpr("count(*)", "coalesce(first(dates), array())").first()
-    if len(dates) > MAX_PERIODS:
-        raise ValueError(f"Principal components take at most {MAX_PERIODS} periods.")
+    if len(dates) > max_periods:
+        raise ValueError(f"The panel has {len(dates)} periods; raise max_periods if their Gram matrix fits in memory.")
     gram = _gram(series.select("returns"), len(dates))
 
     strengths, directions = np.linalg.eigh(gram)

@@ -16,7 +16,7 @@ from tickerloom.workspace import checkpoint
 # Each standardized coordinate and the measure that it comes from.
 COORDINATES = {"z_return": "annualized_return", "z_stdev": "annualized_stdev", "z_beta": "beta"}
 
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 1_000
 _NEGLIGIBLE_MOVEMENT = 1e-3
 _POINT = f"array({', '.join(COORDINATES)})"
 
@@ -72,6 +72,8 @@ def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     # Seeding is random and can leave a cluster empty, so each further attempt draws more candidates.
     for attempt in range(k):
         model = trainer.setParams(seed=seed + attempt, initSteps=2 + 2 * attempt).fit(vectors)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise ArithmeticError(f"Found no {k} non-empty clusters.")

@@ -4,7 +4,7 @@ The model is a table of (feature, sector, intercept, slope), and a sector's log-
 is the sum of intercept + slope * value over the listing's features. Every listing has the feature
 'any', which carries the prior. Words and the cap's order of magnitude are counted; each month's
 standardized return is taken as normal around its sector's mean. Fitting is one aggregation and
-predicting one join, and the vocabulary can be of any size.
+predicting one join, and there can be any number of words and sectors.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,7 @@ from tickerloom.functions.values import ascii_lower
 from tickerloom.operators.cross_section import RANK_DECIMALS
 from tickerloom.operators.skew import join_skewed
 from tickerloom.schemas import LISTING_KEY
-
-# Only the commonest sectors are candidates; beyond these, a sector is a misspelling.
-MAX_SECTORS = 100
+from tickerloom.workspace import checkpoint
 
 # Estimates are pulled towards the whole market's, as if by this many listings.
 _SMOOTHING = 3
@@ -53,10 +51,10 @@ def features(listings: DataFrame, panel: DataFrame) -> DataFrame:
 def fit(examples: DataFrame) -> DataFrame:
     """The model learned from the training rows of `features`."""
     train = examples.where("data_split = 'train'")
-    commonest = train.groupBy("sector").count().orderBy(F.desc("count"), "sector").limit(MAX_SECTORS)
-    priors = commonest.withColumn("prior", F.col("count") / train.selectExpr("count(*)").scalar())
+    sizes = train.groupBy("sector").count()
+    priors = sizes.withColumn("prior", F.col("count") / train.selectExpr("count(*)").scalar())
     seen = train.selectExpr("sector", "inline(features)").groupBy("feature", "sector")
-    tallies = seen.agg(*named(n="count(*)", total="sum(value)")).join(F.broadcast(priors), "sector")
+    tallies = join_skewed(checkpoint(seen.agg(*named(n="count(*)", total="sum(value)"))), priors, ["sector"])
     over = "OVER (PARTITION BY feature)"
     pooled = tallies.selectExpr("*", f"sum(n) {over} AS n_overall", f"sum(total) {over} / sum(n) {over} AS mean")
     shifted = pooled.where(f"n_overall >= {_MIN_LISTINGS_PER_FEATURE} OR feature = 'any'").selectExpr(

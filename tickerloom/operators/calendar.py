@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 # Two centuries of trading days.
 MAX_PERIODS = 50_000
+MAX_PERIODS_SETTING = "spark.tickerloom.calendar.maxPeriods"
 
 
 @dataclass(frozen=True)
 class Periods:
     """Ascending dates, numbered from 0 as `period`.
 
-    There are at most `MAX_PERIODS`. That bounds the broadcasts made here, and also the rows that
-    one symbol has in any panel aligned to these dates.
+    There are at most `max_periods`, which a session can change by `MAX_PERIODS_SETTING`. That bounds
+    the broadcasts made here, and also the rows that one symbol has in any panel aligned to these dates.
     """
 
     dates: tuple[date, ...]
+    max_periods: int = MAX_PERIODS
 
     def __post_init__(self):
-        if len(self.dates) > MAX_PERIODS:
-            raise ValueError(f"A calendar may have at most {MAX_PERIODS} periods.")
+        if len(self.dates) > self.max_periods:
+            raise ValueError(f"The calendar has over {self.max_periods} periods; {MAX_PERIODS_SETTING} allows more.")
 
     @classmethod
     def month_ends(cls, calendar: DataFrame) -> Self:
@@ -42,8 +44,9 @@ class Periods:
 
     @classmethod
     def _of(cls, days: DataFrame) -> Self:
-        rows = days.select("trade_date").take(MAX_PERIODS + 1)
-        return cls(tuple(sorted(row.trade_date for row in rows)))
+        max_periods = int(days.sparkSession.conf.get(MAX_PERIODS_SETTING, str(MAX_PERIODS)))
+        rows = days.select("trade_date").take(max_periods + 1)
+        return cls(tuple(sorted(row.trade_date for row in rows)), max_periods)
 
     def __len__(self) -> int:
         return len(self.dates)

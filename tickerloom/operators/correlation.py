@@ -21,12 +21,11 @@ from tickerloom.workspace import checkpoint
 # A tile of two such blocks has a correlation matrix of about 32 MB.
 BLOCK_SIZE = 2000
 
-_SERIES_PER_BUCKET = 256
-_MIN_SIGNATURE_BITS = 4
+_MIN_SIGNATURE_BITS = 8
 
 _PEER = {"symbol": "string", "peer_symbol": "string", "correlation": "double", "score": "bigint"}
 _PAIR = {"symbol_a": "string", "symbol_b": "string", "correlation": "double"}
-_SIGNED = {"symbol": "string", "returns": "array<double>", "buckets": "array<bigint>"}
+_SIGNED = {"symbol": "string", "buckets": "array<bigint>"}
 
 
 def by_industry(vectors: DataFrame, companies: DataFrame) -> DataFrame:
@@ -38,53 +37,78 @@ def by_industry(vectors: DataFrame, companies: DataFrame) -> DataFrame:
 def nearest_peers(members: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each symbol of `by_industry`, exactly the `k` most correlated symbols that share an industry.
 
-    A tile passes on only each symbol's best `k`, among which the overall best must be.
+    A tile passes on only each symbol's best `k`, among which the overall best must be. Of exact copies only
+    the first `k + 1` are compared: no later one can be anybody's peer, and its own peers are those of the last.
     """
-    candidates = compare_tiles(members, ["industry"], partial(_best_in_tile, k=k), _PEER, block_size)
+    stand_ins = _stand_ins(members, k + 1)
+    compared = members.join(stand_ins, "symbol", "left_anti")
+    candidates = compare_tiles(compared, ["industry"], partial(_best_in_tile, k=k), _PEER, block_size)
     distinct = (
         candidates.repartition("symbol")
         .groupBy("symbol", "peer_symbol")
         .agg(*named(correlation="max(correlation)", score="max(score)"))
     )
-    best = top_k(distinct, ["symbol"], "score DESC, peer_symbol", k)
-    return best.select("symbol", "place", "peer_symbol", "correlation")
+    peers = ["place", "peer_symbol", "correlation"]
+    best = checkpoint(top_k(distinct, ["symbol"], "score DESC, peer_symbol", k).select("symbol", *peers))
+    if stand_ins.isEmpty():
+        return best
+    borrowed = join_skewed(stand_ins, best.withColumnRenamed("symbol", "stand_in"), ["stand_in"])
+    return best.union(borrowed.select(best.columns))
 
 
 def comovement_groups(members: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each symbol's group: all that it reaches through correlations of `threshold` or more within industries.
 
     A tile passes on one link per symbol, enough to keep its groups connected, however many pairs qualify.
+    Exact copies are linked to the first of them, and only that one is compared.
     """
-    links = compare_tiles(members, ["industry"], partial(_spanning_links, threshold=threshold), LINK, block_size)
-    labelled = with_component(members.select("symbol").distinct(), "symbol", links)
+    stand_ins = _stand_ins(members, 1)
+    compared = members.join(stand_ins, "symbol", "left_anti")
+    links = compare_tiles(compared, ["industry"], partial(_spanning_links, threshold=threshold), LINK, block_size)
+    labelled = with_component(members.select("symbol").distinct(), "symbol", links.union(stand_ins))
     sizes = labelled.groupBy("component").agg(*named(group_size="count(*)"))
     return join_skewed(labelled, sizes, ["component"]).selectExpr("symbol", "component AS group_symbol", "group_size")
 
 
 def correlated_pairs(
-    vectors: DataFrame, threshold: float, miss_rate: float = 1e-4, seed: int = 0, block_size: int = BLOCK_SIZE
+    vectors: DataFrame, threshold: float, miss_rate: float = 1e-3, seed: int = 0, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Pairs from the whole market with a correlation of `threshold` or more.
 
     Series are compared only if they fall on the same side of all random hyperplanes of some band
-    (Charikar, 2002). The planes per band grow with the market to keep buckets small, and the bands
-    grow so that even a pair right at the threshold is missed with probability `miss_rate` at most.
-    Every reported correlation is exact.
+    (Charikar, 2002). A band has more buckets than there are series, and there are so many bands that
+    even a pair right at the threshold is missed with probability `miss_rate` at most. Returns travel
+    only to the buckets that have company. Every reported correlation is exact.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie strictly between 0 and 1")
     vectors = checkpoint(vectors)
-    bits = max(_MIN_SIGNATURE_BITS, (vectors.count() // _SERIES_PER_BUCKET).bit_length())
+    bits = max(_MIN_SIGNATURE_BITS, vectors.count().bit_length())
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-collision))
     signed = map_chunks(vectors, partial(_sign, bands=bands, bits=bits, seed=seed), _SIGNED, block_size)
-    bucketed = signed.selectExpr("*", "posexplode(buckets) AS (band, bucket)")
-    pairs = compare_tiles(bucketed, ["band", "bucket"], partial(_new_pairs, threshold=threshold), _PAIR, block_size)
-    return pairs.selectExpr(
+    entries, bucket = checkpoint(signed).selectExpr("symbol", "posexplode(buckets) AS (band, key)"), ["band", "key"]
+    shared = entries.groupBy(bucket).count().where("count > 1").select(bucket)
+    bucketed = checkpoint(join_skewed(entries, shared, bucket)).join(vectors, "symbol")
+    compare = partial(_new_pairs, threshold=threshold, bits=bits, seed=seed)
+    return compare_tiles(bucketed, bucket, compare, _PAIR, block_size).selectExpr(
         "least(symbol_a, symbol_b) AS symbol_a", "greatest(symbol_a, symbol_b) AS symbol_b", "correlation"
     )
 
 
+def _stand_ins(members: DataFrame, n_compared: int) -> DataFrame:
+    """(symbol, stand_in) for the symbols that have the returns and the industries of `n_compared` earlier ones."""
+    profile = "sha2(to_json(struct(any_value(returns), sort_array(collect_list(industry)))), 256)"
+    profiles = members.groupBy("symbol").agg(*named(profile=profile))
+    last_compared = top_k(profiles, ["profile"], "symbol", n_compared + 1).where(f"place >= {n_compared}")
+    crowded = last_compared.groupBy("profile").agg(*named(stand_in="min(symbol)", n="count(*)")).where("n > 1")
+    crowded = checkpoint(crowded)
+    if crowded.isEmpty():
+        return crowded.selectExpr("stand_in AS symbol", "stand_in").limit(0)
+    later = join_skewed(profiles, crowded, ["profile"]).where("symbol > stand_in")
+    return checkpoint(later.select("symbol", "stand_in"))
+
+
 def _correlations(tile: Tile) -> np.ndarray:
     products = unit_rows(tile.left["returns"]) @ unit_rows(tile.right["returns"]).T
     return np.clip(products, -1, 1, out=products)
@@ -138,9 +162,11 @@ def _new_pairs(tile: Tile, threshold: float) -> Columns:
     left, right = np.nonzero(correlations >= threshold)
     if tile.is_diagonal:
         left, right = left[left < right], right[left < right]
-    for band in range(tile.left["band"][0]):
-        unseen = tile.left["buckets"][left, band] != tile.right["buckets"][right, band]
-        left, right = left[unseen], right[unseen]
+    if len(left) and (n_earlier := tile.left["band"][0]):
+        earlier = (_sign(block, n_earlier, bits, seed)["buckets"].T for block in (tile.left, tile.right))
+        for left_buckets, right_buckets in zip(*earlier):
+            unseen = left_buckets[left] != right_buckets[right]
+            left, right = left[unseen], right[unseen]
     return {
         "symbol_a": tile.left["symbol"][left],
         "symbol_b": tile.right["symbol"][right],

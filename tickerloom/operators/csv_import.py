@@ -12,9 +12,19 @@ from tickerloom.functions import named
 from tickerloom.functions.csv_fields import split_fields, unescape
 from tickerloom.functions.values import finite, is_decimal, is_integer, to_date, to_number
 from tickerloom.operators.ordering import drop_last
+from tickerloom.operators.skew import fits_broadcast, join_skewed
+from tickerloom.workspace import checkpoint
 
 IS_RECORD = "line_no <> 1 AND line_text <> ''"
 
+# How a field that is not missing is read in a column of each inferred type.
+_READERS = {
+    "integer": lambda text: f"try_cast({text} AS bigint)",
+    "number": lambda text: finite(f"try_cast({text} AS double)"),
+    "date": lambda text: f"try_cast({text} AS date)",
+    "text": unescape,
+}
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The accepted records of a parser's result."""
@@ -90,6 +100,43 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_layout(lines: DataFrame) -> DataFrame:
+    """The non-empty lines but for sound headers, with their `fields`, their file's inferred `layout` and a `reason`."""
+    layout = "sort_array(collect_list(struct(column_no, column_name, inferred_type)))"
+    layouts = checkpoint(infer_column_types(lines).groupBy("file_id").agg(*named(layout=layout)))
+    lines = lines.where("line_text <> ''")
+    if fits_broadcast(layouts.selectExpr("to_json(struct(*))")):
+        laid_out = lines.join(F.broadcast(layouts), "file_id", "left")
+    else:
+        laid_out = join_skewed(lines, layouts, ["file_id"], "left")
+    reason = """CASE
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN layout IS NULL THEN 'no_header'
+        WHEN size(fields) <> size(layout) THEN 'wrong_field_count'
+    END AS reason"""
+    return _with_fields(laid_out.where("line_no <> 1 OR layout IS NULL")).selectExpr("*", reason)
+
+
+def typed_cells(records: DataFrame) -> DataFrame:
+    """A row for each field of the accepted records of `with_layout`, its value in the column of its inferred type."""
+    cells = records.where("reason IS NULL").selectExpr("file_id", "line_no", "inline(arrays_zip(layout, fields))")
+    cells = cells.selectExpr("file_id", "line_no", "layout.*", f"{_present('fields')} AS text")
+    values = (f"if(inferred_type = '{kind}', {read('text')}, NULL) AS {kind}_value" for kind, read in _READERS.items())
+    return cells.selectExpr("* EXCEPT (text)", *values)
+
+
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The records of one file's lines, with `line_no` and then the header's columns in their inferred types."""
+    columns = infer_column_types(lines).orderBy("column_no").collect()
+    values = (_READERS.get(column.inferred_type, unescape)(_present(_field(i))) for i, column in enumerate(columns))
+    records = _with_fields(lines.where(IS_RECORD)).where(f"array_size(fields) = {len(columns)}")
+    return records.selectExpr("line_no", *values).toDF("line_no", *(column.column_name for column in columns))
+
+
+def _present(text: str) -> str:
+    return f"if({text} IN ('', 'NA'), NULL, {text})"
+
+
 def _field(index: int) -> str:
     return f"get(fields, {index})"
 

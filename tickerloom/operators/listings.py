@@ -16,6 +16,7 @@ from tickerloom.workspace import checkpoint
 
 STAGING_ORDER = ("staging_id",)
 
+_ROWS_PER_HEAT = 10_000
 _DETAIL_FIELDS = ("company_name", "market_cap", "sector", "industry")
 
 STAGING_RULES = (
@@ -57,10 +58,17 @@ def current(screened: DataFrame, order: Sequence[str] = STAGING_ORDER) -> DataFr
 
 
 def with_superseded(screened: DataFrame, order: Sequence[str] = STAGING_ORDER) -> DataFrame:
-    """The screened rows, with the reason 'superseded' on acceptable ones that are not current."""
-    winners = current(screened, order).selectExpr(*order, "true AS is_current")
-    reason = F.expr("coalesce(reason, if(is_current, NULL, 'superseded'))")
-    return screened.join(winners, list(order), "left").withColumn("reason", reason).drop("is_current")
+    """The screened rows, with the reason 'superseded' on acceptable ones that are not current.
+
+    Rows first compete within runs of `_ROWS_PER_HEAT` consecutive ones, and only the winners of those
+    meet, so a listing that is repeated very often is never gathered in one task.
+    """
+    row, latest_first = f"struct({', '.join(order)})", ", ".join(f"{column} DESC" for column in order)
+    for heat in ([*order[:-1], f"{order[-1]} DIV {_ROWS_PER_HEAT}"], []):
+        rivals = ", ".join([*LISTING_KEY, *heat, f"if(reason IS NULL, NULL, {row})"])
+        is_beaten = f"row_number() OVER (PARTITION BY {rivals} ORDER BY {latest_first}) > 1"
+        screened = screened.withColumn("reason", F.expr(f"if({is_beaten}, 'superseded', reason)"))
+    return screened
 
 
 def company_view(listings: DataFrame, *also: str) -> DataFrame:

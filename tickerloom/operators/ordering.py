@@ -36,8 +36,8 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     return number_runs(ordered, group, F.spark_partition_id())
 
 
-def number_runs(rows: DataFrame, group: Sequence[str], run: Column) -> DataFrame:
-    """Add `position` and `group_size` to rows that already lie in order.
+def number_runs(rows: DataFrame, group: Sequence[str], run: Column, details: DataFrame | None = None) -> DataFrame:
+    """Add `position`, `group_size` and any `details` of the group to rows that already lie in order.
 
     A group consists of runs that follow each other in the order of `run`, each a stretch of
     consecutive rows of one partition. Only one summary row per run passes through a window.
@@ -52,8 +52,12 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: Column) -> DataFrame
         "sum(length) OVER (PARTITION BY _group ORDER BY _run) - last_serial AS _shift",
         "sum(length) OVER (PARTITION BY _group) AS group_size",
     )
-    numbered = marked.join(shifts, ["_group", "_run"])
-    return numbered.select(*rows.columns, *named(position="_serial + _shift"), "group_size")
+    if details is not None:
+        shifts = shifts.join(details.withColumn("_group", marks["_group"]).drop(*group), "_group")
+    shifts = checkpoint(shifts)
+    is_small = fits_broadcast(shifts.selectExpr("to_json(struct(*))"))
+    numbered = marked.join(F.broadcast(shifts) if is_small else shifts, ["_group", "_run"])
+    return numbered.select(*rows.columns, *named(position="_serial + _shift"), *shifts.drop(*marks, "_shift").columns)
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:

@@ -169,18 +169,17 @@ def align(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFr
     )
 
 
-def simple_returns(aligned: DataFrame) -> DataFrame:
+def simple_returns(aligned: DataFrame, *also: str) -> DataFrame:
     """Each price over the one before, minus 1, for all periods but the first; null after a zero price."""
     by_date = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    steps = aligned.selectExpr(
-        "symbol", "trade_date", f"try_divide(price, lag(price) {by_date}) - 1 AS ret", f"row_number() {by_date} AS step"
-    )
+    ret = f"try_divide(price, lag(price) {by_date}) - 1 AS ret"
+    steps = aligned.selectExpr("symbol", "trade_date", *also, ret, f"row_number() {by_date} AS step")
     return steps.where("step > 1").drop("step")
 
 
-def returns(cells: DataFrame, periods: Periods, settings: PanelSettings) -> DataFrame:
+def returns(cells: DataFrame, periods: Periods, settings: PanelSettings, *also: str) -> DataFrame:
     """The return panel (symbol, trade_date, ret): every complete symbol of `cells` in every period but the first."""
-    panel = simple_returns(align(cells, periods, settings))
+    panel = simple_returns(align(cells, periods, settings), *also)
     return panel if settings.max_return is None else without_extreme_series(panel, settings.max_return)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators.calendar import Periods
+from tickerloom.operators.ordering import top_k
 from tickerloom.operators.quotes import BY_TICKER_AND_DATE
 from tickerloom.sources.inputs import literal_rows
 
@@ -70,15 +71,23 @@ def adjustment_mismatches(quotes: DataFrame, tolerance: float = 0.001) -> DataFr
 
 
 def restatements(deliveries: DataFrame) -> DataFrame:
-    """The bars whose latest adjusted close is not the one first delivered, with the size and delay of the change."""
-    delivery = f"struct(received_at, quote_id, {finite('adj_close')} AS adj_close)"
-    ends = named(original=f"min({delivery})", latest=f"max({delivery})")
-    bars = deliveries.groupBy("trade_date", "ticker").agg(*ends)
-    return bars.where("original.adj_close IS DISTINCT FROM latest.adj_close").selectExpr(
+    """The bars that were delivered with more than one adjusted close, even if the first came back in the end.
+
+    `revised_adj_close` is the first close that differs from `first_adj_close`; `revision` and
+    `days_to_revise` give the size and delay of that change. `adj_close` is the latest close.
+    """
+    bar, delivery = ["trade_date", "ticker"], "struct(received_at, quote_id)"
+    prices = deliveries.groupBy(*bar, *named(price=finite("adj_close")))
+    prices = prices.agg(*named(earliest=f"min({delivery})", latest=f"max({delivery})"))
+    ends = named(original="min(struct(earliest, price))", adj_close="max_by(price, latest)", n_prices="count(*)")
+    revised = top_k(prices, bar, "earliest, latest", 2).where("place = 2")
+    return revised.join(prices.groupBy(bar).agg(*ends).where("n_prices > 1"), bar).selectExpr(
         "ticker",
         "trade_date",
-        "original.adj_close AS first_adj_close",
-        "latest.adj_close AS adj_close",
-        "try_divide(double(latest.adj_close), double(original.adj_close)) - 1 AS revision",
-        "datediff(date(latest.received_at), date(original.received_at)) AS days_to_revise",
+        "original.price AS first_adj_close",
+        "price AS revised_adj_close",
+        "adj_close",
+        "n_prices",
+        "try_divide(double(price), double(original.price)) - 1 AS revision",
+        "datediff(date(earliest.received_at), date(original.earliest.received_at)) AS days_to_revise",
     )

@@ -6,7 +6,7 @@ so a window over one ticker is bounded by the number of dates.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
@@ -74,6 +74,18 @@ def _overlay(quotes: DataFrame, changes: DataFrame) -> DataFrame:
     return both.selectExpr(*QUOTE_KEY, "coalesce(new, old) AS bar", outcome).select(*QUOTE_KEY, "bar.*", "outcome")
 
 
+def readjusted(quotes: DataFrame) -> DataFrame:
+    """Each keyed bar's traded prices and volume, scaled for all the later splits and dividends of its ticker."""
+    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    split = "if(split_ratio > 0, double(split_ratio), 1D)"
+    dividend = "if(close_price > 0 AND ex_dividend > 0, (double(close_price) + ex_dividend) / close_price, 1D)"
+    steps = F.expr(split), F.expr(f"{split} * {dividend}")
+    splits, growth = (F.coalesce(F.product(step).over(later), F.lit(1.0)) for step in steps)
+    factors = {"price_factor": F.try_divide(F.lit(1.0), growth), "volume_factor": splits}
+    prices = (f"{side}_price * price_factor AS adj_{side}" for side in ("open", "high", "low", "close"))
+    return quotes.withColumns(factors).selectExpr(*QUOTE_KEY, *factors, *prices, "volume * volume_factor AS adj_volume")
+
+
 def without_sector(companies: DataFrame, exchange: str) -> DataFrame:
     """The ticker, name and cap of the exchange's companies whose sector is null."""
     chosen = companies.where(F.col("stock_mkt_name") == exchange).where("sector IS NULL")

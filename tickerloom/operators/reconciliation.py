@@ -4,12 +4,14 @@ Each side is reduced to its distinct keys before the sides meet, so a flood of r
 does not reach a join.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.operators import listings
-from tickerloom.operators.skew import few_values
+from tickerloom.operators.skew import MAX_LISTED_VALUES, join_skewed, with_membership
 
 
 def ticker_universe(companies: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -33,22 +35,41 @@ def ticker_universe(companies: DataFrame, tickers: DataFrame) -> DataFrame:
     return flags.selectExpr("*", finding)
 
 
-def absent_tickers(staged: DataFrame, exchanges: DataFrame, deliveries: DataFrame) -> DataFrame:
+def absent_tickers(
+    staged: DataFrame, exchanges: DataFrame, deliveries: DataFrame, exchanges_per_block: int = MAX_LISTED_VALUES
+) -> DataFrame:
     """For each exchange, the quoted tickers that it does not list, by the logic of SQL's NOT IN.
 
     `is_absent` is null rather than true on an exchange that has a listing without a symbol, since
-    that listing could be the ticker's.
+    that listing could be the ticker's. Exchanges meet the tickers in blocks; a single block is broadcast.
     """
-    names = few_values(listings.exchange_names(exchanges), "stock_mkt_name")
-    if names is None:
-        raise ValueError("There are too many exchanges to list nearly every ticker under each.")
-    listed = listings.clean(staged).where(F.col("stock_mkt_name").isin(names))
-    uncertain = listed.where("symbol IS NULL").selectExpr("collect_set(stock_mkt_name)").scalar()
-    homes = listed.groupBy(*named(ticker="symbol")).agg(*named(homes="collect_set(stock_mkt_name)"))
-    tickers = deliveries.select("ticker").distinct().join(homes, "ticker", "left")
-    elsewhere = F.array_except(F.lit(names).cast("array<string>"), F.expr("coalesce(homes, array())"))
-    absent = tickers.select(F.explode(elsewhere).alias("stock_mkt_name"), "ticker")
-    return absent.withColumn("is_absent", F.when(~F.array_contains(uncertain, F.col("stock_mkt_name")), True))
+    known = listings.exchange_names(exchanges).distinct()
+    listed = listings.clean(staged).selectExpr("stock_mkt_name", "symbol AS ticker")
+    unsure = listed.where("ticker IS NULL").selectExpr("stock_mkt_name", "true AS is_unsure").distinct()
+    n_blocks = known.count() // exchanges_per_block + 1
+    block = named(block=f"int(pmod(xxhash64(stock_mkt_name), {n_blocks}))")
+    verdicts = "collect_list(struct(stock_mkt_name, if(is_unsure, NULL, true) AS is_absent))"
+    blocks = known.join(unsure, "stock_mkt_name", "left").groupBy(*block).agg(*named(verdicts=verdicts))
+    homes = with_membership(listed, known, "stock_mkt_name", "is_known").where("is_known").groupBy("ticker", *block)
+    homes = homes.agg(*named(homes="collect_set(stock_mkt_name)"))
+    asked = deliveries.select("ticker").distinct().selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    asked = asked.join(homes, ["ticker", "block"], "left")
+    paired = asked.join(F.broadcast(blocks), "block") if n_blocks == 1 else join_skewed(asked, blocks, ["block"])
+    each = paired.selectExpr("ticker", "homes", "inline(verdicts)")
+    absent = each.where("array_contains(homes, stock_mkt_name) IS NOT TRUE")
+    return absent.select("stock_mkt_name", "ticker", "is_absent")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: Iterable[str]) -> DataFrame:
+    """Each key's last values in two states of a table, and its `outcome`: added, removed, changed or unchanged."""
+    key = list(key)
+    values = [name for name in after.columns if name not in key]
+    packed = F.struct(F.lit(True).alias("is_there"), *values)
+    both = before.select(*key, packed.alias("old")).join(after.select(*key, packed.alias("new")), key, "full")
+    outcome = """CASE
+        WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' WHEN old = new THEN 'unchanged' ELSE 'changed'
+    END AS outcome"""
+    return both.selectExpr(*key, *(f"coalesce(new, old).{name} AS {name}" for name in values), outcome)
 
 
 def export_cells(exported: DataFrame) -> DataFrame:

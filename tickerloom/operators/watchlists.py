@@ -6,9 +6,11 @@ panel is salted.
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions import named
 from tickerloom.functions.statistics import compound_rate, slope, stdev
+from tickerloom.operators import performance
 from tickerloom.operators.arrays import Columns, n_rows
 from tickerloom.operators.panel_views import vectors
 from tickerloom.operators.performance import growth, with_pairs
@@ -20,6 +22,7 @@ from tickerloom.workspace import checkpoint
 
 # Every pair of a tile becomes a row, so these blocks are small.
 BLOCK_SIZE = 256
+PAIR = ["symbol", "benchmark_symbol"]
 
 _CANCELLED = 1e-4
 _COMOVEMENT = {
@@ -36,30 +39,66 @@ def members(watchlists: DataFrame, per_symbol: DataFrame) -> DataFrame:
     return join_skewed(chosen, per_symbol, ["symbol"])
 
 
-def report(watchlists: DataFrame, panel: DataFrame, periods_per_year: int = 12) -> DataFrame:
-    """Each chosen asset against its chosen benchmark, over the periods in which both have a return."""
-    choice = ["watchlist_id", "symbol", "benchmark_symbol"]
-    choices = watchlists.select(choice).dropna().distinct()
-    names = choices.selectExpr("*", "stack(2, true, symbol, false, benchmark_symbol) AS (is_asset, name)")
-    found = join_skewed(names, vectors(panel).selectExpr("symbol AS name", "returns"), ["name"], "left")
-    both = found.groupBy(choice).agg(
-        *named(asset="first(returns) FILTER (WHERE is_asset)", benchmark="first(returns) FILTER (WHERE NOT is_asset)")
+def choices(watchlists: DataFrame) -> DataFrame:
+    """The distinct rows that name both an asset and a benchmark."""
+    return watchlists.select("watchlist_id", *PAIR).dropna().distinct()
+
+
+def paired_returns(watchlists: DataFrame, panel: DataFrame) -> DataFrame:
+    """`ret` and `benchmark_ret` by date for each pair of asset and benchmark, once however many lists choose it.
+
+    `outcome` says whether the panel has both series. A pair of which it has neither keeps one row.
+    """
+    pairs = choices(watchlists).select(PAIR).distinct()
+    names = pairs.selectExpr("*", "stack(2, true, symbol, false, benchmark_symbol) AS (is_asset, name)")
+    found = join_skewed(names, vectors(panel).selectExpr("symbol AS name", "dates", "returns"), ["name"], "left")
+    series = named(
+        dates="first(dates, true)",
+        asset="first(returns) FILTER (WHERE is_asset)",
+        benchmark="first(returns) FILTER (WHERE NOT is_asset)",
     )
-    periods = both.selectExpr(
-        *choice,
-        "CASE WHEN asset IS NULL THEN 'no_asset' WHEN benchmark IS NULL THEN 'no_benchmark' ELSE 'ok' END AS outcome",
-        "inline_outer(arrays_zip(asset, benchmark)) AS (ret, benchmark_ret)",
+    outcome = "CASE WHEN asset IS NULL THEN 'no_asset' WHEN benchmark IS NULL THEN 'no_benchmark' ELSE 'ok' END"
+    periods = "inline_outer(arrays_zip(dates, asset, benchmark)) AS (trade_date, ret, benchmark_ret)"
+    return found.groupBy(PAIR).agg(*series).selectExpr(*PAIR, f"{outcome} AS outcome", periods)
+
+
+def per_choice(watchlists: DataFrame, per_pair: DataFrame) -> DataFrame:
+    """The rows of each pair, for every list that chose it."""
+    return join_skewed(choices(watchlists), per_pair, PAIR).select("watchlist_id", *per_pair.columns)
+
+
+def chart_series(paired: DataFrame) -> DataFrame:
+    """From `paired_returns`, the cumulative returns and drawdowns of both sides over the periods that they share."""
+    shared = paired.dropna(subset=["ret", "benchmark_ret"]).selectExpr("*", f"struct({', '.join(PAIR)}) AS pair")
+    so_far = "OVER (PARTITION BY pair ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
+    sides = ("", "benchmark_")
+    return with_wealth(shared, "pair", wealth="ret", benchmark_wealth="benchmark_ret").selectExpr(
+        *PAIR,
+        "trade_date",
+        *(f"{side}wealth - 1 AS {side}cumulative_return" for side in sides),
+        *(f"{side}wealth / greatest(1D, max({side}wealth) {so_far}) - 1 AS {side}drawdown" for side in sides),
     )
+
+
+def capm(paired: DataFrame) -> DataFrame:
+    """From `paired_returns`, the CAPM measures of each pair that the panel has."""
+    as_series = paired.where("outcome = 'ok'").withColumn("symbol", F.struct(*PAIR))
+    measures = performance.measures(as_series.select("symbol", "trade_date", "ret", "benchmark_ret"))
+    return performance.table(measures, performance.CAPM).selectExpr("symbol.*", "* EXCEPT (symbol)")
+
+
+def report(watchlists: DataFrame, panel: DataFrame, periods_per_year: int = 12) -> DataFrame:
+    """Each chosen asset against its chosen benchmark, over the periods in which both have a return."""
     totals = (
-        with_pairs(periods)
-        .groupBy(*choice, "outcome")
+        with_pairs(paired_returns(watchlists, panel))
+        .groupBy(*PAIR, "outcome")
         .agg(
             *named(n="count(a)", a_mean="avg(a)", b_mean="avg(b)", a_stdev=stdev("a"), beta=slope("a", "b")),
             *growth(a_growth="a", b_growth="b"),
         )
     )
-    return totals.selectExpr(
-        *choice,
+    figures = totals.selectExpr(
+        *PAIR,
         "outcome",
         "n",
         "a_growth - 1 AS cumulative_return",
@@ -69,6 +108,7 @@ def report(watchlists: DataFrame, panel: DataFrame, periods_per_year: int = 12)
         "a_mean - beta * b_mean AS alpha",
         "beta",
     )
+    return per_choice(watchlists, figures)
 
 
 def portfolio_returns(watchlists: DataFrame, panel: DataFrame) -> DataFrame:

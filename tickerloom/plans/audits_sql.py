@@ -91,13 +91,16 @@ ADJUSTMENT_AUDIT = using(
 )
 
 QUOTE_RESTATEMENTS = """
-SELECT ticker, trade_date, prices[1] AS first_adj_close, prices[-1] AS adj_close,
-    adj_close::DOUBLE / nullif(first_adj_close::DOUBLE, 0) - 1 AS revision, days_to_revise
-FROM (
-    SELECT ticker, trade_date, (max(received_at)::DATE - min(received_at)::DATE)::INT AS days_to_revise,
-        list(CASE WHEN isfinite(adj_close) THEN adj_close END ORDER BY received_at, quote_id) AS prices
+WITH bars AS (
+    SELECT ticker, trade_date, list(received_at::DATE ORDER BY received_at) AS days,
+        list(CASE WHEN isfinite(adj_close) THEN adj_close END ORDER BY received_at, quote_id) AS prices,
+        count(DISTINCT [CASE WHEN isfinite(adj_close) THEN adj_close END]) AS n_prices
     FROM eod_quotes GROUP BY ALL
-) WHERE prices[1] IS DISTINCT FROM prices[-1]
+)
+SELECT ticker, trade_date, prices[1] AS first_adj_close, prices[i] AS revised_adj_close, prices[-1] AS adj_close,
+    n_prices, prices[i]::DOUBLE / nullif(prices[1]::DOUBLE, 0) - 1 AS revision,
+    (days[i] - days[1])::INT AS days_to_revise
+FROM (SELECT *, list_position([price IS DISTINCT FROM prices[1] FOR price IN prices], true) AS i FROM bars) WHERE i > 0
 """
 
 EXPORT_RECONCILIATION = using(

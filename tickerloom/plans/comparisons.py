@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import correlation, cross_section, watchlists
-from tickerloom.operators.panel import without_extreme_series
+from tickerloom.operators import correlation, cross_section, risk, watchlists
+from tickerloom.operators.panel import BENCHMARK, without_extreme_series
 from tickerloom.operators.panel_views import usable_vectors
 from tickerloom.plans.market import Market
+from tickerloom.schemas import SOURCES
+from tickerloom.sources.inputs import literal_rows
+from tickerloom.sources.tables import store
+from tickerloom.workspace import checkpoint, scratch_folder
 
 
 def sector_returns(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -50,6 +54,30 @@ def watchlist_report(spark: SparkSession, source: str, database: str | None = No
     return watchlists.report(market.raw("watchlists"), market.monthly_returns())
 
 
+def watchlist_charts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str | None = None,
+    symbols: tuple[str, ...] = (),
+    benchmark: str = BENCHMARK,
+) -> DataFrame:
+    """Chart each chosen asset's cumulative return and drawdown beside its benchmark's, and store box plots and CAPM.
+
+    The choices are those of the watchlists, or else `symbols` against `benchmark` as list 0.
+    """
+    market = Market(spark, source, database, symbols and (*symbols, benchmark))
+    given = [(0, symbol, benchmark) for symbol in symbols]
+    lists = literal_rows(spark, given, SOURCES["watchlists"]) if given else market.raw("watchlists")
+    names = watchlists.choices(lists).selectExpr("explode(array(symbol, benchmark_symbol)) AS symbol").distinct()
+    returns = checkpoint(market.monthly_returns().join(names, "symbol", "left_semi"))
+    paired = checkpoint(watchlists.paired_returns(lists, returns))
+    target = target or scratch_folder(spark)
+    store(risk.boxplot(returns), target, "watchlist_boxplots")
+    store(watchlists.per_choice(lists, watchlists.capm(paired)), target, "watchlist_capm")
+    return watchlists.per_choice(lists, watchlists.chart_series(paired))
+
+
 def watchlist_portfolio_returns(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Track each watchlist as an equal-weighted portfolio, rebalanced monthly."""
     market = Market(spark, source, database)

@@ -98,3 +98,21 @@ WATCHLIST_CORRELATIONS = using(
     """,
     holdings=_HOLDINGS,
 )
+
+WATCHLIST_CHARTS = using(
+    """
+    SELECT watchlist_id, symbol, benchmark_symbol, trade_date,
+        own - 1 AS cumulative_return, other - 1 AS benchmark_cumulative_return,
+        own / max(greatest(own, 1)) OVER w - 1 AS drawdown,
+        other / max(greatest(other, 1)) OVER w - 1 AS benchmark_drawdown
+    FROM wealth WINDOW w AS (PARTITION BY watchlist_id, symbol, benchmark_symbol ORDER BY trade_date)
+    """,
+    panel=f"SELECT * FROM ({PANEL}) WHERE ret IS NOT NULL",
+    wealth="""
+    SELECT c.*, a.trade_date, product(1 + a.ret) OVER w AS own, product(1 + b.ret) OVER w AS other
+    FROM (SELECT DISTINCT watchlist_id, symbol, benchmark_symbol FROM watchlists) c
+        JOIN panel a ON a.symbol = c.symbol
+        JOIN panel b ON b.symbol = c.benchmark_symbol AND b.trade_date = a.trade_date
+    WINDOW w AS (PARTITION BY c.watchlist_id, c.symbol, c.benchmark_symbol ORDER BY a.trade_date)
+    """,
+)

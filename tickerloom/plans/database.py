@@ -2,22 +2,27 @@
 
 from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import catalog
-from tickerloom.operators import integrity, listings, quotes
+from tickerloom.operators import csv_import, integrity, listings, quotes, reconciliation
 from tickerloom.operators.ordering import latest_per_key
+from tickerloom.operators.skew import with_membership
 from tickerloom.operators.stacking import stacked
-from tickerloom.plans.imports import listing_csv_import, quote_csv_import
+from tickerloom.plans.imports import listing_csv_import
 from tickerloom.plans.market import Market
 from tickerloom.schemas import LINE_KEY, LISTING, LISTING_KEY, QUOTE_KEY
 from tickerloom.sources.folders import PublishedFolder
-from tickerloom.sources.inputs import literal_rows, read_source, source_fingerprint
-from tickerloom.sources.tables import TableSpec
+from tickerloom.sources.inputs import literal_rows, read_source, read_source_files, source_files
+from tickerloom.sources.tables import TableSpec, store
 from tickerloom.workspace import checkpoint, scratch_folder
 
+_COMPANY_TABLES = (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.COMPANY_QUARANTINE, catalog.RELOADED_EXCHANGES)
+_ALL_TABLES = (*_COMPANY_TABLES, catalog.QUOTES, catalog.QUOTE_QUARANTINE, catalog.NULL_SECTOR_QUOTES)
+_RELATIONS = (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.QUOTES, catalog.NULL_SECTOR_QUOTES)
+
 _require_quote_key = partial(integrity.require_key, key=QUOTE_KEY)
 
 
@@ -25,23 +30,24 @@ def company_list_load(spark: SparkSession, source: str, target: str | None = Non
     """Store the exchanges and then the cleaned, keyed company list, and publish its view with numeric caps.
 
     Staged rows that break a rule or are superseded by a later one are quarantined with the reason.
+    Exchanges that have been reloaded from newer listing files keep those listings.
     """
     target = target or scratch_folder(spark)
-    exchanges = catalog.EXCHANGES.at(spark, target)
+    market = Market(spark, source)
+    origin = market.origin("stock_mkt", "company_staging")
+    exchanges, companies, quarantine, reloaded = (spec.at(spark, target) for spec in _COMPANY_TABLES)
+    names = listings.exchange_names(market.raw("stock_mkt"))
     exchanges.replace(
-        listings.exchange_names(read_source(spark, source, "stock_mkt")).distinct(),
-        audit=partial(integrity.require_key, key=["stock_mkt_name"]),
+        (names.union(reloaded.read()) if reloaded.exists else names).distinct(),
+        audit=partial(integrity.require_key, key=exchanges.spec.key),
     )
-    known = exchanges.read()
-
-    def check_keys(stored: DataFrame) -> None:
-        integrity.require_key(stored, LISTING_KEY)
-        unknown = integrity.orphans(stored, "stock_mkt_name", known, "stock_mkt_name")
-        integrity.require_none(unknown, "An exchange is unknown")
-
-    judged = listings.with_superseded(listings.screen(read_source(spark, source, "company_staging"), known))
-    companies = catalog.COMPANY_LIST.at(spark, target)
-    companies.replace(judged, audit=check_keys, quarantine=catalog.COMPANY_QUARANTINE.at(spark, target))
+    judged = listings.with_superseded(listings.screen(market.raw("company_staging"), exchanges.read()))
+    if reloaded.exists:
+        mark = partial(with_membership, members=reloaded.read(), column="stock_mkt_name", flag="is_reloaded")
+        judged = mark(judged).withColumn("reason", F.expr("coalesce(reason, if(is_reloaded, 'superseded', NULL))"))
+        judged = judged.unionByName(mark(companies.read()).where("is_reloaded"), allowMissingColumns=True)
+    audit = partial(_require_company_keys, exchanges=exchanges.read())
+    companies.replace(judged, audit=audit, quarantine=quarantine, origin=origin)
     return publish_company_view(spark, target)
 
 
@@ -61,11 +67,19 @@ def add_exchanges(spark: SparkSession, target: str, names: tuple[str, ...]) -> D
 
 
 def quote_table_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the latest delivery for each ticker and date as the quote table, quarantining over-long tickers."""
+    """Store the latest delivery for each ticker and date as the quote table, quarantining over-long tickers.
+
+    Bars that have been merged from quote files stay, since files are newer than any delivery.
+    """
     target = target or scratch_folder(spark)
     table = catalog.QUOTES.at(spark, target)
+    properties = table.properties | {"origin": Market(spark, source).origin("eod_quotes")}
     judged = quotes.keyed_and_rejected(read_source(spark, source, "eod_quotes"))
-    table.replace(judged, audit=_require_quote_key, quarantine=catalog.QUOTE_QUARANTINE.at(spark, target))
+    if "last_line" in properties:
+        merged = table.read().where("quote_id IS NULL")
+        judged = judged.join(merged, list(QUOTE_KEY), "left_anti").unionByName(merged, allowMissingColumns=True)
+        properties["ledger"] = table.read_ledger()
+    table.replace(judged, audit=_require_quote_key, quarantine=catalog.QUOTE_QUARANTINE.at(spark, target), **properties)
     return table.read()
 
 
@@ -74,62 +88,74 @@ def null_sector_quotes(
 ) -> DataFrame:
     """Store the quotes of NASDAQ companies that have no sector, with name and cap, as a new keyed table."""
     target = target or scratch_folder(spark)
-    table = catalog.NULL_SECTOR_QUOTES.at(spark, target)
+    market, table = Market(spark, source, target), catalog.NULL_SECTOR_QUOTES.at(spark, target)
     if table.exists and not overwrite:
         raise FileExistsError(f"{table.spec.name} exists in {target}; ask to overwrite it.")
-    table.replace(Market(spark, source, target).build_null_sector_quotes(), audit=_require_quote_key)
+    sources = [] if catalog.COMPANY_LIST.at(spark, target).exists else ["stock_mkt", "company_staging"]
+    sources += [] if catalog.QUOTES.at(spark, target).exists else ["eod_quotes"]
+    origin = market.origin(*sources, tables=(catalog.COMPANY_LIST, catalog.QUOTES))
+    table.replace(market.build_null_sector_quotes(), audit=_require_quote_key, origin=origin)
     return table.read()
 
 
-class _Stage(NamedTuple):
-    """A stage of the build. One without `sources` reads the tables of the stages before it."""
+def market_database_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build and check the whole market database, resuming after a stop, and count the rows of its relations.
+
+    A table is built only if it is missing or what it was made from has changed. The restore points
+    company_list and null_sector are kept as they are reached, and move only when the sources change.
+    """
+    target = target or scratch_folder(spark)
+    _build(Market(spark, source, target))
+    counts = {name: rows.selectExpr("count(*) AS n_rows") for name, (_, rows) in _relations(spark, target).items()}
+    return stacked(counts, "table_name")
 
-    job: Callable[[SparkSession, str, str], DataFrame]
-    tables: tuple[TableSpec, ...]
-    sources: tuple[str, ...] = ()
 
+def market_database_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply new listing and quote files to the built database, and report what that did to the null-sector table.
 
-_STAGES = {
-    "companies": _Stage(
-        company_list_load,
-        (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.COMPANY_QUARANTINE),
-        sources=("stock_mkt", "company_staging"),
-    ),
-    "quotes": _Stage(quote_table_load, (catalog.QUOTES, catalog.QUOTE_QUARANTINE), sources=("eod_quotes",)),
-    "null_sector": _Stage(partial(null_sector_quotes, overwrite=True), (catalog.NULL_SECTOR_QUOTES,)),
-}
+    Every step can be repeated, so after a stop the same command completes the update.
+    """
+    target = target or scratch_folder(spark)
+    market = Market(spark, source, target)
+    is_loaded = market.is_current(catalog.COMPANY_LIST) and market.is_current(catalog.QUOTES)
+    if not is_loaded or not catalog.NULL_SECTOR_QUOTES.at(spark, target).exists:
+        _build(market)
+    before = catalog.NULL_SECTOR_QUOTES.at(spark, target).read()
+    company_list_reload(spark, source, target)
+    merge_quote_files(spark, source, target)
+    _require_keys(spark, target)
+    return reconciliation.changed_rows(before, null_sector_quotes(spark, source, target, overwrite=True), QUOTE_KEY)
 
 
-def market_database_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build and check the whole market database, resuming after a stop, and count the rows of its relations.
+def market_database_restore(spark: SparkSession, target: str, point: str) -> DataFrame:
+    """Put the database back to the restore point company_list or null_sector, and report what that undid.
 
-    Each finished stage leaves a restore point: the versions of its tables, and a fingerprint of its
-    inputs. A later run skips the stages whose inputs have not changed.
+    Relations that the point does not have are dropped. The source tables are not needed.
     """
-    target = target or scratch_folder(spark)
-    points = PublishedFolder(spark, target, catalog.RESTORE_POINTS)
-    versions = {}
-    for name, stage in _STAGES.items():
-        inputs = source_fingerprint(spark, source, *stage.sources) if stage.sources else dict(versions)
-        if points.manifest.get(name, {}).get("inputs") != inputs:
-            stage.job(spark, source, target)
-            stored = {spec.name: spec.at(spark, target).version for spec in stage.tables}
-            points.publish(points.manifest | {name: {"inputs": inputs, "versions": stored}})
-        versions |= points.manifest[name]["versions"]
-    return _row_counts(spark, target)
-
-
-def market_database_restore(spark: SparkSession, target: str, stage: str) -> DataFrame:
-    """Put back the tables as the build left them after a stage: companies, quotes or null_sector."""
     points = PublishedFolder(spark, target, catalog.RESTORE_POINTS).manifest
-    if stage not in points:
-        raise ValueError(f"{target} has no restore point {stage!r}; it has {list(points)}.")
-    for name in _STAGES:
-        for spec in _STAGES[name].tables:
-            spec.at(spark, target).restore(points[name]["versions"][spec.name])
-        if name == stage:
-            break
-    return _row_counts(spark, target)
+    if point not in points:
+        raise ValueError(f"{target} has no restore point {point!r}; it has {list(points)}.")
+    before = _relations(spark, target)
+    for table in (spec.at(spark, target) for spec in _ALL_TABLES):
+        if table.spec.name in points[point]["versions"]:
+            table.restore(points[point]["versions"][table.spec.name])
+        else:
+            table.drop()
+        if table.stamp != points[point]["stamps"].get(table.spec.name):
+            raise integrity.IntegrityError(f"{table.spec.name} is not as it was at the restore point {point}.")
+    _require_keys(spark, target)
+
+    def undone(name: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        changes = reconciliation.changed_rows(before[name][1].drop("quote_id"), rows.drop("quote_id"), spec.key)
+        return changes.selectExpr(
+            f"{spec.at(spark, target).exists} AS is_present",
+            "count_if(outcome <> 'removed') AS n_rows",
+            "count_if(outcome = 'removed') AS n_removed",
+            "count_if(outcome = 'added') AS n_reinstated",
+            "count_if(outcome = 'changed') AS n_reverted",
+        )
+
+    return stacked({name: undone(name, *after) for name, after in _relations(spark, target).items()}, "table_name")
 
 
 def company_list_reload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -146,6 +172,8 @@ def company_list_reload(spark: SparkSession, source: str, target: str | None = N
 
     table = catalog.COMPANY_LIST.at(spark, target)
     report = checkpoint(listings.reload(table.read(), judged.where("reason IS NULL")))
+    reloaded = catalog.RELOADED_EXCHANGES.at(spark, target)
+    reloaded.replace(judged.where("reason IS NULL").select("stock_mkt_name").union(reloaded.read()).distinct())
     table.upsert(report.where("outcome <> 'unchanged'"), delete_where="outcome = 'removed'")
     publish_company_view(spark, target)
     return report
@@ -154,16 +182,49 @@ def company_list_reload(spark: SparkSession, source: str, target: str | None = N
 def quote_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the quote files into the stored quote table, and report every bar's final numbers and outcome.
 
-    Only the delivered bars are written, however many years their corrections reach back.
+    Only files that have not been merged yet are read, and only their bars are written.
     """
     target = target or scratch_folder(spark)
     if not catalog.QUOTES.at(spark, target).exists:
         quote_table_load(spark, source, target)
+    before = catalog.QUOTES.at(spark, target).read()
+    return quotes.merge(before, merge_quote_files(spark, source, target))
+
+
+def merge_quote_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge the new quote files into the stored quote table and list just their bars, without reading the table.
+
+    If new lines rank before one that has been merged already, all files are merged again, so that the
+    last line for a bar wins whatever the order of their arrival.
+    """
     table = catalog.QUOTES.at(spark, target)
-    before = table.read()
-    changes = latest_per_key(quote_csv_import(spark, source, target), QUOTE_KEY, LINE_KEY)
-    table.upsert(changes.selectExpr("*", "NULL AS quote_id"))
-    return quotes.merge(before, table.read_last_write())
+    if not table.exists:
+        raise FileNotFoundError(f"{target} has no quote table to merge into.")
+    files = checkpoint(source_files(spark, source, "quote_lines"))
+    lines = read_source_files(spark, source, "quote_lines", files.subtract(table.read_ledger()))
+    if lines is None:
+        return table.read().limit(0)
+    first, last = lines.selectExpr("min(array(file_id, line_no))", "max(array(file_id, line_no))").first()
+    last_merged = table.properties.get("last_line", [])
+    if first and first <= last_merged:
+        lines = read_source(spark, source, "quote_lines")
+    parsed = checkpoint(csv_import.parse_quote_lines(lines))
+    catalog.QUOTE_LINE_QUARANTINE.at(spark, target).upsert(parsed.where("reason IS NOT NULL"))
+    changes = latest_per_key(csv_import.accepted(parsed), QUOTE_KEY, LINE_KEY).selectExpr("*", "NULL AS quote_id")
+    table.upsert(changes, ledger=files, last_line=max(last or [], last_merged))
+    return table.read_last_write()
+
+
+def adjusted_price_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the quote files, then store every bar readjusted from its traded values and later dividends and splits.
+
+    A new split changes a ticker's whole adjusted history, which the delivered figures of old bars do not show.
+    """
+    target = target or scratch_folder(spark)
+    if not Market(spark, source, target).is_current(catalog.QUOTES):
+        quote_table_load(spark, source, target)
+    merge_quote_files(spark, source, target)
+    return store(quotes.readjusted(catalog.QUOTES.at(spark, target).read()), target, "readjusted_quotes")
 
 
 def listing_append_by_position(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -186,8 +247,41 @@ def listing_append_by_position(spark: SparkSession, source: str, target: str | N
     return stacked({matched_by: load(matched_by) for matched_by in ("position", "name")}, "matched_by")
 
 
-def _row_counts(spark: SparkSession, database: str) -> DataFrame:
-    specs = (catalog.EXCHANGES, catalog.COMPANY_LIST, catalog.QUOTES, catalog.NULL_SECTOR_QUOTES)
-    relations = {spec.name: spec.at(spark, database).read() for spec in specs}
-    relations[catalog.COMPANY_VIEW] = publish_company_view(spark, database)
-    return stacked({name: rows.selectExpr("count(*) AS n_rows") for name, rows in relations.items()}, "table_name")
+def _build(market: Market) -> None:
+    def ensure(spec: TableSpec, job: Callable[[SparkSession, str, str], DataFrame]) -> None:
+        if not market.is_current(spec):
+            job(market.spark, market.source, market.database)
+
+    ensure(catalog.COMPANY_LIST, company_list_load)
+    _keep_restore_point(market, "company_list", _COMPANY_TABLES)
+    ensure(catalog.QUOTES, quote_table_load)
+    ensure(catalog.NULL_SECTOR_QUOTES, partial(null_sector_quotes, overwrite=True))
+    _keep_restore_point(market, "null_sector", _ALL_TABLES)
+
+
+def _keep_restore_point(market: Market, name: str, specs: tuple[TableSpec, ...]) -> None:
+    points = PublishedFolder(market.spark, market.database, catalog.RESTORE_POINTS)
+    tables = [table for spec in specs if (table := spec.at(market.spark, market.database)).exists]
+    inputs = [table.properties["origin"]["fingerprint"] for table in tables if "origin" in table.properties]
+    if points.manifest.get(name, {}).get("inputs") != inputs:
+        versions = {table.spec.name: table.version for table in tables}
+        stamps = {table.spec.name: table.stamp for table in tables}
+        points.publish(points.manifest | {name: {"inputs": inputs, "versions": versions, "stamps": stamps}})
+
+
+def _relations(spark: SparkSession, database: str) -> dict[str, tuple[TableSpec, DataFrame]]:
+    """The rows of the database's tables and of its view by name, each with the table that declares its key."""
+    relations = {spec.name: (spec, spec.at(spark, database).read()) for spec in _RELATIONS}
+    return relations | {catalog.COMPANY_VIEW: (catalog.COMPANY_LIST, publish_company_view(spark, database))}
+
+
+def _require_keys(spark: SparkSession, database: str) -> None:
+    exchanges, companies, bars, _ = (spec.at(spark, database).read() for spec in _RELATIONS)
+    _require_company_keys(companies, exchanges)
+    _require_quote_key(bars)
+
+
+def _require_company_keys(companies: DataFrame, exchanges: DataFrame) -> None:
+    integrity.require_key(companies, LISTING_KEY)
+    unknown = integrity.orphans(companies, "stock_mkt_name", exchanges, "stock_mkt_name")
+    integrity.require_none(unknown, "An exchange is unknown")

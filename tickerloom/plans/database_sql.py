@@ -55,6 +55,37 @@ QUOTE_UPSERT = using(
     """,
 )
 
+RELOADED_COMPANIES = f"SELECT * EXCLUDE (outcome) FROM ({COMPANY_LIST_RELOAD}) WHERE outcome <> 'removed'"
+
+MERGED_QUOTES = f"SELECT * EXCLUDE (outcome) FROM ({QUOTE_UPSERT})"
+
+MARKET_DATABASE_UPDATE = using(
+    """
+    SELECT a.*, CASE WHEN b.ticker IS NULL THEN 'added' WHEN a IS DISTINCT FROM b THEN 'changed'
+        ELSE 'unchanged' END AS outcome
+    FROM updated a LEFT JOIN built b USING (ticker, trade_date)
+    UNION ALL SELECT *, 'removed' FROM built ANTI JOIN updated USING (ticker, trade_date)
+    """,
+    built=NULL_SECTOR_QUOTES,
+    updated=f"""
+    SELECT ticker, trade_date, company_name, mkt_cap_usd, COLUMNS('^adj_')
+    FROM ({MERGED_QUOTES}) JOIN ({RELOADED_COMPANIES}) ON ticker = symbol
+    WHERE stock_mkt_name = 'NASDAQ' AND sector IS NULL
+    """,
+)
+
+ADJUSTED_PRICE_REBUILD = f"""
+SELECT ticker, trade_date, 1 / coalesce(product(split * growth) OVER later, 1) AS price_factor,
+    coalesce(product(split) OVER later, 1) AS volume_factor,
+    open_price * price_factor AS adj_open, high_price * price_factor AS adj_high, low_price * price_factor AS adj_low,
+    close_price * price_factor AS adj_close, volume * volume_factor AS adj_volume
+FROM (
+    SELECT *, if(split_ratio > 0, split_ratio::DOUBLE, 1) AS split,
+        if(close_price > 0 AND ex_dividend > 0, 1 + ex_dividend::DOUBLE / close_price::DOUBLE, 1) AS growth
+    FROM ({MERGED_QUOTES})
+) WINDOW later AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""
+
 LISTING_APPEND_BY_POSITION = """
 SELECT matched_by, staging_id, symbol, stock_mkt_name, company_name, market_cap AS market_cap_text,
     if(matched_by = 'name', s.sector, s.industry) AS sector, if(matched_by = 'name', s.industry, s.sector) AS industry

@@ -51,5 +51,5 @@ def chosen_returns(
     spark: SparkSession, source: str, symbols: tuple[str, ...], database: str | None = None
 ) -> DataFrame:
     """The monthly returns of a few chosen symbols side by side, one row per month."""
-    returns = Market(spark, source, database).monthly_returns()
+    returns = Market(spark, source, database, symbols).monthly_returns()
     return panel_views.wide(returns, {symbol: symbol for symbol in symbols}).orderBy("trade_date")

@@ -1,6 +1,6 @@
 """DuckDB statements of what the import jobs return."""
 
-from tickerloom.plans.market_sql import DECIMAL_PATTERN, DELIVERED_PRICES, MONTH_ENDS
+from tickerloom.plans.market_sql import DECIMAL_PATTERN, DELIVERED_PRICES, MONTH_ENDS, using
 from tickerloom.schemas import LISTING_FILE_FIELDS, QUOTE_NUMBERS
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
@@ -49,16 +49,22 @@ FROM ({_split("body")})
 WHERE len(f) = 3 AND f[1] <> '' AND {_is_date("f[2]")} AND (f[3] IN ('', 'NA') OR {_is_number("f[3]", "double")})
 """
 
-CSV_COLUMN_TYPES = f"""
-WITH cells AS (
-    SELECT file_id, line_no, len(f) AS width, generate_subscripts(f, 1)::INT AS column_no, unnest(f) AS cell
-    FROM ({_split("quote_lines")})
-), paired AS (
-    SELECT h.file_id, h.column_no, h.cell AS column_name, r.cell, nullif(nullif(r.cell, ''), 'NA') AS v
+
+def _under_headers(lines: str) -> str:
+    """Each header field beside every record's field below it; `v` is that field unless it is missing."""
+    return f"""
+    WITH cells AS (
+        SELECT file_id, line_no, len(f) AS width, generate_subscripts(f, 1)::INT AS column_no, unnest(f) AS cell
+        FROM ({_split(lines)})
+    )
+    SELECT h.file_id, r.line_no, h.column_no, h.cell AS column_name, r.cell, nullif(nullif(r.cell, ''), 'NA') AS v
     FROM cells h LEFT JOIN cells r
         ON r.file_id = h.file_id AND r.width = h.width AND r.column_no = h.column_no AND r.line_no <> 1
     WHERE h.line_no = 1
-)
+    """
+
+
+_COLUMN_TYPES = f"""
 SELECT file_id, column_no, column_name,
     CASE WHEN count(v) = 0 THEN 'empty'
         WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]{{1,18}}')) THEN 'integer'
@@ -68,4 +74,20 @@ SELECT file_id, column_no, column_name,
 FROM paired GROUP BY file_id, column_no, column_name
 """
 
+CSV_COLUMN_TYPES = using(_COLUMN_TYPES, paired=_under_headers("quote_lines"))
+
+_TYPED_CELLS = f"""
+SELECT file_id, line_no, column_no, column_name, inferred_type,
+    CASE WHEN inferred_type = 'integer' THEN try_cast(v AS BIGINT) END AS integer_value,
+    CASE WHEN inferred_type = 'number' AND {_is_number("v", "double")} THEN try_cast(v AS DOUBLE) END AS number_value,
+    CASE WHEN inferred_type = 'date' THEN try_cast(v AS DATE) END AS date_value,
+    CASE WHEN inferred_type = 'text' THEN v END AS text_value
+FROM paired JOIN ({_COLUMN_TYPES}) USING (file_id, column_no, column_name) WHERE line_no IS NOT NULL
+"""
+
+CSV_INFERRED_IMPORT = " UNION ALL ".join(
+    f"SELECT '{lines}' AS source_table, * FROM ({using(_TYPED_CELLS, paired=_under_headers(lines))})"
+    for lines in ("price_export_lines", "quote_lines", "listing_lines")
+)
+
 DATABASE_PRICE_EXTRACT = f"SELECT *, trade_date IN ({MONTH_ENDS}) AS is_month_end FROM ({DELIVERED_PRICES})"

@@ -1,7 +1,7 @@
 """The relations that most jobs start from."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +10,36 @@ from tickerloom.operators import listings, panel, panel_views, prescreen, quotes
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import PanelSettings
 from tickerloom.operators.skew import prefilter
-from tickerloom.sources.inputs import read_source, source_fingerprint, source_size
+from tickerloom.sources.folders import HadoopPath
+from tickerloom.sources.inputs import read_source, source_fingerprint, source_path, source_size
 from tickerloom.sources.tables import TableSpec
-from tickerloom.workspace import checkpoint
+from tickerloom.workspace import written
 
 log = logging.getLogger(__name__)
 
 NASDAQ = "NASDAQ"
+PANEL_SOURCES = ("eod_quotes", "eod_indices", "custom_calendar")
 
 # Below this size of the quotes, shuffling them costs less than the extra scan that would avoid it.
 PRESCREEN_FROM_BYTES = 1 << 30
 
 
+class UnfitTableError(RuntimeError):
+    """A stored table is out of date, or is not what a report is defined on."""
+
+
 @dataclass(frozen=True)
 class Market:
-    """The source tables in `source`, and what is derived from them or already stored in `database`."""
+    """The source tables in `source`, and what is derived from them or already stored in `database`.
+
+    A stored table is used only while what it was made from is unchanged. With `symbols`, the monthly
+    panel has just those series, and other quotes are filtered out in the scan.
+    """
 
     spark: SparkSession
     source: str
     database: str | None = None
+    symbols: tuple[str, ...] = ()
 
     def raw(self, name: str) -> DataFrame:
         """A source table as it was delivered."""
@@ -38,6 +49,27 @@ class Market:
         """A text that changes whenever one of the named source tables does."""
         return source_fingerprint(self.spark, self.source, *names)
 
+    def origin(self, *sources: str, tables: tuple[TableSpec, ...] = ()) -> dict:
+        """The present state of some source tables and stored tables, to be kept with a table made from them."""
+        return {
+            "sources": list(sources),
+            "fingerprint": self.fingerprint(*sources) if sources else None,
+            "stamps": {spec.name: spec.at(self.spark, self.database).stamp for spec in tables},
+        }
+
+    def is_current(self, spec: TableSpec) -> bool:
+        """Whether the table is stored and nothing in its `origin` has changed. Absent sources cannot contradict it."""
+        table = spec.at(self.spark, self.database)
+        origin = table.properties.get("origin") or self.origin()
+        for name, stamp in origin["stamps"].items():
+            parent = TableSpec(name, {})
+            if parent.at(self.spark, self.database).stamp != stamp or not self.is_current(parent):
+                return False
+        sources = origin["sources"]
+        if sources and all(HadoopPath(self.spark, source_path(self.source, name)).exists() for name in sources):
+            return self.fingerprint(*sources) == origin["fingerprint"]
+        return table.exists
+
     def companies(self) -> DataFrame:
         """The cleaned company list, keyed by symbol and exchange, with numeric market caps."""
         rows = self._stored(catalog.COMPANY_LIST)
@@ -64,8 +96,9 @@ class Market:
 
     def null_sector_quotes(self) -> DataFrame:
         """The quotes of NASDAQ companies without a sector, beside their name and cap."""
-        rows = self._stored(catalog.NULL_SECTOR_QUOTES)
-        return self.build_null_sector_quotes() if rows is None else rows
+        if self.database and self.is_current(catalog.NULL_SECTOR_QUOTES):
+            return catalog.NULL_SECTOR_QUOTES.at(self.spark, self.database).read()
+        return self.build_null_sector_quotes()
 
     def build_null_sector_quotes(self) -> DataFrame:
         """The same rows, joined afresh from the company list and the quote table."""
@@ -91,20 +124,20 @@ class Market:
 
     def monthly_returns(self) -> DataFrame:
         """The monthly return panel."""
-        rows = self._stored(catalog.MONTHLY_RETURNS)
+        rows = self._stored_panel()
         return self.build_monthly_returns() if rows is None else rows
 
     def build_monthly_returns(self, settings: PanelSettings = panel.MONTHLY) -> DataFrame:
         """The monthly return panel, computed afresh from the sources."""
         month_ends = self.month_ends()
-        return panel.returns(self.month_end_cells(month_ends, settings), month_ends, settings)
+        return self._chosen(panel.returns(self.month_end_cells(month_ends, settings), month_ends, settings))
 
     def month_end_cells(
         self, month_ends: Periods, settings: PanelSettings, deliveries: DataFrame | None = None
     ) -> DataFrame:
         """The price cells behind the monthly panel, of the indices and of all or the given `deliveries`."""
         deliveries = self.raw("eod_quotes") if deliveries is None else deliveries
-        delivered = panel.delivered_prices(deliveries, self.raw("eod_indices"), settings)
+        delivered = self._chosen(panel.delivered_prices(deliveries, self.raw("eod_indices"), settings))
         if settings.completeness_basis == "calendar" and settings.min_completeness > 0:
             delivered = delivered.where(month_ends.contain("trade_date"))
         elif source_size(self.spark, self.source, "eod_quotes") > PRESCREEN_FROM_BYTES:
@@ -112,19 +145,40 @@ class Market:
         return panel.period_cells(panel.with_added_prices(delivered.distinct(), settings), month_ends)
 
     def reusable_returns(self) -> DataFrame:
-        """The monthly return panel for a plan that reads it twice, so that the quotes are scanned once."""
-        rows = self._stored(catalog.MONTHLY_RETURNS)
-        return checkpoint(self.build_monthly_returns()) if rows is None else rows
+        """The monthly return panel for a plan that reads it twice, so that the quotes are scanned once.
+
+        Its files are sorted by symbol, so the second read skips to the few series that it wants.
+        """
+        rows = self._stored_panel()
+        return written(self.build_monthly_returns()) if rows is None else rows
 
     def benchmarked_returns(self, benchmark: str) -> DataFrame:
         """The monthly return panel with the benchmark's return beside each row."""
-        return panel_views.with_benchmark(self.reusable_returns(), benchmark)
+        market = replace(self, symbols=(*self.symbols, benchmark)) if self.symbols else self
+        return panel_views.with_benchmark(market.reusable_returns(), benchmark)
+
+    def require_unscreened(self) -> None:
+        """Raise `UnfitTableError` if the stored panel lacks the series that had extreme returns."""
+        if self.database and catalog.MONTHLY_RETURNS.at(self.spark, self.database).properties.get("is_screened"):
+            raise UnfitTableError(f"The panel in {self.database} was stored with max_return, so it lacks series.")
 
     def daily_returns(self, settings: PanelSettings = panel.DAILY) -> DataFrame:
         """The daily return panel."""
         days = self.trading_days()
         return panel.returns(panel.period_cells(self.prices(settings), days), days, settings)
 
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return panel_views.select_symbols(rows, self.symbols) if self.symbols else rows
+
+    def _stored_panel(self) -> DataFrame | None:
+        rows = self._stored(catalog.MONTHLY_RETURNS)
+        if rows is None:
+            return None
+        settings = catalog.MONTHLY_RETURNS.at(self.spark, self.database).properties.get("settings")
+        if settings != str(panel.MONTHLY):
+            log.warning("The panel in %s was not built with the default settings, but with %s", self.database, settings)
+        return self._chosen(rows)
+
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         if self.database is None:
             return None
@@ -132,4 +186,11 @@ class Market:
         if not table.exists:
             log.info("%s has no %s, so it is derived from %s", self.database, spec.name, self.source)
             return None
+        if not self.is_current(spec):
+            raise UnfitTableError(f"What {spec.name} in {self.database} was made from has changed; build it again.")
         return table.read()
+
+
+def panel_properties(settings: PanelSettings, origin: dict) -> dict:
+    """What is stored with a return panel, so that reports can tell whether they may use it."""
+    return {"settings": str(settings), "is_screened": settings.max_return is not None, "origin": origin}

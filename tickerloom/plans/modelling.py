@@ -43,31 +43,47 @@ def min_variance_weights(spark: SparkSession, source: str, database: str | None
 
 
 def return_principal_components(
-    spark: SparkSession, source: str, target: str | None = None, n_components: int = 3
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    n_components: int = 3,
+    database: str | None = None,
+    max_periods: int = principal_components.MAX_PERIODS,
 ) -> DataFrame:
-    """Extract the strongest common movements of all complete return series, and store each symbol's loadings."""
-    components = principal_components.extract(Market(spark, source, target).monthly_returns(), n_components)
+    """Extract the strongest common movements of all complete return series, and store each symbol's loadings.
+
+    `max_periods` guards the submitting process, which holds eight bytes for each pair of periods.
+    """
+    returns = Market(spark, source, database).monthly_returns()
+    components = principal_components.extract(returns, n_components, max_periods)
     store(components.loadings, target or scratch_folder(spark), "component_loadings")
     return components.scores
 
 
 def risk_clusters(
-    spark: SparkSession, source: str, target: str | None = None, benchmark: str = BENCHMARK, k: int = 8
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    benchmark: str = BENCHMARK,
+    k: int = 8,
+    database: str | None = None,
 ) -> DataFrame:
     """Cluster symbols into `k` risk profiles by return, volatility and beta, and store the centres and scaling."""
-    profiles = risk_profiles.cluster(Market(spark, source, target).benchmarked_returns(benchmark), k)
+    profiles = risk_profiles.cluster(Market(spark, source, database).benchmarked_returns(benchmark), k)
     target = target or scratch_folder(spark)
     store(profiles.centres, target, "risk_cluster_centres")
     store(profiles.scaling, target, "risk_cluster_scaling")
     return profiles.members
 
 
-def sector_prediction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def sector_prediction(
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Suggest a sector for every listing, learned from the names, caps and returns of those that have one.
 
     The model is stored, and so is its holdout accuracy beside that of always guessing the commonest sector.
     """
-    market = Market(spark, source, target)
+    market = Market(spark, source, database)
     examples = checkpoint(sectors.features(sectors.with_split(market.companies()), market.monthly_returns()))
     target = target or scratch_folder(spark)
     model = store(sectors.fit(examples), target, "sector_model")
@@ -77,13 +93,17 @@ def sector_prediction(spark: SparkSession, source: str, target: str | None = Non
 
 
 def next_month_return_model(
-    spark: SparkSession, source: str, target: str | None = None, test_from: date = date(2017, 1, 1)
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    test_from: date = date(2017, 1, 1),
+    database: str | None = None,
 ) -> DataFrame:
     """Fit one market-wide model of next month's return, and score it on the months from `test_from` on.
 
     The coefficients are stored, and so is the test error beside that of predicting the training mean.
     """
-    examples = checkpoint(regression.history_examples(Market(spark, source, target).monthly_returns()))
+    examples = checkpoint(regression.history_examples(Market(spark, source, database).monthly_returns()))
     target = target or scratch_folder(spark)
     is_test = F.col("trade_date") >= test_from
     fit = regression.least_squares(examples.where(~is_test), [], "actual_ret", HISTORY_FEATURES)

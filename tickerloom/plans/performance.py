@@ -1,11 +1,14 @@
-"""Reports on the return and risk of each symbol in the monthly return panel."""
+"""Reports on the return and risk of each symbol in the monthly return panel.
+
+A report that is given `symbols` reads only their quotes, and those of its benchmark if it has one.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators import diagnostics, panel_views, performance, risk, series
+from tickerloom.operators import diagnostics, performance, risk, series
 from tickerloom.operators.panel import BENCHMARK
 from tickerloom.operators.performance import MONTHLY_CONVENTIONS, Conventions
 from tickerloom.plans.market import Market
@@ -27,12 +30,16 @@ def performance_report(
     benchmark: str = BENCHMARK,
     symbols: tuple[str, ...] = (),
     conventions: Conventions = MONTHLY_CONVENTIONS,
+    database: str | None = None,
 ) -> DataFrame:
-    """The headline measures of all symbols, or of `symbols` and the benchmark; the four full tables are stored."""
-    returns = Market(spark, source, target).benchmarked_returns(benchmark)
-    if symbols:
-        returns = panel_views.select_symbols(returns, [*symbols, benchmark])
-    measures = checkpoint(performance.measures(returns, conventions))
+    """The headline measures of all symbols, or of `symbols` and the benchmark; the four full tables are stored.
+
+    `target` is only written to. The panel comes from the source, or from `database` if that has a
+    current one from which no extreme series were screened out.
+    """
+    market = Market(spark, source, database, symbols)
+    market.require_unscreened()
+    measures = checkpoint(performance.measures(market.benchmarked_returns(benchmark), conventions))
     target = target or scratch_folder(spark)
     tables = {name: performance.table(measures, columns) for name, columns in _SIDE_TABLES.items()}
     in_parallel(spark, [partial(store, rows, target, name, benchmark=benchmark) for name, rows in tables.items()])
@@ -68,9 +75,10 @@ def capm(
     database: str | None = None,
     benchmark: str = BENCHMARK,
     conventions: Conventions = MONTHLY_CONVENTIONS,
+    symbols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Twelve CAPM measures of each symbol against the benchmark, over the months in which both have a return."""
-    returns = Market(spark, source, database).benchmarked_returns(benchmark)
+    returns = Market(spark, source, database, symbols).benchmarked_returns(benchmark)
     return performance.table(performance.measures(returns, conventions), performance.CAPM)
 
 
@@ -83,15 +91,21 @@ def benchmark_aligned_returns(
 
 
 def cumulative_return_series(
-    spark: SparkSession, source: str, database: str | None = None, benchmark: str = BENCHMARK
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    benchmark: str = BENCHMARK,
+    symbols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every symbol's compounded return to date beside the benchmark's, as drawn in a cumulative return chart."""
-    return series.cumulative_returns(Market(spark, source, database).benchmarked_returns(benchmark))
+    return series.cumulative_returns(Market(spark, source, database, symbols).benchmarked_returns(benchmark))
 
 
-def drawdown_series(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+def drawdown_series(
+    spark: SparkSession, source: str, database: str | None = None, symbols: tuple[str, ...] = ()
+) -> DataFrame:
     """Each symbol's wealth, running peak and fall from that peak, month by month."""
-    return series.with_drawdown(Market(spark, source, database).monthly_returns()).drop("ret")
+    return series.with_drawdown(Market(spark, source, database, symbols).monthly_returns()).drop("ret")
 
 
 def drawdown_episodes(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -99,9 +113,11 @@ def drawdown_episodes(spark: SparkSession, source: str, database: str | None = N
     return series.drawdown_episodes(Market(spark, source, database).monthly_returns())
 
 
-def boxplot_summary(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+def boxplot_summary(
+    spark: SparkSession, source: str, database: str | None = None, symbols: tuple[str, ...] = ()
+) -> DataFrame:
     """The numbers behind a box plot of each symbol's returns: hinges, whiskers, mean and outlier count."""
-    return risk.boxplot(Market(spark, source, database).monthly_returns())
+    return risk.boxplot(Market(spark, source, database, symbols).monthly_returns())
 
 
 def downside_risk(spark: SparkSession, source: str, database: str | None = None, tail_percent: int = 5) -> DataFrame:

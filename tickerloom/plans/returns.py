@@ -1,6 +1,6 @@
 """Jobs that build, refresh, inspect and export the return panel."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tickerloom import catalog
 from tickerloom.operators import panel, panel_views, sketches
 from tickerloom.operators.panel import BENCHMARK, DAILY, MAX_PLAUSIBLE_RETURN, MONTHLY, PanelSettings
-from tickerloom.operators.skew import prefilter
-from tickerloom.plans.market import Market
+from tickerloom.plans.database import merge_quote_files, quote_table_load
+from tickerloom.plans.market import PANEL_SOURCES, Market, panel_properties
+from tickerloom.plans.price_history import PriceHistory
 from tickerloom.sources import wide_csv
 from tickerloom.sources.folders import PublishedFolder
+from tickerloom.sources.inputs import read_source_files, source_files
 from tickerloom.sources.tables import store
 from tickerloom.workspace import checkpoint, scratch_folder
 
@@ -24,10 +26,33 @@ def monthly_returns(
 ) -> DataFrame:
     """Turn daily stock and index prices into the stored panel of screened, gap-filled monthly returns."""
     table = catalog.MONTHLY_RETURNS.at(spark, target or scratch_folder(spark))
-    table.replace(Market(spark, source).build_monthly_returns(settings))
+    market = Market(spark, source)
+    properties = panel_properties(settings, market.origin(*PANEL_SOURCES))
+    table.replace(market.build_monthly_returns(settings), **properties)
     return table.read()
 
 
+def loaded_quote_returns(
+    spark: SparkSession, source: str, target: str | None = None, settings: PanelSettings = MONTHLY
+) -> DataFrame:
+    """Merge the quote files into the stored quote table, and store the monthly panel of that table for the reports.
+
+    Unlike in `monthly_returns`, a bar counts only in its winning version, so a correction replaces a
+    price instead of being averaged with it. Each return is given beside its month-end `price`.
+    """
+    target = target or scratch_folder(spark)
+    market = Market(spark, source, target)
+    if not market.is_current(catalog.QUOTES):
+        quote_table_load(spark, source, target)
+    merge_quote_files(spark, source, target)
+    properties = panel_properties(settings, market.origin("eod_indices", "custom_calendar", tables=(catalog.QUOTES,)))
+    month_ends = market.month_ends()
+    cells = market.month_end_cells(month_ends, settings, catalog.QUOTES.at(spark, target).read())
+    priced = checkpoint(panel.returns(cells, month_ends, settings, "price"))
+    catalog.MONTHLY_RETURNS.at(spark, target).replace(priced, **properties)
+    return priced
+
+
 def daily_returns(spark: SparkSession, source: str, settings: PanelSettings = DAILY) -> DataFrame:
     """The return panel at daily frequency, aligned to all trading days, with short gaps filled."""
     return Market(spark, source).daily_returns(settings)
@@ -40,45 +65,64 @@ def monthly_returns_refresh(
     settings: PanelSettings = MONTHLY,
     first_cutoff: datetime = datetime(2017, 12, 1),
 ) -> DataFrame:
-    """Take the quotes received since the stored panel's cutoff into it, and list the returns that changed.
+    """Take the quote files that are new since the last refresh into the stored panel, and list the changed returns.
 
-    A missing panel is first built from the quotes received before `first_cutoff`. Only symbols with
-    new quotes are recomputed, unless the settings, the calendar or the indices have changed. The
-    new cutoff is published together with the changed returns, so a stop leaves both as they were.
+    A missing panel is first built from the quotes received before `first_cutoff`. New rows are found
+    by their files, whatever their `received_at`, and are added to the stored `PriceHistory`. That is
+    rebuilt only if a known file, the settings, the calendar or the indices have changed. The panel's
+    cutoff, the end of all arrivals so far, is published with the changed returns.
     """
+    target = target or scratch_folder(spark)
     market = Market(spark, source)
-    deliveries, month_ends = market.raw("eod_quotes"), market.month_ends()
+    properties = panel_properties(settings, market.origin(*PANEL_SOURCES))
+    basis = f"{settings}; {market.fingerprint('eod_indices', 'custom_calendar')}"
+    files = checkpoint(source_files(spark, source, "eod_quotes"))
+    table, seen, cells = (
+        spec.at(spark, target) for spec in (catalog.MONTHLY_RETURNS, catalog.PANEL_PRICES, catalog.PANEL_PRICE_CELLS)
+    )
+    history = PriceHistory(seen, cells, market.month_ends(), settings)
 
-    def returns_of(quotes: DataFrame) -> DataFrame:
-        return panel.returns(market.month_end_cells(month_ends, settings, quotes), month_ends, settings)
+    def restart(quotes: DataFrame, **ledger: DataFrame) -> None:
+        prices = panel.delivered_prices(quotes, market.raw("eod_indices"), settings)
+        history.restart(prices, history.batch + 1, basis=basis, **ledger)
 
-    basis = f"{settings}; {market.fingerprint('eod_indices', 'custom_calendar')}"
-    cutoff = first_cutoff.isoformat()
-    table = catalog.MONTHLY_RETURNS.at(spark, target or scratch_folder(spark))
+    arrivals, cutoff = market.raw("eod_quotes"), table.properties.get("cutoff", first_cutoff.isoformat())
     if not table.exists:
-        table.replace(returns_of(deliveries.where(~_received_since(cutoff))), cutoff=cutoff, basis=basis)
-
-    if table.properties.get("basis") == basis:
-        cutoff = table.properties["cutoff"]
-        arrivals = _last_arrivals(deliveries.where(_received_since(cutoff)))
-        touched = arrivals.selectExpr("ticker AS symbol")
-        before = table.read().join(touched, "symbol")
-        after = returns_of(prefilter(deliveries, arrivals, ["ticker"])).join(touched, "symbol")
-    else:
-        arrivals, before, after = deliveries, table.read(), returns_of(deliveries)
-
-    changes = checkpoint(panel.changed_returns(before, after))
+        restart(arrivals.where(~_received_since(cutoff)))
+        earlier = history.changed_returns(table).withColumnRenamed("new_ret", "ret")
+        incomplete = properties | {"origin": properties["origin"] | {"fingerprint": None}}
+        table.replace(earlier, batch=history.batch, cutoff=cutoff, **incomplete)
+        arrivals = arrivals.where(_received_since(cutoff))
+        history.add(panel.as_prices(arrivals, settings), history.batch + 1, ledger=files)
+    elif seen.properties.get("basis") != basis or not seen.read_ledger().subtract(files).isEmpty():
+        restart(arrivals, ledger=files)
+    elif (arrivals := read_source_files(spark, source, "eod_quotes", files.subtract(seen.read_ledger()))) is not None:
+        history.add(panel.as_prices(arrivals, settings), history.batch + 1, ledger=files)
+
+    changes = checkpoint(history.changed_returns(table))
+    cutoff = cutoff if arrivals is None else max(cutoff, _just_after(arrivals))
     updates = changes.withColumnRenamed("new_ret", "ret")
-    table.upsert(updates, delete_where="outcome = 'removed'", cutoff=_just_after(arrivals) or cutoff, basis=basis)
+    table.upsert(updates, delete_where="outcome = 'removed'", batch=history.batch, cutoff=cutoff, **properties)
     return changes.where(f"(abs(new_ret - old_ret) <= {_NEGLIGIBLE_CHANGE}) IS NOT TRUE")
 
 
-def monthly_returns_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the return panel as wide CSV, in place of any earlier export, and return its cells as read back."""
+def monthly_returns_export(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str | None = None,
+    cells_per_file: int = wide_csv.CELLS_PER_FILE,
+) -> DataFrame:
+    """Export the return panel as wide CSV, in place of any earlier export, and return its cells as read back.
+
+    The table is cut into files of `cells_per_file` cells at most. The export's manifest lists these
+    `pieces` in the order in which they join up.
+    """
     exports = PublishedFolder(spark, target or scratch_folder(spark), "monthly_returns_csv")
     part = exports.new_part()
-    wide_csv.write(Market(spark, source, target).monthly_returns(), exports.path(part))
-    exports.publish({"export": [part]})
+    wide_csv.write(Market(spark, source, database).monthly_returns(), exports.path(part), cells_per_file)
+    pieces = [f"{part}/{piece}" for piece in wide_csv.pieces(spark, exports.path(part))]
+    exports.publish({"export": [part], "pieces": pieces})
     return wide_csv.read(spark, exports.path(part))
 
 
@@ -109,10 +153,14 @@ def month_end_price_panel(spark: SparkSession, source: str, settings: PanelSetti
 
 
 def extreme_return_screen(
-    spark: SparkSession, source: str, target: str | None = None, max_return: float = MAX_PLAUSIBLE_RETURN
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    max_return: float = MAX_PLAUSIBLE_RETURN,
+    database: str | None = None,
 ) -> DataFrame:
     """Give each series' largest monthly return, and store the panel without those that exceed `max_return`."""
-    returns = Market(spark, source, target).reusable_returns()
+    returns = Market(spark, source, database).reusable_returns()
     screened = panel.without_extreme_series(returns, max_return)
     store(screened, target or scratch_folder(spark), "screened_monthly_returns")
     return panel.largest_returns(returns, max_return)
@@ -157,11 +205,7 @@ def _received_since(cutoff: str) -> Column:
     return F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
 
 
-def _last_arrivals(deliveries: DataFrame) -> DataFrame:
-    return checkpoint(deliveries.groupBy("ticker").agg(F.max("received_at").alias("received_at")))
-
-
-def _just_after(arrivals: DataFrame) -> str | None:
-    """The earliest cutoff that all these arrivals lie before; None if there are none."""
-    newest = arrivals.selectExpr("max(received_at)").first()[0]
-    return (newest + timedelta(microseconds=1)).isoformat() if newest else None
+def _just_after(arrivals: DataFrame) -> str:
+    """The earliest cutoff that all these arrivals lie before; empty if there are none."""
+    newest = arrivals.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()[0]
+    return (newest or "").replace(" ", "T")

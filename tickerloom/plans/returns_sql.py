@@ -1,6 +1,7 @@
 """DuckDB statements of what the return panel jobs return."""
 
 from tickerloom.plans import market_sql
+from tickerloom.plans.database_sql import MERGED_QUOTES
 from tickerloom.plans.market_sql import DAILY_CELLS, MONTH_END_PRICES, MONTH_ENDS, PANEL, SCREENED_PANEL, using
 
 MONTHLY_RETURNS = PANEL
@@ -11,6 +12,15 @@ DAILY_PRICE_PANEL = DAILY_CELLS
 
 MONTH_END_PRICE_PANEL = MONTH_END_PRICES
 
+LOADED_QUOTE_RETURNS = using(
+    f"""
+    SELECT symbol, trade_date, price, ret
+    FROM aligned JOIN ({market_sql.returns_of("FROM aligned")}) USING (symbol, trade_date)
+    """,
+    merged=MERGED_QUOTES,
+    aligned=using(MONTH_END_PRICES, eod_quotes="SELECT * FROM merged"),
+)
+
 MONTHLY_RETURNS_REFRESH = using(
     """
     SELECT symbol, trade_date, if(o.symbol IS NULL, 'inserted', 'updated') AS outcome,

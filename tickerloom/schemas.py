@@ -54,6 +54,7 @@ RETURN: Schema = PANEL_KEY | {"ret": "double"}
 
 LINE_KEY: Schema = typed("bigint", "file_id", "line_no")
 LINE: Schema = LINE_KEY | {"line_text": "string"}
+FILE: Schema = {"path": "string"} | typed("bigint", "length", "modified_millis")
 REASON: Schema = {"reason": "string"}
 
 SOURCES: dict[str, Schema] = {

@@ -8,6 +8,7 @@ as restore points. Nothing is deleted here; retention is left to whoever owns th
 import json
 import logging
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -25,10 +26,6 @@ class HadoopPath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def count_children(self) -> int:
-        """The number of entries in the folder, 0 if it is absent."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
-
     def child_names(self) -> list[str]:
         """The names of the entries in the folder."""
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
@@ -37,12 +34,14 @@ class HadoopPath:
         """The bytes of the file, or of all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def fingerprint(self) -> str:
-        """The path with its file count, total size and modification time."""
-        status = self._files.getFileStatus(self._path)
-        content = self._files.getContentSummary(self._path)
-        facts = (status.getPath().toString(), content.getFileCount(), content.getLength(), status.getModificationTime())
-        return " ".join(map(str, facts))
+    def files(self) -> list[tuple[str, int, int]]:
+        """Path, length and time in milliseconds of the visible files that this path or pattern names or holds."""
+        matches = self._files.globStatus(self._path)
+        if matches is None:
+            raise FileNotFoundError(f"{self._path.toString()} does not exist.")
+        found = (status for match in matches for status in self._files.listStatus(match.getPath()) if status.isFile())
+        listed = [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found]
+        return [file for file in listed if not file[0].rpartition("/")[2].startswith(("_", "."))]
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -74,7 +73,7 @@ class PublishedFolder:
         self.spark = spark
         self.root = root
         self.name = name
-        self.version = self._file("versions").count_children()
+        self.version = self._last_version()
         self.manifest = self.manifest_at(self.version) if self.version else {}
 
     def new_part(self) -> str:
@@ -102,6 +101,13 @@ class PublishedFolder:
         self.manifest = manifest
         log.info("Published version %d of %s in %s", self.version, self.name, self.root)
 
+    def _last_version(self) -> int:
+        """Found by doubling and halving, since a stream leaves too many manifests to list them for each batch."""
+        beyond = 1
+        while self._manifest_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._manifest_file(n).exists())
+
     def _manifest_file(self, version: int) -> HadoopPath:
         return self._file(f"versions/{version:08d}.json")
 

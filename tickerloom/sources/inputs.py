@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import schemas
 from tickerloom.sources.folders import HadoopPath
@@ -22,9 +23,29 @@ def stream_source(spark: SparkSession, source: str, name: str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+def source_files(spark: SparkSession, source: str, *names: str) -> DataFrame:
+    """The path, length and modification time of each file of the named source tables. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([source_path(source, name) for name in names])
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_millis")
+
+
 def source_fingerprint(spark: SparkSession, source: str, *names: str) -> str:
-    """A text that changes whenever files of the named source tables are added or replaced."""
-    return "; ".join(HadoopPath(spark, source_path(source, name)).fingerprint() for name in names)
+    """A text that changes whenever a file of the named source tables is added, removed or rewritten."""
+    return source_files(spark, source, *names).selectExpr("concat_ws(' ', count(*), bit_xor(xxhash64(*)))").first()[0]
+
+
+def read_source_files(spark: SparkSession, source: str, name: str, files: DataFrame) -> DataFrame | None:
+    """The rows of at least the given `source_files` of a table, or None if none are given.
+
+    Spark skips the files outside their span of times and lengths without opening them.
+    """
+    spans = files.selectExpr("min(modified_millis)", "max(modified_millis)", "min(length)", "max(length)").first()
+    if spans[0] is None:
+        return None
+    times = (F.timestamp_millis(F.lit(millis)) for millis in spans[:2])
+    in_time = read_source(spark, source, name).where(F.col("_metadata.file_modification_time").between(*times))
+    return in_time.where(F.col("_metadata.file_size").between(*spans[2:]))
 
 
 def source_size(spark: SparkSession, source: str, name: str) -> int:

@@ -1,36 +1,50 @@
 """Stored Parquet tables with a declared schema, whose every change is published in one step.
 
-Parquet files cannot be updated, and rewriting a large table for a few corrections is wasteful. An
-upsert therefore stores only the changed rows, which readers lay over the rest; only when they
-amount to a tenth of the table is it rewritten.
+A table is a list of pieces: folders that Spark wrote, each within one partition. An upsert stores
+only the changed rows, which readers lay over the rest by a broadcast. Once they are too many for
+that, or a partition has too many pieces, just the partitions concerned are rewritten.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.operators.ordering import latest_per_key
-from tickerloom.schemas import Schema, ddl
+from tickerloom.operators.skew import few_values, fits_broadcast
+from tickerloom.schemas import FILE, Schema, ddl
 from tickerloom.sources.folders import HadoopPath, PublishedFolder
 from tickerloom.sources.inputs import literal_rows
 
 Audit = Callable[[DataFrame], None]
 
-MAX_PENDING_UPSERTS = 16
-MAX_PENDING_SHARE = 0.1
+MAX_PIECES = 16
 
+_MAX_PUSHED_VALUES = 1_000
+_ROWS_PER_CLUSTERED_PAGE = 500
 _CHANGE_MARKS: Schema = {"_version": "int", "_deleted": "boolean"}
-_EMPTY = {"rows": [], "changes": [], "last_write": [], "properties": {}}
+_EMPTY = {"rows": [], "changes": [], "last_write": [], "ledger": [], "properties": {}}
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, and the unique, non-null `key` that upserts match on."""
+    """A table's name, columns and layout.
+
+    Attributes:
+        key: The unique, non-null columns that upserts match on.
+        partition: A formula over the key for the number of a row's partition.
+        is_clustered: Gather each partition and sort it by the first column, at the cost of a shuffle,
+            so that `read_near` can skip nearly all of it.
+    """
 
     name: str
     schema: Schema
     key: Sequence[str] = ()
+    partition: str | None = None
+    is_clustered: bool = False
 
     def at(self, spark: SparkSession, database: str) -> "Table":
         """This table in the folder `database`, whether or not it has been stored yet."""
@@ -38,10 +52,12 @@ class TableSpec:
 
 
 class Table:
-    """A stored table. Keyword `properties` of a write are published together with its rows."""
+    """A stored table. A write publishes its keyword `properties`, and any `ledger` of source files, with its rows."""
 
     def __init__(self, spec: TableSpec, folder: PublishedFolder):
-        self.spec = spec
+        # Pieces can only be pruned and rewritten by the partitions that they were written in.
+        stored = folder.manifest.get("table", asdict(spec))
+        self.spec = replace(spec, partition=stored.get("partition"), is_clustered=stored.get("is_clustered", False))
         self._folder = folder
 
     @property
@@ -49,10 +65,15 @@ class Table:
         """The number of changes published so far."""
         return self._folder.version
 
+    @property
+    def stamp(self) -> str | None:
+        """A name for the present content. Every write gives a new one; compacting and restoring do not."""
+        return self._manifest.get("stamp")
+
     @property
     def exists(self) -> bool:
-        """Whether anything, even an empty table, has been published."""
-        return self.version > 0
+        """Whether anything, even an empty table, has been published and not dropped."""
+        return "table" in self._manifest
 
     @property
     def properties(self) -> dict:
@@ -61,18 +82,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, none if the table does not exist. Later writes do not alter them."""
-        rows = self._scan(self._manifest["rows"], self.spec.schema)
-        if not self._manifest["changes"]:
-            return rows
-        changes, columns = self._pending_changes(), list(self.spec.schema)
-        untouched = rows.join(changes, list(self.spec.key), "left_anti")
-        return untouched.select(columns).union(changes.where("NOT _deleted").select(columns))
+        return self._merged(self._manifest, F.broadcast)
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows that share their partition and first column with one of `wanted`, and few others."""
+        manifest, first = self._manifest, next(iter(self.spec.schema))
+        if not self.exists:
+            return self.read()
+        if self.spec.partition:
+            partitions = wanted.selectExpr(self._partition).distinct().collect()
+            manifest = _within(manifest, {str(row.partition) for row in partitions})
+        values = few_values(wanted.select(first).distinct(), first, _MAX_PUSHED_VALUES)
+        rows = self._merged(manifest, F.broadcast)
+        return rows if values is None else rows.where(F.col(first).isin(values))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest write stored."""
         written = self._scan(self._manifest["last_write"], self.spec.schema | _CHANGE_MARKS)
         return written.where("_deleted IS NOT TRUE").drop(*_CHANGE_MARKS)
 
+    def read_ledger(self) -> DataFrame:
+        """The source files that the table has taken in, as its writer last listed them."""
+        return self._scan(self._manifest["ledger"], FILE)
+
     def replace(
         self, rows: DataFrame, *, audit: Audit | None = None, quarantine: "Table | None" = None, **properties
     ) -> None:
@@ -80,20 +112,19 @@ class Table:
 
         With a `quarantine` table, rows that have a non-null `reason` become its content instead.
         """
-        parts, quarantined = self._write_apart(rows, quarantine) if quarantine else (self._write(rows), [])
+        pieces, quarantined = self._write_apart(rows, quarantine) if quarantine else (self._write(rows), [])
         if audit:
-            audit(self._scan(parts, self.spec.schema))
+            audit(self._scan(pieces, self.spec.schema))
         if quarantine:
-            quarantine._publish(_EMPTY, "rows", quarantined, properties)
-        self._publish(_EMPTY, "rows", parts, properties)
+            quarantine._publish(_EMPTY, "rows", quarantined)
+        self._publish(_EMPTY, "rows", pieces, **properties)
 
     def append(self, rows: DataFrame, *, by_position: bool = False, **properties) -> None:
         """Add rows, matching their columns to the table's by name or by position."""
         if by_position:
             rows = rows.toDF(*self.spec.schema)
-        if self._manifest["changes"]:
-            self.compact()
-        self._publish(self._manifest, "rows", self._write(rows), properties)
+        settled = self._rewritten(self._manifest, set(map(_partition_of, self._manifest["changes"])))
+        self._publish(settled, "rows", self._write(rows), **properties)
 
     def upsert(self, rows: DataFrame, *, delete_where: str = "false", **properties) -> None:
         """Insert `rows`, each in the place of the stored row with its key if there is one.
@@ -106,17 +137,20 @@ class Table:
             self.append(rows.where(f"({delete_where}) IS NOT TRUE"), **properties)
             return
         marked = rows.selectExpr("*", f"{self.version + 1} AS _version", f"({delete_where}) IS TRUE AS _deleted")
-        self._publish(self._manifest, "changes", self._write(marked, _CHANGE_MARKS), properties)
-        if len(self._manifest["changes"]) > MAX_PENDING_UPSERTS:
-            self._merge_pending_changes()
+        self._publish(self._manifest, "changes", self._write(marked, _CHANGE_MARKS), **properties)
 
     def truncate(self) -> None:
         """Empty the table, or create it empty."""
-        self._publish(_EMPTY, "rows", [], {})
+        self._publish(_EMPTY, "rows", [])
+
+    def drop(self) -> None:
+        """Make the table absent. Its files and earlier versions stay."""
+        if self.exists:
+            self._folder.publish({})
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it needs no join."""
-        self._folder.publish(self._manifest | {"rows": self._write(self.read()), "changes": []})
+        """Rewrite each partition in one piece, so that reading it needs no join."""
+        self._folder.publish(self._rewritten(self._manifest, _count_pieces(self._manifest)))
 
     def restore(self, version: int) -> None:
         """Bring back the rows and properties of an earlier version."""
@@ -124,43 +158,72 @@ class Table:
 
     @property
     def _manifest(self) -> dict:
-        return self._folder.manifest or _EMPTY
+        return _EMPTY | self._folder.manifest
 
-    def _pending_changes(self) -> DataFrame:
-        changes = self._scan(self._manifest["changes"], self.spec.schema | _CHANGE_MARKS)
-        return latest_per_key(changes, self.spec.key, ["_version"]) if len(self._manifest["changes"]) > 1 else changes
-
-    def _merge_pending_changes(self) -> None:
-        changes = self._pending_changes()
-        if changes.count() > MAX_PENDING_SHARE * self._scan(self._manifest["rows"], self.spec.schema).count():
-            self.compact()
-        else:
-            self._folder.publish(self._manifest | {"changes": self._write(changes, _CHANGE_MARKS)})
+    @property
+    def _partition(self) -> str:
+        return f"coalesce(bigint({self.spec.partition}), 0) AS partition"
 
-    def _publish(self, base: dict, kind: str, parts: list[str], properties: dict) -> None:
-        update = {kind: base[kind] + parts, "last_write": parts, "properties": base["properties"] | properties}
-        self._folder.publish(base | update | {"table": asdict(self.spec)})
+    def _merged(self, manifest: dict, hinted: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> DataFrame:
+        rows, key = self._scan(manifest["rows"], self.spec.schema), list(self.spec.key)
+        if not manifest["changes"]:
+            return rows
+        changes = self._scan(manifest["changes"], self.spec.schema | _CHANGE_MARKS)
+        untouched = rows.join(hinted(changes.select(key)), key, "left_anti")
+        if len(set(map(_partition_of, manifest["changes"]))) < len(manifest["changes"]):
+            changes = latest_per_key(changes, key, ["_version"])
+        return untouched.select(rows.columns).union(changes.where("NOT _deleted").select(rows.columns))
+
+    def _rewritten(self, manifest: dict, partitions: Collection[str]) -> dict:
+        """The manifest after these partitions have been written anew, with their changes applied."""
+        if not partitions:
+            return manifest
+        others = _within(manifest, _count_pieces(manifest).keys() - partitions)
+        return others | {"rows": others["rows"] + self._write(self._merged(_within(manifest, partitions)))}
+
+    def _publish(self, base: dict, kind: str, pieces: list[str], ledger: DataFrame | None = None, **properties) -> None:
+        manifest = base | {kind: base[kind] + pieces, "last_write": pieces, "stamp": uuid.uuid4().hex}
+        due = {partition for partition, n_pieces in _count_pieces(manifest).items() if n_pieces > MAX_PIECES}
+        if kind == "changes":
+            keys = self._scan(manifest["changes"], self.spec.schema).select(*self.spec.key)
+            due.update(() if fits_broadcast(keys) else map(_partition_of, manifest["changes"]))
+        manifest = self._rewritten(manifest, due)
+        if ledger is not None:
+            manifest["ledger"] = [self._folder.new_part()]
+            _conform(ledger, FILE).write.parquet(self._folder.path(*manifest["ledger"]))
+        self._folder.publish(manifest | {"properties": base["properties"] | properties, "table": asdict(self.spec)})
 
     def _write(self, rows: DataFrame, extra: Schema | None = None) -> list[str]:
-        part = self._folder.new_part()
-        _conform(rows, self.spec.schema | (extra or {})).write.parquet(self._folder.path(part))
-        return [part]
+        return self._pieces_in(self._write_part(_conform(rows, self.spec.schema | (extra or {}))))
 
     def _write_apart(self, rows: DataFrame, quarantine: "Table") -> tuple[list[str], list[str]]:
         """Write accepted and rejected rows to separate subfolders in a single pass over the input."""
-        part = self._folder.new_part()
         routed = _conform(rows, self.spec.schema | quarantine.spec.schema)
-        routed = routed.selectExpr("*", "reason IS NOT NULL AS rejected")
-        routed.write.partitionBy("rejected").parquet(self._folder.path(part))
-        return self._if_written(f"{part}/rejected=false"), self._if_written(f"{part}/rejected=true")
-
-    def _if_written(self, part: str) -> list[str]:
-        return [part] if HadoopPath(self._folder.spark, self._folder.path(part)).exists() else []
-
-    def _scan(self, parts: list[str], schema: Schema) -> DataFrame:
-        if not parts:
+        part = self._write_part(routed.selectExpr("*", "reason IS NOT NULL AS rejected"), "rejected")
+        return self._pieces_in(f"{part}/rejected=false"), self._pieces_in(f"{part}/rejected=true")
+
+    def _write_part(self, rows: DataFrame, *by: str) -> str:
+        part, options = self._folder.new_part(), {}
+        if self.spec.partition:
+            rows, by = rows.selectExpr("*", self._partition), (*by, "partition")
+        if self.spec.is_clustered:
+            rows = rows.hint("rebalance", *by).sortWithinPartitions(*by, rows.columns[0])
+            options["parquet.page.row.count.limit"] = _ROWS_PER_CLUSTERED_PAGE
+        rows.write.options(**options).parquet(self._folder.path(part), partitionBy=list(by))
+        return part
+
+    def _pieces_in(self, part: str) -> list[str]:
+        folder = HadoopPath(self._folder.spark, self._folder.path(part))
+        if not folder.exists():
+            return []
+        if not self.spec.partition:
+            return [part]
+        return [f"{part}/{name}" for name in folder.child_names() if name.startswith("partition=")]
+
+    def _scan(self, pieces: list[str], schema: Schema) -> DataFrame:
+        if not pieces:
             return literal_rows(self._folder.spark, [], schema).limit(0)
-        return self._folder.spark.read.schema(ddl(schema)).parquet(*map(self._folder.path, parts))
+        return self._folder.spark.read.schema(ddl(schema)).parquet(*map(self._folder.path, pieces))
 
 
 def store(rows: DataFrame, database: str, name: str, **properties) -> DataFrame:
@@ -184,5 +247,18 @@ def table_names(spark: SparkSession, database: str) -> list[str]:
     return [name for name in names if "table" in PublishedFolder(spark, database, name).manifest]
 
 
+def _partition_of(piece: str) -> str:
+    return piece.partition("/partition=")[2]
+
+
+def _count_pieces(manifest: dict) -> Counter:
+    return Counter(map(_partition_of, manifest["rows"] + manifest["changes"]))
+
+
+def _within(manifest: dict, partitions: Collection[str]) -> dict:
+    kinds = ("rows", "changes")
+    return manifest | {kind: [p for p in manifest[kind] if _partition_of(p) in partitions] for kind in kinds}
+
+
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in schema.items()))

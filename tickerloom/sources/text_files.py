@@ -1,31 +1,44 @@
 """CSV files as a table of numbered lines, the form in which the import jobs take them."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.ordering import number_runs, with_position
-from tickerloom.operators.skew import join_skewed
+from tickerloom.schemas import FILE, ddl
+from tickerloom.sources.folders import HadoopPath
+from tickerloom.workspace import checkpoint
+
+DELIVERY = {"file_id": "bigint"} | FILE
 
-DELIVERY = {"delivered_at": "timestamp", "file_path": "string"}
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
-def read_lines(spark: SparkSession, files: str, first_file_id: int = 1, known: DataFrame | None = None) -> DataFrame:
-    """The (file_id, line_no, line_text) and `DELIVERY` columns of a file, folder or pattern.
+def deliveries(spark: SparkSession, files: str, known: DataFrame | None = None) -> DataFrame:
+    """The `DELIVERY` of each file of a file, folder or pattern that is not among the `known` ones.
 
-    Files are numbered by modification time and then path, so a later delivery has a higher id;
-    deliveries that are already `known` are left out. Large files are read in parallel splits and
-    still get their true line numbers.
+    Files, empty ones too, are numbered after those by modification time and then path, so a later
+    delivery has a higher id.
     """
-    delivery = list(DELIVERY)
-    text = spark.read.text(files).selectExpr(
-        "value AS line_text",
-        "_metadata.file_modification_time AS delivered_at",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-    )
-    lines = number_runs(text, delivery, F.col("file_block_start")).withColumnRenamed("position", "line_no")
-    new = lines.select(delivery).distinct()
+    listed = [dict(zip(FILE, file)) for file in HadoopPath(spark, files).files()]
+    columns = pa.schema(zip(FILE, [pa.string(), pa.int64(), pa.int64()]))
+    new, last_id = spark.createDataFrame(pa.Table.from_pylist(listed, columns), ddl(FILE)), 0
     if known is not None:
-        new = new.subtract(known.select(delivery).distinct())
-    ids = with_position(new, [], delivery).selectExpr(*delivery, f"position + {first_file_id - 1} AS file_id")
-    return join_skewed(lines, ids, delivery).select("file_id", "line_no", "line_text", *delivery)
+        new, last_id = new.subtract(known.select(*FILE)), known.selectExpr("coalesce(max(file_id), 0)").first()[0]
+    ordered = with_position(new, [], ["modified_millis", "path"])
+    return checkpoint(ordered.selectExpr(f"position + {last_id} AS file_id", *FILE))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The `line_no` and `line_text` of some `deliveries`, beside their columns. No other file is opened.
+
+    CR, LF and CRLF end a line, and a byte order mark at the start of a file is dropped. Large files
+    are read in parallel splits and still get their true line numbers.
+    """
+    paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.select("path").collect()]
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+    text = files.sparkSession.read.text(paths).selectExpr("value AS line_text", path, "_metadata.file_block_start")
+    lines = number_runs(text, ["path"], F.col("file_block_start"), files)
+    return lines.selectExpr(*DELIVERY, "position AS line_no", "line_text")

@@ -33,16 +33,21 @@ def write(panel: DataFrame, folder: str, cells_per_file: int = CELLS_PER_FILE) -
         .groupBy("line_no", *named(first_column=first_column))
         .agg(*named(text="array_join(sort_array(collect_list(struct(column_no, text))).text, ',')"))
     )
-    pieces = stretches.selectExpr(
+    placed = stretches.selectExpr(
         f"format_string('%06d', line_no - (line_no - 1) % {lines_per_file}) AS line",
         "format_string('%012d', first_column) AS column",
         f"first_column + {cells_per_file} > {width} AS ends_line",
         "line_no",
         "text",
     )
-    _write_pieces(pieces.where("ends_line"), folder, ending="\n", mode="error")
+    _write_pieces(placed.where("ends_line"), folder, ending="\n", mode="error")
     if width > cells_per_file:
-        _write_pieces(pieces.where("NOT ends_line"), folder, ending=",", mode="append")
+        _write_pieces(placed.where("NOT ends_line"), folder, ending=",", mode="append")
+
+
+def pieces(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a written table, relative to its folder, in the order in which they join up."""
+    return sorted("/".join(path.split("/")[-3:]) for path in spark.read.text(folder).inputFiles())
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +84,7 @@ def _cells(series: DataFrame) -> DataFrame:
     )
 
 
-def _write_pieces(pieces: DataFrame, folder: str, ending: str, mode: str) -> None:
-    ordered = pieces.repartition("line", "column").sortWithinPartitions("line", "column", "line_no")
+def _write_pieces(stretches: DataFrame, folder: str, ending: str, mode: str) -> None:
+    ordered = stretches.repartition("line", "column").sortWithinPartitions("line", "column", "line_no")
     writer = ordered.select("line", "column", "text").write.mode(mode).partitionBy("line", "column")
     writer.option("maxRecordsPerFile", 0).text(folder, lineSep=ending)

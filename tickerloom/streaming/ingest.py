@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import catalog
 from tickerloom.functions import named
@@ -66,15 +65,11 @@ def stream_arrival_monitor(
 def count_arrivals(arrivals: DataFrame, batch_id: int, target: str) -> None:
     """Record the deliveries that one batch is the first to bring, and then add the batch to the daily figures.
 
-    A repeat has the arrival time of its original, so only the batch's own span of days is looked up.
+    A repeat has the arrival time of its original, so only the batch's own days are looked up.
     """
     seen = catalog.LIVE_DELIVERIES.at(arrivals.sparkSession, target)
     if awaits(seen, batch_id):
-        earlier = seen.read()
-        if seen.exists:
-            span = arrivals.selectExpr("min(received_date)", "max(received_date)").first()
-            earlier = earlier.where(F.col("received_date").between(*span))
-        seen.append(arrivals.distinct().join(earlier, "quote_id", "left_anti"), batch=batch_id)
+        seen.append(arrivals.distinct().join(seen.read_near(arrivals), "quote_id", "left_anti"), batch=batch_id)
 
     figures = catalog.LIVE_ARRIVALS.at(arrivals.sparkSession, target)
     if awaits(figures, batch_id):

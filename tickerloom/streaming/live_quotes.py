@@ -15,9 +15,11 @@ from tickerloom.plans.market import NASDAQ, Market
 from tickerloom.schemas import DELIVERY_ORDER, QUOTE_KEY
 from tickerloom.sources.tables import Table
 from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
-from tickerloom.workspace import cached, scratch_folder
+from tickerloom.workspace import checkpoint, scratch_folder
 
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
+_CLOSE = "struct(trade_date, adj_close)"
+_MONTH = "trunc(trade_date, 'month') AS month"
 
 
 def stream_latest_quotes(
@@ -79,18 +81,33 @@ def stream_extreme_return_alerts(
 def update_alerts(deliveries: DataFrame, batch_id: int, target: str, max_return: float) -> None:
     """Merge one batch into the current closes, then raise, change and withdraw alerts.
 
-    A ticker is looked at again only from its earliest changed date, and the one close before that.
+    Only the months that the batch changed are read again. What they need from a ticker's other months,
+    however far away, is the first and last usable close of each, and those edges are kept apart.
     """
-    closes = catalog.LIVE_CLOSES.at(deliveries.sparkSession, target)
-    alerts = catalog.LIVE_ALERTS.at(deliveries.sparkSession, target)
+    closes, edges, alerts = (
+        spec.at(deliveries.sparkSession, target)
+        for spec in (catalog.LIVE_CLOSES, catalog.LIVE_MONTH_EDGES, catalog.LIVE_ALERTS)
+    )
     _upsert_if_later(closes, quotes.latest_deliveries(deliveries), batch_id)
     if not awaits(alerts, batch_id):
         return
-    touched = closes.read_last_write().groupBy("ticker").agg(*named(since="min(trade_date)"))
-    history = closes.read().where("adj_close > 0").join(touched, "ticker")
-    last_untouched = latest_per_key(history.where("trade_date < since"), ["ticker"], ["trade_date"])
-    due = quotes.extreme_returns(history.where("trade_date >= since").union(last_untouched), max_return)
-    standing = alerts.read().join(touched, "ticker").where("trade_date >= since")
+    key = list(edges.spec.key)
+    touched = checkpoint(closes.read_last_write().selectExpr("ticker", _MONTH).distinct())
+    usable = closes.read_near(touched.withColumnRenamed("month", "trade_date")).where("adj_close > 0")
+    days = checkpoint(usable.selectExpr(*QUOTE_KEY, "adj_close", _MONTH).join(touched, key, "left_semi"))
+    if awaits(edges, batch_id):
+        ends = days.groupBy(key).agg(*named(opening=f"min({_CLOSE})", closing=f"max({_CLOSE})"))
+        edges.upsert(touched.join(ends, key, "left"), delete_where="opening IS NULL", batch=batch_id)
+
+    def reconsidered(steps: DataFrame) -> DataFrame:
+        """The steps within a touched month or from one month to another."""
+        marked = steps.selectExpr("*", _MONTH).join(touched.selectExpr("*", "true AS is_touched"), key, "left")
+        return marked.where("is_touched OR previous_date < month").select(steps.columns)
+
+    others = edges.read_near(touched).join(touched, "ticker", "left_semi").join(touched, key, "left_anti")
+    points = days.drop("month").union(others.selectExpr("ticker", "inline(array_distinct(array(opening, closing)))"))
+    due = reconsidered(quotes.extreme_returns(points, max_return))
+    standing = reconsidered(alerts.read_near(touched).join(touched, "ticker", "left_semi"))
     standing = standing.selectExpr(*QUOTE_KEY, "struct(previous_date, ret) AS standing")
     changes = due.join(standing, list(QUOTE_KEY), "full").where("standing IS DISTINCT FROM struct(previous_date, ret)")
     alerts.upsert(changes, delete_where="ret IS NULL", batch=batch_id)
@@ -101,7 +118,7 @@ def _upsert_if_later(table: Table, bars: DataFrame, batch_id: int) -> None:
     if not table.exists:
         table.upsert(bars, batch=batch_id)
     elif awaits(table, batch_id):
-        with cached(bars):
-            stored = prefilter(table.read(), bars, QUOTE_KEY).selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
-            later = bars.join(stored, list(QUOTE_KEY), "left").where(f"stored IS NULL OR {_DELIVERY} > stored")
-            table.upsert(later, batch=batch_id)
+        bars = checkpoint(bars)
+        stored = prefilter(table.read_near(bars), bars, QUOTE_KEY).selectExpr(*QUOTE_KEY, f"{_DELIVERY} AS stored")
+        later = bars.join(stored, list(QUOTE_KEY), "left").where(f"stored IS NULL OR {_DELIVERY} > stored")
+        table.upsert(later, batch=batch_id)

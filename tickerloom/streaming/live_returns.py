@@ -1,28 +1,20 @@
-"""The stream that maintains the monthly return panel.
-
-Three tables follow each other: the distinct prices seen so far, their counts and sums per symbol
-and month end, and the returns. A batch adds its unseen prices to the first two and recomputes the
-returns of their symbols from the cells, never from the daily history.
-"""
+"""The stream that maintains the monthly return panel from a `PriceHistory`, never from the daily quotes."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import catalog, schemas
 from tickerloom.operators import panel
 from tickerloom.operators.calendar import Periods
 from tickerloom.operators.panel import MONTHLY, PanelSettings
-from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import Market
+from tickerloom.plans.price_history import PriceHistory
 from tickerloom.sources.inputs import literal_rows
-from tickerloom.sources.tables import Table
 from tickerloom.streaming.runner import CATCH_UP, Pace, awaits
 from tickerloom.workspace import scratch_folder
 
 _BEFORE_FIRST_BATCH = -1
-_WHOLE_ROW = f"struct({', '.join(schemas.PRICE)})"
 
 
 def stream_monthly_returns(
@@ -60,29 +52,11 @@ class LivePanel:
         basis = f"{self.settings}; {' '.join(map(str, self.periods.dates))}"
         if seen.exists and seen.properties["basis"] != basis:
             raise ValueError(f"The live panel in {self.target} was started with other settings or month ends.")
-        if awaits(seen, batch_id):
-            seen.append(self._unseen_prices(prices, seen), batch=batch_id, basis=basis)
-        if awaits(cells, batch_id):
-            cells.upsert(self._grown_cells(seen.read_last_write(), cells), batch=batch_id)
-        if awaits(returns, batch_id):
-            returns.upsert(self._changed_returns(cells, returns), delete_where="outcome = 'removed'", batch=batch_id)
-
-    def _unseen_prices(self, prices: DataFrame, seen: Table) -> DataFrame:
+        history = PriceHistory(seen, cells, self.periods, self.settings)
         if not seen.exists:
-            return prices.union(panel.as_prices(self.indices, self.settings)).distinct()
-        same_days = prefilter(seen.read(), prices.select(*schemas.PANEL_KEY).distinct(), schemas.PANEL_KEY)
-        # Structs compare null prices as equal.
-        known = same_days.selectExpr(f"{_WHOLE_ROW} AS known")
-        return prices.distinct().join(known, F.expr(f"{_WHOLE_ROW} = known"), "left_anti")
-
-    def _grown_cells(self, unseen: DataFrame, cells: Table) -> DataFrame:
-        if not cells.exists:
-            unseen = panel.with_added_prices(unseen, self.settings)
-        more = panel.period_cells(unseen, self.periods)
-        return panel.add_cells(cells.read().join(more, list(cells.spec.key), "left_semi"), more)
-
-    def _changed_returns(self, cells: Table, returns: Table) -> DataFrame:
-        touched = cells.read_last_write().select("symbol").distinct()
-        their_cells, before = (table.read().join(touched, "symbol", "left_semi") for table in (cells, returns))
-        after = panel.returns(their_cells, self.periods, self.settings)
-        return panel.changed_returns(before, after).withColumnRenamed("new_ret", "ret")
+            history.restart(prices.union(panel.as_prices(self.indices, self.settings)), batch_id, basis=basis)
+        elif awaits(seen, batch_id):
+            history.add(prices, batch_id)
+        if awaits(returns, batch_id):
+            changes = history.changed_returns(returns).withColumnRenamed("new_ret", "ret")
+            returns.upsert(changes, delete_where="outcome = 'removed'", batch=batch_id)

@@ -1,6 +1,7 @@
 """Where and when intermediate results are kept: the shared folder, checkpoints and caches."""
 
 import functools
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -10,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -68,4 +71,5 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) ->
 
 @functools.cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
+    log.warning("%s is not set: what a job stores without a target is lost when this process ends.", CHECKPOINT_SETTING)
     return tempfile.TemporaryDirectory(prefix="tickerloom-", ignore_cleanup_errors=True)
