@@ -1,6 +1,5 @@
 """Small corpora for the tests of the text operators. All texts are made up."""
 
-import os
 import random
 import re
 from collections.abc import Hashable, Iterable, Sequence
@@ -10,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import data_folder
+
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for working columns, and one that needs quoting.
@@ -60,7 +61,7 @@ def odd_docs() -> list[Doc]:
 
 def sample_docs(n: int) -> list[Doc]:
     """The first documents of the supplied corpus."""
-    table = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").slice(0, n)
+    table = pq.read_table(f"{data_folder('sf0.01')}/documents.parquet").slice(0, n)
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
