@@ -16,19 +16,24 @@ _BYTES_PER_HASHED_KEY = 48
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+    salt: str = "*",
 ) -> DataFrame:
     """Inner or left join of mostly distinct `rows`, whose keys may be hot, to a `lookup` with few rows per key.
 
     The rows of each hot key are salted into slices, and only that key's lookup rows are copied.
     The broadcast list of hot keys has at most `MAX_HOT_KEYS` entries; a key that misses the list
     holds less than one part in `MAX_HOT_KEYS` of the rows and is joined unsalted. The salt is a
-    hash of the row, so a retried task repeats it.
+    hash of the row, or of its columns `salt`, so a retried task repeats it.
     """
     key = list(key)
     sizes = rows.groupBy(key).agg(*named(_slices=f"ceil(count(*) / {rows_per_slice})"))
     hot = F.broadcast(sizes.where("_slices > 1").orderBy(F.desc("_slices"), *key).limit(MAX_HOT_KEYS))
-    salted = rows.join(hot, key, "left").selectExpr("*", "pmod(xxhash64(*), coalesce(_slices, 1)) AS _slice")
+    salted = rows.join(hot, key, "left").selectExpr("*", f"pmod(xxhash64({salt}), coalesce(_slices, 1)) AS _slice")
     copied = lookup.join(hot, key, "left").selectExpr("*", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice")
     return salted.drop("_slices").join(copied.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 

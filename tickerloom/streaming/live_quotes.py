@@ -8,7 +8,6 @@ from tickerloom import catalog
 from tickerloom.functions import named
 from tickerloom.functions.values import finite
 from tickerloom.operators import quotes
-from tickerloom.operators.ordering import latest_per_key
 from tickerloom.operators.panel import MAX_PLAUSIBLE_RETURN
 from tickerloom.operators.skew import prefilter
 from tickerloom.plans.market import NASDAQ, Market
