@@ -25,7 +25,8 @@ def by_all_pairs(docs, width: int = 5, percent: int = 75) -> list[tuple]:
         common = len(a & b)
         return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
-    labels = components(len(docs), ((a, b) for a, b in combinations(range(len(docs)), 2) if is_linked(sets[a], sets[b])))
+    pairs = combinations(range(len(docs)), 2)
+    labels = components(len(docs), ((a, b) for a, b in pairs if is_linked(sets[a], sets[b])))
     ids = [[doc[0] for doc, other in zip(docs, labels) if other == label] for label in labels]
     least = [min((i for i in own if i is not None), default=None) for own in ids]
     return [(doc[0], len(own), first, len(group)) for doc, own, first, group in zip(docs, sets, least, ids)]

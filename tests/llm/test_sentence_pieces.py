@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, plan_of
 from tickerloom.llm import sentence_pieces
 from tickerloom.llm.queries import PIECE_MODEL, tokenizer_path
 
-ODD_TEXT = st.text(st.sampled_from("ab \t\n▁é😀ﬁ①㍿ｶﾞ\u3000\u0301\u200b\x01¨e") | st.characters(codec="utf-8"), max_size=30)
+ODD_CHARACTERS = st.sampled_from("ab \t\n▁é😀ﬁ①㍿ｶﾞ\u3000\u0301\u200b\x01¨e") | st.characters(codec="utf-8")
 
 
 def with_character_map(model: bytes) -> bytes:
@@ -30,12 +30,13 @@ def codecs(request):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(text=ODD_TEXT)
+@given(text=st.text(ODD_CHARACTERS, max_size=30))
 def test_ids_and_spans_are_the_librarys(codecs, text):
     ours, library = codecs
     ids, starts, ends = ours.encode(text.encode()).tolist()
     assert ids == library.encode(text, add_eos=True)
-    assert list(zip(starts, ends))[:-1] == [tuple(span) for span in library.encode_as_offset_mapping(text.encode())["offsets"]]
+    spans = library.encode_as_offset_mapping(text.encode())["offsets"]
+    assert list(zip(starts, ends))[:-1] == list(map(tuple, spans))
 
 
 def test_spans_point_into_the_text_before_normalisation():

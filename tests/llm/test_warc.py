@@ -42,13 +42,15 @@ def test_pages_come_back_with_later_copies_as_revisits(spark, tmp_path):
     for page_id, _, html, original in pages:
         payload = (html or "").encode()
         kind, stored = ("response", payload) if original is None else ("revisit", None)
-        expected.append((page_id, kind, original, len(payload), f"sha256:{hashlib.sha256(payload).hexdigest()}", stored))
+        digest = f"sha256:{hashlib.sha256(payload).hexdigest()}"
+        expected.append((page_id, kind, original, len(payload), digest, stored))
     assert whole.count() > 3
     assert_same_rows(read.drop("url"), expected)
 
 
 def test_each_record_becomes_a_member_that_inflates_alone(spark, tmp_path):
-    records = [record("warcinfo", b"made: up"), record("response", b"HTTP/1.1 200 OK\r\n\r\n\x1f\x8b"), record("request", b"")]
+    response = record("response", b"HTTP/1.1 200 OK\r\n\r\n\x1f\x8b")
+    records = [record("warcinfo", b"made: up"), response, record("request", b"")]
     stream, source = b"".join(records), tmp_path / "foreign.warc.gz"
     source.write_bytes(gzip.compress(stream[:70]) + gzip.compress(stream[70:]))
     archives = warc.normalise(paths(spark, str(source), str(source), None), str(tmp_path / "seekable"))
@@ -60,9 +62,9 @@ def test_each_record_becomes_a_member_that_inflates_alone(spark, tmp_path):
     assert_same_rows(warc.read_pages(index).select("page_id", "payload"), [(None, b"\x1f\x8b")])
 
 
-@pytest.mark.parametrize("data", [gzip.compress(record("response", b"0123456789")[:-8]), b"no gzip"], ids=["cut", "plain"])
-def test_a_damaged_archive_is_named(spark, tmp_path, data):
-    (tmp_path / "bad.gz").write_bytes(data)
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_a_damaged_archive_is_named(spark, tmp_path, pack):
+    (tmp_path / "bad.gz").write_bytes(pack(record("response", b"0123456789")[:-8]))
     with pytest.raises(PySparkException, match="bad.gz is damaged"):
         warc.normalise(paths(spark, str(tmp_path / "bad.gz")), str(tmp_path / "seekable"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
-from tickerloom.llm.frames import doc_key, keyed, look_up, stored, text_of
+from tickerloom.llm.frames import doc_key, keyed, stored, text_of, with_findings
 from tickerloom.llm.qgram_filter import PassageSearch
 from tickerloom.llm.words import text_slices
 
@@ -47,7 +47,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: PassageS
     """Per row: `doc_id`, whether it is `contaminated`, `n_items` and `item_ids` quoted, and the `fewest_edits`."""
     facts = named(item_ids="sort_array(collect_set(item_id))", fewest_edits="min(edits)")
     leaks = stored(find_leaks(docs, benchmark, search).groupBy("doc").agg(*facts))
-    return look_up(docs.select(doc_key().alias("doc")), leaks, ["doc"], "left").selectExpr(
+    return with_findings(keyed(docs), leaks).selectExpr(
         "doc.doc_id",
         "fewest_edits IS NOT NULL AS contaminated",
         "bigint(coalesce(array_size(item_ids), 0)) AS n_items",
@@ -59,7 +59,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: PassageS
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The rows for which `find_leaks` finds nothing, with all their columns."""
     leaks = stored(find_leaks(docs, benchmark, search).groupBy("doc").agg(*named(edits="min(edits)")))
-    return look_up(keyed(docs), leaks, ["doc"], "left").where("edits IS NULL").select("row.*")
+    return with_findings(keyed(docs), leaks).where("edits IS NULL").select("row.*")
 
 
 def _leaks_of(texts: DataFrame, items: pa.Table, search: PassageSearch) -> DataFrame:

@@ -95,8 +95,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", salt: str = "*") -> DataFrame:
     """Inner or left join to a stored table: broadcast if it measures small, else shuffled with hot keys salted."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return join_skewed(rows, table, key, how)
+    return join_skewed(rows, table, key, how, salt=salt)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left join to a stored table by `doc`. Only equal rows share that key; adaptive execution splits their floods."""
+    return rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings, "doc", "left")

@@ -36,7 +36,7 @@ from tickerloom.llm.blocks import (
     parcel_rows,
     text_blocks,
 )
-from tickerloom.llm.frames import Scratch, doc_key, id_and_text, keyed, look_up, scratch_tables, stored
+from tickerloom.llm.frames import Scratch, doc_key, id_and_text, keyed, look_up, scratch_tables, stored, with_findings
 from tickerloom.llm.parity_sketch import ParityJoin, Sets, Signatures, shingle_sets
 from tickerloom.llm.union_find import find_roots
 from tickerloom.llm.words import hash_strings, segment_sums, split_words, starts_of
@@ -96,10 +96,10 @@ def drop_near_duplicates(
     by_key = classes.groupBy(F.struct("doc_id", "text_hash").alias("doc"))
     verdicts = by_key.agg(*named(one_stays="any(is_first)", all_stay="every(is_first)"))
     verdicts = stored(verdicts.where("NOT all_stay").select("doc", "one_stays"))
-    kept = look_up(keyed(docs), verdicts, ["doc"], "left").where("one_stays IS NULL").select("row")
-    repeated = verdicts.where("one_stays")
-    if not repeated.isEmpty():
-        chosen = look_up(keyed(docs), repeated, ["doc"]).groupBy("doc").agg(*named(row="min_by(row, to_json(row))"))
+    judged = with_findings(keyed(docs), verdicts)
+    kept = judged.where("one_stays IS NULL").select("row")
+    if not verdicts.where("one_stays").isEmpty():
+        chosen = judged.where("one_stays").groupBy("doc").agg(*named(row="min_by(row, to_json(row))"))
         kept = kept.union(chosen.select("row"))
     return kept.select("row.*")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
-from tickerloom.llm.frames import Scratch, doc_key, keyed, look_up, scratch_tables, stored, text_of
+from tickerloom.llm.frames import Scratch, doc_key, keyed, look_up, scratch_tables, stored, text_of, with_findings
 from tickerloom.llm.line_minhash import LineSimilarity
 from tickerloom.llm.union_find import find_roots
 
@@ -51,7 +51,7 @@ def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
 def _cleaned(docs: DataFrame, similarity: LineSimilarity, small_crowd: int) -> DataFrame:
     with scratch_tables(docs.sparkSession) as scratch:
         removals = stored(_removals(docs, similarity, small_crowd, scratch))
-    rows = look_up(keyed(docs), removals, ["doc"], "left").withColumn("lines", F.split(text_of("row.text"), "\n"))
+    rows = with_findings(keyed(docs), removals).withColumn("lines", F.split(text_of("row.text"), "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     results = named(
         n_lines=f"bigint(size(filter(lines, line -> {_TRIMMED.format('line')} <> '')))",
@@ -88,7 +88,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, small_crowd: int, scr
     keepers = rooted.groupBy(F.coalesce("root", "node")).agg(*named(first=first))
     marked = places.selectExpr("doc", "line_number", "false AS stays")
     marked = marked.union(keepers.selectExpr("first.doc", "first.line_number", "true"))
-    removed = "array_except(collect_list(line_number), collect_list(line_number) FILTER (WHERE stays))"
+    removed = "array_except(collect_set(line_number), collect_set(line_number) FILTER (WHERE stays))"
     return marked.groupBy("doc").agg(*named(removed=removed)).where("size(removed) > 0")
 
 

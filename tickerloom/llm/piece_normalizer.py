@@ -32,8 +32,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._replacement_ends = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest matching prefix, left to right. Gives the new bytes and the source offset of each."""
+    def apply(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Replace the longest matching prefix, left to right.
+
+        Gives the new bytes, the source offset of each, and the offsets of what was replaced by nothing.
+        """
         matched, replacement = self._longest_rules(source)
         n_made = np.ones(len(source), np.int64)
         is_replaced = np.zeros(len(source), bool)
@@ -47,7 +50,7 @@ class CharacterMap:
         n_made[is_replaced] = self._replacement_ends[np.searchsorted(self._replacement_ends, taken)] - taken
         result = np.repeat(source, n_made)
         result[np.repeat(is_replaced, n_made)] = self._replacements[ranges(taken, n_made[is_replaced])]
-        return result, np.repeat(_character_starts(source), n_made)
+        return result, np.repeat(_character_starts(source), n_made), np.flatnonzero(is_replaced & (n_made == 0))
 
     def _longest_rules(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all bytes at once. Gives the length and the replacement of the longest rule at each."""
@@ -87,13 +90,13 @@ class Normalizer:
     def __call__(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the offset in `text` of each of its bytes and of its end."""
         data = np.frombuffer(text, np.uint8)
-        data, origin = self._map.apply(data) if self._map else (data, _character_starts(data))
+        data, origin, dropped = self._map.apply(data) if self._map else (data, _character_starts(data), [])
         if self._squeezes:
             is_space = data == _SPACE
             stays = ~(is_space & np.append(True, is_space)[:-1])
             data, origin = data[stays], origin[stays]
         if self._adds_prefix and text:
-            first = origin[0] if self._squeezes and len(origin) else 0
+            first = min([*origin[:1], *dropped[:1]], default=0)
             data, origin = np.append(np.uint8(_SPACE), data), np.append(np.int32(first), origin)
         normalised = data.tobytes().replace(b" ", self._space)
         origin = np.append(np.repeat(origin, np.where(data == _SPACE, len(self._space), 1)), np.int32(len(text)))

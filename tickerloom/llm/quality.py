@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import named
-from tickerloom.llm.frames import look_up, stored, text_of
+from tickerloom.llm.frames import doc_key, look_up, stored, text_of
 from tickerloom.llm.words import SpanHashes, covered, owners_of, segment_sums, split_words, text_runs, window_starts
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -81,8 +81,8 @@ def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Ru
     """
     verdicts = host_verdicts(_measured(docs, host, rules), rules)
     rejected = stored(verdicts.where("host_rejected").select("host", "host_rejected"))
-    rows = docs.select(_host(host), F.struct("*").alias("row"))
-    rows = look_up(rows, rejected, ["host"], "left").where("host_rejected IS NULL")
+    rows = docs.select(_host(host), doc_key().alias("doc"), F.struct("*").alias("row"))
+    rows = look_up(rows, rejected, ["host"], "left", salt="doc").where("host_rejected IS NULL")
     measured = rows.select("row", signals(text_of("row.text")).alias("signals")).select("row", "signals.*")
     return measured.where(f"NOT ({rules.base_failed()})").select("row.*")
 
