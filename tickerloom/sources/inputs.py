@@ -27,7 +27,8 @@ def source_files(spark: SparkSession, source: str, *names: str) -> DataFrame:
     """The path, length and modification time of each file of the named source tables. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([source_path(source, name) for name in names])
-    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_millis")
+    # Spark sizes its tasks by the files' bytes, but their metadata, which it has listed already, suits a single one.
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_millis").coalesce(1)
 
 
 def source_fingerprint(spark: SparkSession, source: str, *names: str) -> str:

@@ -55,21 +55,19 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.schema("value string, line bigint, column bigint").text(folder, wholetext=True)
     records = files.selectExpr("line", "column", f"posexplode({split_records('value')}) AS (nth, record)")
     records = records.selectExpr("line + nth AS line_no", "line", "column", "record")
-
-    def cells(lines: DataFrame) -> DataFrame:
-        without_continuation = split_fields("trim(TRAILING ',' FROM record)")
-        fields = lines.selectExpr("line_no", "column", f"posexplode({without_continuation}) AS (nth, text)")
-        return fields.selectExpr("line_no", "column + nth AS column_no", "text")
-
-    body = cells(records.where("line_no > 1"))
-    symbols = cells(records.where("line = 1 AND line_no = 1")).selectExpr("column_no", f"{unescape('text')} AS symbol")
-    line_starts = records.where("column = 1 AND line_no > 1")
-    one_per_line = line_starts.selectExpr("line_no", "date(substr(record, 2, 10)) AS trade_date")
-    return (
-        body.where("column_no > 1")
-        .join(symbols, "column_no")
-        .join(F.broadcast(one_per_line), "line_no")
-        .selectExpr("symbol", "trade_date", "line_no", "column_no", f"double(nullif(text, '{_MISSING}')) AS ret")
+    fields = split_fields("trim(TRAILING ',' FROM record)")
+    symbols = records.where("line = 1 AND line_no = 1").selectExpr("column", f"{fields} AS symbols")
+    body = records.where("line_no > 1")
+    one_per_line = body.where("column = 1").selectExpr("line_no", "date(substr(record, 2, 10)) AS trade_date")
+    headed = body.join(symbols, "column").join(F.broadcast(one_per_line), "line_no")
+    split = headed.selectExpr("*", f"{fields} AS texts")
+    cells = split.selectExpr("*", "posexplode(arrays_zip(symbols, texts)) AS (nth, cell)")
+    return cells.where("column + nth > 1").selectExpr(
+        f"{unescape('cell.symbols')} AS symbol",
+        "trade_date",
+        "line_no",
+        "column + nth AS column_no",
+        f"double(nullif(cell.texts, '{_MISSING}')) AS ret",
     )
 
 
