@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A partitioned table has a folder per month; listing those takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # The JVM never compiles a longer method, so a stage that needs one is faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
