@@ -74,7 +74,8 @@ def test_the_filters_for_crowds_lose_no_pair_and_drop_most_others(spark):
     members = table(spark, enumerate(lines), "id", "text")
     members = members.selectExpr("0 AS crowd", "id AS node", "id AS class", "id > 0 AS is_outside", "text AS line")
     measure = LineSimilarity()
-    for pairs in (measure.close_by_bitmap(members), measure.close_by_prefix(measure.rare_prefixes(members))):
+    bitmaps, prefixes = measure.bitmaps(members), measure.rare_prefixes(members)
+    for pairs in (measure.close_by_bitmap(bitmaps), measure.close_by_prefix(prefixes)):
         found = {tuple(pair) for pair in pairs.collect()}
         assert set(alike_pairs(lines)) <= found
         assert len(found) < 0.1 * math.comb(len(lines), 2)

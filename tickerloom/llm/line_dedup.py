@@ -121,7 +121,7 @@ def _with_links_in_crowds(
     if not n_open:
         return roots
     members = scratch.stored(look_up(members, sizes, ["crowd"]).join(texts, "node"))
-    pairs = similarity.close_by_bitmap(members.where("is_small"))
+    pairs = similarity.close_by_bitmap(scratch.stored(similarity.bitmaps(members.where("is_small"))))
     if n_large:
         prefixes = scratch.stored(similarity.rare_prefixes(members.where("NOT is_small")))
         pairs = pairs.union(similarity.close_by_prefix(prefixes))

@@ -10,7 +10,9 @@ from tickerloom.functions import named
 # In UTF-32 a shingle is found by arithmetic. In a string, Spark would scan the line from its start for each.
 _CHARS = "encode({}, 'UTF-32')"
 _CHAR_BYTES = 4
-_BITMAP_WORDS = 40
+_SHINGLES_PER_BIN = 4
+_MEMBER = ("crowd", "node", "class", "is_outside")
+_WORDS = [f"word_{i}" for i in range(32)]
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,16 @@ class LineSimilarity:
         """From rows of `line` and a `key` that is equal for equal lines: per key, `n_copies` and the `signature`.
 
         This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle's one hash picks a bin,
-        and each bin keeps its minimum, or null if it gets none.
+        and each bin keeps its minimum, or null if it gets none. Minima are among a line's lowest hashes,
+        so only about `_SHINGLES_PER_BIN` of those per bin are aggregated. That leaves one bin in fifty
+        empty, and costs at most half a point of recall at the threshold.
         """
         n_bins = self.n_bands * self.band_rows
-        shingles = self._shingle_rows(lines, *key)
-        binned = shingles.selectExpr(*key, "at", f"pmod(hash, {n_bins}) AS bin", "int(shiftright(hash, 32)) AS value")
+        encoded = lines.selectExpr(*key, f"{_CHARS.format('line')} AS chars")
+        shingles = encoded.selectExpr("*", f"explode({self._places}) AS at").withColumn("hash", F.expr(self._hash_at))
+        low_enough = n_bins * _SHINGLES_PER_BIN * _CHAR_BYTES << 24
+        lowest = shingles.where(f"at = 1 OR shiftrightunsigned(hash, 40) * length(chars) < {low_enough}")
+        binned = lowest.selectExpr(*key, "at", f"pmod(hash, {n_bins}) AS bin", "int(shiftright(hash, 32)) AS value")
         minima = ", ".join(f"min(value) FILTER (WHERE bin = {i})" for i in range(n_bins))
         return binned.groupBy(*key).agg(*named(n_copies="count_if(at = 1)", signature=f"array({minima})"))
 
@@ -58,34 +65,27 @@ class LineSimilarity:
         """The pairs `a`, `b` of numbers of `texts` (`node`, `line`) whose exact similarity is high enough."""
         sides = [texts.selectExpr(f"node AS {end}", f"line AS line_{end}") for end in "ab"]
         joined = pairs.toDF("a", "b").join(sides[0], "a").join(sides[1], "b")
-        encoded = joined.selectExpr("a", "b", *(f"{_CHARS.format(f'line_{end}')} AS chars_{end}" for end in "ab"))
-        sets = encoded.selectExpr("a", "b", *(f"{self._hashes(f'chars_{end}')} AS set_{end}" for end in "ab"))
+        sets = joined.selectExpr("a", "b", *(f"{self._hashes(f'line_{end}')} AS set_{end}" for end in "ab"))
         common, either = "size(array_intersect(set_a, set_b))", "size(array_union(set_a, set_b))"
         is_alike = f"100L * {common} >= {self.min_percent}L * {either}"
-        # A filter would be pushed below the projections, and would then encode the line anew for each shingle.
+        # A filter would be pushed below the projection, and would then cut each line into shingles twice.
         return sets.selectExpr(f"inline(if({is_alike}, array(struct(a, b)), NULL))")
 
-    def close_by_bitmap(self, members: DataFrame) -> DataFrame:
-        """Pairs of different classes that may be alike, from rows of `crowd`, `node`, `class`, `is_outside`, `line`.
-
-        Each shingle sets one bit. Every bit in which two lines differ proves a shingle that only one has.
-        """
-        key = ("crowd", "node", "class", "is_outside", "n_chars")
-        shingles = self._shingle_rows(members.withColumn("n_chars", F.length("line")), *key)
+    def bitmaps(self, members: DataFrame) -> DataFrame:
+        """For rows of `crowd`, `node`, `class`, `is_outside` and `line`, a bitmap in which each shingle flips a bit."""
         bit = "shiftleft(1L, int(shiftrightunsigned(hash, 58))) AS bit"
-        words = {f"word_{i}": f"coalesce(bit_or(bit) FILTER (WHERE word = {i}), 0)" for i in range(_BITMAP_WORDS)}
-        bits = shingles.selectExpr(*key, f"pmod(hash, {_BITMAP_WORDS}) AS word", bit)
-        bitmaps = bits.groupBy(*key).agg(*named(**words))
-        distance = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in words)
-        is_close = f"({distance}) * {100 + self.min_percent}L <= (x.n_chars + y.n_chars) * {100 - self.min_percent}L"
-        return _pairs(bitmaps, is_close)
+        bits = self._distinct_shingles(members).selectExpr("*", f"pmod(hash, {len(_WORDS)}) AS word", bit)
+        words = {name: f"coalesce(bit_xor(bit) FILTER (WHERE word = {i}), 0)" for i, name in enumerate(_WORDS)}
+        return bits.groupBy(*_MEMBER, "n").agg(*named(**words))
+
+    def close_by_bitmap(self, bitmaps: DataFrame) -> DataFrame:
+        """Pairs of different classes that may be alike. Each differing bit proves a shingle that only one has."""
+        distance = " + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _WORDS)
+        return _pairs(bitmaps, f"({distance}) * {100 + self.min_percent} <= (x.n + y.n) * {100 - self.min_percent}")
 
     def rare_prefixes(self, members: DataFrame) -> DataFrame:
         """Each member's shingles that are rarest in its crowd: just so many that an alike line must share one."""
-        encoded = members.selectExpr("crowd", "node", "class", "is_outside", f"{_CHARS.format('line')} AS chars")
-        sets = encoded.withColumn("hashes", F.array_distinct(F.expr(self._hashes("chars")))).drop("chars")
-        sized = sets.withColumn("n", F.size("hashes").cast("bigint"))
-        shingles = sized.withColumn("hash", F.explode("hashes")).drop("hashes")
+        shingles = self._distinct_shingles(members)
         # Counting under another name gives the join a shuffle of its own, in which hot shingles can be split.
         counts = shingles.groupBy(F.struct("crowd", "hash").alias("key")).count().select("key.*", "count")
         before = "row_number() OVER (PARTITION BY crowd, node ORDER BY count, hash) - 1 AS n_before"
@@ -101,19 +101,22 @@ class LineSimilarity:
         can_reach = f"{most_common} * {100 + self.min_percent} >= (x.n + y.n) * {self.min_percent}"
         return _pairs(prefixes, f"x.hash = y.hash AND {can_reach}")
 
-    def _shingle_rows(self, lines: DataFrame, *key: str) -> DataFrame:
-        encoded = lines.selectExpr(*key, f"{_CHARS.format('line')} AS chars")
-        places = encoded.selectExpr("*", f"explode({self._places('chars')}) AS at")
-        return places.selectExpr(*key, "at", f"{self._hash_at('chars')} AS hash")
+    def _distinct_shingles(self, members: DataFrame) -> DataFrame:
+        sets = members.selectExpr(*_MEMBER, f"explode(array(array_distinct({self._hashes('line')}))) AS hashes")
+        sized = sets.withColumn("n", F.size("hashes").cast("bigint"))
+        return sized.withColumn("hash", F.explode("hashes")).drop("hashes")
 
-    def _places(self, chars: str) -> str:
-        return f"sequence(1, greatest(length({chars}) - {self.shingle_chars * _CHAR_BYTES - 1}, 1), {_CHAR_BYTES})"
+    def _hashes(self, line: str) -> str:
+        # As a column, the characters would be copied out of the row for every shingle; a lambda's variable is not.
+        return f"transform(array({_CHARS.format(line)}), chars -> transform({self._places}, at -> {self._hash_at}))[0]"
 
-    def _hash_at(self, chars: str) -> str:
-        return f"xxhash64(substring({chars}, at, {self.shingle_chars * _CHAR_BYTES}))"
+    @property
+    def _places(self) -> str:
+        return f"sequence(1, greatest(length(chars) - {self.shingle_chars * _CHAR_BYTES - 1}, 1), {_CHAR_BYTES})"
 
-    def _hashes(self, chars: str) -> str:
-        return f"transform({self._places(chars)}, at -> {self._hash_at(chars)})"
+    @property
+    def _hash_at(self) -> str:
+        return f"xxhash64(substring(chars, at, {self.shingle_chars * _CHAR_BYTES}))"
 
 
 def _pairs(members: DataFrame, condition: str) -> DataFrame:
