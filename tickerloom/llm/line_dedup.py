@@ -17,7 +17,7 @@ from tickerloom.llm.union_find import find_roots
 
 SMALL_CROWD = 512
 
-_TRIMMED = "btrim({}, ' \t\v\f\r')"
+_SPACES = " \t\v\f\r"
 _DIGEST = ("digest_a", "digest_b")
 
 
@@ -54,18 +54,24 @@ def _cleaned(docs: DataFrame, similarity: LineSimilarity, small_crowd: int) -> D
     rows = with_findings(keyed(docs), removals).withColumn("lines", F.split(text_of("row.text"), "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     results = named(
-        n_lines=f"bigint(size(filter(lines, line -> {_TRIMMED.format('line')} <> '')))",
+        n_lines=f"bigint(size(filter(lines, line -> {_trimmed('line')} <> '')))",
         n_removed="bigint(coalesce(array_size(removed), 0))",
         text=f"if(removed IS NULL, string(row.text), array_join({kept}, '\n'))",
     )
     return rows.select("doc", "row", *results)
 
 
+def _trimmed(line: str) -> str:
+    """Spark scans a whole line to trim its end, so that is done only if it ends in white space."""
+    is_padded = " OR ".join(f"endswith({line}, '{space}')" for space in _SPACES)
+    return f"trim(LEADING '{_SPACES}' FROM if({is_padded}, trim(TRAILING '{_SPACES}' FROM {line}), {line}))"
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, with its document, its number there and a 128-bit digest."""
     texts = docs.select(doc_key().alias("doc"), text_of().alias("text"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    lines = lines.withColumn("line", F.expr(_TRIMMED.format("line"))).where("line <> ''")
+    lines = lines.withColumn("line", F.expr(_trimmed("line"))).where("line <> ''")
     return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
 
 
