@@ -156,7 +156,7 @@ def _sign(series: Columns, bands: int, bits: int, seed: int) -> Columns:
     return series | {"buckets": np.column_stack([(units @ band > 0) @ (1 << np.arange(bits)) for band in planes])}
 
 
-def _new_pairs(tile: Tile, threshold: float) -> Columns:
+def _new_pairs(tile: Tile, threshold: float, bits: int, seed: int) -> Columns:
     """The tile's close pairs, except those that an earlier band has reported."""
     correlations = _correlations(tile)
     left, right = np.nonzero(correlations >= threshold)
