@@ -49,7 +49,7 @@ QUOTE_LINE_QUARANTINE = TableSpec("imported_quotes_quarantine", LINE | REASON, k
 IMPORTED_PRICES = TableSpec("imported_prices", LINE_KEY | schemas.PRICE)
 PRICE_LINE_QUARANTINE = TableSpec("imported_prices_quarantine", LINE | REASON)
 
-MONTHLY_RETURNS = TableSpec("monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY))
+MONTHLY_RETURNS = TableSpec("monthly_returns", schemas.RETURN, key=tuple(PANEL_KEY), is_clustered=True)
 PANEL_PRICES = _by_month("panel_prices", schemas.PRICE)
 PANEL_PRICE_CELLS = _by_symbol(
     "panel_price_cells",

@@ -36,7 +36,7 @@ class TableSpec:
     Attributes:
         key: The unique, non-null columns that upserts match on.
         partition: A formula over the key for the number of a row's partition.
-        is_clustered: Gather each partition and sort it by the first column, at the cost of a shuffle,
+        is_clustered: Sort each file by the first column, after a shuffle that gathers any partitions,
             so that `read_near` can skip nearly all of it.
     """
 
@@ -207,7 +207,7 @@ class Table:
         if self.spec.partition:
             rows, by = rows.selectExpr("*", self._partition), (*by, "partition")
         if self.spec.is_clustered:
-            rows = rows.hint("rebalance", *by).sortWithinPartitions(*by, rows.columns[0])
+            rows = (rows.hint("rebalance", *by) if by else rows).sortWithinPartitions(*by, rows.columns[0])
             options["parquet.page.row.count.limit"] = _ROWS_PER_CLUSTERED_PAGE
         rows.write.options(**options).parquet(self._folder.path(part), partitionBy=list(by))
         return part
