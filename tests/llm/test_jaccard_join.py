@@ -1,4 +1,4 @@
-"""Near-duplicate classes against comparing all pairs, and the union-find under them."""
+"""Near-duplicate pairs and classes against comparing all pairs, and the union-find under them."""
 
 import random
 from itertools import combinations
@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import ascii_lower, components, documents, edited, odd_docs, prose, sample_docs, words_of
 from tests.support import assert_same_rows
 from tickerloom.llm.frames import scratch_tables
-from tickerloom.llm.jaccard_join import near_duplicate_classes
+from tickerloom.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from tickerloom.llm.parity_sketch import ParityJoin, shingle_sets
 from tickerloom.llm.union_find import find_roots
 from tickerloom.llm.words import combine
@@ -17,28 +17,36 @@ from tickerloom.llm.words import combine
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
-def by_all_pairs(docs, width: int = 5, percent: int = 75) -> list[tuple]:
-    texts = [words_of(ascii_lower(text)) for _, text in docs]
-    sets = [{" ".join(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)} - {""} for words in texts]
+def shingles(text: str | None, width: int = 5) -> frozenset[str]:
+    words = words_of(ascii_lower(text))
+    return frozenset(" ".join(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)) - {""}
+
+
+def is_linked(a: frozenset, b: frozenset, percent: int = 75) -> bool:
+    common = len(a & b)
+    return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
-    def is_linked(a: set, b: set) -> bool:
-        common = len(a & b)
-        return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
+def by_all_pairs(docs, width: int = 5, percent: int = 75) -> list[tuple]:
+    sets = [shingles(text, width) for _, text in docs]
     pairs = combinations(range(len(docs)), 2)
-    labels = components(len(docs), ((a, b) for a, b in pairs if is_linked(sets[a], sets[b])))
+    labels = components(len(docs), ((a, b) for a, b in pairs if is_linked(sets[a], sets[b], percent)))
     ids = [[doc[0] for doc, other in zip(docs, labels) if other == label] for label in labels]
     least = [min((i for i in own if i is not None), default=None) for own in ids]
     return [(doc[0], len(own), first, len(group)) for doc, own, first, group in zip(docs, sets, least, ids)]
 
 
-def test_copies_chains_and_boilerplate_in_small_tiles(spark, unmerged):
+def copies_chains_and_boilerplate() -> list[tuple]:
     words = prose("chain", 400).split(" ")
     texts = [" ".join(words[start : start + 74]) for start in range(0, 200, 10)]
     texts += [prose("limit", n) for n in (44, 34, 26)] + [prose("limit", 34).upper(), "Tiny one", "tiny  ONE", "tiny"]
     texts += [prose("copy", 60)] * 150 + [edited(prose("near", 120), i, i % 6) for i in range(120)]
     texts += [f"{prose('banner', 60)} {prose(i // 2, i % 30)}" for i in range(120)]
-    docs = [*odd_docs(), (None, prose("copy", 60)), *sample_docs(300), *enumerate(texts, 1_000)]
+    return [*odd_docs(), (None, prose("copy", 60)), *sample_docs(300), *enumerate(texts, 1_000)]
+
+
+def test_copies_chains_and_boilerplate_in_small_tiles(spark, unmerged):
+    docs = copies_chains_and_boilerplate()
     classes = near_duplicate_classes(documents(spark, docs), block_bytes=100_000, tile_shingles=3_000)
     assert_same_rows(classes.select(*COLUMNS), by_all_pairs(docs))
     firsts = classes.where("is_first").collect()
@@ -46,6 +54,25 @@ def test_copies_chains_and_boilerplate_in_small_tiles(spark, unmerged):
     assert sum(row.component_size for row in firsts) == len(docs)
 
 
+def test_every_link_is_listed_once_and_counted_for_each_copy(spark):
+    docs = [*copies_chains_and_boilerplate(), (None, prose("copy", 61))]
+    sets = [shingles(text) for _, text in docs]
+    representatives = {}
+    for (doc_id, _), own in sorted(zip(docs, sets), key=lambda row: (row[0][0] is None, row[0][0] or 0)):
+        representatives.setdefault(own, doc_id)
+    pairs = [(a, b) for a, b in combinations(representatives, 2) if is_linked(a, b)]
+    members = [
+        (doc_id, len(own), representatives[own], sum(is_linked(own, other) for other in sets) - 1)
+        if own
+        else (doc_id, 0, doc_id, 0)
+        for (doc_id, _), own in zip(docs, sets)
+    ]
+    joined = similar_pairs(documents(spark, docs), block_bytes=100_000, tile_shingles=3_000)
+    assert len(pairs) > 1_000
+    assert_same_rows(joined.pairs, [(representatives[a], representatives[b], len(a & b), len(a | b)) for a, b in pairs])
+    assert_same_rows(joined.members, members)
+
+
 def test_tiny_sets_at_another_threshold(spark):
     draw = random.Random(5)
     docs = [(i, " ".join(map(str, draw.sample(range(90), draw.randint(1, 6))))) for i in range(500)]
@@ -61,6 +88,7 @@ def test_unrelated_sets_share_no_chunk():
 
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
+    assert [result.count() for result in similar_pairs(documents(spark, []))] == [0, 0]
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])

@@ -1,4 +1,4 @@
-"""The exact classes of documents that are linked by the Jaccard similarity of their word shingles.
+"""The exact pairs and classes of documents that are linked by the Jaccard similarity of their word shingles.
 
 1. Every document is cut into shingles and given parity sketches. A shuffle counts the sketches' chunks.
 2. A document that may differ from a partner in `d` shingles keeps its `d + 1` rarest chunks. Similar
@@ -8,11 +8,14 @@
 4. In each group, sketches are compared and close pairs verified. Equal sets are collapsed first. A
    large group is cut into tiles; those of its members that the tiles leave outside its main class
    are then compared with all others, so no link is lost. Only that rest costs quadratic work.
+
+`similar_pairs` differs in the last step alone: it gives every two parts of a group a tile and skips no link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +54,19 @@ _ROWS = (
     "node bigint, doc_id bigint, text_hash bigint, n_shingles bigint, "
     "hubs array<bigint>, digest binary, shingles binary"
 )
+_FIRST_ROW = "min(struct(doc_id IS NULL, doc_id, text_hash, node))"
+
+
+class SimilarPairs(NamedTuple):
+    """A similarity join in which the rows with equal shingle sets are represented by the least of their ids.
+
+    `pairs` has the representatives `doc_a` and `doc_b` of two different, similar sets, the lesser first,
+    with `n_common` and `n_union` of their shingles. `members` has a row for each input row: `doc_id`,
+    `n_shingles`, `representative_id`, and `n_links`, the number of other rows that are similar or equal.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def near_duplicate_classes(
@@ -74,7 +90,7 @@ def near_duplicate_classes(
         roots = _roots(rows.where("digest IS NOT NULL"), join, tile_shingles, scratch)
         rooted = look_up(rows.select("node", "doc_id", "text_hash", "n_shingles"), roots, ["node"], "left")
         rooted = scratch.stored(rooted.withColumn("root", F.coalesce("root", "node")))
-        first = "min(struct(doc_id IS NULL, doc_id, text_hash, node)).node"
+        first = f"{_FIRST_ROW}.node"
         classes = rooted.groupBy("root").agg(*named(least_id="min(doc_id)", n_rows="count(*)", first_node=first))
         labelled = look_up(rooted, scratch.stored(classes.where("n_rows > 1")), ["root"], "left")
         facts = named(
@@ -104,6 +120,40 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> SimilarPairs:
+    """Every link behind `near_duplicate_classes`, once, and each row's number of links.
+
+    Texts and ids are read as they are there. A text without words represents itself and has no link,
+    a null id counts as the greatest, and an id that different texts share can represent each of them.
+    Copies cost no pairs, but a family of `n` different near copies has up to `n * (n - 1) / 2`.
+    """
+    join = ParityJoin(min_percent)
+    with scratch_tables(docs.sparkSession) as scratch:
+        rows = scratch.stored(_with_hubs(docs, join, shingle_words, block_bytes, scratch))
+        candidates = rows.where("digest IS NOT NULL")
+        facts = named(node=f"{_FIRST_ROW}.node", representative_id="min(doc_id)", n_rows="count(*)")
+        distinct = scratch.stored(candidates.groupBy("digest", "hubs", "n_shingles").agg(*facts))
+        links = _all_links(distinct, candidates.select("node", "hubs", "shingles"), join, tile_shingles, scratch)
+        for end in "ab":
+            of_set = named(**{end: "node", f"doc_{end}": "representative_id", f"rows_{end}": "n_rows"})
+            links = look_up(scratch.stored(links), distinct.select(*of_set), [end])
+        in_order = named(doc_a="least(doc_a, doc_b)", doc_b="if(doc_a <=> least(doc_a, doc_b), doc_b, doc_a)")
+        pairs = stored(links.select(*in_order, "n_common", "n_union"))
+
+        ends = links.selectExpr("stack(2, a, rows_b, b, rows_a) AS (node, n_rows)")
+        counted = distinct.join(ends.groupBy("node").agg(*named(n_similar="sum(n_rows)")), "node", "left")
+        counted = counted.selectExpr("digest", "representative_id", "n_rows - 1 + coalesce(n_similar, 0) AS n_links")
+        linked = look_up(candidates.drop("text_hash", "hubs", "shingles"), scratch.stored(counted), ["digest"])
+        alone = rows.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
+        return SimilarPairs(pairs, stored(linked.drop("digest", "node").union(alone)))
+
+
 def _with_hubs(docs: DataFrame, join: ParityJoin, shingle_words: int, block_bytes: int, scratch: Scratch) -> DataFrame:
     """`_ROWS` for all documents. Only those that may have a partner have hubs, a digest and shingles."""
 
@@ -137,8 +187,7 @@ def _with_hubs(docs: DataFrame, join: ParityJoin, shingle_words: int, block_byte
     def choose(number: int, block: Arrays, answers: Received) -> pa.Table:
         sets, signatures, keys = sketched(block)
         hubs = _hubs_of_rarest(signatures, join.max_difference(sets.sizes) + 1, *answers.columns[:, keys.codes])
-        members = np.split(sets.members, np.cumsum(sets.sizes))
-        shingles = [own.tobytes() if own_hubs else None for own, own_hubs in zip(members, hubs)]
+        shingles = [own.tobytes() if own_hubs else None for own, own_hubs in zip(sets.each(), hubs)]
         return pa.table(
             {
                 "node": number + np.arange(len(hubs)),
@@ -172,17 +221,25 @@ def _hubs_of_rarest(signatures: Signatures, n_needed: np.ndarray, n_others: np.n
     return hubs
 
 
+def _count_parts(tile_shingles: int) -> str:
+    return f"int(ceil(sum(n_shingles + {_SET_WEIGHT}) / {tile_shingles}))"
+
+
+def _hub_groups(distinct: DataFrame, tile_shingles: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The hubs that several sets share, with `n_parts` and a `leader`, and their members, each with its `part`."""
+    entries = distinct.selectExpr("explode(hubs) AS hub", "node", "n_shingles")
+    facts = named(n_sets="count(*)", n_parts=_count_parts(tile_shingles), leader="min(node)")
+    groups = scratch.stored(entries.groupBy("hub").agg(*facts).where("n_sets > 1").drop("n_sets"))
+    return groups, look_up(entries, groups, ["hub"]).selectExpr("*", "int(pmod(xxhash64(node), n_parts)) AS part")
+
+
 def _roots(candidates: DataFrame, join: ParityJoin, tile_shingles: int, scratch: Scratch) -> DataFrame:
     """`find_roots` over all links between the candidates."""
-    n_tiles = f"int(ceil(sum(n_shingles + {_SET_WEIGHT}) / {tile_shingles}))"
     distinct = candidates.groupBy("digest", "hubs", "n_shingles").agg(*named(node="min(node)", n_rows="count(*)"))
     distinct = scratch.stored(distinct)
     originals = distinct.where("n_rows > 1").selectExpr("digest", "node AS original")
     copies = look_up(candidates.select("digest", "node"), originals, ["digest"]).select("node", "original")
-    entries = distinct.selectExpr("explode(hubs) AS hub", "node", "n_shingles")
-    groups = entries.groupBy("hub").agg(*named(n_sets="count(*)", n_parts=n_tiles, leader="min(node)"))
-    groups = scratch.stored(groups.where("n_sets > 1").drop("n_sets"))
-    members = look_up(entries, groups, ["hub"]).selectExpr("*", "int(pmod(xxhash64(node), n_parts)) AS part")
+    groups, members = _hub_groups(distinct, tile_shingles, scratch)
     sets = candidates.select("node", "shingles")
 
     # The leader sits in every tile of its group, so that the tiles of one family of near copies connect.
@@ -197,7 +254,8 @@ def _roots(candidates: DataFrame, join: ParityJoin, tile_shingles: int, scratch:
     sizes = divided.groupBy("hub", "class").count()
     main = scratch.stored(sizes.groupBy("hub").agg(*named(main_class="max(struct(count, class)).class")))
     divided = look_up(divided, main, ["hub"])
-    rests = scratch.stored(divided.where("class <> main_class").groupBy("hub").agg(*named(n_rest_parts=n_tiles)))
+    outside = divided.where("class <> main_class")
+    rests = scratch.stored(outside.groupBy("hub").agg(*named(n_rest_parts=_count_parts(tile_shingles))))
     if not rests.count():
         return roots
     unsettled = look_up(divided, rests, ["hub"])
@@ -210,20 +268,50 @@ def _roots(candidates: DataFrame, join: ParityJoin, tile_shingles: int, scratch:
 
 
 def _tile_links(seats: DataFrame, sets: DataFrame, join: ParityJoin) -> DataFrame:
-    """The spanning links within each tile of a hub. Most tiles are tiny, so many share an Arrow batch."""
+    """The spanning links within each tile of a hub."""
+
+    def links_of(seated: list[dict], own: Sets) -> Iterator[dict]:
+        classes, is_new = (np.array([seat[name] for seat in seated]) for name in ("class", "is_new"))
+        return ({"a": seated[a]["node"], "b": seated[b]["node"]} for a, b in join.spanning_links(own, classes, is_new))
+
+    return _map_tiles(seats, sets, links_of, "a bigint, b bigint")
+
 
-    def links_of(tile: Iterator[dict]) -> list[dict]:
+def _all_links(
+    distinct: DataFrame, sets: DataFrame, join: ParityJoin, tile_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """The nodes `a` and `b` of all similar sets. A pair that shares several hubs is verified at the least of them."""
+
+    def links_of(seated: list[dict], own: Sets) -> Iterator[dict]:
+        part, facing = (np.array([seat[name] for seat in seated]) for name in ("part", "facing"))
+        members, earlier = own.each(), [{hub for hub in seat["hubs"] if hub < seat["hub"]} for seat in seated]
+        for a, b in join.close_pairs(own, lambda one, others: part[others] == facing[one]):
+            if earlier[a].isdisjoint(earlier[b]) and (n_common := join.overlap(members[a], members[b])):
+                n_union = len(members[a]) + len(members[b]) - n_common
+                yield {"a": seated[a]["node"], "b": seated[b]["node"], "n_common": n_common, "n_union": n_union}
+
+    _, members = _hub_groups(distinct, tile_shingles, scratch)
+    tile = "bigint(least(part, facing)) * n_parts + greatest(part, facing) AS tile"
+    seats = members.withColumn("facing", F.expr("explode(sequence(0, n_parts - 1))"))
+    seats = seats.selectExpr("hub", tile, "node", "part", "facing")
+    return _map_tiles(seats, sets, links_of, "a bigint, b bigint, n_common bigint, n_union bigint")
+
+
+def _map_tiles(
+    seats: DataFrame, sets: DataFrame, links_of: Callable[[list[dict], Sets], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Give `links_of` the seats and sets of each tile, largest first. Most tiles are tiny, so many share a batch."""
+
+    def compare(tile: Iterator[dict]) -> Iterator[dict]:
         seated = sorted(tile, key=lambda seat: -len(seat["shingles"]))
         shingles = [np.frombuffer(seat["shingles"], np.uint64) for seat in seated]
-        own = Sets(np.concatenate(shingles), np.array([*map(len, shingles)]))
-        classes, is_new = (np.array([seat[name] for seat in seated]) for name in ("class", "is_new"))
-        return [{"a": seated[a]["node"], "b": seated[b]["node"]} for a, b in join.spanning_links(own, classes, is_new)]
+        return links_of(seated, Sets(np.concatenate(shingles), np.array([*map(len, shingles)])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500))
         rows = (row for piece in pieces for row in piece.to_pylist())
-        links = (link for _, tile in groupby(rows, itemgetter("hub", "tile")) for link in links_of(tile))
+        links = (link for _, tile in groupby(rows, itemgetter("hub", "tile")) for link in compare(tile))
         return map(pa.RecordBatch.from_pylist, batched(links, 10_000))
 
     tiles = seats.join(sets, "node").repartition("hub", "tile").sortWithinPartitions("hub", "tile", "node")
-    return tiles.mapInArrow(run, "a bigint, b bigint")
+    return tiles.mapInArrow(run, schema)

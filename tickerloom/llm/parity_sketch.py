@@ -13,7 +13,7 @@ The number of chunks follows the size band: band `b` has the sizes above `2 ** (
 `2 ** b`. Two sets meet in the band of the larger.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +34,10 @@ class Sets(NamedTuple):
         """The sets at some places."""
         return Sets(self.members[ranges(starts_of(self.sizes)[which], self.sizes[which])], self.sizes[which])
 
+    def each(self) -> list[np.ndarray]:
+        """The members of each set."""
+        return np.split(self.members, np.cumsum(self.sizes))[:-1]
+
 
 class Signatures(NamedTuple):
     """A hash of each non-zero chunk with its place, sketch after sketch. Sketch `i` is that of set `owner[i]`."""
@@ -84,8 +88,22 @@ class ParityJoin:
         The sets must be in descending order of size. Pairs that are already in one class are skipped,
         so a group of near copies takes about one check per member. `classes` is updated in place.
         """
+
+        def could_join(one: int, others: np.ndarray) -> np.ndarray:
+            return (classes[others] != classes[one]) & (is_new[others] | is_new[one])
+
+        members = sets.each()
+        for one, other in self.close_pairs(sets, could_join):
+            if classes[other] != classes[one] and self.overlap(members[one], members[other]):
+                classes[classes == classes[other]] = classes[one]
+                yield one, other
+
+    def close_pairs(self, sets: Sets, wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+        """The pairs that neither sizes nor sketches rule out, among sets in descending order of size.
+
+        `wanted` tells for one set which of some later ones are of interest at all.
+        """
         sizes, bands = sets.sizes, _band(sets.sizes)
-        members = np.split(sets.members, np.cumsum(sizes))
         partners_end = np.searchsorted(-100 * sizes, -self.percent * sizes, side="right")
         for band in np.unique(bands[:-1]):
             in_band = np.flatnonzero(bands == band)
@@ -94,20 +112,19 @@ class ParityJoin:
             sketches = _folded(sets.take(sketched), n_chunks).reshape(len(sketched), -1)
             for one in in_band:
                 others = np.arange(one + 1, partners_end[one])
-                others = others[(classes[others] != classes[one]) & (is_new[others] | is_new[one])]
+                others = others[wanted(one, others)]
                 distance = np.bitwise_count(sketches[others - first] ^ sketches[one - first]).sum(1, np.int64)
                 for other in others[self._allows(distance, sizes[one] + sizes[others])]:
-                    if classes[other] != classes[one] and self._is_similar(members[one], members[other]):
-                        classes[classes == classes[other]] = classes[one]
-                        yield one, other
+                    yield one, other
+
+    def overlap(self, one: np.ndarray, other: np.ndarray) -> int:
+        """The number of members that two sets share if they are similar, and 0 if they are not."""
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return common if 100 * common >= self.percent * (len(one) + len(other) - common) else 0
 
     def _allows(self, difference: np.ndarray, total_size: np.ndarray) -> np.ndarray:
         return difference * (100 + self.percent) <= total_size * (100 - self.percent)
 
-    def _is_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
-
     def _n_chunks(self, band: np.ndarray) -> np.ndarray:
         """Half as many again as the pigeonhole needs, so that empty and common chunks can be passed over."""
         return self.max_difference(1 << band) * 3 // 2 + _SPARE_CHUNKS
