@@ -69,6 +69,13 @@ def test_bands_catch_pairs_just_above_the_threshold(spark):
     assert found.select("pair").distinct().count() >= 0.99 * len(pairs)
 
 
+def test_verification_is_exact_at_the_threshold_and_counts_a_repeated_shingle_once(spark):
+    lines = [prose("limit", 30)[:n] for n in (107, 87, 86)] + ["abc" * 4, "abc" * 400, "abc", "ab"]
+    texts = table(spark, enumerate(lines), "id", "text").selectExpr("id AS node", "text AS line")
+    pairs = spark.createDataFrame(combinations(range(len(lines)), 2), "a long, b long")
+    assert_same_rows(LineSimilarity().verified(pairs, texts), [(0, 1), (1, 2), (3, 4)])
+
+
 def test_the_filters_for_crowds_lose_no_pair_and_drop_most_others(spark):
     lines = banner_lines(80) + [edited(prose("family", 60), i, i % 5 + 1) for i in range(60)]
     members = table(spark, enumerate(lines), "id", "text")
