@@ -69,6 +69,26 @@ def test_bands_catch_pairs_just_above_the_threshold(spark):
     assert found.select("pair").distinct().count() >= 0.99 * len(pairs)
 
 
+def assert_bands_catch(spark, pairs: list[tuple[str, str]]) -> None:
+    pairs = [pair for pair in pairs if 0.8 <= similarity(*map(shingles, pair)) < 1]
+    lines = table(spark, enumerate(line for pair in pairs for line in pair), "id", "text")
+    measure = LineSimilarity()
+    buckets = measure.buckets(measure.signatures(lines.selectExpr("id AS node", "text AS line"), "node"))
+    found = buckets.selectExpr("node div 2 AS pair", "bucket").groupBy("pair", "bucket").count().where("count = 2")
+    assert len(pairs) > 500
+    assert found.select("pair").distinct().count() >= 0.99 * len(pairs)
+
+
+def test_bands_catch_lines_of_unequal_length(spark):
+    lines = [prose(i, 90)[: 260 + i % 81] for i in range(1_000)]
+    assert_bands_catch(spark, [(line, line[: len(line) * 83 // 100]) for line in lines])
+
+
+def test_bands_catch_repetitive_lines(spark):
+    phrases = [f"{prose(i, 6)} " for i in range(1_000)]
+    assert_bands_catch(spark, [(phrase * 40, f"new: {phrase * 40}") for phrase in phrases])
+
+
 def test_verification_is_exact_at_the_threshold_and_counts_a_repeated_shingle_once(spark):
     lines = [prose("limit", 30)[:n] for n in (107, 87, 86)] + ["abc" * 4, "abc" * 400, "abc", "ab"]
     texts = table(spark, enumerate(lines), "id", "text").selectExpr("id AS node", "text AS line")

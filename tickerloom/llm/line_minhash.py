@@ -1,6 +1,7 @@
 """Character shingles of lines, their MinHash bands, and exact bounds on their Jaccard similarity, all in Spark SQL."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tickerloom.functions import named
 # In UTF-32 a shingle is found by arithmetic. In a string, Spark would scan the line from its start for each.
 _CHARS = "encode({}, 'UTF-32')"
 _CHAR_BYTES = 4
-_SHINGLES_PER_BIN = 4
+_SHINGLES_PER_ROW = 8
 _MEMBER = ("crowd", "node", "class", "is_outside")
 _WORDS = [f"word_{i}" for i in range(32)]
 
@@ -31,35 +32,26 @@ class LineSimilarity:
     def signatures(self, lines: DataFrame, *key: str) -> DataFrame:
         """From rows of `line` and a `key` that is equal for equal lines: per key, `n_copies` and the `signature`.
 
-        This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle's one hash picks a bin,
-        and each bin keeps its minimum, or null if it gets none. Minima are among a line's lowest hashes,
-        so only about `_SHINGLES_PER_BIN` of those per bin are aggregated. That leaves one bin in fifty
-        empty, and costs at most half a point of recall at the threshold.
+        Each row of each band is the minimum of all shingles under a permutation of its own, so the chance to
+        share a band depends on the similarity alone, whatever the lengths. The signature has one hash of
+        each band's minima.
         """
-        n_bins = self.n_bands * self.band_rows
         encoded = lines.selectExpr(*key, f"{_CHARS.format('line')} AS chars")
-        shingles = encoded.selectExpr("*", f"explode({self._places}) AS at").withColumn("hash", F.expr(self._hash_at))
-        low_enough = n_bins * _SHINGLES_PER_BIN * _CHAR_BYTES << 24
-        lowest = shingles.where(f"at = 1 OR shiftrightunsigned(hash, 40) * length(chars) < {low_enough}")
-        binned = lowest.selectExpr(*key, "at", f"pmod(hash, {n_bins}) AS bin", "int(shiftright(hash, 32)) AS value")
-        minima = ", ".join(f"min(value) FILTER (WHERE bin = {i})" for i in range(n_bins))
-        return binned.groupBy(*key).agg(*named(n_copies="count_if(at = 1)", signature=f"array({minima})"))
+        # Updating the minima costs more than hashing, so a row has several shingles. The last one fills up its row.
+        runs = encoded.selectExpr("*", f"explode({self._places(_SHINGLES_PER_ROW)}) AS at")
+        places = [f"least(at + {i * _CHAR_BYTES}, {self._last_place})" for i in range(_SHINGLES_PER_ROW)]
+        hashes = {f"hash_{i}": f"shiftrightunsigned({self._hash_at(at)}, 32)" for i, at in enumerate(places)}
+        minima = [
+            f"min(least({', '.join(f'({name} * {multiplier}L) & {2**32 - 1}L' for name in hashes)}))"
+            for multiplier in map(_multiplier, range(self.n_bands * self.band_rows))
+        ]
+        bands = ", ".join(f"xxhash64({i}, {', '.join(minima[i :: self.n_bands])})" for i in range(self.n_bands))
+        hashed = runs.select(*key, "at", *named(**hashes))
+        return hashed.groupBy(*key).agg(*named(n_copies="count_if(at = 1)", signature=f"array({bands})"))
 
     def buckets(self, signatures: DataFrame) -> DataFrame:
-        """A row of `node` and `bucket` for each band of each signature.
-
-        An empty bin borrows from the same row of the next band that has a value, so short lines too
-        are bucketed by several different shingles. Even and odd rows look in opposite directions.
-        """
-        n_bins, rows = self.n_bands * self.band_rows, self.band_rows
-
-        def value(row: int) -> str:
-            places = range(row + n_bins, row, -rows) if row % 2 else range(row, n_bins, rows)
-            return f"coalesce({', '.join(f'get(twice, first + {place})' for place in places)})"
-
-        doubled = signatures.selectExpr("node", "signature || signature AS twice")
-        banded = doubled.selectExpr("*", f"explode(sequence(0, {n_bins - 1}, {rows})) AS first")
-        return banded.selectExpr("node", f"xxhash64(first, {', '.join(map(value, range(rows)))}) AS bucket")
+        """A row of `node` and `bucket` for each band of each signature."""
+        return signatures.selectExpr("node", "explode(signature) AS bucket")
 
     def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs `a`, `b` of numbers of `texts` (`node`, `line`) whose exact similarity is high enough."""
@@ -108,15 +100,23 @@ class LineSimilarity:
 
     def _hashes(self, line: str) -> str:
         # As a column, the characters would be copied out of the row for every shingle; a lambda's variable is not.
-        return f"transform(array({_CHARS.format(line)}), chars -> transform({self._places}, at -> {self._hash_at}))[0]"
+        hashes = f"transform({self._places(1)}, at -> {self._hash_at('at')})"
+        return f"transform(array({_CHARS.format(line)}), chars -> {hashes})[0]"
 
-    @property
-    def _places(self) -> str:
-        return f"sequence(1, greatest(length(chars) - {self.shingle_chars * _CHAR_BYTES - 1}, 1), {_CHAR_BYTES})"
+    def _places(self, stride: int) -> str:
+        return f"sequence(1, {self._last_place}, {stride * _CHAR_BYTES})"
 
     @property
-    def _hash_at(self) -> str:
-        return f"xxhash64(substring(chars, at, {self.shingle_chars * _CHAR_BYTES}))"
+    def _last_place(self) -> str:
+        return f"greatest(length(chars) - {self.shingle_chars * _CHAR_BYTES - 1}, 1)"
+
+    def _hash_at(self, place: str) -> str:
+        return f"xxhash64(substring(chars, {place}, {self.shingle_chars * _CHAR_BYTES}))"
+
+
+def _multiplier(number: int) -> int:
+    """A random factor. Being odd, it permutes the 32-bit numbers, and with 31 bits no product overflows a bigint."""
+    return int.from_bytes(sha256(str(number).encode()).digest()[:4]) >> 1 | 1
 
 
 def _pairs(members: DataFrame, condition: str) -> DataFrame:
