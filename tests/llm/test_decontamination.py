@@ -43,7 +43,7 @@ def test_the_filter_and_the_bands_miss_nothing(monkeypatch, hits_per_step):
     expected = []
     for number, text in enumerate(map(normalised, texts)):
         for item, whole in enumerate(map(normalised, items)):
-            passages = [whole[start : start + 40] for start in search.passage_starts(len(whole))]
+            passages = [whole[start : start + 40] for start in range(max(len(whole) - 39, 1)) if len(whole) >= 10]
             edits = min((fewest_edits(passage, text) for passage in passages), default=99)
             if edits <= min(len(whole), 40) * 13 // 100:
                 expected.append((number, item, edits))
@@ -51,6 +51,26 @@ def test_the_filter_and_the_bands_miss_nothing(monkeypatch, hits_per_step):
     assert_same_rows(search.matches(search.index(items), texts)[:, [0, 1, 3]].tolist(), expected)
 
 
+@pytest.mark.parametrize("n_chars", [100, 120])
+def test_a_partial_quote_is_found_at_every_offset(n_chars):
+    item, search = prose("item", 90).replace(" ", "-"), PassageSearch()
+    starts = range(len(item) - n_chars + 1)
+    texts = [f"<<{item[start : start + n_chars]}>>" for start in starts]
+    found = search.matches(search.index([prose("other", 30), item]), texts)
+    assert found.tolist() == [[start, 1, start, 0, 102] for start in starts]
+
+
+@pytest.mark.parametrize("n_edits", [8, 9])
+def test_the_edit_budget_is_the_same_at_every_offset(n_edits):
+    item, search = prose("item", 90).replace(" ", "-"), PassageSearch()
+    quotes = [list(item[start : start + 100]) for start in range(len(item) - 99)]
+    # The damage is made up for the test, and spread so that it spoils as many q-grams as it can.
+    for quote in quotes:
+        quote[9 : 10 * n_edits : 10] = "#" * n_edits
+    found = search.matches(search.index([item]), [*map("".join, quotes)])
+    assert found.tolist() == [[start, 0, start, 8, 100] for start in range(len(quotes)) if n_edits == 8]
+
+
 @pytest.fixture
 def leaky(spark):
     long, short = prose("long item", 90), prose("short item", 9)

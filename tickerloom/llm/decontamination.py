@@ -33,7 +33,7 @@ def find_leaks(
     The columns are the key `doc`, `item_id`, where the passage starts in the item (`item_start`), its
     `edits`, and where it ends in the document (`doc_end`). Case and the amount of white space are
     ignored, and the offsets count characters after that normalisation. Null and empty texts and
-    items match nothing. Ids may be null or repeat. An index takes some 250 bytes per item character.
+    items match nothing. Ids may be null or repeat. An index takes up to 175 bytes per item character.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), text_of().alias("text")).distinct()
     items = stored(items.where(F.length("text") > 0))

@@ -3,10 +3,11 @@
 A passage of `m` characters that occurs with at most `k` edits shares at least `m + 1 - q * (k + 1)`
 of its q-grams with that place (Jokinen and Ukkonen, 1991), and those lie on `k + 1` neighbouring
 diagonals of the alignment. Hits are counted in bands of diagonals that overlap by half (Rasmussen,
-Stoye and Myers, 2006), and only the bands that reach the bound are aligned. No match is missed.
+Stoye and Myers, 2006), in a window that slides along the item, and only the passages that reach the
+bound are aligned. No match is missed, wherever in the item it starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,8 @@ Index = dict[str, np.ndarray]
 _HITS_PER_STEP = 1 << 19
 _BANDS_PER_STEP = 1 << 12
 _SLOTS_PER_GRAM = 16
-# Numbers that are no code points: what separates texts, and what fills up a short passage.
-_GAP, _FILL = np.uint32(0x110000), np.uint32(0x110001)
+# What separates texts is no code point.
+_GAP = np.uint32(0x110000)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -32,8 +33,8 @@ def normalised(text: str) -> np.ndarray:
 class PassageSearch:
     """What counts as a match.
 
-    An item is searched for in passages of `passage_chars` characters that overlap by half, or whole
-    if it is shorter, so a copy of part of an item is found too. Items under `min_chars` would occur
+    Any `passage_chars` consecutive characters of an item are a passage, or the whole item if it is
+    shorter, so a copy of part of an item is found at every offset. Items under `min_chars` would occur
     by chance and are not searched for. A passage may have `edit_percent` edits per hundred
     characters, or for a very short one as many as leave a q-gram intact.
     """
@@ -47,55 +48,46 @@ class PassageSearch:
         """The edits that passages of these lengths may have."""
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of a normalised item start."""
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, self.passage_chars // 2), last] if length >= max(self.min_chars, self.q) else []
-
     def index(self, items: Sequence[str]) -> Index:
-        """The passages of the items, and a hash table from q-grams to their passages and offsets."""
+        """The items end to end, and a hash table from q-grams to their items and their offsets in that sequence."""
         texts = [*map(normalised, items)]
-        cuts = [(item, start) for item, text in enumerate(texts) for start in self.passage_starts(len(text))]
-        passages = np.full((len(cuts), self.passage_chars), _FILL)
-        for passage, (item, start) in zip(passages, cuts):
-            part = texts[item][start : start + self.passage_chars]
-            passage[: len(part)] = part
-        lengths = (passages != _FILL).sum(1)
-        n_grams = lengths - self.q + 1
-        passage, offset = owners_of(n_grams), ranges(np.zeros_like(n_grams), n_grams)
-        n_slots = 2 << (_SLOTS_PER_GRAM * len(passage) // 2).bit_length()
-        slots = self._slots(passages.ravel(), n_slots)[passage * self.passage_chars + offset]
+        chars = np.concatenate([*texts, [_GAP]])
+        sizes = np.array([*map(len, texts)], np.int64)
+        n_grams = np.where(sizes >= max(self.min_chars, self.q), sizes - self.q + 1, 0)
+        item, offset = owners_of(n_grams), ranges(starts_of(sizes), n_grams)
+        n_slots = 2 << (_SLOTS_PER_GRAM * len(item) // 2).bit_length()
+        slots = self._slots(chars, n_slots)[offset]
         order, per_slot = np.argsort(slots), np.bincount(slots, minlength=n_slots)
         return {
-            "cuts": np.array(cuts, np.int64).reshape(-1, 2),
-            "passages": passages,
-            "lengths": lengths,
+            "chars": chars,
+            "item_start": np.append(0, np.cumsum(sizes)),
+            "lengths": np.minimum(sizes, self.passage_chars),
             "is_used": per_slot > 0,
             "slot_start": np.append(0, np.cumsum(per_slot)).astype(np.int32),
-            "passage": passage[order].astype(np.int32),
+            "item": item[order].astype(np.int32),
             "offset": offset[order].astype(np.int32),
         }
 
     def matches(self, index: Index, texts: Sequence[str]) -> np.ndarray:
         """Rows of text, item, start of the passage in the item, edits, and end of the match in the normalised text.
 
-        Each text and item have one row, for their best match.
+        Each text and item have one row, for the match with the fewest edits that starts first in the item.
         """
-        reach = self.passage_chars + 4 * self._band_step
-        gap, parts = np.full(reach, _GAP), [*map(normalised, texts)]
+        gap, parts = np.full(self._reach, _GAP), [*map(normalised, texts)]
         chars = np.concatenate([gap, *(piece for part in parts for piece in (part, gap))])
         sizes = np.array([*map(len, parts)], np.int64)
-        passage, diagonal = self._promising_bands(index, chars, reach)
-        edits, end = np.empty((2, len(passage)), np.int64)
-        for start in range(0, len(passage), _BANDS_PER_STEP):
-            step = slice(start, start + _BANDS_PER_STEP)
-            edits[step], end[step] = self._align(index, chars, passage[step], diagonal[step])
-        text_starts = starts_of(sizes + reach) + reach
-        text = np.searchsorted(text_starts, end) - 1
-        found = np.column_stack([text, index["cuts"][passage], edits, np.minimum(end - text_starts[text], sizes[text])])
-        found = found[edits <= self.budgets(index["lengths"][passage])]
-        found = found[np.lexsort(found.T[[4, 2, 3]])]
-        return found[np.unique(found[:, :2], axis=0, return_index=True)[1]]
+        text_starts = starts_of(sizes + self._reach) + self._reach
+        found = [np.empty((0, 5), np.int64)]
+        for item, start, origin, least_edits in self._promising_passages(index, chars):
+            text = np.searchsorted(text_starts, origin + self._reach) - 1
+            found.append(self._verified(index, chars, np.column_stack([text, item, start, least_edits, origin])))
+        text, item, start, edits, end = _best(np.concatenate(found))[0].T
+        return np.column_stack([text, item, start, edits, np.minimum(end - text_starts[text], sizes[text])])
+
+    @property
+    def _reach(self) -> int:
+        """The characters that one alignment looks at. Texts lie this far apart, so it never sees two."""
+        return self.passage_chars + 4 * self._band_step
 
     @property
     def _band_step(self) -> int:
@@ -110,40 +102,108 @@ class PassageSearch:
             hashes *= _MULTIPLIER
         return (hashes >> 33 - n_slots.bit_length()).astype(np.intp)
 
-    def _promising_bands(self, index: Index, chars: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the first diagonal of each band with enough hits."""
+    def _promising_passages(self, index: Index, chars: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In steps, the passages with enough hits in a band.
+
+        The columns are the item, the start in it, the `origin` for `_align`, and the edits that missing hits prove.
+        """
         slots = self._slots(chars, len(index["is_used"]))
         places = np.flatnonzero(index["is_used"].take(slots))
         firsts = index["slot_start"].take(slots[places])
         n_hits = index["slot_start"].take(slots[places] + 1) - firsts
-        needed = index["lengths"] + 1 - self.q * (self.budgets(index["lengths"]) + 1)
-        n_steps = len(chars) // self._band_step + 2
-        bands = [np.empty(0, np.int64)]
+        needed = self._needed_hits(index["lengths"])
+        size = len(index["chars"])
+        n_steps = (len(chars) + size) // self._band_step + 2
         for run in runs_of(n_hits, _HITS_PER_STEP):
-            run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + reach))
+            run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + self._reach))
             entries = ranges(firsts[run], n_hits[run])
-            diagonals = np.repeat(places[run], n_hits[run]) - index["offset"].take(entries)
-            hits = index["passage"].take(entries).astype(np.int64) * n_steps + diagonals // self._band_step
+            offsets = index["offset"].take(entries)
+            diagonals = np.repeat(places[run] + size, n_hits[run]) - offsets
+            hits = index["item"].take(entries).astype(np.int64) * n_steps + diagonals // self._band_step
             halves, counts = np.unique(hits, return_counts=True)
             counts[:-1] += np.where(np.diff(halves) == 1, counts[1:], 0)
-            bands.append(halves[counts >= needed[halves // n_steps]])
-        passage, step = np.divmod(np.unique(np.concatenate(bands)), n_steps)
-        return passage, step * self._band_step
+            bands = halves[counts >= needed[halves // n_steps]]
+            if len(bands):
+                item, step = np.divmod(bands, n_steps)
+                band, offset, least_edits = self._dense_windows(index, item, _by_band(bands, hits, offsets, size))
+                origin = (step[band] - 1) * self._band_step + offset - size
+                yield item[band], offset - index["item_start"][item[band]], origin, least_edits
+
+    def _needed_hits(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths + 1 - self.q * (self.budgets(lengths) + 1)
+
+    def _dense_windows(self, index: Index, items: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The band, offset and least edits of each passage with enough `hits`, for bands of the given `items`.
+
+        Each hit lists the passages in which it is the first hit and which reach the last one that is needed.
+        """
+        size = len(index["chars"])
+        item, zero = items[hits // size], hits - hits % size
+        lengths = index["lengths"][item]
+        n_grams = lengths - self.q + 1
+        last_needed = np.arange(len(hits)) + self._needed_hits(lengths) - 1
+        last = np.append(hits, len(items) * size).take(last_needed, mode="clip")
+        low = np.maximum.reduce([last - n_grams + 1, np.append(0, hits[:-1] + 1), zero + index["item_start"][item]])
+        high = np.minimum(hits, zero + index["item_start"][item + 1] - lengths)
+        n_starts = np.maximum(high - low + 1, 0)
+        first, starts = owners_of(n_starts), ranges(low, n_starts)
+        n_missing = n_grams[first] - (np.searchsorted(hits, starts + n_grams[first]) - first)
+        return *np.divmod(starts, size), -(-n_missing // self.q)
+
+    def _verified(self, index: Index, chars: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The best match of each text and item, from rows of text, item, start, least edits and origin.
+
+        The most promising candidate is aligned first, and then only those that could equal or beat it.
+        """
+        leaders, pair = _best(candidates)
+        leaders = self._aligned(index, chars, leaders)
+        (start, least_edits), (best_start, best_edits) = candidates.T[2:4], leaders[pair].T[2:4]
+        rivals = candidates[least_edits + (start > best_start) <= best_edits]
+        found = np.concatenate([leaders, self._aligned(index, chars, rivals)])
+        return _best(found[found[:, 3] <= self.budgets(index["lengths"][found[:, 1]])])[0]
+
+    def _aligned(self, index: Index, chars: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The candidates with their edits and their end in the last two columns."""
+        found = candidates.copy()
+        for first in range(0, len(found), _BANDS_PER_STEP):
+            _, item, start, edits, place = found[first : first + _BANDS_PER_STEP].T
+            edits[:], place[:] = self._align(index, chars, item, start, place)
+        return found
 
     def _align(
-        self, index: Index, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self, index: Index, chars: np.ndarray, item: np.ndarray, start: np.ndarray, origin: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits with which each passage fits around its band, and where that alignment ends.
 
         Edits before the first hit or after the last may leave the band, so it is widened on both sides.
+        `origin` is where the passage would start in `chars` on the first of those diagonals.
         """
         lanes = np.arange(4 * self._band_step, dtype=np.int32)[:, None]
-        origin = diagonal - self._band_step
-        region = chars.take(origin + np.arange(self.passage_chars + len(lanes))[:, None], mode="clip")
-        wanted, lengths = index["passages"][passage].T, index["lengths"][passage]
-        costs = np.zeros((len(lanes), len(passage)), np.int32)
+        region = chars.take(origin + np.arange(self._reach)[:, None], mode="clip")
+        offsets = index["item_start"][item] + start + np.arange(self.passage_chars)[:, None]
+        wanted, lengths = index["chars"].take(offsets, mode="clip"), index["lengths"][item]
+        costs = np.zeros((len(lanes), len(item)), np.int32)
         for row in range(lengths.max()):
             step = costs + (region[row : row + len(lanes)] != wanted[row])
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.where(row < lengths, np.minimum.accumulate(step - lanes) + lanes, costs)
         return costs.min(0), origin + costs.argmin(0) + lengths
+
+
+def _by_band(bands: np.ndarray, halves: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The distinct offsets hit in either half of each band, in order, as `size` times the band's number plus offset."""
+    keys = []
+    for first_half in (halves, halves - 1):
+        number = np.searchsorted(bands, first_half)
+        is_inside = bands.take(number, mode="clip") == first_half
+        keys.append(number[is_inside] * size + offsets[is_inside])
+    return np.unique(np.concatenate(keys))
+
+
+def _best(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and item, the row with the least edits, start and place; and for every row, the number of its best."""
+    order = np.lexsort(rows.T[[4, 2, 3, 1, 0]])
+    is_first = np.diff(rows[order, :2], axis=0, prepend=-1).any(1)
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_first) - 1
+    return rows[order[is_first]], numbers
