@@ -89,6 +89,11 @@ def test_bands_catch_repetitive_lines(spark):
     assert_bands_catch(spark, [(phrase * 40, f"new: {phrase * 40}") for phrase in phrases])
 
 
+def test_bands_catch_short_lines(spark):
+    lines = [prose(i, 12)[: 12 + i % 29] for i in range(3_000)]
+    assert_bands_catch(spark, [(line, line[: -((len(line) - 7) // 5)]) for line in lines])
+
+
 def test_verification_is_exact_at_the_threshold_and_counts_a_repeated_shingle_once(spark):
     lines = [prose("limit", 30)[:n] for n in (107, 87, 86)] + ["abc" * 4, "abc" * 400, "abc", "ab"]
     texts = table(spark, enumerate(lines), "id", "text").selectExpr("id AS node", "text AS line")
