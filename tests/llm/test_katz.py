@@ -94,6 +94,13 @@ def test_a_stored_trigram_model_is_normalised_and_predicts_new_text(spark, tmp_p
     assert sum(scores["score"].to_pylist()) > 0.7 * sum(scores["base_score"].to_pylist())
 
 
+def test_the_default_model_looks_two_words_back(spark):
+    docs = [(0, "a x b"), (0, "c x d")] * 10 + [(1, "a x b"), (2, "a x d")]
+    scores = katz.train_and_score(documents(spark, docs), F.col("doc_id") > 0)
+    score = dict(scores.select("doc_id", "score").collect())
+    assert score[1] > score[2] + 1
+
+
 def test_nothing_to_learn_from(spark):
     assert katz.train_and_score(documents(spark, []), F.lit(False)).count() == 0
     scores = katz.train_and_score(documents(spark, [(1, "a b")]), F.lit(True))

@@ -42,7 +42,7 @@ from tickerloom.llm.good_turing import N_TOTALS, Discounts, count_totals
 from tickerloom.llm.words import hash_strings, ranges, segment_sums, split_words, starts_of
 from tickerloom.workspace import scratch_folder
 
-ORDER = 2
+ORDER = 3
 
 _END = ""
 _SCORES = (
