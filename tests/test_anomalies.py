@@ -1,10 +1,13 @@
 """Anomaly scores on quotes with errors and jumps that the test plants."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests import markets
 from tests.markets import TRADING_DAYS
 from tests.support import assert_same_rows, duck, rows_of
+from tickerloom.models import anomalies
+from tickerloom.operators.calendar import Periods
 from tickerloom.plans import market_sql, modelling
 
 
@@ -79,3 +82,14 @@ def test_tenfold_slips_are_found_with_few_false_alarms(spark, large_market):
     bad = modelling.quote_anomaly_scores(spark, large_market).where("verdict = 'bad_price'")
     found = set(rows_of(bad.select("ticker", "trade_date")))
     assert wanted and wanted <= found and len(found) <= 1.5 * len(wanted)
+
+
+def test_more_quotes_make_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "QUOTES_PER_TASK", 500)
+    market = spark.sql("SELECT DATE '2015-01-01' AS trade_date, 0D AS market")
+    key = ("string(id DIV 5) AS ticker", "DATE '2015-01-01' + int(id % 5) AS trade_date")
+    for n_quotes in (2_000, 20_000):
+        quotes = spark.range(n_quotes).selectExpr(*key, "5D AS adj_close", "5D AS adj_high", "5D AS adj_low")
+        scores = anomalies.score(quotes, market, Periods(())).withColumn("task", F.spark_partition_id()).toArrow()
+        assert len(scores) == n_quotes
+        assert np.bincount(scores["task"]).max() < 1_000

@@ -124,4 +124,4 @@ def quote_anomaly_scores(
     """Score every quote against its ticker's usual daily move, telling bad prices from real jumps."""
     market = Market(spark, source, database)
     levels = anomalies.market_levels(market.raw("eod_indices"), benchmark)
-    return anomalies.score(market.quotes(), levels, market.closed_days(), threshold)
+    return anomalies.score(market.quotes(), levels, market.closed_days(), threshold, market.quote_keys().count())
