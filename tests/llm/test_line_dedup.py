@@ -4,11 +4,12 @@ import math
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import components, documents, edited, odd_docs, prose, table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, configured, plan_of
 from tickerloom.llm.line_dedup import remove_repeated_lines
-from tickerloom.llm.line_minhash import LineSimilarity
+from tickerloom.llm.line_minhash import LineSimilarity, _multiplier
 
 SPACE = " \t\v\f\r"
 
@@ -94,6 +95,24 @@ def test_bands_catch_short_lines(spark):
     assert_bands_catch(spark, [(line, line[: -((len(line) - 7) // 5)]) for line in lines])
 
 
+def test_signatures_are_the_minima_of_all_shingles_without_a_check_on_each_product(spark, capsys):
+    texts = ["a", "😀é" * 9, *(prose(n, 90)[:n] for n in (8, 9, 22, 23, 24, 25, 300))]
+    lines = table(spark, enumerate(texts), "id", "text").selectExpr("id AS node", "text AS line")
+    places = lines.selectExpr("*", "explode(sequence(1, greatest(length(line) - 7, 1))) AS at")
+    hashes = places.selectExpr("node", "xxhash64(encode(substring(line, at, 8), 'UTF-32')) >>> 32 AS hash")
+    minima = [f"min(hash * {_multiplier(i)}L % {2**32}L)" for i in range(40)]
+    bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::10])})" for band in range(10))
+    expected = hashes.groupBy("node").agg(F.expr(f"array({bands})"))
+    with configured(spark, {"spark.sql.ansi.enabled": "true", "spark.sql.adaptive.enabled": "false"}):
+        signatures = LineSimilarity().signatures(lines, "node").select("node", "signature")
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+        assert_same_rows(signatures, expected)
+        signatures.explain("codegen")
+    code = capsys.readouterr().out
+    assert "hashAgg" in code
+    assert code.count("multiplyExact") < len(minima)
+
+
 def test_verification_is_exact_at_the_threshold_and_counts_a_repeated_shingle_once(spark):
     lines = [prose("limit", 30)[:n] for n in (107, 87, 86)] + ["abc" * 4, "abc" * 400, "abc", "ab"]
     texts = table(spark, enumerate(lines), "id", "text").selectExpr("id AS node", "text AS line")
