@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ascii_lower, documents, odd_docs, sample_docs, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stage_figures
 from tickerloom.llm import katz
 from tickerloom.llm.good_turing import FALLBACK_DISCOUNT, LEAST_DISCOUNT, Discounts, count_totals
 
@@ -94,6 +94,32 @@ def test_a_stored_trigram_model_is_normalised_and_predicts_new_text(spark, tmp_p
     assert sum(scores["score"].to_pylist()) > 0.7 * sum(scores["base_score"].to_pylist())
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_a_history_that_is_spread_over_shards_has_one_weight(spark, order):
+    texts = [f"of the w{i % 70} of the w{i % 3} only one way" for i in range(100)]
+    docs = list(enumerate([*texts, "of the of", "only one w1 of the new", "w1 of the way", "one", None]))
+    scores = katz.train_and_score(documents(spark, docs), F.col("doc_id") >= 100, order=order, block_bytes=400)
+    textbook = Textbook(texts, order)
+    assert_same_rows(scores, [(doc_id, doc_id >= 100, *textbook.row(text)) for doc_id, text in docs])
+
+
+def test_no_shuffle_holds_all_the_n_grams(spark):
+    # Made up for the test: random words, so that nearly all 2-grams and 3-grams differ.
+    words = np.random.default_rng(5).integers(5_000, size=(400, 1_000))
+    docs = documents(spark, [(i, " ".join(f"w{word}" for word in row)) for i, row in enumerate(words)])
+
+    def run() -> None:
+        assert katz.train_and_score(docs, F.col("doc_id") % 7 == 2, block_bytes=190_000).count() == len(words)
+
+    assert max(stage_figures(spark, run, "shuffleWriteBytes")) < 5 * words.size
+
+
+def test_a_model_that_is_sharded_otherwise_is_refused(spark, tmp_path):
+    spark.sql("SELECT 3 AS n, 1 AS n_shards").write.parquet(f"{tmp_path}/settings")
+    with pytest.raises(ValueError, match="train it again"):
+        katz.KatzModel.load(spark, str(tmp_path))
+
+
 def test_the_default_model_looks_two_words_back(spark):
     docs = [(0, "a x b"), (0, "c x d")] * 10 + [(1, "a x b"), (2, "a x d")]
     scores = katz.train_and_score(documents(spark, docs), F.col("doc_id") > 0)

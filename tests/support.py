@@ -83,17 +83,22 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_read(spark, action: Callable[[], object]) -> int:
     """The number of rows that Spark's tasks read from files during the action."""
+    return sum(stage_figures(spark, action, "inputRecords"))
+
+
+def stage_figures(spark, action: Callable[[], object], metric: str) -> list[int]:
+    """One of Spark's metrics for each stage of the action, summed over the stage's tasks."""
     context, none = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
 
     def by_stage() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(none, False, False, no_quantiles, none).take(400).toVector()
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): getattr(stage, metric)() for stage in map(stages.apply, range(stages.size()))}
 
     last_before = max(by_stage(), default=-1)
     action()
-    return sum(n_rows for stage, n_rows in by_stage().items() if stage > last_before)
+    return [figure for stage, figure in by_stage().items() if stage > last_before]
 
 
 @contextmanager

@@ -62,6 +62,13 @@ class Scratch:
         """`rows` as read back from a table that lasts until `discard`."""
         return stored(rows, f"{self._folder}/table-{next(self._numbers)}")
 
+    def stored_in_turn(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """One `stored` table of all `parts`. They are written one by one, so their shuffle files never add up."""
+        folder = f"{self._folder}/table-{next(self._numbers)}"
+        for number, part in enumerate(parts):
+            stored(part, f"{folder}/turn-{number}")
+        return self._spark.read.schema(parts[0].schema).option("recursiveFileLookup", True).parquet(folder)
+
     def discard(self) -> None:
         """Remove the tables that this object wrote."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)

@@ -3,14 +3,23 @@
 Texts are lower-cased from A to Z and cut into words, and an end token follows the last. The same
 token stands before the first word as its history. Nothing is pruned or sampled.
 
-The model is one table per order, cut into hash shards of the whole n-gram, so that no frequent
-word or history makes a shard large. A row has the n-gram's word ids, its count and, below the top
-order, the backoff weight that it has as a history. No table is collected or broadcast: blocks of
-documents look their distinct n-grams up in the shards.
+The model is one table per order, cut into hash shards. Above the 1-grams, a shard lists each of its
+histories once, with its backoff weight, and then the words that follow it, with their counts. The
+words after a frequent history are salted over several shards, so that it makes none of them large;
+its weight is in the first, its *home*. No table is collected or broadcast: blocks of documents send
+their distinct n-grams to the shards, which reply with the counts. While training, that one exchange
+also does the counting.
+
+The n-grams take several times the room of their text. So they are shuffled in *waves*, each with a
+share of the shards, and a wave's shuffle files are dropped before the next one starts.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +46,19 @@ from tickerloom.llm.blocks import (
     text_blocks,
     totals,
 )
-from tickerloom.llm.frames import id_and_text, scratch_tables, stored
+from tickerloom.llm.frames import Scratch, id_and_text, scratch_tables, stored
 from tickerloom.llm.good_turing import N_TOTALS, Discounts, count_totals
-from tickerloom.llm.words import hash_strings, ranges, segment_sums, split_words, starts_of
+from tickerloom.llm.words import combine, hash_strings, owners_of, ranges, segment_sums, split_words, starts_of
 from tickerloom.workspace import scratch_folder
 
 ORDER = 3
 
 _END = ""
+_MAX_WAVES = 5
+_LEAST_SHARDS_PER_WAVE = 4
+# A history gets one more shard for each such part of a shard's tokens that it occurs.
+_SLICES_PER_SHARD = 16
+_REPLY_OR_SHARD = f"{PARCEL}, totals array<bigint>, shard binary"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -53,7 +67,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A stored model: the tables of the 1-grams, the 2-grams and so on, and the number of shards of each."""
+    """A stored model: the tables of the 1-grams, the 2-grams and so on, and the number of shards of the first."""
 
     tables: tuple[DataFrame, ...]
     n_shards: int
@@ -61,14 +75,17 @@ class KatzModel:
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "KatzModel":
         """The model that `train` completed in `folder`."""
-        order, n_shards = spark.read.parquet(f"{folder}/settings").first()
-        reader = spark.read.schema(BLOCK)
-        return KatzModel(tuple(reader.parquet(f"{folder}/{n}-grams") for n in range(1, order + 1)), n_shards)
+        settings = spark.read.parquet(f"{folder}/settings").first()
+        if "by_history" not in settings:
+            raise ValueError(f"The model in {folder} is not sharded by history; train it again.")
+        tables = tuple(_read_table(spark, f"{folder}/{n}-grams") for n in range(1, settings.n + 1))
+        return KatzModel(tables, settings.n_shards)
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> KatzModel:
     """Learn from all rows and store the model in a new `folder`. A null text is empty; repeated rows count again."""
-    return _train(docs, F.lit(False), folder, order, block_bytes)[0]
+    with _Corpus() as corpus:
+        return _train(corpus, docs, F.lit(False), folder, order, block_bytes)
 
 
 def score(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -79,35 +96,139 @@ def score(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) ->
     comparison. A null or empty text is just the end token, and a model that has learnt from nothing
     scores every text 0. Rows are never matched by id, so ids may be null or repeat.
     """
-    with scratch_tables(docs.sparkSession) as scratch:
-        blocks = scratch.stored(_tokenised(docs, F.lit(True), block_bytes))
-        numbered = _with_word_ids(blocks, model.tables[0], model.n_shards)
-    return _scores(numbered, model).drop("held_out")
+    spark, discounts = docs.sparkSession, [_discounts(table) for table in model.tables]
+    shards = _Shards(model.n_shards, discounts[0].n_tokens)
+    with _Corpus() as corpus:
+        corpus.replace(_tokenised(docs, F.lit(True), block_bytes))
+        corpus.replace(_with_word_ids(corpus.blocks, model.tables[0], shards.n_shards))
+        for n, table in enumerate(model.tables[1:], 2):
+            with scratch_tables(spark) as scratch:
+                waves = [_find_grams(corpus.blocks, n, table, shards, wave) for wave in shards.waves]
+                replies = scratch.stored_in_turn(waves)
+                corpus.replace(*_with_counts(corpus.blocks, replies, shards, discounts[:n], len(discounts)))
+        return _scores(corpus.blocks, model).drop("held_out")
 
 
 def train_and_score(
     docs: DataFrame, held_out: Column, folder: str | None = None, order: int = ORDER, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """`score` all rows with a model of those where `held_out` is not true, tokenising once. Adds `held_out`."""
-    model, numbered = _train(docs, held_out, folder or scratch_folder(docs.sparkSession), order, block_bytes)
-    return _scores(numbered, model)
+    with _Corpus() as corpus:
+        model = _train(corpus, docs, held_out, folder or scratch_folder(docs.sparkSession), order, block_bytes)
+        return _scores(corpus.blocks, model)
 
 
-class _Tokens(NamedTuple):
-    """A block's word ids, and for each the tokens since the start of its document, the opening one included."""
+class _Corpus(ExitStack):
+    """The stored `blocks` of the documents. Each step makes new ones, and only the latest are kept."""
 
-    ids: np.ndarray
-    history: np.ndarray
+    def replace(self, *parts: DataFrame) -> None:
+        with self.pop_all():
+            scratch = self.enter_context(scratch_tables(parts[0].sparkSession))
+            self.blocks = scratch.stored_in_turn(parts)
+
+
+class _Shards(NamedTuple):
+    """How the n-grams of a model that has learnt from `n_tokens` are dealt out.
+
+    The last word of a history chooses its wave, so a block finds a wave's n-grams without hashing the others.
+    """
+
+    n_shards: int
+    n_tokens: int
+
+    @property
+    def waves(self) -> range:
+        return range(min(max(self.n_shards // _LEAST_SHARDS_PER_WAVE, 1), _MAX_WAVES))
+
+    @property
+    def per_wave(self) -> int:
+        return math.ceil(self.n_shards / len(self.waves))
+
+    def in_wave(self, wave: int) -> Column:
+        return F.col("block").between(wave * self.per_wave, (wave + 1) * self.per_wave - 1)
+
+    def of_histories(self, histories: Sequence[np.ndarray], salts: np.ndarray | int = 0) -> np.ndarray:
+        """Their homes, or the shards that lie `salts` further on in the same wave."""
+        within = ((combine(*histories) >> 1) + salts) % self.per_wave
+        return histories[-1].astype(np.int64) % len(self.waves) * self.per_wave + within.view(np.int64)
+
+    def of_grams(self, words: Sequence[np.ndarray], history_counts: np.ndarray) -> np.ndarray:
+        slice_tokens = self.n_tokens // (self.n_shards * _SLICES_PER_SHARD) + 1
+        n_slices = history_counts.astype(np.uint64) // slice_tokens + 1
+        return self.of_histories(words[:-1], combine(words[-1]) % n_slices)
+
+
+class _Grams(NamedTuple):
+    """A block's distinct n-grams of one wave that may have been seen, as their first and last n - 1 words were.
+
+    They are in order of their `shards`, and first end at the tokens `firsts`. `codes` says which is at each of `ends`.
+    """
+
+    words: list[np.ndarray]
+    shards: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
 
     @staticmethod
-    def of(block: Arrays) -> "_Tokens":
-        return _Tokens(block["word_id"][block["codes"]], ranges(np.ones_like(block["n_tokens"]), block["n_tokens"]))
+    def of(block: Arrays, n: int, shards: _Shards, wave: int) -> "_Grams":
+        ids, codes = block["word_id"], block["codes"]
+        ends = np.flatnonzero(_follows(block, n, (ids % len(shards.waves) == wave)[codes]))
+        history_counts = _counts(block, n - 1, ends - 1)
+        is_possible = (history_counts > 0) & (_counts(block, n - 1, ends) > 0)
+        ends = ends[is_possible]
+        keys = Keys([ids[codes[ends - back]] for back in reversed(range(n))])
+        keys = _dealt(keys, shards.of_grams(keys.columns, history_counts[is_possible][keys.firsts]))
+        return _Grams(keys.columns, keys.shards, ends[keys.firsts], ends, keys.codes)
+
+
+def _dealt(keys: Keys, shards: np.ndarray) -> Keys:
+    """The keys, put in order of the given shards instead of those of their hashes."""
+    order = np.argsort(_narrow(shards), kind="stable")
+    keys.codes, keys.firsts, keys.shards = _inverse(order)[keys.codes], keys.firsts[order], shards[order]
+    keys.columns = [column[order] for column in keys.columns]
+    return keys
+
+
+def _counts(block: Arrays, n: int, ends: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The model's counts of the n-grams that end at some tokens of a block."""
+    return block["word_count"][block["codes"][ends]] if n == 1 else block[f"count_{n}"][ends]
+
+
+def _follows(block: Arrays, n: int, marks: np.ndarray) -> np.ndarray:
+    """Whether an n-gram ends at each token, and the token at which its history ends has a mark.
+
+    The history of a token's n-gram is the (n-1)-gram of the token before. A block's last token is an
+    end token, so rolling it to the front gives the first document its opening token.
+    """
+    marks = np.roll(marks, 1)
+    marks[ranges(starts_of(block["n_tokens"]), np.minimum(block["n_tokens"], n - 2))] = False
+    return marks
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up in a type that just holds them."""
+    largest = values.max(initial=0)
+    return values.astype(np.min_scalar_type(largest)) if largest < 1 << 32 else values
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
 
-    def grams(self, n: int, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The `wanted` places at which an n-gram of known words ends, and a column for each of its words."""
-        columns = [np.roll(self.ids, back) for back in reversed(range(n))]
-        ends = np.flatnonzero(wanted & (self.history >= n - 1) & np.all(columns, axis=0))
-        return ends, [column[ends] for column in columns]
+def _places(wanted: Sequence[np.ndarray], known: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each row of the `wanted` columns is among the `known` ones, or -1."""
+    return pc.index_in(row_hashes(wanted), pa.array(row_hashes(known))).fill_null(-1).to_numpy()
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.union(b), parts)
+
+
+def _read_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(BLOCK).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _tokenised(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
@@ -123,27 +244,28 @@ def _tokenised(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame
     return text_blocks(id_and_text(docs, held_out.eqNullSafe(True).alias("held_out")), build, block_bytes)
 
 
-def _train(docs: DataFrame, held_out: Column, folder: str, order: int, block_bytes: int) -> tuple[KatzModel, DataFrame]:
-    """The model, and the blocks of all documents with its word ids."""
+def _train(corpus: _Corpus, docs: DataFrame, held_out: Column, folder: str, order: int, block_bytes: int) -> KatzModel:
+    """The model. All documents are left in `corpus`, ready for `_scores`."""
     if order < 2:
         raise ValueError("A backoff model needs an order of 2 or more.")
     spark = docs.sparkSession
-    with scratch_tables(spark) as scratch:
-        with scratch_tables(spark) as early:
-            blocks = early.stored(_tokenised(docs, held_out, block_bytes))
-            n_shards = count_shards(blocks, block_bytes)
-            histories = scratch.stored(_count_words(blocks, n_shards))
-            numbered = _with_word_ids(blocks, histories, n_shards)
-        tables, lower = [], _discounts(histories)
-        for n in range(2, order + 1):
-            counts = _count_grams(numbered, n, n_shards)
-            counts = stored(counts, f"{folder}/{n}-grams") if n == order else scratch.stored(counts)
-            grams, discounts = scratch.stored(_with_suffix_counts(counts, n, histories, n_shards)), _discounts(counts)
-            weighted = _with_backoff(histories, grams, discounts, lower, n_shards)
-            tables.append(stored(weighted, f"{folder}/{n - 1}-grams"))
-            histories, lower = grams, discounts
-    spark.sql("SELECT ? AS n, ? AS n_shards", [order, n_shards]).write.parquet(f"{folder}/settings")
-    return KatzModel((*tables, counts), n_shards), numbered
+    corpus.replace(_tokenised(docs, held_out, block_bytes))
+    n_shards = count_shards(corpus.blocks, block_bytes)
+    words = stored(_count_words(corpus.blocks, n_shards), f"{folder}/1-grams")
+    corpus.replace(_with_word_ids(corpus.blocks, words, n_shards))
+    discounts = [_discounts(words)]
+    shards = _Shards(n_shards, discounts[0].n_tokens)
+    for n in range(2, order + 1):
+        with ExitStack() as stack:
+            scratches = [stack.enter_context(scratch_tables(spark)) for _ in shards.waves]
+            counted = [scratches[wave].stored(_count_grams(corpus.blocks, n, shards, wave)) for wave in shards.waves]
+            replies = _union(counted).where("sender IS NOT NULL").drop("totals", "shard")
+            grams = [rows.where("sender IS NULL").selectExpr("block", "totals", "shard AS payload") for rows in counted]
+            discounts = [*discounts, _discounts(_union(grams))]
+            corpus.replace(*_with_counts(corpus.blocks, replies, shards, discounts, order))
+            _store_with_backoff(grams, scratches, shards, discounts, f"{folder}/{n}-grams")
+    spark.sql("SELECT ? AS n, ? AS n_shards, true AS by_history", [order, n_shards]).write.parquet(f"{folder}/settings")
+    return KatzModel.load(spark, folder)
 
 
 def _discounts(table: DataFrame) -> Discounts:
@@ -173,141 +295,201 @@ def _count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
     return deliver([Parcels(map_blocks(blocks, send, PARCEL), 2)], None, add_up, BLOCK)
 
 
-def _count_grams(numbered: DataFrame, n: int, n_shards: int) -> DataFrame:
+def _count_grams(blocks: DataFrame, n: int, shards: _Shards, wave: int) -> DataFrame:
+    """A wave's shards of n-grams, and their replies to the blocks: the count of each n-gram, also if it is held out.
+
+    An n-gram brings along what its history's weight needs: the counts of both without their first word.
+    """
+
     def send(number: int, block: Arrays) -> pa.Table:
-        keys = Keys(_Tokens.of(block).grams(n, _is_training(block))[1], n_shards)
-        return parcel_rows(number, keys.shards, [*keys.columns, keys.counts()])
+        grams = _Grams.of(block, n, shards, wave)
+        counts = np.bincount(grams.codes[_is_training(block)[grams.ends]], minlength=len(grams.firsts))
+        shorter = [_counts(block, n - back, grams.firsts - back + 1) for back in (1, 2) if back < n]
+        return parcel_rows(number, grams.shards, [*grams.words, counts, *shorter])
 
     def add_up(shard: int, _: Arrays, received: Received) -> pa.Table:
         keys = Keys(received.columns[:n])
         counts = keys.counts(received.columns[n])
-        return block_row(shard, {"words": np.array(keys.columns), "count": counts, "totals": count_totals(counts)})
+        table = _by_history(received.columns, n, keys.firsts[counts > 0], counts[counts > 0])
+        own = block_row(shard, table).rename_columns(["block", "totals", "shard"])
+        replies = parcel_rows(shard, received.senders, [counts[keys.codes]])
+        return pa.concat_tables([replies, own], promote_options="default")
+
+    return deliver([Parcels(map_blocks(blocks, send, PARCEL), n + min(n, 3))], None, add_up, _REPLY_OR_SHARD)
+
+
+def _by_history(columns: np.ndarray, n: int, rows: np.ndarray, counts: np.ndarray) -> Arrays:
+    """A shard of the given `rows` of what `_count_grams` sends. Words are sorted only because they compress better."""
+    keys = Keys([column[rows] for column in columns[: n - 1]])
+    by_words = np.argsort((keys.columns[-1] << 32) + keys.columns[0])
+    order = np.argsort((_inverse(by_words)[keys.codes] << 32) + columns[n - 1][rows].astype(np.uint32))
+    histories, grams = rows[keys.firsts[by_words]], rows[order]
+    table = {
+        "histories": columns[: n - 1].take(histories, axis=1),
+        "shorter_history_count": columns[n + 2 :].take(histories, axis=1),
+        "n_next": keys.counts()[by_words],
+        "next": columns[n - 1][grams],
+        "count": counts[order],
+        "suffix_count": columns[n + 1][grams],
+    }
+    return {name: _narrow(values) for name, values in table.items()} | {"totals": count_totals(counts)}
+
+
+def _find_grams(blocks: DataFrame, n: int, table: DataFrame, shards: _Shards, wave: int) -> DataFrame:
+    """The replies of `_count_grams`, from a stored table."""
+
+    def ask(number: int, block: Arrays) -> pa.Table:
+        grams = _Grams.of(block, n, shards, wave)
+        return parcel_rows(number, grams.shards, grams.words)
 
-    return deliver([Parcels(map_blocks(numbered, send, PARCEL), n + 1)], None, add_up, BLOCK)
+    def words_of(shard: Arrays) -> list[np.ndarray]:
+        return [*np.repeat(shard["histories"], shard["n_next"], axis=1), shard["next"]]
 
+    requests = Parcels(map_blocks(blocks, ask, PARCEL), n)
+    return _look_up(requests, table.where(shards.in_wave(wave)), words_of, ["count"])
 
-def _look_up(
-    blocks: DataFrame, keys_of: Callable[[Arrays], Keys], table: DataFrame, key: tuple[str, int], values: Sequence[str]
-) -> Parcels:
-    """For each block's keys, the `values` of the table's rows, or zeros. `key` is a matrix's name and its height."""
-    name, n_columns = key
 
+def _requests(blocks: DataFrame, keys_of: Callable[[Arrays], Keys]) -> DataFrame:
     def ask(number: int, block: Arrays) -> pa.Table:
         keys = keys_of(block)
         return parcel_rows(number, keys.shards, keys.columns)
 
+    return map_blocks(blocks, ask, PARCEL)
+
+
+def _look_up(
+    requests: Parcels, table: DataFrame, key_of: Callable[[Arrays], Sequence[np.ndarray]], values: Sequence[str]
+) -> DataFrame:
+    """Parcels with the `values` of the table's row for each requested key, or zeros."""
+
     def answer(shard: int, rows: Arrays, asked: Received) -> pa.Table:
-        known = row_hashes(rows[name]) if rows else np.empty(0, np.uint64)
-        places = pc.index_in(row_hashes(asked.columns), pa.array(known)).fill_null(-1).to_numpy()
+        places = _places(asked.columns, key_of(rows)) if rows else np.full(len(asked.senders), -1)
         return parcel_rows(shard, asked.senders, [np.append(rows.get(value, []), 0)[places] for value in values])
 
-    requests = Parcels(map_blocks(blocks, ask, PARCEL), n_columns)
-    return Parcels(deliver([requests], table, answer, PARCEL), len(values))
+    return deliver([requests], table, answer, PARCEL)
 
 
 def _with_word_ids(blocks: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
     def keys_of(block: Arrays) -> Keys:
         return Keys([block["word_hash"]], n_shards)
 
-    def number(block_number: int, block: Arrays, ids: Received) -> pa.Table:
-        block["word_id"] = ids.columns[0][keys_of(block).codes]
+    def number(block_number: int, block: Arrays, found: Received) -> pa.Table:
+        block["word_id"], block["word_count"] = map(_narrow, found.columns[:, keys_of(block).codes])
         del block["word_hash"]
         return block_row(block_number, block)
 
-    return stored(deliver([_look_up(blocks, keys_of, words, ("word_hash", 1), ["words"])], blocks, number, BLOCK))
-
+    found = _look_up(Parcels(_requests(blocks, keys_of), 1), words, itemgetter("word_hash"), ["words", "count"])
+    return deliver([Parcels(found, 2)], blocks, number, BLOCK)
 
-def _with_suffix_counts(grams: DataFrame, n: int, shorter: DataFrame, n_shards: int) -> DataFrame:
-    """Add to each n-gram the count of the one without its first word."""
 
-    def keys_of(shard: Arrays) -> Keys:
-        return Keys(shard["words"][1:], n_shards)
+def _with_counts(
+    blocks: DataFrame, replies: DataFrame, shards: _Shards, discounts: Sequence[Discounts], order: int
+) -> list[DataFrame]:
+    """The blocks, in waves, with the counts of the last order of `discounts`, or `_scored` if that is the top one."""
+    n = len(discounts)
 
-    def add(number: int, shard: Arrays, counts: Received) -> pa.Table:
-        return block_row(number, shard | {"suffix_count": counts.columns[0][keys_of(shard).codes]})
+    def add(number: int, block: Arrays, counts: Received) -> pa.Table:
+        found = _narrow(counts.columns[0])
+        block[f"count_{n}"] = np.zeros(len(block["codes"]), found.dtype)
+        for wave in shards.waves:
+            grams = _Grams.of(block, n, shards, wave)
+            block[f"count_{n}"][grams.ends] = found[grams.codes]
+            found = found[len(grams.firsts) :]
+        return block_row(number, _scored(block, discounts) if n == order else block)
 
-    return deliver([_look_up(grams, keys_of, shorter, ("words", n - 1), ["count"])], grams, add, BLOCK)
+    # Blocks are less than half the size of their n-grams.
+    n_waves = math.ceil(len(shards.waves) / 2)
+    waves = (F.pmod(F.xxhash64("block"), n_waves) == wave for wave in range(n_waves))
+    return [deliver([Parcels(replies.where(wave), 1)], blocks.where(wave), add, BLOCK) for wave in waves]
 
 
-def _with_backoff(
-    histories: DataFrame, grams: DataFrame, discounts: Discounts, lower: Discounts, n_shards: int
-) -> DataFrame:
-    """Add each history's log10 backoff weight, as the bits of a double.
+def _store_with_backoff(
+    grams: Sequence[DataFrame], kept_in: Sequence[Scratch], shards: _Shards, discounts: Sequence[Discounts], folder: str
+) -> None:
+    """Move each wave of `grams` to `folder`, with each history's log10 backoff weight as the bits of a double.
 
     It is the mass that the discounts free after the history, over the mass that the shorter history
     gives to the words never seen after this one. So the probabilities after it add up to exactly 1.
     """
+    n = len(discounts)
 
-    def send(number: int, shard: Arrays) -> pa.Table:
-        keys = Keys(shard["words"][:-1], n_shards)
-        kept = (discounts(shard["count"]), lower(shard["suffix_count"]))
-        sums = [np.bincount(keys.codes, counts).view(np.int64) for counts in kept]
-        return parcel_rows(number, keys.shards, [row_hashes(keys.columns), *sums])
-
-    def weigh(number: int, shard: Arrays, received: Received) -> pa.Table:
-        places = pc.index_in(received.columns[0].view(np.uint64), pa.array(row_hashes(shard["words"]))).to_numpy()
-        sums = received.columns[1:].view(np.float64)
-        kept, kept_by_shorter = (np.bincount(places, part, len(shard["count"])) for part in sums)
-        weight = (1 - kept / shard["count"]) / (1 - kept_by_shorter / shard.pop("suffix_count", lower.n_tokens))
-        return block_row(number, shard | {"backoff": np.log10(weight).view(np.int64)})
-
-    return deliver([Parcels(map_blocks(grams, send, PARCEL), 3)], histories, weigh, BLOCK)
-
-
-def _scores(numbered: DataFrame, model: KatzModel) -> DataFrame:
-    n_shards, order = model.n_shards, len(model.tables)
-    discounts = [_discounts(table) for table in model.tables]
-
-    def answers(n: int) -> Parcels:
-        def keys_of(block: Arrays) -> Keys:
-            return Keys(_Tokens.of(block).grams(n)[1], n_shards)
-
-        values = ["count", "backoff"] if n < order else ["count"]
-        replies = _look_up(numbered, keys_of, model.tables[n - 1], ("words", n), values)
-        return replies._replace(rows=stored(replies.rows))
+    def sums_of(shard: Arrays) -> np.ndarray:
+        parts = (shard["count"], discounts[-1](shard["count"]), discounts[-2](shard["suffix_count"]))
+        owners = owners_of(shard["n_next"])
+        sums = np.array([np.bincount(owners, part) for part in parts], np.float64)
+        sums[2] /= shard["shorter_history_count"][0] if n > 2 else shards.n_tokens
+        return sums
+
+    def send_home(number: int, shard: Arrays) -> pa.Table:
+        homes = shards.of_histories(shard["histories"])
+        away = np.flatnonzero(homes != number)
+        away = away[np.argsort(homes[away])]
+        return parcel_rows(number, homes[away], [*shard["histories"][:, away], *sums_of(shard).view(np.int64)[:, away]])
+
+    def weigh(number: int, shard: Arrays, salted: Received) -> pa.Table:
+        # The salt may have left a history no word at home, or a shard no n-gram at all.
+        none = np.empty(0, np.int64)
+        shard = shard or _by_history(np.empty((n + 3, 0), np.int64), n, none, none)
+        keys = Keys(np.hstack([shard["histories"], salted.columns[: n - 1]]))
+        sums = np.hstack([sums_of(shard), salted.columns[n - 1 :].view(np.float64)])
+        count, kept, shorter_share = (np.bincount(keys.codes, part) for part in sums)
+        is_home = shards.of_histories(keys.columns) == number
+        weight = np.where(is_home, (1 - kept / count) / (1 - shorter_share), 1)
+        histories = {
+            "histories": _narrow(np.array(keys.columns)),
+            "n_next": np.pad(shard["n_next"], (0, len(weight) - len(shard["n_next"]))),
+            "backoff": np.log10(weight).view(np.int64),
+        }
+        return block_row(number, histories | {name: shard[name] for name in ("next", "count", "totals")})
+
+    salted = kept_in[-1].stored(map_blocks(_union(grams), send_home, PARCEL))
+    for wave, scratch in enumerate(kept_in):
+        weighted = deliver([Parcels(salted.where(shards.in_wave(wave)), n + 2)], grams[wave], weigh, BLOCK)
+        stored(weighted, f"{folder}/wave-{wave}")
+        scratch.discard()
+
+
+def _scored(block: Arrays, discounts: Sequence[Discounts]) -> Arrays:
+    """A block's results by Katz's recursion, less the backoff weights, and the histories whose weights are due."""
+    words, starts, owners = discounts[0], starts_of(block["n_tokens"]), owners_of(block["n_tokens"])
+    ids, counts = block["word_id"][block["codes"]], _counts(block, 1).astype(np.int64)
+    results = {name: block[name] for name in ("doc_id", "has_no_id", "held_out", "n_tokens")}
+    results["n_known"] = segment_sums(counts > 0, block["n_tokens"])
+    results["base_score"] = np.add.reduceat(np.log10((counts + 1) / (words.n_tokens + words.n_types + 1)), starts)
+    probabilities = np.where(counts > 0, words(counts) / max(words.n_tokens, 1), words.freed_share())
+    for n, discounted in enumerate(discounts[1:], 2):
+        shorter, counts = counts, _counts(block, n)
+        seen, unseen = np.flatnonzero(counts), np.flatnonzero((counts == 0) & _follows(block, n, shorter > 0))
+        probabilities[seen] = discounted(counts[seen]) / shorter[seen - 1]
+        results[f"histories_{n}"] = np.array([ids[unseen - back] for back in range(n - 1, 0, -1)])
+        results[f"owners_{n}"] = _narrow(owners[unseen])
+    return results | {"score": np.add.reduceat(np.log10(probabilities), starts)}
+
+
+def _scores(scored: DataFrame, model: KatzModel) -> DataFrame:
+    """Add the backoff weights to `_scored` blocks."""
+    shards = _Shards(model.n_shards, _discounts(model.tables[0]).n_tokens)
+    orders = range(2, len(model.tables) + 1)
+
+    def keys_of(n: int, block: Arrays) -> Keys:
+        keys = Keys(block[f"histories_{n}"])
+        return _dealt(keys, shards.of_histories(keys.columns))
+
+    def weights(n: int, scratch: Scratch) -> Parcels:
+        requests, table = scratch.stored(_requests(scored, partial(keys_of, n))), model.tables[n - 1]
+        replies = [
+            _look_up(Parcels(requests.where(wave), n - 1), table.where(wave), itemgetter("histories"), ["backoff"])
+            for wave in map(shards.in_wave, shards.waves)
+        ]
+        return Parcels(scratch.stored_in_turn(replies), 1)
 
     def evaluate(_: int, block: Arrays, *replies: Received) -> pa.Table:
-        tokens = _Tokens.of(block)
-        found = np.zeros((order, 2, len(tokens.ids)), np.int64)
-        for n, reply in enumerate(replies, 1):
-            ends, columns = tokens.grams(n)
-            codes = Keys(columns, n_shards).codes
-            for target, values in zip(found[n - 1], reply.columns):
-                target[ends] = values[codes]
-        counts, backoffs = found[:, 0], found[:, 1].view(np.float64)
-        words, starts = discounts[0], starts_of(block["n_tokens"])
-        add_one = np.log10((counts[0] + 1) / (words.n_tokens + words.n_types + 1))
-        return pa.table(
-            {
-                "doc_id": doc_ids(block),
-                "held_out": block["held_out"],
-                "n_tokens": block["n_tokens"],
-                "n_known": segment_sums(counts[0] > 0, block["n_tokens"]),
-                "train_tokens": np.full(len(starts), words.n_tokens),
-                "base_score": np.add.reduceat(add_one, starts),
-                "score": np.add.reduceat(_log_probabilities(counts, backoffs, tokens.history, discounts), starts),
-            }
-        )
-
-    return deliver([answers(n) for n in range(1, order + 1)], numbered, evaluate, _SCORES)
-
-
-def _log_probabilities(
-    counts: np.ndarray, backoffs: np.ndarray, history: np.ndarray, discounts: Sequence[Discounts]
-) -> np.ndarray:
-    """Katz's recursion, from the counts and weights of the n-grams of each order that end at each token.
-
-    The history of a token's n-gram is the (n-1)-gram of the token before. A block's last token is an
-    end token, so rolling it to the front gives the first document its opening token.
-    """
-    n = len(discounts)
-    seen = np.flatnonzero(counts[n - 1])
-    kept = discounts[-1](counts[n - 1][seen])
-    if n == 1:
-        result = np.full(len(history), np.log10(discounts[0].freed_share()))
-        result[seen] = np.log10(kept / discounts[0].n_tokens)
-    else:
-        result = _log_probabilities(counts, backoffs, history, discounts[:-1])
-        result += np.where(history >= n - 1, np.roll(backoffs[n - 2], 1), 0)
-        result[seen] = np.log10(kept / counts[n - 2][seen - 1])
-    return result
+        for n, reply in zip(orders, replies):
+            backoffs = reply.columns[0].view(np.float64)[keys_of(n, block).codes]
+            block["score"] += np.bincount(block[f"owners_{n}"], backoffs, len(block["score"]))
+        block["train_tokens"] = np.full(len(block["score"]), shards.n_tokens)
+        names = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        return pa.table({"doc_id": doc_ids(block)} | {name: block[name] for name in names})
+
+    with scratch_tables(scored.sparkSession) as scratch:
+        return stored(deliver([weights(n, scratch) for n in orders], scored, evaluate, _SCORES))
