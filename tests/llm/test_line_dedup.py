@@ -1,6 +1,7 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import math
+import re
 from itertools import combinations
 
 import pytest
@@ -113,6 +114,35 @@ def test_signatures_are_the_minima_of_all_shingles_without_a_check_on_each_produ
     assert code.count("multiplyExact") < len(minima)
 
 
+def test_a_line_is_cut_into_shingles_once_however_many_copies_it_has(spark):
+    def rows_of_shingles(n_copies: int) -> int:
+        lines = spark.range(0, n_copies, 1, 4).select((F.col("id") * 0).alias("node"), "id")
+        lines = lines.withColumn("line", F.concat("node", F.lit(prose("copied", 60))))
+        signatures = LineSimilarity().signatures(lines, "node")
+        assert [row.n_copies for row in signatures.collect()] == [n_copies]
+        step = signatures._jdf.queryExecution().executedPlan()
+        while step.nodeName() != "Generate":
+            step = step.children().head()
+        return step.metrics().apply("numOutputRows").value()
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_of_shingles(200) == rows_of_shingles(1)
+
+
+def test_signatures_cover_lines_of_every_length_in_code_that_the_jvm_compiles(spark, capsys):
+    lines = table(spark, [(n, prose(n, 90)[:n]) for n in range(1, 140)], "id", "text")
+    lines = lines.selectExpr("id AS node", "text AS line")
+    places = lines.selectExpr("*", "explode(sequence(1, greatest(length(line) - 7, 1))) AS at")
+    hashes = places.selectExpr("node", "xxhash64(encode(substring(line, at, 8), 'UTF-32')) >>> 32 AS hash")
+    minima = [f"min(hash * {_multiplier(i)}L % {2**32}L)" for i in range(40)]
+    bands = ", ".join(f"xxhash64({band}, {', '.join(minima[band::10])})" for band in range(10))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signatures = LineSimilarity().signatures(lines, "node")
+        assert_same_rows(signatures, hashes.groupBy("node").agg(F.lit(1), F.expr(f"array({bands})")))
+        signatures.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_verification_is_exact_at_the_threshold_and_counts_a_repeated_shingle_once(spark):
     lines = [prose("limit", 30)[:n] for n in (107, 87, 86)] + ["abc" * 4, "abc" * 400, "abc", "ab"]
     texts = table(spark, enumerate(lines), "id", "text").selectExpr("id AS node", "text AS line")

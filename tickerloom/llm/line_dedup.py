@@ -87,7 +87,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, small_crowd: int, scr
     places = scratch.stored(places.selectExpr("doc", "line_number", "node", "if(is_paired, line, NULL) AS line"))
     texts = scratch.stored(places.select("node", "line").dropna().distinct())
     roots = find_roots(similarity.verified(pairs, texts), scratch)
-    roots = _with_links_in_crowds(roots, crowds, texts, similarity, small_crowd, scratch)
+    roots = _with_links_in_crowds(roots, crowds, pairs, texts, similarity, small_crowd, scratch)
 
     rooted = look_up(places.drop("line"), roots, ["node"], "left")
     first = "min(struct(doc.doc_id IS NULL, doc, line_number))"
@@ -114,9 +114,18 @@ def _candidates(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFr
 
 
 def _with_links_in_crowds(
-    roots: DataFrame, crowds: DataFrame, texts: DataFrame, similarity: LineSimilarity, small: int, scratch: Scratch
+    roots: DataFrame,
+    crowds: DataFrame,
+    tried: DataFrame,
+    texts: DataFrame,
+    similarity: LineSimilarity,
+    small: int,
+    scratch: Scratch,
 ) -> DataFrame:
-    """`roots` after the links between members of a crowd that its typical line has not brought together."""
+    """`roots` after the links between members of a crowd that its typical line has not brought together.
+
+    The pairs in `tried` have been verified already.
+    """
     members = look_up(crowds, roots, ["node"], "left")
     members = look_up(members, roots.toDF("crowd", "main"), ["crowd"], "left")
     is_outside = "coalesce(root, node) <> coalesce(main, crowd) AS is_outside"
@@ -131,4 +140,4 @@ def _with_links_in_crowds(
     if n_large:
         prefixes = scratch.stored(similarity.rare_prefixes(members.where("NOT is_small")))
         pairs = pairs.union(similarity.close_by_prefix(prefixes))
-    return find_roots(similarity.verified(pairs.distinct(), texts).union(roots), scratch)
+    return find_roots(similarity.verified(pairs.subtract(tried), texts).union(roots), scratch)
